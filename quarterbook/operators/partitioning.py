@@ -1,0 +1,47 @@
+"""How rows are divided among tasks, decided from the size that Spark measures for them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Compressed input below this size is parsed faster than it is shuffled.
+BYTES_PER_PARSING_TASK = 256 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for ``rows``, derived from the sizes of the files they come from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` starts with."""
+    return _sql_settings(rows).numShufflePartitions()
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Scatter an input that is too small for Spark to split among all cores.
+
+    Larger inputs are returned as they are, so this never adds a shuffle at scale.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    splits = max(1, size // max(1, _sql_settings(rows).filesOpenCostInBytes()))
+    tasks = min(cores, size // BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks, *keys) if tasks >= 2 * splits else rows
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that filters are not pushed through.
+
+    Spark evaluates a filter on a computed column by repeating the column's whole expression at
+    every mention. For columns parsed by regular expressions, that multiplies the cost of a scan.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
