@@ -4,6 +4,9 @@ A header is an array of names and a record an array of fields, so files with any
 different layouts go through one plan. Positions count from 1 and are null for "no such column".
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ DETAIL_ROLE_RULES = {
     "cnpj": "CNPJ",
     "razao": "RAZAO|SOCIAL",
     "modalidade": "MODALIDADE",
-    "uf": r"^UF\z",
+    "uf": "(?s)^UF(?!.)",
 }
 REGISTRY_ROLES = (KEY_ROLE, *DETAIL_ROLE_RULES)
 
@@ -67,3 +70,16 @@ def registry_role_positions(header: ColumnOrName) -> dict[str, Column]:
     past_end = F.size(header) + 1
     details = {role: past_end - position_of(from_right, role) for role in DETAIL_ROLE_RULES}
     return {KEY_ROLE: key, **details}
+
+
+def registry_roles(names: Sequence[str]) -> dict[str, int]:
+    """``registry_role_positions`` for one header that is known up front, without absent roles."""
+    positions = {}
+    for position, name in enumerate(map(str.upper, names), start=1):
+        fitting = [role for role, pattern in DETAIL_ROLE_RULES.items() if re.search(pattern, name)]
+        if KEY_WORD in name and KEY_ROLE not in positions:
+            positions[KEY_ROLE] = position
+            fitting = [role for role in fitting if role != "cnpj"]
+        if fitting:
+            positions[fitting[0]] = position
+    return positions

@@ -19,13 +19,18 @@ DAY_FIRST_DATE_SHAPE = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 SECONDS_PER_DAY = 86_400
 
 
+def file_name(path: ColumnOrName) -> Column:
+    """A path without its folders."""
+    return F.substring_index(path, "/", -1)
+
+
 def period_from_name(path: ColumnOrName, fallback_year: str | None = None) -> dict[str, Column]:
     """The columns ``ano`` and ``trimestre`` as the name of a file gives them.
 
     Folders in the path are ignored. A part that the name lacks is null, except that the column
     ``fallback_year`` stands in for the year. The quarter is not checked against 1 to 4.
     """
-    name = F.replace(F.lower(F.substring_index(path, "/", -1)), F.lit(".zip"))
+    name = F.replace(F.lower(file_name(path)), F.lit(".zip"))
     year, quarter = (
         empty_to_null(F.regexp_extract(name, token, 1)).try_cast("int")
         for token in (YEAR_TOKEN, QUARTER_TOKEN)

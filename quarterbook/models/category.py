@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import empty_to_null, is_operator_id, operator_key
 from quarterbook.operators.accounts import account_code
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.partitioning import computed_once
+from quarterbook.partitioning import computed_once
 from quarterbook.sources.workspace import materialize, save
 
 # A pseudo-account that every operator has. Its weights are the categories' priors.

@@ -2,20 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import AMOUNT, parse_balance
-from quarterbook.functions.periods import outside_period, parse_date, period_from_name
+from quarterbook.functions.periods import file_name, outside_period, parse_date, period_from_name
 from quarterbook.functions.text import is_true
-from quarterbook.schemas import EXPENSE_COLUMNS
+from quarterbook.partitioning import input_bytes, spread
+from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD
 
 BALANCE_FIELDS = {"opening": "vl_saldo_inicial", "closing": "vl_saldo_final"}
+# Columns that scatter ledger rows evenly.
+LEDGER_SPREAD = ("reg_ans", "vl_saldo_final")
 
+# The size of ledger from which on it pays to look file names up rather than parse them.
+MIN_LOOKUP_BYTES = 2 * 1024 * 1024
+# Together these hold the broadcast table of file names to a few megabytes.
+MAX_LOOKUP_NAMES = 50_000
+MAX_LOOKUP_NAME_BYTES = 100
 
-def with_period(ledger: DataFrame, name_column: str = "source_file") -> DataFrame:
-    """Add ``ano`` and ``trimestre``. The file's name decides, as the dates in it are unreliable."""
-    return ledger.withColumns(period_from_name(name_column))
+
+def with_period(ledger: DataFrame) -> DataFrame:
+    """Add ``ano`` and ``trimestre``. ``source_file`` decides, as the dates in it are unreliable."""
+    if ledger.isStreaming or input_bytes(ledger) < MIN_LOOKUP_BYTES:
+        return spread(ledger, *LEDGER_SPREAD).withColumns(period_from_name("source_file"))
+    return spread(with_period_by_lookup(ledger), *LEDGER_SPREAD)
+
+
+def with_period_by_lookup(ledger: DataFrame, max_names: int = MAX_LOOKUP_NAMES) -> DataFrame:
+    """``with_period`` for a large ledger, where parsing every row's name is a third of all work.
+
+    The same few names recur in all folders. They are parsed once and broadcast, so the rows are
+    not shuffled. Any names beyond ``max_names`` are parsed row by row.
+    """
+    name = file_name("source_file")
+    parsed = period_from_name("source_file")
+    period = F.struct(*(value.alias(part) for part, value in parsed.items()))
+    known = (
+        ledger.select(name.alias("source_file"))
+        .distinct()
+        .limit(max_names)
+        .where(F.octet_length("source_file") <= MAX_LOOKUP_NAME_BYTES)
+        .select(F.col("source_file").alias("_name"), period.alias("_period"))
+    )
+    return (
+        ledger.join(F.broadcast(known), name == F.col("_name"), "left")
+        .withColumn("_period", F.coalesce("_period", period))
+        .withColumns({part: F.col("_period")[part] for part in PERIOD})
+        .drop("_name", "_period")
+    )
 
 
 def with_amount(ledger: DataFrame) -> DataFrame:
@@ -25,30 +60,27 @@ def with_amount(ledger: DataFrame) -> DataFrame:
     return ledger.withColumns(balances).withColumn("valor_despesas", movement)
 
 
-def with_bad_date(ledger: DataFrame) -> DataFrame:
+def with_bad_date(dated: DataFrame) -> DataFrame:
     """Add ``bad_date``: the date is missing, impossible or outside the row's period.
 
     Rows with ``has_dates`` false come from a file without that column and are never flagged.
     """
     bad = outside_period("booked_on")
-    if "has_dates" in ledger.columns:
+    if "has_dates" in dated.columns:
         bad &= F.col("has_dates")
-    return ledger.withColumn("booked_on", parse_date(F.trim("data"))).withColumn("bad_date", bad)
+    return dated.withColumn("booked_on", parse_date(F.trim("data"))).withColumn("bad_date", bad)
 
 
-def assess(ledger: DataFrame, name_column: str = "source_file") -> DataFrame:
-    """Add period, amount and ``suspeito``: the date is bad or the amount is zero or less."""
-    assessed = with_bad_date(with_amount(with_period(ledger, name_column)))
-    return assessed.withColumn("suspeito", F.col("bad_date") | is_true(F.col("valor_despesas") <= 0))
+def assess(dated: DataFrame) -> DataFrame:
+    """Add to records with a period the amount and ``suspeito``: a bad date, or zero or less."""
+    not_positive = is_true(F.col("valor_despesas") <= 0)
+    return with_bad_date(with_amount(dated)).withColumn("suspeito", F.col("bad_date") | not_positive)
 
 
-def consolidate(
-    ledger: DataFrame, name_column: str = "source_file", carried: Sequence[str] = ()
-) -> DataFrame:
-    """One expense row per ledger record, after the columns in ``carried``.
+def expense_rows(dated: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``carried`` and the expense columns of records that have their period.
 
-    Nothing is deduplicated: parent and child accounts legitimately repeat the same amount. The
-    last column, ``unreadable``, holds the record's text where a balance could not be read.
+    The last column, ``unreadable``, holds the record's text where a balance could not be read.
     """
     original = F.struct("cd_conta_contabil", *BALANCE_FIELDS.values())
     expense_columns = {
@@ -56,8 +88,16 @@ def consolidate(
         "razao_social": F.lit(None).cast("string"),
         "unreadable": F.when(F.col("valor_despesas").isNull(), original),
     }
-    assessed = assess(ledger, name_column).withColumns(expense_columns)
-    return assessed.select(*carried, *EXPENSE_COLUMNS, "unreadable")
+    expenses = assess(dated).withColumns(expense_columns)
+    return expenses.select(*carried, *EXPENSE_COLUMNS, "unreadable")
+
+
+def consolidate(ledger: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One of ``expense_rows`` per ledger row.
+
+    Nothing is deduplicated: parent and child accounts legitimately repeat the same amount.
+    """
+    return expense_rows(with_period(ledger), carried)
 
 
 def unreadable_balances(consolidated: DataFrame, origin: Sequence[str]) -> DataFrame:

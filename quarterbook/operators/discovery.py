@@ -8,8 +8,8 @@ from quarterbook.functions.headers import field_at, position_of
 from quarterbook.functions.periods import period_from_name
 from quarterbook.functions.text import has_extension
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.partitioning import computed_once
 from quarterbook.operators.ranking import top_k
+from quarterbook.partitioning import computed_once
 from quarterbook.schemas import PERIOD
 from quarterbook.sources.workspace import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.headers import KEY_ROLE, KEY_WORD, registry_role_positions
+from quarterbook.functions.headers import KEY_ROLE, KEY_WORD, REGISTRY_ROLES, registry_roles
 from quarterbook.functions.text import empty_to_null, operator_key, state_code, strip
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.validation import VALIDATION_FLAGS
@@ -32,17 +32,12 @@ def project_roles(registry: DataFrame) -> DataFrame:
 
     Raises ``ValueError`` if no column can be the key.
     """
-    header = registry.sparkSession.sql("VALUES (0)").select(F.lit(registry.columns).alias("header"))
-    positions = header.withColumns(registry_role_positions("header")).drop("header").first()
-    if positions[KEY_ROLE] is None:
+    positions = registry_roles(registry.columns)
+    if KEY_ROLE not in positions:
         raise ValueError(f"No registry column has {KEY_WORD} in its name: {registry.columns}")
-    numbered = registry.toDF(*(f"field_{at}" for at, _ in enumerate(registry.columns, start=1)))
-    return numbered.select(
-        [
-            (F.col(f"field_{at}") if at else F.lit(None)).cast("string").alias(role)
-            for role, at in positions.asDict().items()
-        ]
-    )
+    found = {role: _verbatim(registry.columns[at - 1]) for role, at in positions.items()}
+    absent = F.lit(None)
+    return registry.select([found.get(role, absent).cast("string").alias(role) for role in REGISTRY_ROLES])
 
 
 def registry_details(registry: DataFrame, tax_id_column: str = "cnpj_real") -> DataFrame:

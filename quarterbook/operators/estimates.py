@@ -7,7 +7,7 @@ from quarterbook.functions.money import AMOUNT
 from quarterbook.functions.text import operator_key
 from quarterbook.operators.accounts import account_code
 from quarterbook.operators.consolidation import with_amount, with_period
-from quarterbook.operators.partitioning import computed_once
+from quarterbook.partitioning import computed_once
 from quarterbook.schemas import PERIOD
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}

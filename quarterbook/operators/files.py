@@ -21,7 +21,7 @@ from quarterbook.functions.headers import (
 )
 from quarterbook.functions.periods import period_from_name
 from quarterbook.functions.text import CLAIMS_KEYWORDS, empty_to_null, matches, missing_to_null
-from quarterbook.operators.consolidation import consolidate
+from quarterbook.operators.consolidation import expense_rows
 from quarterbook.operators.joins import lookup_join
 from quarterbook.schemas import LEDGER_COLUMNS, PERIOD, REGISTRY_COLUMNS
 from quarterbook.sources.scans import SKIPPED_WORKBOOK
@@ -56,19 +56,20 @@ def accepted_files(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("is_entry") & F.col("skip_reason").isNull())
 
 
-def bind_ledger_columns(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
+def bind_ledger_columns(scan: DataFrame, carried: Sequence[str]) -> DataFrame:
     """The six ledger columns by their exact headers, and ``has_dates`` for the file."""
     positions = {column: position_of("header", column.upper()) for column in LEDGER_COLUMNS}
     lacking = _lacking_ledger_headers()
     refusal = F.when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", ")))
     scan = _refuse(scan, refusal).withColumn("has_dates", positions["data"].isNotNull())
-    return _bind(scan, [*file_key, "has_dates"], positions, missing_to_null)
+    return _bind(scan, [*carried, "has_dates"], positions, missing_to_null)
 
 
 def consolidate_scan(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """A scan of ledger files bound to expense columns. The last of ``file_key`` is the name."""
-    carried = [*file_key, "is_entry", "skip_reason"]
-    return consolidate(bind_ledger_columns(scan, file_key), file_key[-1], carried)
+    dated = scan.withColumns(period_from_name(file_key[-1]))
+    bound = bind_ledger_columns(dated, [*file_key, *PERIOD])
+    return expense_rows(bound, [*file_key, "is_entry", "skip_reason"])
 
 
 def bind_standard_columns(scan: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -8,21 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
-from quarterbook.functions.periods import has_calendar_period
+from quarterbook.functions.periods import has_calendar_period, period_from_name
 from quarterbook.functions.text import operator_key
-from quarterbook.operators.consolidation import with_amount, with_period
+from quarterbook.operators.consolidation import LEDGER_SPREAD, with_amount, with_period
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.partitioning import computed_once
+from quarterbook.partitioning import computed_once, spread
 from quarterbook.schemas import FILING
+from quarterbook.sources.workspace import measured
 
 FILED_ROW_COLUMNS = (*FILING, "source_file", "received_at", "cd_conta_contabil", "valor_despesas")
 
 
-def with_filing(ledger: DataFrame) -> DataFrame:
-    """Add the columns that name a row's filing: ``operator_id``, ``ano`` and ``trimestre``."""
-    return with_period(ledger).withColumn("operator_id", operator_key("reg_ans"))
-
-
 def belongs_to_filing() -> Column:
     """Whether the row has an operator and a real quarter. Never null."""
     return F.col("operator_id").isNotNull() & has_calendar_period()
@@ -30,7 +26,8 @@ def belongs_to_filing() -> Column:
 
 def filed_rows(ledger: DataFrame) -> DataFrame:
     """Every ledger row as ``FILED_ROW_COLUMNS``, whether or not it belongs to a filing."""
-    return with_amount(with_filing(ledger)).select(*FILED_ROW_COLUMNS)
+    keyed = with_period(ledger).withColumn("operator_id", operator_key("reg_ans"))
+    return with_amount(keyed).select(*FILED_ROW_COLUMNS)
 
 
 def current_rows(ledger: DataFrame, *columns: str) -> DataFrame:
@@ -40,9 +37,10 @@ def current_rows(ledger: DataFrame, *columns: str) -> DataFrame:
     text. File names are thus parsed once per delivery, and no window ever runs over ledger rows.
     """
     origin = ["source_file", "reg_ans", "received_at"]
-    deliveries = computed_once(with_filing(ledger.select(origin).distinct()))
-    current = _latest(deliveries.where(belongs_to_filing()))
-    rows = ledger.select(*origin, *(column for column in columns if column not in origin))
+    filing = period_from_name("source_file") | {"operator_id": operator_key("reg_ans")}
+    deliveries = computed_once(ledger.select(origin).distinct().withColumns(filing))
+    current = measured(_latest(deliveries.where(belongs_to_filing())), "current-deliveries")
+    rows = spread(ledger, *LEDGER_SPREAD)
     return lookup_join(rows, current, origin, "inner").select(*FILING, *columns)
 
 
@@ -56,7 +54,8 @@ def merge_deliveries(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         arriving.withColumn("arriving", F.lit(True))
     )
     origin = [*FILING, "source_file", "received_at"]
-    current = _latest(rows.groupBy(origin).agg(F.bool_or("arriving").alias("arriving")))
+    deliveries = rows.groupBy(origin).agg(F.bool_or("arriving").alias("arriving"))
+    current = measured(_latest(deliveries), "current-deliveries")
     return lookup_join(rows, current, [*origin, "arriving"], "left_semi").select(stored.columns)
 
 

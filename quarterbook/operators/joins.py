@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.partitioning import fits_broadcast, shuffle_partitions
+from quarterbook.partitioning import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SLICE = 100_000
 # A key outside the heaviest 10,000 has less than a 10,000th of the rows and needs no splitting.

@@ -23,7 +23,7 @@ from quarterbook.functions.text import (
     state_code,
 )
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.partitioning import computed_once
+from quarterbook.partitioning import computed_once
 from quarterbook.schemas import (
     EXPENSE_COLUMNS,
     PERIOD,

@@ -31,7 +31,7 @@ def filing_quality(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         "outlier_rows": ~in_range(amount),
     }
     by_operator = (
-        assess(ledger)
+        assess(with_period(ledger))
         .groupBy("source_file", *PERIOD, "reg_ans")
         .agg(F.count("*").alias("rows"), *(F.count_if(test).alias(n) for n, test in defects.items()))
         .withColumn("operator_id", strip("reg_ans"))
@@ -56,7 +56,7 @@ def filing_quality(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 def arrivals_by_file(ledger: DataFrame) -> DataFrame:
     """Rows, suspect rows and malformed IDs per UTC day and file. Works on a stream as well."""
     return (
-        assess(ledger)
+        assess(with_period(ledger))
         .groupBy(utc_day("received_at").alias("arrival_day"), *PERIOD, "source_file")
         .agg(
             F.count("*").alias("row_count"),
@@ -105,10 +105,11 @@ def repeated_rows(ledger: DataFrame) -> DataFrame:
     and ``same_amount_levels`` are different accounts that happen to hold the same money.
     """
     group = ["reg_ans", *PERIOD]
-    distinct_rows = ledger.groupBy("source_file", "received_at", *LEDGER_COLUMNS).count()
+    whole_row = ["source_file", "received_at", *LEDGER_COLUMNS]
+    distinct_rows = with_period(ledger).groupBy(*whole_row, *PERIOD).count()
     # Each step counts the groups of the one before, so no distinct set is ever held per operator.
     return (
-        with_amount(with_period(distinct_rows))
+        with_amount(distinct_rows)
         .groupBy(*group, "valor_despesas", "cd_conta_contabil")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
         .groupBy(*group, "valor_despesas")

@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.concurrency import run_together
-from quarterbook.functions.periods import has_period
+from quarterbook.functions.periods import has_period, period_from_name
 from quarterbook.functions.text import CLAIMS_KEYWORDS
 from quarterbook.operators import discovery, files
-from quarterbook.operators.consolidation import consolidate, unreadable_balances, with_period
+from quarterbook.operators.consolidation import consolidate, unreadable_balances
 from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD
 from quarterbook.sources import scans
 from quarterbook.sources.csv_files import deliver_with_compressed_copy, write_csv
 from quarterbook.sources.scans import ARCHIVED_FILE, LOOSE_FILE
-from quarterbook.sources.workspace import materialize, save
+from quarterbook.sources.workspace import materialize, measured, save
 
 CONSOLIDATED_FILE = "consolidado_despesas"
 CLAIMS_FILES = "eventos_sinistros"
@@ -78,9 +78,10 @@ def select_claims_files(
     """
     scan = materialize(scans.scan_archives(archives, file_format), "scanned-members")
     relevant = files.keyword_columns(scan, ARCHIVED_FILE, keywords).dropna(subset="column_no")
+    relevant = measured(relevant, "claims-files")
     kept = files.keep_files(scan, relevant, ARCHIVED_FILE, "not about claims expenses")
     # Half a period is no period: such files are exported apart.
-    dated = with_period(kept, "member").withColumns(
+    dated = kept.withColumns(period_from_name("member")).withColumns(
         {part: F.when(has_period(), F.col(part)) for part in PERIOD}
     )
     bound = materialize(files.bind_standard_columns(dated, [*ARCHIVED_FILE, *PERIOD]), "claims")

@@ -1,11 +1,14 @@
 """Jobs that keep derived tables current from quarter to quarter. All can be run again safely."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.concurrency import run_together
+from quarterbook.functions.periods import period_from_name
 from quarterbook.operators import filings, history, summary
-from quarterbook.operators.consolidation import consolidate, with_period
+from quarterbook.operators.consolidation import expense_rows, with_period
 from quarterbook.operators.joins import matching_rows
 from quarterbook.operators.ranking import rank_all
 from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD
@@ -21,13 +24,14 @@ def consolidate_by_period(
     Each pass over the ledger saves up to ``periods_per_pass`` periods and records them in the
     table's manifest, so a stop costs one pass at most. ``max_periods`` ends the run early.
     """
-    expenses = consolidate(ledger).select(*EXPENSE_COLUMNS)
-    table = StoredTable(ledger.sparkSession, path, expenses.schema, PERIOD)
-    periods = with_period(ledger.select("source_file").distinct()).select(*PERIOD)
-    pending = periods.subtract(table.partitions()).orderBy(*PERIOD).collect()[:max_periods]
-    for start in range(0, len(pending), periods_per_pass):
-        chosen = [F.lit(list(period)) for period in pending[start : start + periods_per_pass]]
-        table.append(expenses.where(F.array(*PERIOD).isin(chosen)))
+    dated = with_period(ledger)
+    schema = expense_rows(dated).select(*EXPENSE_COLUMNS).schema
+    table = StoredTable(ledger.sparkSession, path, schema, PERIOD)
+    files = ledger.select("source_file").distinct().withColumns(period_from_name("source_file"))
+    pending = files.select(*PERIOD).subtract(table.partitions()).orderBy(*PERIOD)
+    for periods in batched(pending.collect()[:max_periods], periods_per_pass):
+        chosen = F.array(*PERIOD).isin([F.lit(list(period)) for period in periods])
+        table.append(expense_rows(dated.where(chosen)))
     return table
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.concurrency import run_together
 from quarterbook.operators import summary
 from quarterbook.operators.enrichment import enrich
-from quarterbook.operators.partitioning import spread
 from quarterbook.operators.validation import validate
+from quarterbook.partitioning import spread
 from quarterbook.sources import csv_files
 from quarterbook.sources.workspace import materialize
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterbook.concurrency import run_together
 from quarterbook.operators import loading, reports
 from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES, TableRules
-from quarterbook.operators.partitioning import spread
+from quarterbook.partitioning import spread
 from quarterbook.schemas import PERIOD
 from quarterbook.sources.csv_files import read_by_position
 from quarterbook.sources.store import StoredTable

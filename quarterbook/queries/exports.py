@@ -9,7 +9,7 @@ from quarterbook.operators.history import before_latest_period
 from quarterbook.plans.ingest import export_by_period
 from quarterbook.schemas import PERIOD, REGISTRY_COLUMNS
 from quarterbook.sources import csv_files
-from quarterbook.sources.tables import deliver_tables, read_for_parsing, read_table
+from quarterbook.sources.tables import deliver_tables, read_table
 from quarterbook.sources.workspace import fresh_folder
 
 
@@ -60,7 +60,7 @@ def compressed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger with one folder per period, and the rows of undated files apart."""
-    ledger = with_period(read_for_parsing(spark, data_dir, "ledger_rows").drop("received_at"))
+    ledger = with_period(read_table(spark, data_dir, "ledger_rows").drop("received_at"))
     path = fresh_folder(spark, "export")
     export_by_period(ledger, path)
     dated = csv_files.read_export(spark, path, ledger.schema, ",")

@@ -8,19 +8,19 @@ from quarterbook.plans import ingest
 from quarterbook.sources import scans
 from quarterbook.sources.folders import unpack_to_folder
 from quarterbook.sources.scans import ARCHIVED_FILE, LOOSE_FILE
-from quarterbook.sources.tables import read_for_parsing
+from quarterbook.sources.tables import read_table
 from quarterbook.sources.workspace import fresh_folder
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the members of all archives and list them with size and checksum."""
-    archives = read_for_parsing(spark, data_dir, "filing_archives")
+    archives = read_table(spark, data_dir, "filing_archives")
     return ingest.extract_archives(archives, fresh_folder(spark, "extraction")).drop("content")
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file layouts in each quarter's archives, and whether consolidation takes them."""
-    archives = read_for_parsing(spark, data_dir, "filing_archives")
+    archives = read_table(spark, data_dir, "filing_archives")
     scan = scans.scan_archives(archives, scans.ANY_DELIMITED, entries_only=True)
     return files.layouts_by_period(scan, "member")
 
@@ -47,32 +47,32 @@ def keyword_file_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the ledger files into a folder and read that as one table, aligned by name."""
     out = fresh_folder(spark, "ledger-files")
-    folder = unpack_to_folder(read_for_parsing(spark, data_dir, "filing_files"), f"{out}/files")
+    folder = unpack_to_folder(read_table(spark, data_dir, "filing_files"), f"{out}/files")
     return ingest.read_ledger_files(folder, out).drop("has_dates")
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger records that were filed as spreadsheets, loose or in archives."""
-    loose = read_for_parsing(spark, data_dir, "filing_files")
-    archives = read_for_parsing(spark, data_dir, "filing_archives")
+    loose = read_table(spark, data_dir, "filing_files")
+    archives = read_table(spark, data_dir, "filing_archives")
     return ingest.read_workbooks(loose, archives, fresh_folder(spark, "workbooks"))
 
 
 def scan_registry_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the registry files that have exactly the twenty expected fields."""
-    registry_files = read_for_parsing(spark, data_dir, "registry_files")
+    registry_files = read_table(spark, data_dir, "registry_files")
     return ingest.read_registry_by_position(registry_files, fresh_folder(spark, "registry-files"))
 
 
 def detect_registry_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, tax ID, name, category and state from registry files of any layout."""
-    registry_files = read_for_parsing(spark, data_dir, "registry_files")
+    registry_files = read_table(spark, data_dir, "registry_files")
     return ingest.read_registry_by_role(registry_files, fresh_folder(spark, "registry-files"))
 
 
 def zip_members_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of every member of the intact archives, as text where it is UTF-8."""
-    members = scans.expand_archives(read_for_parsing(spark, data_dir, "filing_archives"))
+    members = scans.expand_archives(read_table(spark, data_dir, "filing_archives"))
     text = F.try_validate_utf8(F.col("content").cast("string"))
     return members.where("readable").select("url", "member", "size_bytes", text.alias("text"))
 
@@ -85,16 +85,16 @@ def csv_scan_autodelim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive members, workbooks included, whose content is about claims expenses."""
-    scan = scans.scan_archives(read_for_parsing(spark, data_dir, "filing_archives"), scans.ANY_TABLE)
+    scan = scans.scan_archives(read_table(spark, data_dir, "filing_archives"), scans.ANY_TABLE)
     return files.keyword_columns(scan, ARCHIVED_FILE).dropna(subset="column_no").drop("member_no")
 
 
 def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger records of all archives as one table, whatever their period or column order."""
-    scan = scans.scan_archives(read_for_parsing(spark, data_dir, "filing_archives"), scans.LEDGER_CSV)
+    scan = scans.scan_archives(read_table(spark, data_dir, "filing_archives"), scans.LEDGER_CSV)
     return files.records_of(files.bind_ledger_columns(scan, ["url", "member"])).drop("has_dates")
 
 
 def _scan_any(spark: SparkSession, data_dir: str, entries_only: bool = False) -> DataFrame:
-    ledger_files = read_for_parsing(spark, data_dir, "filing_files")
+    ledger_files = read_table(spark, data_dir, "filing_files")
     return scans.scan_files(ledger_files, scans.ANY_DELIMITED, entries_only)

@@ -8,27 +8,27 @@ from quarterbook.operators import consolidation
 from quarterbook.plans import ingest, maintenance
 from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD
 from quarterbook.sources.folders import unpack_to_folder
-from quarterbook.sources.tables import read_for_parsing, read_table
+from quarterbook.sources.tables import read_table
 from quarterbook.sources.workspace import fresh_folder
 
 
 def ingest_latest_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest: discover the three latest quarters and consolidate their archives."""
     pages = read_table(spark, data_dir, "listing_pages")
-    archives = read_for_parsing(spark, data_dir, "filing_archives")
+    archives = read_table(spark, data_dir, "filing_archives")
     return ingest.ingest_latest_quarters(pages, archives, fresh_folder(spark, "ingest"))
 
 
 def select_expense_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, by period, the archive members that are about claims expenses."""
-    archives = read_for_parsing(spark, data_dir, "filing_archives")
+    archives = read_table(spark, data_dir, "filing_archives")
     return ingest.select_claims_files(archives, fresh_folder(spark, "ingest"))
 
 
 def consolidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the ledger files into a folder and deliver that folder's expense rows."""
     out = fresh_folder(spark, "ingest")
-    folder = unpack_to_folder(read_for_parsing(spark, data_dir, "filing_files"), f"{out}/files")
+    folder = unpack_to_folder(read_table(spark, data_dir, "filing_files"), f"{out}/files")
     return ingest.consolidate_files(folder, out)
 
 
@@ -82,7 +82,7 @@ def period_mismatch_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger row's suspect flag beside the two findings that can set it."""
-    return consolidation.assess(_ledger(spark, data_dir)).select(
+    return consolidation.assess(consolidation.with_period(_ledger(spark, data_dir))).select(
         "source_file", "reg_ans", "cd_conta_contabil", "valor_despesas", "bad_date", "suspeito"
     )
 
@@ -94,4 +94,4 @@ def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "ledger_rows")
+    return read_table(spark, data_dir, "ledger_rows")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.models import anomalies, category, forecast, peers
-from quarterbook.sources.tables import read_for_parsing, read_table
+from quarterbook.sources.tables import read_table
 from quarterbook.sources.workspace import fresh_folder
 
 
@@ -15,19 +15,19 @@ def forecast_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_operator_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's category as its accounts suggest, also where the registry has none."""
-    ledger = read_for_parsing(spark, data_dir, "ledger_rows")
+    ledger = read_table(spark, data_dir, "ledger_rows")
     registry = read_table(spark, data_dir, "operator_registry")
     return category.classify_operators(ledger, registry, fresh_folder(spark, "categories"))
 
 
 def cluster_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven peer groups of operators by their mix of accounts."""
-    ledger = read_for_parsing(spark, data_dir, "ledger_rows")
+    ledger = read_table(spark, data_dir, "ledger_rows")
     return peers.cluster_operators(ledger, fresh_folder(spark, "peers"))
 
 
 def score_filing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All filings ranked by how unusual they are for their operator and its peers, and why."""
-    ledger = read_for_parsing(spark, data_dir, "ledger_rows")
+    ledger = read_table(spark, data_dir, "ledger_rows")
     registry = read_table(spark, data_dir, "operator_registry")
     return anomalies.score_filings(ledger, registry, fresh_folder(spark, "anomalies"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import quality, registry, similarity
-from quarterbook.sources.tables import read_for_parsing, read_table
+from quarterbook.sources.tables import read_table
 
 
 def filing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ledger file, how many rows are suspect, why, and how many have a bad operator."""
-    ledger = read_for_parsing(spark, data_dir, "ledger_rows")
+    ledger = read_table(spark, data_dir, "ledger_rows")
     return quality.filing_quality(ledger, _release(spark, data_dir))
 
 

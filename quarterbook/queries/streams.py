@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.sources.tables import read_for_parsing, read_table
+from quarterbook.sources.tables import read_table
 from quarterbook.sources.workspace import fresh_folder
 from quarterbook.streaming import ingest, rollups
 from quarterbook.streaming.inbox import Replay
@@ -18,7 +18,7 @@ def stream_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest log after every archive has been unpacked and consolidated on arrival."""
-    job = _backfill(ingest.archive_ingest, read_for_parsing(spark, data_dir, "filing_archives"))
+    job = _backfill(ingest.archive_ingest, read_table(spark, data_dir, "filing_archives"))
     return job.tables["log"].read()
 
 
@@ -60,4 +60,4 @@ def _backfill[Job](build: Callable[[DataFrame, str], Job], rows: DataFrame) -> J
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "ledger_rows")
+    return read_table(spark, data_dir, "ledger_rows")

@@ -12,7 +12,7 @@ from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES, TableR
 from quarterbook.plans import end_to_end, maintenance
 from quarterbook.plans.warehouse import TABLES, Warehouse
 from quarterbook.schemas import SUMMARY_MEASURES
-from quarterbook.sources.tables import deliver_tables, read_for_parsing, read_table, table_path
+from quarterbook.sources.tables import deliver_tables, read_table, table_path
 from quarterbook.sources.workspace import fresh_folder
 
 # The input table that holds the delivery for each typed table.
@@ -25,7 +25,7 @@ DELIVERIES = {
 
 def ledger_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages from the raw ledger and return the saved report of the top states."""
-    ledger = read_for_parsing(spark, data_dir, "ledger_rows")
+    ledger = read_table(spark, data_dir, "ledger_rows")
     registry = _delivery_path(data_dir, OPERATORS)
     warehouse = end_to_end.ledger_to_reports(ledger, registry, fresh_folder(spark, "all-stages"))
     return warehouse.report("state_distribution")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.concurrency import run_together
+from quarterbook.partitioning import gather_for_writing
 from quarterbook.schemas import FILE_HEADERS, text_schema
 
 # Quoted line breaks and gzip both make a file unsplittable, so files are kept to a task's worth.
@@ -27,8 +28,7 @@ def write_csv(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Export ``rows`` in place of an earlier export. Nulls become empty fields."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+    rows = gather_for_writing(rows, partition_by)
     rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(
         path,
         mode="overwrite",

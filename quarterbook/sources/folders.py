@@ -9,8 +9,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.partitioning import input_bytes
 from quarterbook.sources.filesystem import Folder
 
+BYTES_PER_TASK = 16 * 1024 * 1024
+
 # File systems commonly limit one name to 255 bytes.
 _MAX_NAME_LENGTH = 200
 # Marks both ends of a cut in a long name, and keeps any name from starting with '.' or '_'.
@@ -29,7 +32,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     def relative(path: Column) -> Column:
         return F.substr(_without_host(path), F.length(root) + 2).alias("file_path")
 
-    filled = scan.select(relative(F.col("path")), "content")
+    # Spark would start a task for every 32 files, however small they are.
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(scan) // BYTES_PER_TASK)
+    filled = scan.select(relative(F.col("path")), "content").coalesce(tasks)
     # The scan passes over empty files, but they should be reported like other unusable ones.
     unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     empty = _listed_files(scan).select(relative(unescaped)).join(filled, "file_path", "left_anti")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import has_extension
+from quarterbook.partitioning import spread
 from quarterbook.schemas import REGISTRY_COLUMNS
 from quarterbook.sources.decoders import (
     ZIP_ERRORS,
@@ -79,7 +80,8 @@ def scan_files(files: DataFrame, file_format: FileFormat, entries_only: bool = F
         rows = _scan_file(path, partial(io.BytesIO, content), file_format)
         return ({"file_path": path} | row for row in islice(rows, 1 if entries_only else None))
 
-    return expand_rows(files.select("file_path", "content"), scan, f"file_path string, {SCAN_SCHEMA}")
+    files = spread(files.select("file_path", "content"), "file_path")
+    return expand_rows(files, scan, f"file_path string, {SCAN_SCHEMA}")
 
 
 def scan_archives(
@@ -126,7 +128,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
 
 def _zip_files(archives: DataFrame) -> DataFrame:
-    return archives.where(has_extension("url", "zip")).select("url", "content")
+    return spread(archives.where(has_extension("url", "zip")).select("url", "content"), "url")
 
 
 def _intact_members(content: bytes | None) -> list[tuple[str, Callable[[], BinaryIO]]] | None:

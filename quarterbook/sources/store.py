@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.partitioning import gather_for_writing
 from quarterbook.sources.filesystem import Folder
 
 
@@ -108,10 +109,7 @@ class StoredTable:
     def _write_load(self, rows: DataFrame, number: int) -> list[str]:
         while self._folder.holds(f"load={number}"):
             number += 1
-        rows = rows.to(self.schema)
-        if self.partition_by:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows = gather_for_writing(rows.to(self.schema), self.partition_by)
         rows.write.parquet(f"{self._folder.path}/load={number}", partitionBy=self.partition_by)
         return self._data_folders(f"load={number}")
 

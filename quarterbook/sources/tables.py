@@ -5,29 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.concurrency import run_together
-from quarterbook.operators.partitioning import spread
 from quarterbook.schemas import INPUT_TABLES
 from quarterbook.sources.csv_files import deliver_csv
 
-# Tables whose rows are costly to parse, and columns that scatter them evenly.
-SPREAD_KEYS = {
-    "ledger_rows": ("source_file", "vl_saldo_final"),
-    "filing_files": ("file_path",),
-    "filing_archives": ("url",),
-    "registry_files": ("file_path",),
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``INPUT_TABLES``, with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text or files, split so that all cores share the parsing."""
-    return spread(read_table(spark, data_dir, name), *SPREAD_KEYS[name])
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table."""
     return f"{data_dir}/{name}.parquet"

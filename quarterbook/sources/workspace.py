@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.partitioning import fits_broadcast
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,3 +47,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The result has no lineage, survives lost executors and has a measured size.
     """
     return save(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+def measured(rows: DataFrame, purpose: str) -> DataFrame:
+    """An aggregate in a form whose size can be trusted when choosing how to join it.
+
+    Spark takes an aggregate to be about as large as its input. Unless even that is small enough
+    to broadcast, the rows are materialized, which gives their real size.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)

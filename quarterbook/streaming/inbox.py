@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quarterbook.partitioning import spread
 from quarterbook.sources.filesystem import Folder
 
 
@@ -32,7 +33,8 @@ class Replay:
     def __init__(self, rows: DataFrame, path: str, deliveries: int = 3):
         spark = rows.sparkSession
         self._folder = Folder(spark, path)
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
+        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+        dealt = spread(rows, *rows.columns).withColumn("delivery", delivery)
         dealt.write.parquet(f"{path}/held", partitionBy="delivery")
         Folder(spark, f"{path}/inbox").create()
         files_per_delivery = math.ceil(len(self._folder.glob("held/*/*.parquet")) / deliveries)

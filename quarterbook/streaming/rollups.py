@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.operators import filings, history, quality, reports, summary
-from quarterbook.operators.partitioning import computed_once
+from quarterbook.partitioning import computed_once
 from quarterbook.schemas import FILING, PERIOD
 from quarterbook.sources.store import StoredTable
 from quarterbook.streaming.sinks import KeyedTable, start_batches

@@ -4,6 +4,7 @@ import time
 import pytest
 
 from quarterbook.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,21 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """A data folder of small tables full of odd values."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["generated", "awkward"])
+def data_dir(request, data_root, awkward_dir):
+    """Each of the two data folders. The awkward one runs with all joins shuffled."""
+    if request.param == "generated":
+        return f"{data_root}/sf0.01"
+    request.getfixturevalue("without_broadcast")
+    return awkward_dir
+
+
 @pytest.fixture
 def out(tmp_path):
     """A folder for a job's outputs."""

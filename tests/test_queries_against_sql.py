@@ -9,6 +9,6 @@ STATED_IN_SQL = {name: query for name, query in all_queries().items() if sql_of(
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_generated_tables(spark, data_root, name):
-    query, data_dir = STATED_IN_SQL[name], f"{data_root}/sf0.01"
+def test_query_matches_its_sql(spark, data_dir, name):
+    query = STATED_IN_SQL[name]
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
