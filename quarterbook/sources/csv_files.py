@@ -85,7 +85,15 @@ def read_export(spark: SparkSession, path: str, schema: StructType, separator: s
 
 def _read_csv(spark: SparkSession, path: str, separator: str = ";", **options) -> DataFrame:
     return spark.read.csv(
-        path, sep=separator, header=True, escape='"', multiLine=True, mode="FAILFAST", **options
+        path,
+        sep=separator,
+        header=True,
+        escape='"',
+        # The default is NUL, which would then vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
+        multiLine=True,
+        mode="FAILFAST",
+        **options,
     )
 
 

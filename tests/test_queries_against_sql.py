@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quarterbook.queries.catalog import all_queries
@@ -8,7 +10,25 @@ from tests.comparing import assert_matches_sql, sql_of
 STATED_IN_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """The selected comparisons, started side by side: on small tables each leaves most cores idle."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    settings = {"generated": (spark, f"{data_root}/sf0.01"), "awkward": (shuffling, awkward_dir)}
+
+    def compare(name, tables):
+        query, (session, data_dir) = STATED_IN_SQL[name], settings[tables]
+        assert_matches_sql(query(session, data_dir), sql_of(query), data_dir)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["generated", "awkward"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = STATED_IN_SQL[name]
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
