@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.operators.discovery import LATEST_QUARTERS
 from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES
 from quarterbook.plans import end_to_end, ingest, transform
 from quarterbook.plans.warehouse import REPORTS, Warehouse
@@ -17,7 +18,9 @@ from quarterbook.sources.folders import read_folder
 SHOWN_ROWS = 20
 
 
-def ingest_latest(spark: SparkSession, pages: str, archives: str, out: str, quarters: int = 3) -> None:
+def ingest_latest(
+    spark: SparkSession, pages: str, archives: str, out: str, quarters: int = LATEST_QUARTERS
+) -> None:
     """Consolidate the latest quarters, given Parquet tables of listings and of archives."""
     tables = spark.read.parquet(pages), spark.read.parquet(archives)
     _show_periods(ingest.ingest_latest_quarters(*tables, out, quarters))
@@ -42,7 +45,12 @@ def transform_delivery(spark: SparkSession, expenses: str, registry: str, out: s
 
 
 def rebuild(
-    spark: SparkSession, expenses: str, summary: str, registry: str, warehouse: str, strict: bool = False
+    spark: SparkSession,
+    expenses: str,
+    summary: str,
+    registry: str,
+    warehouse: str,
+    strict: bool = False,
 ) -> None:
     """Recreate the typed tables and save the reports; with --strict, only if no row is rejected."""
     deliveries = {EXPENSES.name: expenses, SUMMARIES.name: summary, OPERATORS.name: registry}

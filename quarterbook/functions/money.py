@@ -102,7 +102,7 @@ def growth_pct(base: ColumnOrName, value: ColumnOrName) -> Column:
 
 
 def array_median(values: Column) -> Column:
-    """The median of a short array, null if it is empty. Decimals stay exact, unlike in ``median``."""
+    """The median of a short array, null if it is empty. Decimals stay exact."""
     ordered, size = F.sort_array(values), F.size(values)
     lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
     return (F.get(ordered, lower) + F.get(ordered, upper)) * Decimal("0.5")

@@ -63,9 +63,10 @@ def describe_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
     spending, income = (moved(account_code().startswith(c)) for c in (SPENDING_CLASS, INCOME_CLASS))
     quarter_end = F.last_day(F.make_date("ano", F.col("trimestre") * 3, F.lit(1)))
-    rows = current_rows(ledger, "received_at", "data", "cd_conta_contabil", *BALANCE_FIELDS.values())
+    delay = F.datediff(utc_day(F.max("received_at")), quarter_end)
+    columns = ("received_at", "data", "cd_conta_contabil", *BALANCE_FIELDS.values())
     return (
-        with_bad_date(with_amount(rows))
+        with_bad_date(with_amount(current_rows(ledger, *columns)))
         .groupBy(*FILING)
         .agg(
             moved(F.lit(True)).alias("volume"),
@@ -74,11 +75,12 @@ def describe_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
             share(F.col("bad_date")).alias("bad_date_share"),
             share(amount <= 0).alias("non_positive_share"),
             share(amount.isNull()).alias("unreadable_share"),
-            F.datediff(utc_day(F.max("received_at")), quarter_end).cast("double").alias("delay_days"),
+            delay.cast("double").alias("delay_days"),
         )
         .withColumns({f"{m}_shift": shift(m) for m in ("volume", "row_count", "spending_ratio")})
         .join(registered_categories(registry), "operator_id", "left")
-        .select(*FILING, F.coalesce("label", F.lit(UNKNOWN_CATEGORY)).alias("peer_group"), *FEATURES)
+        .withColumn("peer_group", F.coalesce("label", F.lit(UNKNOWN_CATEGORY)))
+        .select(*FILING, "peer_group", *FEATURES)
     )
 
 
@@ -87,7 +89,8 @@ def fit(described: DataFrame) -> DataFrame:
 
     def usual(feature: str, least_spread: float) -> Column:
         # Rounding bounds the distinct values that the exact percentile has to keep.
-        low, median, high = (F.percentile(F.round(feature, 3), [0.1, 0.5, 0.9])[i] for i in range(3))
+        percentiles = F.percentile(F.round(feature, 3), [0.1, 0.5, 0.9])
+        low, median, high = (percentiles[index] for index in range(3))
         spread = F.greatest((high - low) / DECILE_RANGE, F.lit(least_spread))
         return F.struct(median.alias("median"), spread.alias("spread")).alias(f"usual_{feature}")
 
@@ -100,7 +103,9 @@ def score(described: DataFrame, model: DataFrame) -> DataFrame:
         name: F.abs(F.col(name) - F.col(f"usual_{name}.median")) / F.col(f"usual_{name}.spread")
         for name in FEATURES
     }
-    reasons = (F.struct(far.alias("far"), F.lit(name).alias("name")) for name, far in distances.items())
+    reasons = (
+        F.struct(far.alias("far"), F.lit(name).alias("name")) for name, far in distances.items()
+    )
     return lookup_join(described, model, ["peer_group"]).select(
         *FILING,
         "peer_group",

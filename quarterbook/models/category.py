@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import empty_to_null, is_operator_id, operator_key
-from quarterbook.operators.accounts import account_code
+from quarterbook.operators.accounts import accounts_in_use
 from quarterbook.operators.joins import lookup_join
-from quarterbook.partitioning import computed_once
 from quarterbook.sources.workspace import materialize, save
 
 # A pseudo-account that every operator has. Its weights are the categories' priors.
@@ -42,11 +41,10 @@ def registered_categories(registry: DataFrame) -> DataFrame:
 
 def labeled_accounts(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """The distinct accounts of every well-formed ID, with its ``label`` and ``data_split``."""
-    filed = ledger.select(operator_key("reg_ans").alias("operator_id"), account_code().alias("code"))
     accounts = (
-        computed_once(filed.distinct())
+        accounts_in_use(ledger)
         .where(is_operator_id("operator_id"))
-        .select("operator_id", F.explode(F.array("code", F.lit(PRIOR))).alias("account"))
+        .withColumn("account", F.explode(F.array("account", F.lit(PRIOR))))
         .dropna()
         .distinct()
     )
@@ -69,10 +67,11 @@ def fit(examples: DataFrame) -> DataFrame:
 
     users = F.coalesce(F.try_element_at("users", "category"), F.lit(0))
     likelihood = F.when(is_prior, users).otherwise((users + 1) / (F.col("volume") + vocabulary))
+    weight = (F.log(likelihood) / WEIGHT_UNIT).cast("bigint")
     return (
         by_account.withColumn("volumes", volumes.agg(_by_label("volume")).scalar())
         .select("account", "users", F.explode("volumes").alias("category", "volume"))
-        .select("account", "category", (F.log(likelihood) / WEIGHT_UNIT).cast("bigint").alias("weight"))
+        .select("account", "category", weight.alias("weight"))
     )
 
 

@@ -12,7 +12,7 @@ from statistics import fmean
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import array_median
@@ -73,7 +73,8 @@ class ForecastModel:
         correction = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
         forecast = F.exp(F.col("anchor") + correction + _season(self.seasons, F.col("index") + 1))
         predicted = F.coalesce(forecast, F.col("total_despesas").cast("double"))
-        return _with_features(totals, self.seasons).select(*totals.columns, predicted.alias("predicted"))
+        described = _with_features(totals, self.seasons)
+        return described.select(*totals.columns, predicted.alias("predicted"))
 
 
 def backtest(expenses: DataFrame, out: str) -> DataFrame:
@@ -149,7 +150,7 @@ def _with_features(totals: DataFrame, seasons: list[float]) -> DataFrame:
     )
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     return Window.partitionBy("cnpj").orderBy("index")
 
 

@@ -57,7 +57,8 @@ def account_mix(ledger: DataFrame, level: int = ACCOUNT_LEVEL) -> DataFrame:
 
 def _assign_clusters(mix: DataFrame, groups: int) -> DataFrame:
     """``(operator_id, cluster_no)`` from the best of several k-means runs."""
-    operators, accounts = mix.agg(F.count_distinct("operator_id"), F.count_distinct("account")).first()
+    shape = mix.agg(F.count_distinct("operator_id"), F.count_distinct("account"))
+    operators, accounts = shape.first()
     if operators == 0:
         return mix.select("operator_id", F.lit(1).alias("cluster_no"))
 
@@ -69,8 +70,8 @@ def _assign_clusters(mix: DataFrame, groups: int) -> DataFrame:
         .persist()
     )
     try:
-        runs = (partial(KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3).fit, points) for seed in SEEDS)
-        models = run_together(mix.sparkSession, *runs)
+        runs = (KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3) for seed in SEEDS)
+        models = run_together(mix.sparkSession, *(partial(run.fit, points) for run in runs))
         best = min(models, key=lambda model: round(model.summary.trainingCost / operators, 9))
         cluster_no = (F.col("prediction") + 1).alias("cluster_no")
         return materialize(best.transform(points).select("operator_id", cluster_no), "clusters")

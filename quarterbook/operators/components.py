@@ -38,7 +38,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbors to the least of those."""
     return (
         lookup_join(edges, _least_neighbors(edges), ["node"], "inner")
-        .select(F.explode(F.array("node", "neighbor")).alias("node"), F.col("least").alias("neighbor"))
+        .select(F.explode(F.array("node", "neighbor")), "least")
+        .toDF("node", "neighbor")
         .where("node != neighbor")
         .distinct()
     )

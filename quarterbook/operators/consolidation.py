@@ -73,8 +73,8 @@ def with_bad_date(dated: DataFrame) -> DataFrame:
 
 def assess(dated: DataFrame) -> DataFrame:
     """Add to records with a period the amount and ``suspeito``: a bad date, or zero or less."""
-    not_positive = is_true(F.col("valor_despesas") <= 0)
-    return with_bad_date(with_amount(dated)).withColumn("suspeito", F.col("bad_date") | not_positive)
+    suspect = F.col("bad_date") | is_true(F.col("valor_despesas") <= 0)
+    return with_bad_date(with_amount(dated)).withColumn("suspeito", suspect)
 
 
 def expense_rows(dated: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

@@ -134,6 +134,13 @@ def published_archives(tree: DataFrame) -> DataFrame:
     return filed_under_own_year(linked).withColumnRenamed("file_path", "url").distinct()
 
 
+def download_backlog(published: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``published_archives`` to fetch, or to fetch again, given ``(url, readable)`` rows."""
+    reason = F.when(F.isnull("readable"), "never_fetched").when(~F.col("readable"), "unreadable")
+    backlog = published.join(stored, "url", "left").select("url", *PERIOD, reason.alias("reason"))
+    return backlog.dropna(subset="reason")
+
+
 def tag_periods(manifest: DataFrame) -> DataFrame:
     """Add to ``(file_path, folder_year)`` rows the period that each name gives."""
     return manifest.withColumns(period_from_name("file_path", fallback_year="folder_year"))

@@ -35,9 +35,9 @@ def project_roles(registry: DataFrame) -> DataFrame:
     positions = registry_roles(registry.columns)
     if KEY_ROLE not in positions:
         raise ValueError(f"No registry column has {KEY_WORD} in its name: {registry.columns}")
-    found = {role: _verbatim(registry.columns[at - 1]) for role, at in positions.items()}
-    absent = F.lit(None)
-    return registry.select([found.get(role, absent).cast("string").alias(role) for role in REGISTRY_ROLES])
+    fields = dict.fromkeys(REGISTRY_ROLES, F.lit(None))
+    fields |= {role: _verbatim(registry.columns[at - 1]) for role, at in positions.items()}
+    return registry.select([field.cast("string").alias(role) for role, field in fields.items()])
 
 
 def registry_details(registry: DataFrame, tax_id_column: str = "cnpj_real") -> DataFrame:
@@ -50,13 +50,17 @@ def registry_details(registry: DataFrame, tax_id_column: str = "cnpj_real") -> D
     return details.where(F.col("registro_ans").isNotNull())
 
 
-def overlay(facts: DataFrame, fact_key: Column, dimension: DataFrame, key: str) -> DataFrame:
+def overlay(
+    facts: DataFrame, fact_key: Column, dimension: DataFrame, key: str, summed: bool = False
+) -> DataFrame:
     """Left-join ``dimension`` on its column ``key``, which stays null where nothing matches.
 
-    A column that both sides have is returned once: the dimension's value, else the fact's.
+    A column that both sides have is returned once: the dimension's value, else the fact's. Facts
+    that are already ``summed`` per key have no hot keys, and are spared the search for them.
     """
     values = dimension.select(F.col(key).alias("_key"), F.struct("*").alias("_match"))
-    joined = lookup_join(facts.withColumn("_key", fact_key), values, ["_key"])
+    keyed = facts.withColumn("_key", fact_key)
+    joined = keyed.join(values, "_key", "left") if summed else lookup_join(keyed, values, ["_key"])
     merged = {
         name: F.coalesce(f"_match.{name}", name) if name in facts.columns else F.col("_match")[name]
         for name in dimension.columns
@@ -85,25 +89,26 @@ def enrich(expenses: DataFrame, registry: DataFrame, tax_id_column: str = "cnpj_
 
 def enrich_from_table(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Overlay the typed operator table on typed expenses; its tax ID and name take precedence."""
-    details = operators.select(
-        F.col("registro_operadora").alias("registro_ans"), "cnpj", "razao_social", "modalidade", "uf"
-    )
+    key = F.col("registro_operadora").alias("registro_ans")
+    details = operators.select(key, "cnpj", "razao_social", "modalidade", "uf")
     return tidy(overlay(expenses, strip("cnpj"), details, "registro_ans"))
 
 
-def with_operator(rows: DataFrame, operators: DataFrame, *columns: str) -> DataFrame:
+def with_operator(
+    rows: DataFrame, operators: DataFrame, *columns: str, summed: bool = False
+) -> DataFrame:
     """Overlay ``columns`` of the typed operator table, matching on the trimmed ``cnpj``."""
-    details = operators.select("registro_operadora", *columns)
-    return overlay(rows, F.trim("cnpj"), details, "registro_operadora").drop("registro_operadora")
+    key = "registro_operadora"
+    return overlay(rows, F.trim("cnpj"), operators.select(key, *columns), key, summed).drop(key)
 
 
-def with_labels(rows: DataFrame, operators: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame, operators: DataFrame, summed: bool = False) -> DataFrame:
     """Add the name and state to report: the ID stands in for a name, ``NO_STATE`` for a state."""
     labels = {
         "razao_social": F.coalesce("razao_social", "cnpj"),
         "uf": F.coalesce(state_code("uf"), F.lit(NO_STATE)),
     }
-    return with_operator(rows.drop(*labels), operators, *labels).withColumns(labels)
+    return with_operator(rows.drop(*labels), operators, *labels, summed=summed).withColumns(labels)
 
 
 def _verbatim(name: str) -> Column:

@@ -88,7 +88,8 @@ def bind_workbook_columns(scan: DataFrame, carried: Sequence[str]) -> DataFrame:
         column: F.coalesce(position_of("header", column.upper()), position_of(names, standard))
         for column, standard in zip(LEDGER_COLUMNS, STANDARD_COLUMNS)
     }
-    complete = reduce(and_, (positions[name.lower()].isNotNull() for name in REQUIRED_LEDGER_HEADERS))
+    required = (positions[header.lower()] for header in REQUIRED_LEDGER_HEADERS)
+    complete = reduce(and_, map(F.isnotnull, required))
     scan = _refuse(scan, F.when(~complete, "lacks the operator or a balance"))
     scan = scan.withColumn("has_dates", positions["data"].isNotNull())
     bound = _bind(scan, [*carried, "has_dates"], positions, missing_to_null)
@@ -140,7 +141,9 @@ def keyword_columns(
     )
 
 
-def keep_files(scan: DataFrame, wanted: DataFrame, file_key: Sequence[str], reason: str) -> DataFrame:
+def keep_files(
+    scan: DataFrame, wanted: DataFrame, file_key: Sequence[str], reason: str
+) -> DataFrame:
     """Refuse, for ``reason``, every file of the scan that ``wanted`` does not list."""
     marked = lookup_join(scan, wanted.select(*file_key, F.lit(True).alias("wanted")), file_key)
     return _refuse(marked, F.when(F.col("wanted").isNull(), reason)).drop("wanted")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
-from quarterbook.functions.periods import has_calendar_period, period_from_name
+from quarterbook.functions.periods import has_calendar_period, period_from_name, utc_day
 from quarterbook.functions.text import operator_key
 from quarterbook.operators.consolidation import LEDGER_SPREAD, with_amount, with_period
 from quarterbook.operators.joins import lookup_join
@@ -80,6 +80,22 @@ def latest_deliveries(totals: DataFrame) -> DataFrame:
     )
 
 
+def restatements(totals: DataFrame) -> DataFrame:
+    """From ``delivery_totals``: the filings delivered more than once, first against latest."""
+    first, latest = (pick("total_despesas", "received_at") for pick in (F.min_by, F.max_by))
+    return (
+        totals.groupBy(*FILING)
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.datediff(utc_day(F.max("received_at")), utc_day(F.min("received_at"))).alias("days"),
+            first.alias("first_total"),
+            latest.alias("latest_total"),
+            (latest - first).alias("restated"),
+        )
+        .where(F.col("deliveries") > 1)
+    )
+
+
 def _latest(deliveries: DataFrame) -> DataFrame:
     """Each filing's deliveries with the greatest ``received_at``; cut before the shuffle too."""
     recency = F.rank().over(Window.partitionBy(*FILING).orderBy(F.desc("received_at")))

@@ -125,8 +125,9 @@ def filing_gaps(expenses: DataFrame) -> DataFrame:
     """Each run of quarters without rows between an operator's first and the table's last."""
     reported = expenses.select("cnpj", period_index().alias("index")).distinct()
     start, end = F.col("index") + 1, F.col("end")
+    following = F.lead("index").over(Window.partitionBy("cnpj").orderBy("index"))
     return (
-        reported.withColumn("next", F.lead("index").over(Window.partitionBy("cnpj").orderBy("index")))
+        reported.withColumn("next", following)
         .withColumn("end", F.coalesce(F.col("next") - 1, latest_period_index(expenses)))
         .where(start <= end)
         .select(
@@ -161,7 +162,7 @@ def state_category_rollup(expenses: DataFrame, operators: DataFrame) -> DataFram
         "qtd_operadoras": F.count_distinct("cnpj"),
     }
     return (
-        with_operator(by_operator_year, operators, "uf", "modalidade")
+        with_operator(by_operator_year, operators, "uf", "modalidade", summed=True)
         .cube(*dimensions)
         .agg(
             *((F.grouping(name) == 0).alias(flag) for name, flag in zip(dimensions, flags)),
@@ -174,7 +175,7 @@ def state_category_rollup(expenses: DataFrame, operators: DataFrame) -> DataFram
 def top_operators_per_state(expenses: DataFrame, operators: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest spenders of every state and quarter, with their share of it."""
     market = ["uf", *PERIOD]
-    totals = with_labels(quarter_totals(without_outliers(expenses)), operators)
+    totals = with_labels(quarter_totals(without_outliers(expenses)), operators, summed=True)
     leaders = top_k_per_group(totals, k, market, [F.desc("total_despesas"), "cnpj"])
     whole = totals.groupBy(market).agg(total_of("total_despesas").alias("state_total"))
     share = F.col("total_despesas").cast("double") / F.col("state_total").cast("double")

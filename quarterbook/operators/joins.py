@@ -45,7 +45,8 @@ def salted_join(
         return rows.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hash"), "left")
 
     salted = with_slices(facts).withColumn("_slice", F.spark_partition_id() % slices)
-    copied = with_slices(dimension).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = with_slices(dimension).withColumn("_slice", every_slice)
     return (
         salted.drop("_hash", "_slices")
         .join(copied.drop("_hash", "_slices"), [*keys, "_slice"], how)

@@ -31,6 +31,7 @@ from quarterbook.schemas import (
     SUMMARY_COLUMNS,
     SUMMARY_MEASURES,
 )
+from quarterbook.sources.store import next_ids
 
 NamedColumns = dict[str, Column]
 
@@ -62,9 +63,8 @@ class TableRules:
 
     def violations(self) -> NamedColumns:
         """Every check on a single cleaned row, true where the row breaks it."""
-        lengths = {
-            f"{column}_length": F.length(column) > limit for column, limit in self.max_lengths.items()
-        }
+        limits = self.max_lengths.items()
+        lengths = {f"{column}_length": F.length(column) > limit for column, limit in limits}
         return lengths | self.value_checks()
 
 
@@ -223,12 +223,6 @@ def audit(delivery: DataFrame, rules: TableRules) -> DataFrame:
     )
 
 
-def next_ids(stored: DataFrame | None = None) -> Column:
-    """Ids that are unique and above every ``id`` in ``stored``. They have gaps and need no shuffle."""
-    last = F.lit(0) if stored is None else stored.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
-    return last + 1 + F.monotonically_increasing_id()
-
-
 def merge_by_key(stored: DataFrame, release: DataFrame, key: str) -> DataFrame:
     """Merge a release into stored rows, both unique in ``key``, and add the ``change_type``.
 
@@ -244,7 +238,7 @@ def merge_by_key(stored: DataFrame, release: DataFrame, key: str) -> DataFrame:
         .when(F.col("released") == F.struct(*values), "unchanged")
         .otherwise("updated")
     )
-    merged = {name: F.when(absent, F.col(name)).otherwise(both["released"][name]) for name in values}
+    merged = {name: F.when(absent, both[name]).otherwise(both["released"][name]) for name in values}
     merged |= {"id": F.coalesce("id", next_ids(stored)), "change_type": change}
     return both.withColumns(merged).select(*stored.columns, "change_type")
 

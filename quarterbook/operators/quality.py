@@ -33,7 +33,10 @@ def filing_quality(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     by_operator = (
         assess(with_period(ledger))
         .groupBy("source_file", *PERIOD, "reg_ans")
-        .agg(F.count("*").alias("rows"), *(F.count_if(test).alias(n) for n, test in defects.items()))
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count_if(test).alias(name) for name, test in defects.items()),
+        )
         .withColumn("operator_id", strip("reg_ans"))
     )
 

@@ -41,8 +41,8 @@ def company_groups(registry: DataFrame) -> DataFrame:
     holders = identities.select("operator_id", _each_of(traits)).dropna()
     # Linking the holders of a trait to the least of them connects them with one edge each.
     hubs = holders.groupBy("kind", "shared_value").agg(F.min("operator_id").alias("hub"))
-    edges = lookup_join(holders, hubs, ["kind", "shared_value"], "inner")
-    groups = connected_components(edges.select("operator_id", "hub")).toDF("operator_id", "group_id")
+    edges = lookup_join(holders, hubs, ["kind", "shared_value"]).select("operator_id", "hub")
+    groups = connected_components(edges).toDF("operator_id", "group_id")
     return (
         identities.select("operator_id")
         .distinct()

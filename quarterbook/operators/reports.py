@@ -85,7 +85,7 @@ def top_growth(
         [F.desc("crescimento_percentual"), "cnpj"],
     )
     return (
-        with_labels(leaders, operators)
+        with_labels(leaders, operators, summed=True)
         .select("rank_no", "cnpj", "razao_social", first, last, "crescimento_percentual")
         .orderBy("rank_no")
         .limit(k)
@@ -101,7 +101,7 @@ def operator_totals(expenses: DataFrame, bound: int = OUTLIER_BOUND) -> DataFram
 def state_totals(totals: DataFrame, operators: DataFrame) -> DataFrame:
     """From ``operator_totals``: each state's total, operator count and mean per operator."""
     states = (
-        with_labels(totals, operators)
+        with_labels(totals, operators, summed=True)
         .groupBy("uf")
         .agg(
             total_of("total_despesas").alias("total_despesas"), F.count("*").alias("qtd_operadoras")
@@ -164,7 +164,7 @@ def above_average(
     amounts = without_outliers(expenses, bound)
     if _is_by_quarter(grain):
         amounts = quarter_totals(amounts).withColumnRenamed("total_despesas", "valor_despesas")
-    counted = with_labels(count_above_mean(amounts, at_least), operators).select(
+    counted = with_labels(count_above_mean(amounts, at_least), operators, summed=True).select(
         "cnpj", "razao_social", "trimestres_acima_media", "total_trimestres"
     )
     return top_k(counted, k, [F.desc("trimestres_acima_media"), "razao_social", "cnpj"])

@@ -97,12 +97,13 @@ def _signatures(sets: DataFrame, overlap_share: float, threshold: float) -> Data
     singles = (size * threshold <= 1 + _TOLERANCE) | (size > MAX_PAIRED_SIZE * threshold)
     last_second = F.when(size <= MAX_PAIRED_SIZE, F.least(spare + 1, size - 1)).otherwise(first)
     possible_overlap = size - second + (first < second).cast("int")
+    owner = F.struct("name", size.alias("size"), possible_overlap.alias("possible_overlap"))
     return (
         sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .withColumn("second", F.explode(F.sequence(first, last_second)))
         .where((first < second) | singles)
         .select(
             F.xxhash64(F.col("grams")[first], F.col("grams")[second]).alias("signature"),
-            F.struct("name", size.alias("size"), possible_overlap.alias("possible_overlap")).alias("set"),
+            owner.alias("set"),
         )
     )

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import TOTAL, divide_to_cents, parse_dot_amount, total_of
-from quarterbook.operators.enrichment import with_operator
+from quarterbook.operators.enrichment import enrich, with_operator
 from quarterbook.schemas import PERIOD, SUMMARY_MEASURES
 
 NAME_AND_STATE = ("razao_social", "uf")
+# Enough for the usual delivery of three quarters. In a longer one it merges the years.
+QUARTER_ONLY = ("trimestre",)
 
 
 def quarter_totals(
@@ -36,34 +38,36 @@ def quarterly_statistics(totals: DataFrame, entity: Sequence[str]) -> DataFrame:
 
 
 def delivered_quarter_totals(
-    enriched: DataFrame,
+    expenses: DataFrame,
+    registry: DataFrame,
     entity: Sequence[str] = NAME_AND_STATE,
-    period: Sequence[str] = ("trimestre",),
+    period: Sequence[str] = QUARTER_ONLY,
 ) -> DataFrame:
-    """``quarter_totals`` of enriched rows that are still text.
+    """``quarter_totals`` of delivered expense text, by columns of its enriched rows.
 
-    A delivery spans less than a year, so by default the quarter alone is the period. Pass
-    ``("ano", "trimestre")`` for a longer one.
+    The rows are summed per operator before they are enriched, which gives the same totals.
     """
-    parsed = {column: F.trim(column) for column in period}
-    parsed["valor_despesas"] = parse_dot_amount("valor_despesas")
-    return quarter_totals(enriched.withColumns(parsed), entity, period)
+    parsed = expenses.withColumn("valor_despesas", parse_dot_amount("valor_despesas"))
+    enriched = enrich(quarter_totals(parsed, ("cnpj", "razao_social"), period), registry)
+    trimmed = enriched.withColumns({column: F.trim(column) for column in period})
+    return quarter_totals(trimmed, entity, period, amount="total_despesas")
 
 
 def summarize_delivery(
-    enriched: DataFrame,
+    expenses: DataFrame,
+    registry: DataFrame,
     entity: Sequence[str] = NAME_AND_STATE,
-    period: Sequence[str] = ("trimestre",),
+    period: Sequence[str] = QUARTER_ONLY,
 ) -> DataFrame:
     """Total, quarterly mean and deviation of a delivery. Suspect and invalid rows count."""
-    totals = delivered_quarter_totals(enriched, entity, period)
+    totals = delivered_quarter_totals(expenses, registry, entity, period)
     return quarterly_statistics(totals, entity).drop("quarters")
 
 
 def summarize_history(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Total, quarterly mean and deviation per name and state over the typed expense table."""
     by_operator = quarter_totals(expenses, ("cnpj", "razao_social"))
-    named = with_operator(by_operator, operators, *NAME_AND_STATE)
+    named = with_operator(by_operator, operators, *NAME_AND_STATE, summed=True)
     totals = quarter_totals(named, NAME_AND_STATE, amount="total_despesas")
     return quarterly_statistics(totals, NAME_AND_STATE).drop("quarters")
 

@@ -28,6 +28,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _sql_settings(rows).numShufflePartitions()
 
 
+def split_bytes(rows: DataFrame) -> int:
+    """The most that Spark gives one task of a file that can be split."""
+    return _sql_settings(rows).filesMaxPartitionBytes()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Scatter, by ``keys``, an input that is too small for Spark to split among all cores.
 

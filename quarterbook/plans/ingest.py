@@ -40,8 +40,8 @@ def ingest_latest_quarters(
     The claims-expense selection is a side output and takes nothing away from the result.
     """
     chosen = materialize(discover_archives(pages, out, quarters), "chosen-archives")
-    fetched = archives.join(chosen, "url", "left_semi")
-    missing = chosen.join(archives.select("url"), "url", "left_anti")
+    fetched = materialize(archives.join(chosen, "url", "left_semi"), "fetched-archives")
+    missing = chosen.join(fetched, "url", "left_anti")
     expenses, _, _ = run_together(
         pages.sparkSession,
         lambda: consolidate_archives(fetched, out),

@@ -41,20 +41,21 @@ def transform(
     expenses_path: str,
     registry_path: str,
     out: str,
-    period: Sequence[str] = ("trimestre",),
+    period: Sequence[str] = summary.QUARTER_ONLY,
 ) -> DataFrame:
     """Deliver the validated rows, the enriched rows and the summary, and return the summary.
 
     All three derive from the inputs rather than from each other's files, so none can be built on
     what an earlier run left. The summary is delivered only once the other two have succeeded.
     """
-    validated = validate(_read_expenses(spark, expenses_path))
-    enriched = enrich(validated, csv_files.read_by_header(spark, registry_path))
+    expenses = _read_expenses(spark, expenses_path)
+    registry = csv_files.read_by_header(spark, registry_path)
+    summarized = summary.summarize_delivery(expenses, registry, period=period)
     totals, _, _ = run_together(
         spark,
-        lambda: materialize(summary.summarize_delivery(enriched, period=period), "summary"),
-        lambda: csv_files.deliver_csv(validated, f"{out}/{VALIDATED_FILE}"),
-        lambda: csv_files.deliver_csv(enriched, f"{out}/{ENRICHED_FILE}"),
+        lambda: materialize(summarized, "summary"),
+        lambda: csv_files.deliver_csv(validate(expenses), f"{out}/{VALIDATED_FILE}"),
+        lambda: csv_files.deliver_csv(enrich(expenses, registry), f"{out}/{ENRICHED_FILE}"),
     )
     ordered = summary.in_cents(totals).orderBy(summary.by_descending_total())
     csv_files.deliver_with_compressed_copy(ordered, f"{out}/{SUMMARY_FILE}")

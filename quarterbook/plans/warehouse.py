@@ -40,7 +40,8 @@ class Warehouse:
 
     def table(self, rules: TableRules) -> StoredTable:
         """One of ``TABLES``."""
-        return StoredTable(self.spark, f"{self.path}/{rules.name}", rules.schema, rules.partition_by)
+        path = f"{self.path}/{rules.name}"
+        return StoredTable(self.spark, path, rules.schema, rules.partition_by)
 
     def rejected(self, rules: TableRules) -> DataFrame:
         """The rows that the table's latest load dropped or rejected, as delivered."""
@@ -59,11 +60,11 @@ class Warehouse:
         if strict:
             require_loadable(delivery, rules)
         table = self.table(rules)
-        table.replace(self._screen(delivery, rules).withColumn("id", loading.next_ids()))
+        table.replace(self._screen(delivery, rules))
         return table.read()
 
     def rebuild(self, delivery_paths: Mapping[str, str], strict: bool = False) -> DataFrame:
-        """Recreate all tables from their deliveries, by table name; save the reports; count rows."""
+        """Recreate all tables from a delivery per table name, save the reports, count rows."""
         if strict:
             for rules in TABLES:
                 require_loadable(self.stage(rules, delivery_paths[rules.name]), rules)
@@ -81,14 +82,15 @@ class Warehouse:
         accepted = self._screen(self.stage(EXPENSES, delivery_path), EXPENSES)
         held = F.broadcast(table.partitions().withColumn("held", F.lit(True)))
         marked = accepted.join(held, list(PERIOD), "left").withColumn("appended", F.isnull("held"))
-        table.append(marked.where("appended").withColumn("id", loading.next_ids(table.read())))
+        table.append(marked.where("appended"))
         return marked.groupBy(*PERIOD, "appended").agg(F.count("*").alias("delivered_rows"))
 
     def merge_registry(self, release_path: str) -> DataFrame:
         """Merge a release into the operator table; return each row with its ``change_type``."""
         table = self.table(OPERATORS)
         release = self._screen(self.stage(OPERATORS, release_path), OPERATORS)
-        merged = materialize(loading.merge_by_key(table.read(), release, OPERATORS.key), "operators")
+        merged = loading.merge_by_key(table.read(), release, OPERATORS.key)
+        merged = materialize(merged, "merged-operators")
         table.replace(merged)
         return merged
 
@@ -120,7 +122,7 @@ class Warehouse:
 
 
 def require_loadable(delivery: DataFrame, rules: TableRules) -> None:
-    """Raise ``ConstraintViolation`` unless the delivery satisfies all of the table's constraints."""
+    """Raise ``ConstraintViolation`` unless the delivery satisfies the table's constraints."""
     broken = loading.audit(delivery, rules).where("violations > 0").collect()
     if broken:
         counts = ", ".join(f"{check.check_name}: {check.violations}" for check in broken)

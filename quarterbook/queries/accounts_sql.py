@@ -17,7 +17,9 @@ def _account_totals(condition: str = "true") -> str:
     """
 
 
-_IS_CLAIM = "descricao ILIKE '%despesa%' AND descricao ILIKE '%evento%' AND descricao ILIKE '%sinistro%'"
+_IS_CLAIM = """
+descricao ILIKE '%despesa%' AND descricao ILIKE '%evento%' AND descricao ILIKE '%sinistro%'
+"""
 
 CLAIMS_EXPENSE_TOTALS = f"""
 WITH claims AS ({_account_totals(_IS_CLAIM)}),
@@ -43,7 +45,8 @@ FROM marked GROUP BY ALL
 ACCOUNT_ROLLUP_CHECK = f"""
 WITH accounts AS ({_account_totals()}),
 children AS (
-    SELECT a.operator_id, a.ano, a.trimestre, arg_max(b.account, length(b.account)) AS account, a.amount
+    SELECT a.operator_id, a.ano, a.trimestre, a.amount,
+           arg_max(b.account, length(b.account)) AS account
     FROM accounts a JOIN accounts b ON {_SAME_FILING} AND {_lies_below("a", "b")}
     GROUP BY a.operator_id, a.ano, a.trimestre, a.account, a.amount)
 SELECT operator_id, ano, trimestre, account, p.amount AS own_total, sum(c.amount) AS children_total,
@@ -83,5 +86,6 @@ below AS (
 SELECT operator_id, account, parent_account, coalesce(root, account) AS root_account,
        coalesce(steps, 0)::INTEGER AS depth, coalesce(members, 0) AS descendants,
        coalesce(leaves, 0) AS leaves_below
-FROM accounts LEFT JOIN above USING (operator_id, account) LEFT JOIN below USING (operator_id, account)
+FROM accounts LEFT JOIN above USING (operator_id, account)
+LEFT JOIN below USING (operator_id, account)
 """

@@ -109,7 +109,8 @@ def statistics(amount: str) -> str:
 
 
 def _tokens(path: str) -> str:
-    return f"regexp_split_to_array(replace(lower(split_part({path}, '/', -1)), '.zip', ''), '[-._]')"
+    name = f"replace(lower(split_part({path}, '/', -1)), '.zip', '')"
+    return f"regexp_split_to_array({name}, '[-._]')"
 
 
 def _last_token(path: str, value: str) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.operators import discovery
 from quarterbook.plans import ingest
 from quarterbook.schemas import PERIOD
+from quarterbook.sources.scans import check_archives
 from quarterbook.sources.tables import read_table
 from quarterbook.sources.workspace import fresh_folder, materialize
 
@@ -26,6 +27,13 @@ def discover_latest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.discover_archives(pages, fresh_folder(spark, "discovery"))
 
 
+def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published archives, of any quarter, that were never fetched or came damaged."""
+    tree = discovery.folder_tree(read_table(spark, data_dir, "listing_pages"))
+    stored = check_archives(read_table(spark, data_dir, "filing_archives"))
+    return discovery.download_backlog(discovery.published_archives(tree), stored)
+
+
 def discover_registry_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry file that each site offers, or why none can be named."""
     return discovery.registry_releases(read_table(spark, data_dir, "listing_pages"))

@@ -2,7 +2,8 @@
 
 from quarterbook.queries.common_sql import quarter_in, year_in
 
-_ANCHOR = r"""(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*?)??\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)"""
+_QUOTED = """"[^"]*"|''[^'']*''"""
+_ANCHOR = rf"""(?is)<a(?:\s(?:[^>"'']|{_QUOTED})*?)??\shref\s*=\s*({_QUOTED}|[^\s>]*)"""
 
 LISTING_LINKS = rf"""
 WITH pages AS (
@@ -35,7 +36,8 @@ archives AS (
            count(DISTINCT walks.url || href) AS below
     FROM walks JOIN links USING (url) WHERE is_archive GROUP BY origin)
 SELECT r.url, depth,
-       CASE WHEN p.url IS NULL THEN 'missing' WHEN html IS NULL THEN 'failed' ELSE 'ok' END AS status,
+       CASE WHEN p.url IS NULL THEN 'missing'
+            WHEN html IS NULL THEN 'failed' ELSE 'ok' END AS status,
        coalesce(own, 0) AS own_archives, coalesce(below, 0) AS all_archives
 FROM reached r LEFT JOIN listing_pages p ON p.url = r.url LEFT JOIN archives a ON a.url = r.url
 """
@@ -61,14 +63,16 @@ QUALIFY dense_rank() OVER (ORDER BY ano DESC, trimestre DESC) <= 3
 
 DISCOVER_REGISTRY_RELEASES = f"""
 SELECT p.url,
-       CASE WHEN html IS NULL THEN 'failed' WHEN href IS NULL THEN 'no_release' ELSE 'ok' END AS status,
+       CASE WHEN html IS NULL THEN 'failed'
+            WHEN href IS NULL THEN 'no_release' ELSE 'ok' END AS status,
        p.url || href AS release_url
 FROM listing_pages p LEFT JOIN ({LISTING_LINKS}) l ON l.url = p.url AND is_first_csv
 WHERE ends_with(p.url, '/cadastro/')
 """
 
 _DATED_MANIFEST = f"""
-SELECT *, coalesce({year_in("file_path")}, folder_year) AS ano, {quarter_in("file_path")} AS trimestre
+SELECT *, coalesce({year_in("file_path")}, folder_year) AS ano,
+       {quarter_in("file_path")} AS trimestre
 FROM file_manifest
 """
 

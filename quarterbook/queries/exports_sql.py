@@ -8,10 +8,6 @@ SELECT * REPLACE (nullif(cnpj, '') AS cnpj, nullif(razao_social, '') AS razao_so
 FROM expense_history
 """
 
-CSV_SCAN = "SELECT nullif(COLUMNS(*), '') FROM staged_expenses"
-
-CSV_SCAN_TEXT = "SELECT nullif(COLUMNS(*), '') FROM operator_registry"
-
 CSV_SINK = """
 SELECT id, nullif(COLUMNS(* EXCLUDE (id, data_registro_ans)), ''), data_registro_ans
 FROM operator_master
@@ -21,6 +17,7 @@ COMPRESSED_SINK = "SELECT nullif(COLUMNS(*), '') FROM staged_summaries"
 
 PERIOD_PARTITIONED_SINK = f"""
 SELECT nullif(COLUMNS('^(source_file|data|reg_ans|cd_conta_contabil|descricao|vl_saldo_.*)$'), ''),
-       if(l.trimestre IS NULL, NULL, l.ano) AS ano, if(l.ano IS NULL, NULL, l.trimestre) AS trimestre
+       if(l.trimestre IS NULL, NULL, l.ano) AS ano,
+       if(l.ano IS NULL, NULL, l.trimestre) AS trimestre
 FROM ({ASSESSED_LEDGER}) l
 """

@@ -77,6 +77,18 @@ def zip_members_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.where("readable").select("url", "member", "size_bytes", text.alias("text"))
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the semicolon ledger files, straight from where they are stored."""
+    scan = scans.scan_files(read_table(spark, data_dir, "filing_files"), scans.LEDGER_CSV)
+    return files.records_of(files.bind_ledger_columns(scan, LOOSE_FILE))
+
+
+def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the readable registry files as untouched text, beside its file's header."""
+    scan = scans.scan_files(read_table(spark, data_dir, "registry_files"), scans.REGISTRY_BY_HEADER)
+    return scan.select("file_path", "header", F.explode("records").alias("fields"))
+
+
 def csv_scan_autodelim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the ledger files under standard names, whatever their separator."""
     carried = [*LOOSE_FILE, "separator"]

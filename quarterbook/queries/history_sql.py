@@ -16,7 +16,7 @@ def _twice_median(value: str) -> str:
 
 
 def _growth_over(base: str) -> str:
-    return f"CASE WHEN {base} > 0 THEN (t.total_despesas - {base})::DOUBLE * 100 / {base}::DOUBLE END"
+    return f"if({base} > 0, (t.total_despesas - {base})::DOUBLE * 100 / {base}::DOUBLE, NULL)"
 
 
 QUARTERLY_CHANGES = f"""
@@ -44,8 +44,10 @@ FROM points GROUP BY cnpj HAVING quarters >= 3
 UNUSUAL_QUARTERS = f"""
 WITH totals AS (SELECT *, {cents("total_despesas")} AS cents FROM ({ALL_QUARTER_TOTALS})),
 medians AS (
-    SELECT cnpj, {_twice_median("cents")} AS median2 FROM totals GROUP BY cnpj HAVING count(*) >= 4),
-distances AS (SELECT *, abs(2 * cents - median2) AS distance2 FROM totals JOIN medians USING (cnpj)),
+    SELECT cnpj, {_twice_median("cents")} AS median2
+    FROM totals GROUP BY cnpj HAVING count(*) >= 4),
+distances AS (
+    SELECT *, abs(2 * cents - median2) AS distance2 FROM totals JOIN medians USING (cnpj)),
 deviations AS (SELECT cnpj, {_twice_median("distance2")} AS deviation4 FROM distances GROUP BY cnpj)
 SELECT cnpj, ano, trimestre, total_despesas, median2 / 200 AS median_total,
        deviation4 / 400 AS median_deviation
@@ -53,7 +55,8 @@ FROM distances JOIN deviations USING (cnpj) WHERE 2 * distance2 > 5 * deviation4
 """
 
 FILING_GAPS = """
-WITH reported AS (SELECT DISTINCT cnpj, 4 * ano::INTEGER + trimestre - 1 AS place FROM expense_history),
+WITH reported AS (
+    SELECT DISTINCT cnpj, 4 * ano::INTEGER + trimestre - 1 AS place FROM expense_history),
 expected AS (
     SELECT cnpj, unnest(generate_series(min(place), (SELECT max(place) FROM reported))) AS place
     FROM reported GROUP BY cnpj),

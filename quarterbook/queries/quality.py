@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import quality, registry, similarity
+from quarterbook.operators import filings, quality, registry, similarity
 from quarterbook.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def repeated_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_rows(read_table(spark, data_dir, "ledger_rows"))
 
 
+def restated_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filings that were resubmitted: how much later, and by how much their total changed."""
+    return filings.restatements(filings.delivery_totals(read_table(spark, data_dir, "ledger_rows")))
+
+
 def unmatched_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """IDs with expenses but no registry entry, and registered operators without expenses."""
     expenses = read_table(spark, data_dir, "staged_expenses")

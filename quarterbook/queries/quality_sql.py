@@ -2,6 +2,7 @@
 
 from quarterbook.queries.common_sql import (
     ASSESSED_LEDGER,
+    FILED_LEDGER,
     KEPT_EXPENSES,
     dot_amount,
     in_range,
@@ -41,6 +42,16 @@ FROM (SELECT reg_ans, ano, trimestre, count(*) AS row_count,
       FROM ({ASSESSED_LEDGER}) GROUP BY ALL)
 """
 
+RESTATED_FILINGS = f"""
+SELECT operator_id, ano, trimestre, count(*) AS deliveries, (max(day) - min(day))::INTEGER AS days,
+       first(amount ORDER BY received_at) AS first_total,
+       last(amount ORDER BY received_at) AS latest_total, latest_total - first_total AS restated
+FROM (SELECT operator_id, ano, trimestre, received_at, timezone('UTC', received_at)::DATE AS day,
+             {total("valor_despesas")} AS amount
+      FROM ({FILED_LEDGER}) GROUP BY ALL)
+GROUP BY operator_id, ano, trimestre HAVING deliveries > 1
+"""
+
 UNMATCHED_OPERATORS = f"""
 WITH spending AS (
     SELECT {key("cnpj")} AS operator_id, count(*) AS row_count,

@@ -57,13 +57,13 @@ def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and state under which the reports show each ID of the expense table."""
     ids = _expenses(spark, data_dir).select("cnpj").distinct()
-    return enrichment.with_labels(ids, _operators(spark, data_dir))
+    return enrichment.with_labels(ids, _operators(spark, data_dir), summed=True)
 
 
 def state_entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's total, with its name and state."""
     totals = reports.operator_totals(_expenses(spark, data_dir))
-    return enrichment.with_labels(totals, _operators(spark, data_dir))
+    return enrichment.with_labels(totals, _operators(spark, data_dir), summed=True)
 
 
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def _top_growth(rows: str, amount: str) -> str:
         SELECT cnpj, razao_social, COLUMNS('_despesa$')::DECIMAL(20,2),
                {growth}::DECIMAL(20,2) AS crescimento_percentual
         FROM ends JOIN ({OPERATOR_LABELS}) USING (cnpj)
-        WHERE primeira_despesa > 0 AND {in_range("primeira_despesa")} AND {in_range("ultima_despesa")})
+        WHERE primeira_despesa > 0 AND {in_range("primeira_despesa")}
+              AND {in_range("ultima_despesa")})
     SELECT (row_number() OVER (ORDER BY crescimento_percentual DESC, cnpj))::INTEGER AS rank_no, *
     FROM grown QUALIFY rank_no <= 5
     """
@@ -38,7 +39,8 @@ def _marked(rows: str, amount: str) -> str:
 
 def _counted(rows: str, amount: str) -> str:
     return f"""
-    SELECT cnpj, count(*) FILTER (WHERE above) AS trimestres_acima_media, count(*) AS total_trimestres
+    SELECT cnpj, count(*) FILTER (WHERE above) AS trimestres_acima_media,
+           count(*) AS total_trimestres
     FROM ({_marked(rows, amount)}) GROUP BY cnpj HAVING trimestres_acima_media >= 2
     """
 
@@ -53,10 +55,10 @@ def _top_counts(counted: str) -> str:
 
 
 def _end_row(direction: str) -> str:
-    order = ", ".join(f"{name} {direction}" for name in ("ano", "trimestre", "valor_despesas", "id"))
     return f"""
     SELECT cnpj, ano, trimestre, valor_despesas, id, suspeito FROM expense_history
-    QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY {order}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY cnpj ORDER BY (ano, trimestre, valor_despesas, id) {direction}) = 1
     """
 
 

@@ -60,4 +60,5 @@ def _backfill[Job](build: Callable[[DataFrame, str], Job], rows: DataFrame) -> J
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_rows")
+    """The ledger without its widest column, which none of the streams reads."""
+    return read_table(spark, data_dir, "ledger_rows").drop("descricao")

@@ -28,8 +28,8 @@ def enrich_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole transform, from CSV deliveries to the summary per name and state."""
     out = fresh_folder(spark, "transform")
-    expenses, registry = deliver_tables(spark, data_dir, out, "staged_expenses", "operator_registry")
-    return transform.transform(spark, expenses, registry, out)
+    paths = deliver_tables(spark, data_dir, out, "staged_expenses", "operator_registry")
+    return transform.transform(spark, *paths, out)
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +71,13 @@ def detect_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def left_enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged expense row once per registry row that has its key, or once if none has."""
-    keys = enrichment.registry_details(_registry(spark, data_dir)).select("registro_ans", "cnpj_real")
-    return enrichment.overlay(_expenses(spark, data_dir), operator_key("cnpj"), keys, "registro_ans")
+    expenses, registry = _delivery(spark, data_dir)
+    keys = enrichment.registry_details(registry).select("registro_ans", "cnpj_real")
+    return enrichment.overlay(expenses, operator_key("cnpj"), keys, "registro_ans")
 
 
 def prefer_dimension_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored expense row's own name beside the one used: the operator table's, if it has one."""
+    """Each stored expense row's own name beside the one used: the operator table's, if any."""
     expenses = read_table(spark, data_dir, "expense_history").select(
         "id", "cnpj", F.col("razao_social").alias("filed_name"), "razao_social"
     )
@@ -86,8 +87,7 @@ def prefer_dimension_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_column_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched rows with a single ``cnpj``: the tax ID if known, else the regulator ID."""
-    expenses, registry = _expenses(spark, data_dir), _registry(spark, data_dir)
-    return enrichment.enrich(expenses, registry, tax_id_column="cnpj")
+    return enrichment.enrich(*_delivery(spark, data_dir), tax_id_column="cnpj")
 
 
 def tidy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def tidy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged expense rows with their registry details, without writing anything."""
-    return enrichment.enrich(_expenses(spark, data_dir), _registry(spark, data_dir))
+    return enrichment.enrich(*_delivery(spark, data_dir))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +108,19 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's totals per name, state and quarter, from which its summary is made."""
-    return summary.delivered_quarter_totals(enrich(spark, data_dir))
+    return summary.delivered_quarter_totals(*_delivery(spark, data_dir))
 
 
 def entity_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's summary per operator, keeping namesakes and years apart."""
     entity, period = ["registro_ans"], ["ano", "trimestre"]
-    totals = summary.delivered_quarter_totals(enrich(spark, data_dir), entity, period)
+    totals = summary.delivered_quarter_totals(*_delivery(spark, data_dir), entity, period)
     return summary.quarterly_statistics(totals, entity)
 
 
 def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's total, quarterly mean and deviation per name and state, without writing."""
-    return summary.summarize_delivery(enrich(spark, data_dir))
+    return summary.summarize_delivery(*_delivery(spark, data_dir))
 
 
 def sort_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +139,7 @@ def _expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "operator_registry")
+
+
+def _delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _expenses(spark, data_dir), _registry(spark, data_dir)

@@ -68,7 +68,8 @@ _SUMMARY_CHECKS = {
 
 _CLEAN_REGISTRY = f"""
 SELECT {_text("registro_operadora")} AS registro_operadora, {_text("cnpj")} AS cnpj,
-       {_text("razao_social")} AS razao_social, nullif({_text("nome_fantasia")}, '') AS nome_fantasia,
+       {_text("razao_social")} AS razao_social,
+       nullif({_text("nome_fantasia")}, '') AS nome_fantasia,
        nullif({_text("modalidade")}, '') AS modalidade, upper({_text("uf")}) AS uf,
        {date("s.data_registro_ans")} AS data_registro_ans
 FROM operator_registry s
@@ -173,7 +174,8 @@ FROM staged_expenses s
 
 CLEAN_DATE = f"""
 SELECT {_text("registro_operadora")} AS registro_operadora,
-       nullif(s.data_registro_ans, '') AS delivered, {date("s.data_registro_ans")} AS data_registro_ans
+       nullif(s.data_registro_ans, '') AS delivered,
+       {date("s.data_registro_ans")} AS data_registro_ans
 FROM operator_registry s
 """
 

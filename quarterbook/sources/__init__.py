@@ -1 +1,8 @@
 """Readers and writers: input tables, raw files, CSV deliveries and stored tables."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# What runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.concurrency import run_together
-from quarterbook.partitioning import gather_for_writing
+from quarterbook.functions.text import matches
+from quarterbook.partitioning import gather_for_writing, input_bytes, split_bytes
 from quarterbook.schemas import FILE_HEADERS, text_schema
+from quarterbook.sources.filesystem import Folder
 
 # Quoted line breaks and gzip both make a file unsplittable, so files are kept to a task's worth.
-MAX_RECORDS_PER_FILE = 2_000_000
+MAX_RECORDS_PER_FILE = 1_000_000
+
+# A line in which every quoted field is closed.
+_FIELD = '(?:(?:"[^"]*+")++|[^"{separator}]*+)'
+_WHOLE_RECORD = f"{_FIELD}(?:[{{separator}}]{_FIELD})*+"
 
 
 def write_csv(
@@ -28,6 +34,7 @@ def write_csv(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Export ``rows`` in place of an earlier export. Nulls become empty fields."""
+    Folder(rows.sparkSession, path).require_replaceable()
     rows = gather_for_writing(rows, partition_by)
     rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(
         path,
@@ -72,29 +79,46 @@ def read_by_name(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_by_position(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A delivery as ``columns``, whatever its header says. A record of another width is an error."""
+    """A delivery as ``columns``, whatever its header says. Any other record width is an error."""
     if _is_parquet(path):
         return _as_text(spark.read.parquet(path).toDF(*columns))
     return _read_csv(spark, path, schema=text_schema(columns))
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, separator: str = ";") -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, separator: str = ";"
+) -> DataFrame:
     """An export of ``write_csv`` with the types, and any partition columns, that it had."""
     return _read_csv(spark, path, separator, schema=schema).select(schema.names)
 
 
 def _read_csv(spark: SparkSession, path: str, separator: str = ";", **options) -> DataFrame:
-    return spark.read.csv(
-        path,
+    reader = spark.read.options(
         sep=separator,
         header=True,
         escape='"',
         # The default is NUL, which would then vanish from quoted fields.
         charToEscapeQuoteEscaping='"',
-        multiLine=True,
+        multiLine=not _can_split_at_lines(spark, path, separator),
+        # Pruned reads do not notice records of the wrong width.
+        columnPruning=False,
         mode="FAILFAST",
-        **options,
     )
+    return reader.csv(path, **options)
+
+
+def _can_split_at_lines(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether some file is too large for one task and no record spans lines.
+
+    Allowing for quoted line breaks costs one task per file. A search for them is spread over all
+    cores, and usually shows that a large file can be too.
+    """
+    lines = spark.read.text(path)
+    oversized = lines.where(F.col("_metadata.file_size") > split_bytes(lines))
+    if input_bytes(lines) <= split_bytes(lines) or oversized.isEmpty():
+        return False
+    is_whole = matches("value", _WHOLE_RECORD.format(separator=separator))
+    return lines.where(F.col("value").contains('"') & ~is_whole).count() == 0
 
 
 def _is_parquet(path: str) -> bool:

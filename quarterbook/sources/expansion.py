@@ -3,16 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import quarterbook.sources
-
-# The decoders travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(quarterbook.sources)
-
 BATCH_BYTES = 4 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 256
 

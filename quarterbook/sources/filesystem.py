@@ -1,10 +1,13 @@
 """Small bookkeeping files, on whichever file system the Spark session can reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = re.compile(r"part-[0-9]+-.*|_SUCCESS|_temporary|\w+=.*|\..*\.crc")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -26,11 +29,23 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
-    def glob(self, pattern: str) -> list[str]:
+    def glob(self, pattern: str, last_only: bool = False) -> list[str]:
         """The entries that match ``pattern``, relative to this folder and sorted."""
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        if last_only and found:
+            found = [found[-1]]
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def require_replaceable(self) -> None:
+        """Raise unless the path is free or holds nothing but the output of a Spark write.
+
+        Spark's overwrite mode would otherwise clear whatever a mistyped path points to.
+        """
+        if self._fs.isFile(self._hadoop_path(self.path)) or not all(
+            _SPARK_OUTPUT.fullmatch(name) for name in self.glob("*")
+        ):
+            raise FileExistsError(f"{self.path} is not an earlier output and will not be replaced")
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""

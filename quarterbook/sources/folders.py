@@ -2,14 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.partitioning import input_bytes
+from quarterbook.partitioning import input_bytes, spread
 from quarterbook.sources.filesystem import Folder
 
 BYTES_PER_TASK = 16 * 1024 * 1024
@@ -52,23 +53,31 @@ def unpack_to_folder(files: DataFrame, folder: str) -> DataFrame:
     target.create()
     uri = quote(re.sub("^s3[an]:", "s3:", target.qualified_path()), safe="/:@")
 
-    def write_files(rows: Iterable[Row]) -> None:
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        draft = f"{root}/.{uuid.uuid4().hex}"
-        for path, content in rows:
-            pieces = re.findall(f".{{1,{_MAX_NAME_LENGTH}}}", quote(path, safe=""))
-            destination = f"{root}/{_GUARD}" + f"{_GUARD}/{_GUARD}".join(pieces)
-            if len(pieces) > 1:
-                file_system.create_dir(destination.rpartition("/")[0])
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            file_system.move(draft, destination)
-
-    files.select("file_path", "content").foreachPartition(write_files)
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                _write_file(file_system, root, path.as_py(), content.as_buffer())
+            yield batch.select(["file_path"])
+
+    files = spread(files.select("file_path", "content"), "file_path")
+    files.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
     original_path = F.url_decode(F.translate("file_path", f"{_GUARD}/", ""))
     return read_folder(spark, folder).withColumn("file_path", original_path)
 
 
+def _write_file(file_system: FileSystem, root: str, path: str, content: pa.Buffer) -> None:
+    """Write under a hidden name first, so that a lost executor leaves no half-written file."""
+    pieces = re.findall(f".{{1,{_MAX_NAME_LENGTH}}}", quote(path, safe=""))
+    destination = f"{root}/{_GUARD}" + f"{_GUARD}/{_GUARD}".join(pieces)
+    if len(pieces) > 1:
+        file_system.create_dir(destination.rpartition("/")[0])
+    draft = f"{root}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    file_system.move(draft, destination)
+
+
 def _without_host(path: Column) -> Column:
     return F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", "")
 

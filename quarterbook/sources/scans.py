@@ -127,6 +127,15 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     )
 
 
+def check_archives(archives: DataFrame) -> DataFrame:
+    """For each ``.zip`` row, whether it is ``readable``: complete, with all members intact."""
+
+    def check(url: str, content: bytes | None) -> Iterator[dict]:
+        yield {"url": url, "readable": _intact_members(content) is not None}
+
+    return expand_rows(_zip_files(archives), check, "url string, readable boolean")
+
+
 def _zip_files(archives: DataFrame) -> DataFrame:
     return spread(archives.where(has_extension("url", "zip")).select("url", "content"), "url")
 

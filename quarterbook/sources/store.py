@@ -14,7 +14,7 @@ A table has one writer at a time. Nothing is ever deleted here; see ``superseded
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +32,11 @@ class Manifest:
 
 
 class StoredTable:
-    """A table at ``path``, optionally partitioned by integer columns such as the period."""
+    """A table at ``path``, optionally partitioned by integer columns such as the period.
+
+    Written rows are matched to the schema by name. Columns that they lack are null, except for a
+    surrogate ``id``, for which they get values that no stored row has.
+    """
 
     def __init__(
         self,
@@ -48,8 +52,8 @@ class StoredTable:
 
     def manifest(self) -> Manifest:
         """The current version. A table that was never written is version 0 and empty."""
-        published = self._folder.glob("_manifests/*.json")
-        return Manifest(**self._folder.read_json(published[-1])) if published else Manifest()
+        published = self._folder.glob("_manifests/*.json", last_only=True)
+        return Manifest(**self._folder.read_json(*published)) if published else Manifest()
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not affect the result."""
@@ -85,6 +89,10 @@ class StoredTable:
 
         self._commit(rows, untouched, None)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load, after many small appends."""
+        self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes, which a retention job may remove."""
         current = set(self.manifest().folders)
@@ -109,7 +117,10 @@ class StoredTable:
     def _write_load(self, rows: DataFrame, number: int) -> list[str]:
         while self._folder.holds(f"load={number}"):
             number += 1
-        rows = gather_for_writing(rows.to(self.schema), self.partition_by)
+        rows = gather_for_writing(rows, self.partition_by)
+        if "id" in self.schema.names and "id" not in rows.columns:
+            rows = rows.withColumn("id", next_ids(self.read()))
+        rows = rows.to(self.schema)
         rows.write.parquet(f"{self._folder.path}/load={number}", partitionBy=self.partition_by)
         return self._data_folders(f"load={number}")
 
@@ -117,5 +128,15 @@ class StoredTable:
         return self._folder.glob("/".join([load, *(f"{key}=*" for key in self.partition_by)]))
 
 
+def next_ids(stored: DataFrame) -> Column:
+    """Unique ids, with gaps, above every ``id`` in ``stored``.
+
+    Use this after the last shuffle before a write. Each task then owns a range of ids and writes
+    all of it or none, so a retried task cannot repeat an id that another has written.
+    """
+    last = stored.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
+    return last + 1 + F.monotonically_increasing_id()
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.partitioning import fits_broadcast
+from quarterbook.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +37,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet over what is at ``path``, and read them back."""
+    """Write ``rows`` as Parquet in place of an earlier output, and read them back."""
+    Folder(rows.sparkSession, path).require_replaceable()
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -33,10 +33,9 @@ class IngestStream:
         outputs: Callable[[DataFrame, DataFrame], Mapping[str, DataFrame]],
     ):
         self._stream, self._path, self._parse, self._outputs = stream, path, parse, outputs
+        spark, partitioning = stream.sparkSession, {"expenses": PERIOD}
         self.tables = {
-            name: StoredTable(
-                stream.sparkSession, f"{path}/{name}", rows.schema, PERIOD if name == "expenses" else ()
-            )
+            name: StoredTable(spark, f"{path}/{name}", rows.schema, partitioning.get(name, ()))
             for name, rows in outputs(stream, parse(stream)).items()
         }
 

@@ -5,10 +5,10 @@ operator holds about a third of the rows.
 """
 
 import random
-import zipfile
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from zipfile import ZIP_STORED
 
 import pyarrow.parquet as pq
 
@@ -28,9 +28,9 @@ OPERATORS = [f"{number:06d}" for number in range(12345, 999999, 41665)]
 ODD_IDS = [None, "", " ", "\t", " 012345 ", "054010\t", "\xa0095675", "12345", "123456.0", "9" * 21]
 ODD_IDS += ["１２３４５６", "012345\n"]
 IDS = [OPERATORS[0]] * 18 + OPERATORS + ODD_IDS
-NAMES = [None, None, None, "", " ", "\xa0", "ALFA", " ALFA ", "alfa", 'A;"B"\r\nC', "Ç" * 256, "ÉPSILON"]
+NAMES = [None, None, None, "", " ", "\xa0", "ALFA", " ALFA ", "alfa", 'A;"B"\r\nC']
 NAMES += ["SAÚDE BOA VIDA PLANOS LTDA", "Saude Boa-Vida Planos Ltda.", "SAÚDE BOA VIDA PLANO LTDA"]
-NAMES += ["😀", "～", "#1\\"]
+NAMES += ["😀", "～", "#1\\", "Ç" * 256, "ÉPSILON"]
 STATES = ["SP", "SP", "sp", " RJ ", "", " ", None, "MGX", "sem_uf", "BA", "PR", "AC", "RS"]
 CATEGORIES = ["Cooperativa", " Cooperativa ", "Seguradora", "Seguradora", "", "  ", None]
 FILE_NAMES = ["1T2024.csv", "2024-2t.CSV", "2024_3_trimestre.csv", "4t2023_revisão.csv"] * 4
@@ -39,13 +39,15 @@ FILE_NAMES += ["1T2023_2T2024.zip.csv", "2024_99999999999_trimestre.csv", "20.zi
 DATES = ["2024-01-01", "2024-04-01", "30/09/2024", "2023-12-31", "29/02/2024", " 2024-01-01 "]
 DATES += [None, "", "n/d", "2024-02-30", "1/4/2024", "2024-01-01\n", "0000-01-01", "2024-01-01T00"]
 ACCOUNTS = ["4", "41", "411", "4111", "4112", "41121", "42", "4211", " 41 ", "3", "3111", "1"] * 2
-ACCOUNTS += [None, "", " ", "4\t", "4_", "4%", "é", "éa", "41121000000", "411210000001", "4112100000012"]
+ACCOUNTS += [None, "", " ", "4\t", "4_", "4%", "é", "éa"]
+ACCOUNTS += ["41121000000", "411210000001", "4112100000012"]
 BALANCES = ["0", "0", "10,5", "10.5", "-7,5", "1234,56", "99,994", "99,995", "-0,005", " 3,00 "] * 3
 BALANCES += [None, "", "1.234,56", "1e3", "5.", ",5", "+5", "5\n", "9" * 17, "9" * 18, "1000000000"]
 AMOUNTS = ["100.00", "12.340000000782", "0.004", "0.005", "-0.005", "0", "-5", "1234.56", "7"] * 2
-AMOUNTS += [None, "", " ", " 8.5 ", "\xa08.5", ".5", "5.", "+5", "1.2e+05", "1E-2", "NaN", "inf", "-"]
-AMOUNTS += ["1.234,56", "1,5", "1,2,3", "999999999.99", "1000000000", "9" * 18 + ".995", "9" * 18, "5\n"]
-STORED_AMOUNTS = ["0", "-3.50", "0.01", "999999999.99", "1000000000", "-1000000000", "9" * 18 + ".99"]
+AMOUNTS += [None, "", " ", " 8.5 ", "\xa08.5", ".5", "5.", "+5", "1.2e+05", "1E-2"]
+AMOUNTS += ["NaN", "inf", "-", "1.234,56", "1,5", "1,2,3", "5\n"]
+AMOUNTS += ["999999999.99", "1000000000", "9" * 18 + ".995", "9" * 18]
+STORED_AMOUNTS = ["0", "-3.50", "0.01", "999999999.99", "1e9", "-1e9", "9" * 18 + ".99"]
 
 ROW = f"2024-01-01;012345;41;{CLAIMS};0,00;10,00"
 LEDGER_FILES = {
@@ -73,7 +75,9 @@ LEDGER_FILES = {
 
 ROOT = "https://a.example/balancetes/"
 PAGES = {
-    ROOT: listing("2024/", "2024/", "2023/", "2025/x/", "9" * 12 + "/", "outros/", "../", "1T2030.zip"),
+    ROOT: listing(
+        "2024/", "2024/", "2023/", "2025/x/", "9" * 12 + "/", "outros/", "../", "1T2030.zip"
+    ),
     ROOT + "2024/": listing("a/", "a/b/", "a/b/1T2024.zip", "./", "gone/", "2T2023.zip", "3T.zip"),
     ROOT + "2024/a/": """<A title='x>y' HREF = b/ ><a data-href="no/" href='2T2024.zip'>
         <!-- <a href="4T2024.zip"> --><link href="x.zip"><a name=x><a href="">
@@ -113,21 +117,24 @@ def _tables(dice: random.Random) -> dict[str, list]:
     tax_ids = [f"{root:08d}0001{root % 3:02d}" for root in range(60)]
     tax_ids += [None, "", "00.000.001/0001-01", "00000002000299", "1.23457E+13", "1" * 21]
     names = NAMES + [f"OPERADORA {operator}" for operator in OPERATORS]
-    registry_fields = ("cnpj", "razao_social", "nome_fantasia", "modalidade", "uf", "data_registro_ans")
+    fields = ("cnpj", "razao_social", "nome_fantasia", "modalidade", "uf", "data_registro_ans")
     keys = OPERATORS[:21] + OPERATORS[5:9] + ODD_IDS + ["777777"]
     registry = [
-        {"registro_operadora": key, **dict(zip(registry_fields, values))}
+        {"registro_operadora": key, **dict(zip(fields, values))}
         for key, values in zip(keys, draw(40, tax_ids, names, names, CATEGORIES, STATES, DATES))
     ]
+    registry += [*registry[:3], {"registro_operadora": "555555", "uf": "sp"}]
     master = draw(22, tax_ids, NAMES, NAMES, CATEGORIES, STATES, [None, date(2001, 2, 3)])
     return {
-        "ledger_rows": draw(2500, paths, instants, DATES, IDS, ACCOUNTS, descriptions, BALANCES, BALANCES),
+        "ledger_rows": draw(
+            2500, paths, instants, DATES, IDS, ACCOUNTS, descriptions, BALANCES, BALANCES
+        ),
         "file_manifest": draw(150, paths + ["", "x/"], [None, 0, 2020, 2023, 2024, 2024]),
         "listing_pages": list(PAGES.items()),
         "filing_files": list(LEDGER_FILES.items()),
         "filing_archives": [(url, on_day(0), content) for url, content in _archives().items()],
         "registry_files": list(_registry_files().items()),
-        "operator_registry": registry + registry[:3] + [{"registro_operadora": "555555", "uf": "sp"}],
+        "operator_registry": registry,
         "staged_expenses": draw(
             900,
             IDS,
@@ -149,7 +156,7 @@ def _tables(dice: random.Random) -> dict[str, list]:
 
 def _archives() -> dict[str, bytes | None]:
     ledger = LEDGER_FILES["1T2024.csv"]
-    stored = zipped(("1T2024.csv", ledger), ("2T2024.csv", "intact"), compression=zipfile.ZIP_STORED)
+    stored = zipped(("1T2024.csv", ledger), ("2T2024.csv", "intact"), compression=ZIP_STORED)
     return {
         ROOT + "2024/a/b/1T2024.zip": zipped(("dir/", ""), *LEDGER_FILES.items()),
         ROOT + "2024/3T.zip": zipped(("x.csv", ledger), ("x.csv", f"{LEDGER_HEADER}\n;1;;;1;2")),
@@ -164,7 +171,8 @@ def _archives() -> dict[str, bytes | None]:
 
 
 def _registry_files() -> dict[str, str | bytes]:
-    standard = registry_csv({"registro_operadora": "012345", "cnpj": "NA", "uf": " sp", "fax": '""'})
+    operator = {"registro_operadora": "012345", "cnpj": "NA", "uf": " sp", "fax": '""'}
+    standard = registry_csv(operator)
     return {
         "standard.csv": standard,
         "short_header.txt": "whatever\n" + standard.splitlines()[1],

@@ -68,7 +68,8 @@ def expense_table(spark, rows) -> DataFrame:
 def registry_csv(*operators: dict) -> str:
     """The text of a registry release with the given fields filled."""
     records = [[operator.get(column, "") for column in REGISTRY_COLUMNS] for operator in operators]
-    return "".join(";".join(record) + "\n" for record in [map(str.upper, REGISTRY_COLUMNS), *records])
+    header = map(str.upper, REGISTRY_COLUMNS)
+    return "".join(";".join(record) + "\n" for record in [header, *records])
 
 
 def listing(*hrefs: str) -> str:
@@ -89,7 +90,8 @@ def zipped(*members: tuple[str, str | bytes], compression=zipfile.ZIP_DEFLATED)
 def workbook(*rows: list[str]) -> bytes:
     """A bare workbook: one sheet of inline text."""
     cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
-    sheet = "".join(f"<row>{''.join(cell.format(escape(text)) for text in row)}</row>" for row in rows)
+    lines = ("".join(cell.format(escape(text)) for text in row) for row in rows)
+    sheet = "".join(f"<row>{cells}</row>" for cells in lines)
     return zipped(
         ("xl/workbook.xml", '<workbook><sheets><sheet name="a" sheetId="1"/></sheets></workbook>'),
         ("xl/worksheets/sheet1.xml", f"<worksheet><sheetData>{sheet}</sheetData></worksheet>"),

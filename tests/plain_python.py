@@ -79,7 +79,9 @@ def read_bare_workbook(name: str, content: bytes) -> tuple[list[str], list[list[
     sheet = dict(members_of(content) or []).get("xl/worksheets/sheet1.xml")
     if not name.endswith(".xlsx") or not sheet:
         return None
-    header, *rows = [["".join(c.itertext()) for c in row] for row in ElementTree.XML(sheet).iter("row")]
+    header, *rows = [
+        ["".join(cell.itertext()) for cell in row] for row in ElementTree.XML(sheet).iter("row")
+    ]
     return header, [row + [""] * (len(header) - len(row)) for row in rows]
 
 
@@ -105,8 +107,9 @@ def standard_name(header: str) -> str:
 
 
 def claims_column(records: list[list[str]]) -> int | None:
+    words = ("despesa", "evento", "sinistro")
     for number, fields in enumerate(zip(*records), start=1):
-        if all(any(w in field.lower() for field in fields) for w in ("despesa", "evento", "sinistro")):
+        if all(any(word in field.lower() for field in fields) for word in words):
             return number
     return None
 

@@ -47,8 +47,8 @@ def test_nobody_is_above_average_if_all_amounts_are_equal(spark, no_operators):
 
 @pytest.mark.parametrize("usual", ["5.00", "-5.00"])
 def test_a_mean_a_hair_below_an_amount_is_exceeded(spark, usual):
-    one_cent_less = F.when(F.col("id") == 0, Decimal("0.01")).otherwise(0)
-    rows = spark.range(100_000).select((F.lit(Decimal(usual)) - one_cent_less).alias("valor_despesas"))
+    amount = F.when(F.col("id") == 0, Decimal(usual) - Decimal("0.01")).otherwise(Decimal(usual))
+    rows = spark.range(100_000).select(amount.alias("valor_despesas"))
     assert rows.where(reports.exceeds_mean(rows)).count() == 99_999
 
 
@@ -61,21 +61,23 @@ def test_a_flat_history_has_no_trend_and_any_change_in_it_is_unusual(spark):
 
 def test_account_codes_may_have_any_length(spark):
     chain = ["4" * length for length in (1, 2, 9, 10, 11, 40, 5000)]
-    ledger = frame(spark, "ledger_rows", [ledger_row(account=code) for code in [*chain, chain[4] + "5"]])
-    tree = accounts.account_tree(ledger).select(F.length("account"), F.length("parent_account"), "depth")
-    expected = [(1, None, 0), (2, 1, 1), (9, 2, 2), (10, 9, 3), (11, 10, 4), (40, 11, 5), (5000, 40, 6)]
-    assert_same_rows(tree, [*expected, (12, 11, 5)])
+    expected = [*zip(chain, [None, *chain], range(7)), (chain[4] + "5", chain[4], 5)]
+    ledger = frame(spark, "ledger_rows", [ledger_row(account=code) for code, _, _ in expected])
+    tree = accounts.account_tree(ledger)
+    assert_same_rows(tree.select("account", "parent_account", "depth"), expected)
 
 
 def test_the_delivered_summary_has_two_decimals(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     delivered = exports.csv_sink_fixed2(spark, data_dir).collect()
-    assert all(re.fullmatch(r"-?[0-9]+\.[0-9]{2}", text) for row in delivered for text in row[2:] if text)
+    measures = [text for row in delivered for text in row[2:] if text]
+    assert all(re.fullmatch(r"-?[0-9]+\.[0-9]{2}", text) for text in measures)
 
     # Total and mean are exact. The deviation is a double, with fewer digits than the greatest have.
+    summary = rows_of(run_sql(REPLACE_SUMMARY, data_dir).to_pylist())
     expected = [
         (name or None, uf or None, str(total), str(mean), deviation and round(deviation, 2))
-        for _, name, uf, total, mean, deviation in rows_of(run_sql(REPLACE_SUMMARY, data_dir).to_pylist())
+        for _, name, uf, total, mean, deviation in summary
     ]
     assert_same_rows([(*row[:4], row[4] and float(row[4])) for row in delivered], expected)
 
@@ -119,8 +121,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
 
 def test_operator_counts_are_close_for_every_span(spark, data_dir):
     counts = f"""
-        SELECT account, ['quarter', 'year', NULL, 'all'][1 + grouping(ano, trimestre)], ano, trimestre,
-               count(*), count(DISTINCT operator_id)
+        SELECT account, ['quarter', 'year', NULL, 'all'][1 + grouping(ano, trimestre)],
+               ano, trimestre, count(*), count(DISTINCT operator_id)
         FROM ({ASSESSED_LEDGER}) WHERE COLUMNS('^(account|ano|trimestre|operator_id)$') IS NOT NULL
         GROUP BY account, ROLLUP (ano, trimestre)"""
     exact = {row[:5]: row[5] for row in rows_of(run_sql(counts, data_dir).to_pylist())}

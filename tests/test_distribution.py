@@ -46,7 +46,7 @@ def test_salting_refuses_joins_that_would_repeat_dimension_rows(skewed):
 
 @pytest.mark.parametrize("max_names", [2, 100])
 def test_names_beyond_the_lookup_get_their_period_too(spark, max_names):
-    names = ["a/1T2024.csv", "b/1T2024.csv", "2t.csv", "2023.csv", "x.csv", "y" * 200 + "_3T2022.csv"]
+    names = ["a/1T2024.csv", "b/1T2024.csv", "2t.csv", "2023.csv", "x.csv", "y" * 200 + "_3T2022"]
     ledger = frame(spark, "source_file string", [(name,) for name in names * 2])
     expected = ledger.withColumns(period_from_name("source_file"))
     assert_same_rows(with_period_by_lookup(ledger, max_names), expected)
@@ -64,7 +64,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), *((999, node) for node in range(200, 400))]
     edges += [(501, 502), (502, 500), (500, 501), (500, 501), (600, 600)]
-    expected = [(node, 0) for node in range(1, 150)] + [(node, 200) for node in (*range(201, 400), 999)]
+    expected = [(node, 0) for node in range(1, 150)]
+    expected += [(node, 200) for node in (*range(201, 400), 999)]
     found = connected_components(frame(spark, "a int, b int", edges))
     assert_same_rows(found, expected + [(501, 500), (502, 500)])
 

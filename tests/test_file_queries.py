@@ -4,11 +4,13 @@ import hashlib
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+
 from quarterbook.functions.headers import REGISTRY_ROLES, registry_roles
-from quarterbook.queries import files, ingest, streams
-from quarterbook.queries.discovery_sql import DISCOVER_LATEST_ARCHIVES
+from quarterbook.queries import discovery, files, ingest, streams
+from quarterbook.queries.discovery_sql import DISCOVER_LATEST_ARCHIVES, PUBLISHED_ARCHIVES
 from tests import plain_python as plain
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 def loose_files(data_dir):
@@ -38,7 +40,9 @@ def test_member_contents(spark, data_dir):
         decoded = content.decode(errors="ignore")
         return decoded if decoded.encode() == content else None
 
-    expected = [(*key, len(content), text(content)) for *key, content in plain.archived_files(data_dir)]
+    expected = [
+        (*key, len(content), text(content)) for *key, content in plain.archived_files(data_dir)
+    ]
     assert_same_rows(files.zip_members_scan(spark, data_dir), expected)
 
 
@@ -88,9 +92,14 @@ def test_records_under_any_separator(spark, data_dir):
     assert_same_rows(files.csv_scan_autodelim(spark, data_dir), expected)
 
 
-def test_union_ledger_files(spark, data_dir):
-    expected = [(p, *r) for p, content in loose_files(data_dir) for r in plain.ledger_records(p, content)]
-    assert_same_rows(files.union_ledger_files(spark, data_dir), expected)
+@pytest.mark.parametrize("query", [files.union_ledger_files, files.csv_scan])
+def test_union_of_ledger_files(spark, data_dir, query):
+    expected = [
+        (path, *record)
+        for path, content in loose_files(data_dir)
+        for record in plain.ledger_records(path, content)
+    ]
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_union_of_archived_ledgers(spark, data_dir):
@@ -125,6 +134,15 @@ def test_header_drift(spark, data_dir):
     assert_same_rows(files.header_drift(spark, data_dir), expected)
 
 
+def test_registry_files_as_text(spark, data_dir):
+    expected = []
+    for path, content in plain.stored_files(data_dir, "registry_files"):
+        if plain.read_table(content, ";"):
+            header, *records = plain.split_records(content, ";")
+            expected += [(path, header, record) for record in records]
+    assert_same_rows(files.csv_scan_text(spark, data_dir), expected)
+
+
 def test_scan_registry_by_position(spark, data_dir):
     expected = []
     for path, content in plain.stored_files(data_dir, "registry_files"):
@@ -146,7 +164,11 @@ def test_detect_registry_roles(spark, data_dir):
 
 
 def test_consolidate_files(spark, data_dir):
-    expected = [(p, *r) for p, content in loose_files(data_dir) for r in plain.expense_rows(p, content)]
+    expected = [
+        (path, *row)
+        for path, content in loose_files(data_dir)
+        for row in plain.expense_rows(path, content)
+    ]
     assert_same_rows(ingest.consolidate_files(spark, data_dir), expected)
 
 
@@ -185,3 +207,14 @@ def test_stream_archive_ingest(spark, data_dir):
         suspect = sum(row[5] for row in rows)
         expected.append((url, status, len(members), len(accepted), len(rows), suspect, total))
     assert_same_rows(streams.stream_archive_ingest(spark, data_dir), expected)
+
+
+def test_download_backlog(spark, data_dir):
+    stored = dict(plain.stored_files(data_dir, "filing_archives"))
+    expected = [
+        (url, *period, "unreadable" if url in stored else "never_fetched")
+        for url, *period in rows_of(run_sql(PUBLISHED_ARCHIVES, data_dir).to_pylist())
+        if plain.members_of(stored.get(url)) is None
+    ]
+    assert expected
+    assert_same_rows(discovery.download_backlog(spark, data_dir), expected)

@@ -36,7 +36,8 @@ def period_of(path):
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
     wide, invisible = "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}"
-    check(spark, text.strip, {f"\xa0\t a b{wide}\n": "a b", invisible: invisible, " ": "", None: None})
+    cases = {f"\xa0\t a b{wide}\n": "a b", invisible: invisible, " ": "", None: None}
+    check(spark, text.strip, cases)
 
 
 def test_an_id_is_six_ascii_digits(spark):
@@ -67,7 +68,8 @@ def test_balances_agree_with_python_decimals(spark, values):
 
 
 def test_dot_amounts(spark):
-    numbers = {"\xa01.005": "1.01", ".5": "0.5", "+5.": "5", "-1.2345E+2": "-123.45", "5e-3": "0.01"}
+    numbers = {"\xa01.005": "1.01", ".5": "0.5", "+5.": "5", "-1.2345E+2": "-123.45"}
+    numbers |= {"5e-3": "0.01", "4.99e-3": "0"}
     extremes = {"0e999": "0", "1e-999999999": "0", "1e999999999": None, "9" * 18 + ".995": None}
     junk = dict.fromkeys(["NaN", "inf", "1,5", "1e", ".", "1d", "５", None])
     check(spark, money.parse_dot_amount, decimals(numbers | extremes | junk))
@@ -127,8 +129,8 @@ def test_periods_agree_with_a_search_from_the_left(spark, names):
 
 def test_dates(spark):
     april = dict.fromkeys(["2023-04-01", "01/04/2023"], date(2023, 4, 1))
-    junk = ["1/4/2023", "2023-13-45", "29/02/2023", "0000-01-01", " 2023-04-01", "2023-04-01 00", None]
-    check(spark, periods.parse_date, april | dict.fromkeys(junk))
+    junk = ["1/4/2023", "2023-13-45", "29/02/2023", "0000-01-01", " 2023-04-01", "2023-04-01 00"]
+    check(spark, periods.parse_date, april | dict.fromkeys([*junk, None]))
 
 
 def test_utc_day_ignores_the_session_zone(spark, configure):
@@ -151,7 +153,7 @@ def test_standard_header_names(spark):
 
 
 def test_registry_roles():
-    header = ["CNPJ", "Data_Registro_CNPJ", "Registro", "Razão", "razao", "Nome Social", " UF", "uf"]
+    header = "CNPJ;Data_Registro_CNPJ;Registro;Razão;razao;Nome Social; UF;uf".split(";")
     assert headers.registry_roles(header) == {"cnpj": 1, "registro": 2, "razao": 6, "uf": 8}
 
 

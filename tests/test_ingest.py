@@ -37,9 +37,9 @@ def test_ingest_reports_what_it_cannot_use_and_a_rerun_replaces_its_outputs(spar
         (ROOT + "2023/", listing("4T2023.zip", "3T2023.zip", "2T2023.zip")),
         (ROOT + "2022/", None),
     ]
-    members = [("1T2024.csv", claims), ("geral.csv", claims), ("b/1T2024.csv", other), ("x.txt", "x")]
+    members = {"1T2024.csv": claims, "geral.csv": claims, "b/1T2024.csv": other, "x.txt": "x"}
     archives = [
-        (ROOT + "2024/1T2024.zip", on_day(0), zipped(*members)),
+        (ROOT + "2024/1T2024.zip", on_day(0), zipped(*members.items())),
         (ROOT + "2023/4T2023.zip", on_day(0), None),
         (ROOT + "2023/2T2023.zip", on_day(0), zipped(("2T2023.csv", claims))),
     ]
@@ -97,9 +97,10 @@ def test_members_with_equal_names_are_all_stored(spark, out):
 
 def test_the_headers_that_took_each_registry_role_are_recorded(spark, awkward_dir, out):
     ingest.read_registry_by_role(read_table(spark, awkward_dir, "registry_files"), out)
+    key = "REGISTRO_CNPJ_SOCIAL"
     assert set(rows_of(report(spark, out, "role_headers"))) >= {
         ("reordered.csv", "Data_Registro", None, "razao", None, "uf"),
-        ("key_with_roles.csv", "REGISTRO_CNPJ_SOCIAL", "cnpj_modalidade", "REGISTRO_CNPJ_SOCIAL", None, None),
+        ("key_with_roles.csv", key, "cnpj_modalidade", key, None, None),
     }
     assert ("keyless.csv", "no key column") in rows_of(report(spark, out, "skipped_files"))
 
@@ -110,7 +111,8 @@ def test_folders_are_followed_to_any_depth(spark):
     pages += [(f"{ROOT}2024/{'d/' * level}", listing("d/", "1t.zip")) for level in range(depth)]
     tree = discovery.folder_tree(frame(spark, "listing_pages", pages))
     counted = discovery.count_archives(tree).select("depth", "all_archives")
-    assert_same_rows(counted, [(0, depth)] + [(1 + level, depth - level) for level in range(depth + 1)])
+    below_root = [(1 + level, depth - level) for level in range(depth + 1)]
+    assert_same_rows(counted, [(0, depth), *below_root])
     assert discovery.published_archives(tree).count() == depth
 
 
@@ -133,6 +135,7 @@ def test_enriching_a_validated_file_drops_its_flags_and_keeps_other_columns(spar
 
 def test_a_key_listed_twice_doubles_its_rows_and_blank_keys_never_match(spark):
     expenses = frame(spark, "cnpj string", [("1",), (" ",), (None,)])
-    registry = frame(spark, "registro string, uf string", [("1", "SP")] * 2 + [(" ", "RJ"), (None, "BA")])
+    listed = [("1", "SP"), ("1", "SP"), (" ", "RJ"), (None, "BA")]
+    registry = frame(spark, "registro string, uf string", listed)
     expected = [("1", "SP"), ("1", "SP"), (" ", None), (None, None)]
     assert_same_rows(enrich(expenses, registry).select("cnpj", "uf"), expected)

@@ -11,7 +11,7 @@ from tests.building import expense_table, frame, ledger_row
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
-def test_the_forecast_beats_repeating_the_last_quarter_without_seeing_its_target(spark, data_root, out):
+def test_the_forecast_beats_the_baseline_without_seeing_its_target(spark, data_root, out):
     data_dir = f"{data_root}/sf0.01"
     expenses = read_table(spark, data_dir, "expense_history")
     forecasts = forecast.backtest(expenses, f"{out}/a")
@@ -27,11 +27,13 @@ def test_the_forecast_beats_repeating_the_last_quarter_without_seeing_its_target
     blind = expenses.withColumn("valor_despesas", altered).repartition(3, "id")
     repeated = forecast.backtest(blind, f"{out}/b")
     assert rows_of(repeated.drop("actual")) == rows_of(forecasts.drop("actual"))
-    assert forecast.ForecastModel.load(spark, f"{out}/a") == forecast.ForecastModel.load(spark, f"{out}/b")
+    first, second = (forecast.ForecastModel.load(spark, f"{out}/{run}") for run in "ab")
+    assert first == second
 
 
 def test_a_forecast_needs_neither_history_nor_positive_totals(spark, out):
-    rows = [("new", 2023, 4, 10), ("negative", 2023, 4, -3), ("zero", 2023, 4, 0), ("late", 2024, 1, 1)]
+    rows = [("new", 2023, 4, 10), ("negative", 2023, 4, -3), ("zero", 2023, 4, 0)]
+    rows += [("late", 2024, 1, 1)]
     forecasts = forecast.backtest(expense_table(spark, rows), out).select("cnpj", "predicted")
     assert_same_rows(forecasts, [("new", 10.0), ("negative", -3.0), ("zero", 0.0)])
 
@@ -42,7 +44,8 @@ def test_constant_spending_is_forecast_to_continue(spark, out):
 
 
 def test_categories_of_held_out_operators_are_mostly_right(spark, data_root, out):
-    tables = (read_table(spark, f"{data_root}/sf0.1", n) for n in ("ledger_rows", "operator_registry"))
+    data_dir = f"{data_root}/sf0.1"
+    tables = (read_table(spark, data_dir, name) for name in ("ledger_rows", "operator_registry"))
     held_out = category.classify_operators(*tables, out).where("data_split = 'test'").collect()
     reported = spark.read.parquet(f"{out}/accuracy").first()
     assert reported.operators == len(held_out) >= 100
@@ -52,12 +55,14 @@ def test_categories_of_held_out_operators_are_mostly_right(spark, data_root, out
 
 @pytest.mark.parametrize("trained", [True, False])
 def test_only_undisputed_labels_of_training_operators_are_learned(spark, out, trained):
-    filed = {"000001": "1", "000002": "2", "000005": "1", "\t000003": "2", "000004": None, "12345": "1"}
-    ledger = frame(spark, "ledger_rows", [ledger_row(operator=o, account=a) for o, a in filed.items()])
+    filed = {"000001": "1", "000002": "2", "000005": "1", "\t000003": "2", "000004": None, "1": "1"}
+    rows = [ledger_row(operator=operator, account=account) for operator, account in filed.items()]
+    ledger = frame(spark, "ledger_rows", rows)
     labels = [("000005", "held out"), ("000003", "A"), ("000003", "B"), (None, "C")]
     labels += [("000001", " A "), ("000001", ""), ("000002\xa0", "B")] if trained else []
     registry = frame(spark, "registro_operadora string, modalidade string", labels)
-    found = {row[0]: row[1:] for row in category.classify_operators(ledger, registry, out).collect()}
+    classified = category.classify_operators(ledger, registry, out)
+    found = {row.operator_id: row[1:] for row in classified.collect()}
 
     assert sorted(found) == ["000001", "000002", "000003", "000004", "000005"]
     assert found["000005"] == ("held out", "test", "A" if trained else None)
@@ -67,10 +72,11 @@ def test_only_undisputed_labels_of_training_operators_are_learned(spark, out, tr
 
 def test_peer_groups_are_compact_and_their_distances_exact(spark, data_dir, out):
     moved = f"""
-        SELECT operator_id, account, sum(abs(valor_despesas))::DOUBLE AS moved FROM ({CURRENT_LEDGER})
-        WHERE length(account) = 4 AND abs(valor_despesas) < 1000000000 GROUP BY ALL HAVING moved > 0"""
-    mix = run_sql(moved, data_dir).to_pandas().pivot(index="operator_id", columns="account").fillna(0)
-    mix = mix["moved"].div(mix.sum(axis=1), axis=0)
+        SELECT operator_id, account, sum(abs(valor_despesas))::DOUBLE AS moved
+        FROM ({CURRENT_LEDGER}) WHERE length(account) = 4 AND abs(valor_despesas) < 1000000000
+        GROUP BY ALL HAVING moved > 0"""
+    mix = run_sql(moved, data_dir).to_pandas().pivot(index="operator_id", columns="account")
+    mix = mix["moved"].fillna(0).div(mix.sum(axis=1), axis=0)
     ledger = read_table(spark, data_dir, "ledger_rows")
     result = peers.cluster_operators(ledger, out).toPandas().set_index("operator_id").sort_index()
     assert list(result.index) == list(mix.index) and set(result.cluster_no) <= set(range(1, 8))
@@ -89,8 +95,8 @@ def test_peer_groups_are_compact_and_their_distances_exact(spark, data_dir, out)
 def test_peer_groups_do_not_depend_on_how_the_ledger_is_split(spark, data_root, out):
     ledger = read_table(spark, f"{data_root}/sf0.001", "ledger_rows")
     shuffled = ledger.repartition(5, "vl_saldo_inicial")
-    first, second = (peers.cluster_operators(r, f"{out}/{n}") for n, r in enumerate([ledger, shuffled]))
-    assert_same_rows(first, second)
+    expected = peers.cluster_operators(ledger, f"{out}/a")
+    assert_same_rows(peers.cluster_operators(shuffled, f"{out}/b"), expected)
 
 
 def test_a_lone_operator_is_its_own_peer_group(spark, out):
@@ -116,7 +122,8 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, out):
     ranked = anomalies.score_filings(frame(spark, "ledger_rows", rows), registry, out)
 
     assert sorted(row.rank_no for row in ranked.collect()) == list(range(1, 121))
-    assert rows_of(ranked.where("rank_no <= 3").select("operator_id", "trimestre", "main_reason")) == [
+    worst = ranked.where("rank_no <= 3")
+    assert rows_of(worst.select("operator_id", "trimestre", "main_reason")) == [
         ("000003", 4, "volume_shift"),
         ("000011", 4, "bad_date_share"),
         ("000017", 4, "delay_days"),
@@ -126,6 +133,6 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, out):
 def test_every_awkward_filing_gets_a_finite_score(spark, awkward_dir, out):
     tables = (read_table(spark, awkward_dir, name) for name in ("ledger_rows", "operator_registry"))
     ranked = anomalies.score_filings(*tables, out).collect()
-    filings = run_sql(f"SELECT DISTINCT operator_id, ano, trimestre FROM ({CURRENT_LEDGER})", awkward_dir)
-    assert_same_rows([row[1:4] for row in ranked], filings.to_pylist())
+    filings = f"SELECT DISTINCT operator_id, ano, trimestre FROM ({CURRENT_LEDGER})"
+    assert_same_rows([row[1:4] for row in ranked], run_sql(filings, awkward_dir).to_pylist())
     assert np.isfinite([row.score for row in ranked]).all()

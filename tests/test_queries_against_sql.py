@@ -12,7 +12,7 @@ STATED_IN_SQL = {name: query for name, query in all_queries().items() if sql_of(
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, awkward_dir):
-    """The selected comparisons, started side by side: on small tables each leaves most cores idle."""
+    """The selected comparisons, started side by side, as each alone leaves most cores idle."""
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffling.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quarterbook.operators import files
 from quarterbook.sources import csv_files, scans, workspace
@@ -40,7 +41,8 @@ def test_a_long_file_is_read_whole_and_judged_whole(spark):
 
     assert scan.selectExpr("max(size(records))").first()[0] == scans.BLOCK_RECORDS
     assert rows_of(files.keyword_columns(scan, ["member"])) == [("whole.csv", count, 4)]
-    assert rows_of(files.skipped_files(scan, ["member"])) == [("spoiled.csv", "record longer than header")]
+    skipped = files.skipped_files(scan, ["member"])
+    assert rows_of(skipped) == [("spoiled.csv", "record longer than header")]
     records = files.records_of(files.bind_ledger_columns(scan, []))
     assert_same_rows(records.select("reg_ans"), [(str(n),) for n in range(count)])
 
@@ -52,19 +54,23 @@ def test_a_workbook_as_spreadsheet_programs_write_it(spark):
     header = "".join(f'<c r="{letter}1" t="s"><v>{n}</v></c>' for n, letter in enumerate("ABCDEF"))
     record = '<c r="A3" s="1"><v>45383</v></c><c r="B3" t="s"><v>6</v></c><c r="E3"><v>1.5</v></c>'
     record += '<c r="F3"><f>E3*2</f><v>3</v></c><c r="AB3" s="2"/>'
-    sheet = f"<row>{header}</row><row/><row>{record}</row>"
+    words += "<si><r><t>012</t></r><r><t>345</t></r></si>"
+    sheet = f"<sheetData><row>{header}</row><row/><row>{record}</row></sheetData>"
+    sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
+    link = '<Relationship Id="b" Target="worksheets/second.xml"/>'
     book = zipped(
-        ("xl/workbook.xml", f'<workbook {main} {related}><sheets><sheet r:id="b"/></sheets></workbook>'),
-        ("xl/_rels/workbook.xml.rels", '<R><Relationship Id="b" Target="worksheets/second.xml"/></R>'),
-        ("xl/sharedStrings.xml", f"<sst {main}>{words}<si><r><t>012</t></r><r><t>345</t></r></si></sst>"),
-        ("xl/worksheets/second.xml", f"<worksheet {main}><sheetData>{sheet}</sheetData></worksheet>"),
+        ("xl/workbook.xml", f"<workbook {main} {related}>{sheets}</workbook>"),
+        ("xl/_rels/workbook.xml.rels", f"<Relationships>{link}</Relationships>"),
+        ("xl/sharedStrings.xml", f"<sst {main}>{words}</sst>"),
+        ("xl/worksheets/second.xml", f"<worksheet {main}>{sheet}</worksheet>"),
     )
     stored = frame(spark, "filing_files", [("a.XLSX", book), ("b.xlsx", book[:-40])])
     bound = files.bind_workbook_columns(scans.scan_files(stored, scans.WORKBOOK), LOOSE_FILE)
 
     expected = ("a.XLSX", True, "2024-04-01", "012345", None, None, "1.5", "3")
     assert rows_of(files.records_of(bound)) == [expected]
-    assert rows_of(files.skipped_files(bound, LOOSE_FILE)) == [("b.xlsx", "not a readable .xlsx workbook")]
+    skipped = files.skipped_files(bound, LOOSE_FILE)
+    assert rows_of(skipped) == [("b.xlsx", "not a readable .xlsx workbook")]
 
 
 def test_a_folder_is_read_with_nested_and_empty_files(spark, tmp_path):
@@ -86,10 +92,12 @@ def test_unpacked_files_stay_inside_their_folder_and_come_back(spark, tmp_path):
 @pytest.mark.parametrize("compress", [False, True])
 def test_any_text_survives_an_export(spark, tmp_path, compress):
     path = str(tmp_path / "export")
-    values = ["".join(text) for size in range(4) for text in product('0;"\\#\r\n\t é\0', repeat=size)]
+    alphabet = '0;"\\#\r\n\t é\0'
+    values = ["".join(text) for size in range(4) for text in product(alphabet, repeat=size)]
     rows = list(zip(values, reversed(values)))
     csv_files.write_csv(frame(spark, "a string, b string", rows), path, compress=compress)
-    assert_same_rows(csv_files.read_by_header(spark, path), [(a or None, b or None) for a, b in rows])
+    expected = [(a or None, b or None) for a, b in rows]
+    assert_same_rows(csv_files.read_by_header(spark, path), expected)
 
 
 def test_an_export_replaces_the_earlier_one(spark, out):
@@ -99,6 +107,26 @@ def test_an_export_replaces_the_earlier_one(spark, out):
     assert exported_lines(out) == ({"CNPJ;UF"}, ["01;", '"a;b";'])
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, target):
+    write_text(tmp_path / "notes.txt", "keep")
+    for write in (csv_files.write_csv, workspace.save):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize(("name", "splits"), [('A;""B""', True), ("A\nB", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(
+    spark, tmp_path, configure, name, splits
+):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    path = write_text(tmp_path / "a.csv", "x;y", *(f'{number};"{name}"' for number in range(500)))
+    rows = csv_files.read_by_header(spark, path)
+    assert_same_rows(rows, [(str(number), name.replace('""', '"')) for number in range(500)])
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == splits
+
+
 def test_headers_are_recognized_in_any_case_and_order(spark, tmp_path):
     header = "\N{BYTE ORDER MARK}valordespesas;Obs.;CNPJ\r"
     rows = csv_files.read_by_name(spark, write_text(tmp_path / "a.csv", header, "1.50;x;007\r\n"))
@@ -112,9 +140,12 @@ def test_files_that_disagree_on_their_header_are_not_mixed_up(spark, tmp_path):
         csv_files.read_by_name(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("split_bytes", ["4", "1000"])
 @pytest.mark.parametrize("record", ["1;2;3", "1"])
-def test_a_record_of_another_width_fails_a_read_by_position(spark, tmp_path, record):
-    rows = csv_files.read_by_position(spark, write_text(tmp_path / "a.csv", "x;y", record), ["a", "b"])
+def test_another_width_fails_a_read_by_position(spark, tmp_path, configure, record, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    path = write_text(tmp_path / "a.csv", "x;y", record)
+    rows = csv_files.read_by_position(spark, path, ["a", "b"])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         rows.select("a").collect()
 

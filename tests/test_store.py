@@ -47,8 +47,19 @@ def test_replacing_partitions_keeps_the_others(spark, table, out):
     assert table.superseded_folders() == [f"{out}/load=1/ano=2024"]
 
 
+def test_compaction_keeps_rows_and_ids(spark, out):
+    table = StoredTable(spark, out, f"id bigint, {SCHEMA}", ["ano"])
+    for _ in range(2):
+        table.append(frame(spark, SCHEMA, [(2023, "a"), (2024, "a")]))
+    before = table.read()
+    table.compact()
+    assert_same_rows(table.read(), before)
+    assert before.select("id").distinct().count() == 4
+    assert table.manifest().folders == ["load=3/ano=2023", "load=3/ano=2024"]
+
+
 def test_a_failed_write_leaves_the_old_content(spark, table):
-    failing = spark.range(4).select(F.lit(2023).alias("ano"), F.expr("string(1 / id)").alias("name"))
+    failing = spark.range(4).selectExpr("2023 AS ano", "string(1 / id) AS name")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(failing)
     assert table.read().count() == 3

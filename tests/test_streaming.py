@@ -66,11 +66,12 @@ def test_rows_are_appended_once_across_a_failure(ledger, deliver, out, monkeypat
     }
 
 
-@pytest.mark.parametrize(("table", "published"), [("sums", False), ("sums", True), ("result", True)])
-def test_totals_count_a_batch_once_across_a_failure(ledger, deliver, out, monkeypatch, table, published):
+@pytest.mark.parametrize("moment", [("sums", False), ("sums", True), ("result", True)])
+def test_totals_count_a_batch_once_across_a_failure(ledger, deliver, out, monkeypatch, moment):
+    rows = [ledger_row(amount=10), ledger_row(operator="2")]
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="outage"):
-        fail_when_publishing(patched, table, published)
-        deliver(rollups.expense_summary(ledger, out), [ledger_row(amount=10), ledger_row(operator="2")])
+        fail_when_publishing(patched, *moment)
+        deliver(rollups.expense_summary(ledger, out), rows)
 
     job = rollups.expense_summary(ledger, out)
     deliver(job, [ledger_row(amount=5), ledger_row("2T2024.csv", amount=15)])
@@ -111,9 +112,12 @@ def test_a_replay_comes_in_several_batches_with_a_restart(spark, out):
     replay = Replay(spark.range(300).coalesce(1), f"{out}/source")
     runs = []
 
+    def count(batch, _):
+        runs[-1].append(batch.count())
+
     def start():
         runs.append([])
-        writer = replay.stream.writeStream.foreachBatch(lambda rows, _: runs[-1].append(rows.count()))
+        writer = replay.stream.writeStream.foreachBatch(count)
         return writer.trigger(availableNow=True).start(checkpointLocation=f"{out}/progress")
 
     replay.run(start)

@@ -48,8 +48,9 @@ def test_rejected_expenses_are_kept_as_delivered_with_all_reasons(warehouse, tmp
     )
 
 
-def test_registry_rows_that_agree_count_once_and_those_that_differ_are_rejected(warehouse, tmp_path):
-    loaded = warehouse.load(OPERATORS, release(tmp_path / "a.csv", a="SP sp", b="SP RJ RJ", c="BA BAH"))
+def test_equal_registry_rows_count_once_and_conflicting_ones_are_rejected(warehouse, tmp_path):
+    delivery = release(tmp_path / "a.csv", a="SP sp", b="SP RJ RJ", c="BA BAH")
+    loaded = warehouse.load(OPERATORS, delivery)
     assert loaded.columns == ["id", *REGISTRY_COLUMNS]
     assert rows_of(loaded.select("registro_operadora", "uf")) == [("a", "SP"), ("c", "BA")]
     assert_same_rows(
@@ -58,7 +59,7 @@ def test_registry_rows_that_agree_count_once_and_those_that_differ_are_rejected(
     )
 
 
-def test_a_strict_rebuild_writes_nothing_if_any_delivery_breaks_a_constraint(warehouse, tmp_path, out):
+def test_a_strict_rebuild_writes_nothing_on_any_violation(warehouse, tmp_path, out):
     deliveries = {
         EXPENSES.name: write_text(tmp_path / "a.csv", "a;b;c;d;e;f", "1;;1;2024;1;"),
         SUMMARIES.name: write_text(tmp_path / "b.csv", "a;b;c;d;e", "A;SP;1;1;"),
@@ -89,17 +90,19 @@ def test_appending_adds_only_new_periods_under_new_ids(spark, warehouse, tmp_pat
     records = ["1;;4;2023;99;", "1;;1;2024;5;", "1;;1;2024;5;"]
     delivery = write_text(tmp_path / "a.csv", "a;b;c;d;e;f", *records)
 
-    assert rows_of(warehouse.append_quarters(delivery)) == [(2023, 4, False, 1), (2024, 1, True, 2)]
-    assert rows_of(warehouse.append_quarters(delivery)) == [(2023, 4, False, 1), (2024, 1, False, 2)]
+    for is_new in (True, False):
+        outcome = warehouse.append_quarters(delivery)
+        assert rows_of(outcome) == [(2023, 4, False, 1), (2024, 1, is_new, 2)]
     assert stored.items() < files_below(out).items()
     assert sorted(row.valor_despesas for row in table.read().collect()) == [5, 5, 10, 10]
     assert has_unique_ids(table.read())
 
 
 def test_merging_a_release_keeps_ids_and_changes_nothing_the_second_time(warehouse, tmp_path):
-    before = warehouse.load(OPERATORS, release(tmp_path / "old.csv", a="SP", b="SP", c="SP", d="SP"))
+    old_release = release(tmp_path / "old.csv", a="SP", b="SP", c="SP", d="SP")
+    before = warehouse.load(OPERATORS, old_release)
     new_release = release(tmp_path / "new.csv", a="SP", b="RJ", d="RJ BA", e="AC", f="AC")
-    changes = warehouse.merge_registry(new_release).select("registro_operadora", "uf", "change_type")
+    changes = warehouse.merge_registry(new_release).select(OPERATORS.key, "uf", "change_type")
     assert [" ".join(row) for row in rows_of(changes)] == [
         "a SP unchanged",
         "b RJ updated",
@@ -154,7 +157,8 @@ def test_merging_filings_is_independent_of_order_and_repetition(spark, out, lots
 def test_replacing_the_summary_leaves_no_old_row(spark, out):
     def replace(name):
         operators = frame(spark, "operator_master", [(1, "1", None, name)])
-        return maintenance.replace_summary(expense_table(spark, [("1", 2024, 1, 5)]), operators, out)
+        expenses = expense_table(spark, [("1", 2024, 1, 5)])
+        return maintenance.replace_summary(expenses, operators, out)
 
     replace("OLD")
     assert rows_of(replace("NEW").read()) == [(1, "NEW", None, 5, 5, None)]

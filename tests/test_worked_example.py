@@ -146,7 +146,8 @@ def test_a_folder_of_archives_consolidates_like_their_files(folder, tmp_path, ou
         content = zipped((f"dados/{name}", "\n".join([LEDGER_HEADER, *records])))
         (tmp_path / "zips" / f"{number}.zip").write_bytes(content)
     main(["ingest-archives", f"{tmp_path}/zips", out])
-    from_archives, from_files = (exported_lines(f"{f}/consolidado_despesas")[1] for f in (out, folder))
+    _, from_archives = exported_lines(f"{out}/consolidado_despesas")
+    _, from_files = exported_lines(folder / "consolidado_despesas")
     assert sorted(from_archives) == sorted(from_files)
 
 
