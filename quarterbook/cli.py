@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
     if command:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("quarterbook").setLevel(logging.INFO)
         command(build_session(master), **options)
     else:
         for name, function in all_queries().items():

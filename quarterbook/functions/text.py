@@ -26,6 +26,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def verbatim(name: str) -> Column:
+    """A column whose name may come from a file, where a dot does not mean a nested field."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_true(condition: Column) -> Column:
     """``condition`` with unknown counted as false."""
     return condition.eqNullSafe(True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.headers import KEY_ROLE, KEY_WORD, REGISTRY_ROLES, registry_roles
-from quarterbook.functions.text import empty_to_null, operator_key, state_code, strip
+from quarterbook.functions.text import empty_to_null, operator_key, state_code, strip, verbatim
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.validation import VALIDATION_FLAGS
 
@@ -36,7 +36,7 @@ def project_roles(registry: DataFrame) -> DataFrame:
     if KEY_ROLE not in positions:
         raise ValueError(f"No registry column has {KEY_WORD} in its name: {registry.columns}")
     fields = dict.fromkeys(REGISTRY_ROLES, F.lit(None))
-    fields |= {role: _verbatim(registry.columns[at - 1]) for role, at in positions.items()}
+    fields |= {role: verbatim(registry.columns[at - 1]) for role, at in positions.items()}
     return registry.select([field.cast("string").alias(role) for role, field in fields.items()])
 
 
@@ -72,7 +72,7 @@ def tidy(enriched: DataFrame) -> DataFrame:
     """Drop the validation flags and put the known columns first, in their usual order."""
     known = [name for name in ENRICHED_COLUMNS if name in enriched.columns]
     others = [name for name in enriched.columns if name not in (*known, *VALIDATION_FLAGS)]
-    return enriched.select([_verbatim(name) for name in known + others])
+    return enriched.select([verbatim(name) for name in known + others])
 
 
 def enrich(expenses: DataFrame, registry: DataFrame, tax_id_column: str = "cnpj_real") -> DataFrame:
@@ -82,7 +82,7 @@ def enrich(expenses: DataFrame, registry: DataFrame, tax_id_column: str = "cnpj_
     ``tax_id_column="cnpj"`` the tax ID replaces the regulator ID wherever it is known.
     """
     text_columns = [name for name, data_type in expenses.dtypes if data_type == "string"]
-    expenses = expenses.withColumns({name: empty_to_null(_verbatim(name)) for name in text_columns})
+    expenses = expenses.withColumns({name: empty_to_null(verbatim(name)) for name in text_columns})
     details = registry_details(registry, tax_id_column)
     return tidy(overlay(expenses, operator_key("cnpj"), details, "registro_ans"))
 
@@ -109,8 +109,3 @@ def with_labels(rows: DataFrame, operators: DataFrame, summed: bool = False) ->
         "uf": F.coalesce(state_code("uf"), F.lit(NO_STATE)),
     }
     return with_operator(rows.drop(*labels), operators, *labels, summed=summed).withColumns(labels)
-
-
-def _verbatim(name: str) -> Column:
-    """A column whose name comes from a file, where a dot does not mean a nested field."""
-    return F.col("`" + name.replace("`", "``") + "`")

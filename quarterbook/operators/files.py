@@ -24,7 +24,7 @@ from quarterbook.functions.text import CLAIMS_KEYWORDS, empty_to_null, matches,
 from quarterbook.operators.consolidation import expense_rows
 from quarterbook.operators.joins import lookup_join
 from quarterbook.schemas import LEDGER_COLUMNS, PERIOD, REGISTRY_COLUMNS
-from quarterbook.sources.scans import SKIPPED_WORKBOOK
+from quarterbook.sources.scans import LEDGER_CSV, SKIPPED_WORKBOOK, scan_archives
 
 # The headers without which a ledger file cannot be consolidated.
 REQUIRED_LEDGER_HEADERS = ("REG_ANS", "VL_SALDO_INICIAL", "VL_SALDO_FINAL")
@@ -65,6 +65,13 @@ def bind_ledger_columns(scan: DataFrame, carried: Sequence[str]) -> DataFrame:
     return _bind(scan, [*carried, "has_dates"], positions, missing_to_null)
 
 
+def ledger_from_archives(archives: DataFrame) -> DataFrame:
+    """The records of all archived ledger files as ledger rows, for any job that takes those."""
+    scan = scan_archives(archives, LEDGER_CSV, carried=["fetched_at"])
+    origin = {"source_file": F.concat_ws("/", "url", "member"), "received_at": F.col("fetched_at")}
+    return records_of(bind_ledger_columns(scan.withColumns(origin), list(origin)))
+
+
 def consolidate_scan(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """A scan of ledger files bound to expense columns. The last of ``file_key`` is the name."""
     dated = scan.withColumns(period_from_name(file_key[-1]))
@@ -211,9 +218,10 @@ def _bind(
 ) -> DataFrame:
     """Find the positions once per block, then pick those fields from each of its records."""
     carried = [*carried, "is_entry", "skip_reason"]
+    records = F.when(F.isnull("skip_reason"), F.col("records"))
     return (
-        scan.where(F.col("is_entry") | F.col("skip_reason").isNull())
-        .select(*carried, "records", *(at.alias(name) for name, at in positions.items()))
-        .withColumn("record", F.explode_outer("records"))
+        scan.select(*carried, "records", *(at.alias(name) for name, at in positions.items()))
+        .withColumn("record", F.explode_outer(records))
+        .where(F.col("is_entry") | F.isnotnull("record"))
         .select(*carried, *(clean(field_at("record", name)).alias(name) for name in positions))
     )

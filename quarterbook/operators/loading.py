@@ -188,7 +188,7 @@ def screen(delivery: DataFrame, rules: TableRules) -> Screened:
 
     passed = F.col("reason") == ""
     accepted = computed_once(judged.select(*columns, "reason")).where(passed).drop("reason")
-    rejected = judged.where(~passed).select("delivered.*", "reason")
+    rejected = computed_once(judged).where(~passed).select("delivered.*", "reason")
     if not rules.key_is_unique:
         return Screened(accepted, rejected)
 

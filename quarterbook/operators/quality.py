@@ -113,6 +113,8 @@ def repeated_rows(ledger: DataFrame) -> DataFrame:
     # Each step counts the groups of the one before, so no distinct set is ever held per operator.
     return (
         with_amount(distinct_rows)
+        # Text is a much cheaper grouping key than a wide decimal.
+        .withColumn("valor_despesas", F.col("valor_despesas").cast("string"))
         .groupBy(*group, "valor_despesas", "cd_conta_contabil")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
         .groupBy(*group, "valor_despesas")

@@ -13,8 +13,9 @@ def top_k(
     rows: DataFrame, k: int, order: Sequence[ColumnOrName], rank: str = "rank_no"
 ) -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task hands on only its own first ``k``."""
-    number = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(number.alias(rank), "*")
+    # Those few rows end up in one partition, where a row's id is its position.
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias(rank), "*")
 
 
 def top_k_per_group(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
-from quarterbook.functions.text import empty_to_null, tax_id_digits
+from quarterbook.functions.text import ColumnOrName, empty_to_null, tax_id_digits
 from quarterbook.operators.components import connected_components
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.reports import operator_totals
@@ -17,16 +17,14 @@ def registry_conflicts(registry: DataFrame) -> DataFrame:
     """Keys listed twice, which double expenses, and shared tax IDs or names, which merge them."""
     values = {"repeated_key": "operator_id", "shared_tax_id": "tax_id", "shared_name": "name"}
     is_key = F.col("kind") == "repeated_key"
-    # Copies and name variants are counted away first, so only distinct keys reach the lists.
+    value = ["kind", "shared_value"]
+    mentions = _identities(registry).select("operator_id", "name", _each_of(values))
+    repeated = mentions.groupBy(value).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    # Values that occur once are counted away first, and copies are removed before the lists form.
     return (
-        _identities(registry)
-        .groupBy("operator_id", "tax_id", "name")
-        .count()
-        .select("*", _each_of({kind: F.col(column) for kind, column in values.items()}))
-        .where(F.col("shared_value").isNotNull())
-        .groupBy("kind", "shared_value")
+        lookup_join(mentions, repeated, value, "inner")
+        .groupBy(*value, "row_count")
         .agg(
-            F.sum("count").alias("row_count"),
             F.expr("sort_array(collect_list(DISTINCT operator_id))").alias("operator_ids"),
             F.count_distinct("name").alias("name_count"),
         )
@@ -72,7 +70,7 @@ def _identities(registry: DataFrame) -> DataFrame:
     ).where(F.col("operator_id") != "")
 
 
-def _each_of(values: dict[str, Column]) -> Column:
+def _each_of(values: dict[str, ColumnOrName]) -> Column:
     """Generator: one ``(kind, shared_value)`` row per entry."""
     by_kind = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
     return F.explode(by_kind).alias("kind", "shared_value")

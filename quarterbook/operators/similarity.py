@@ -4,7 +4,8 @@ This is a prefix-filter join on sets of trigrams (Xiao et al., "Efficient Simila
 Duplicate Detection", 2008; Wang et al., "Can We Beat the Prefix Filtering?", 2012). With each set
 ordered from its rarest trigram to its commonest, two similar sets must share two trigrams among
 their first few. Only names that do are compared, so legal forms and other common words, which
-make up half of a typical name, never bring two names together.
+make up half of a typical name, never bring two names together. A bitmap per name (Sandes et al.,
+"Bitmap Filter", 2017) then rules out nearly all chance meetings within the join itself.
 """
 
 import pandas as pd
@@ -42,8 +43,8 @@ def similar_names(rows: DataFrame, name_column: str, threshold: float = 0.8) ->
     sets = materialize(_rarest_first(materialize(names, "names")), "trigram-sets")
 
     def with_grams(pairs: DataFrame, side: str) -> DataFrame:
-        named = sets.toDF(f"name_{side}", f"grams_{side}")
-        return lookup_join(pairs, named, [f"name_{side}"], "inner")
+        named = sets.select("name", "grams").toDF(f"name_{side}", f"grams_{side}")
+        return pairs.join(named, f"name_{side}")
 
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     similarity = shared / (F.size("grams_a") + F.size("grams_b") - shared)
@@ -55,7 +56,7 @@ def similar_names(rows: DataFrame, name_column: str, threshold: float = 0.8) ->
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name that is long enough with its distinct trigrams, ordered by how many have them."""
+    """Each long enough name with its distinct trigrams, rarest first, and their ``bitmap``."""
     starts = F.sequence(F.lit(1), F.length("name") - GRAM_LENGTH + 1)
     pieces = F.transform(starts, lambda start: F.substr("name", start, F.lit(GRAM_LENGTH)))
     grams = names.where(F.length("name") >= GRAM_LENGTH).withColumn(
@@ -64,7 +65,12 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     # Normalized names have 37 characters to choose from, hence at most 50,653 trigrams.
     frequencies = F.broadcast(grams.groupBy("gram").count())
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return grams.join(frequencies, "gram").groupBy("name").agg(ordered.alias("grams"))
+    bitmap = F.bit_xor(F.expr("shiftleft(1L, pmod(hash(gram), 64))"))
+    return (
+        grams.join(frequencies, "gram")
+        .groupBy("name")
+        .agg(ordered.alias("grams"), bitmap.alias("bitmap"))
+    )
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
@@ -73,11 +79,14 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     share = threshold / (1 + threshold)
     smaller = _signatures(sets, 2 * share, threshold).withColumnRenamed("set", "a")
     larger = _signatures(sets, threshold, threshold).withColumnRenamed("set", "b")
-    needed = share * (F.col("a.size") + F.col("b.size")) - _TOLERANCE
+    sizes = F.col("a.size") + F.col("b.size")
+    # Every differing bit proves a trigram that only one of the two has.
+    by_bitmap = (sizes - F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))) / 2
+    possible_overlap = F.least("a.possible_overlap", "b.possible_overlap", by_bitmap)
     return (
         lookup_join(larger, smaller, ["signature"], "inner")
+        .where(possible_overlap >= share * sizes - _TOLERANCE)
         .where(F.struct("a.size", "a.name") < F.struct("b.size", "b.name"))
-        .where(F.least("a.possible_overlap", "b.possible_overlap") >= needed)
         .select(
             F.least("a.name", "b.name").alias("name_a"),
             F.greatest("a.name", "b.name").alias("name_b"),
@@ -97,7 +106,9 @@ def _signatures(sets: DataFrame, overlap_share: float, threshold: float) -> Data
     singles = (size * threshold <= 1 + _TOLERANCE) | (size > MAX_PAIRED_SIZE * threshold)
     last_second = F.when(size <= MAX_PAIRED_SIZE, F.least(spare + 1, size - 1)).otherwise(first)
     possible_overlap = size - second + (first < second).cast("int")
-    owner = F.struct("name", size.alias("size"), possible_overlap.alias("possible_overlap"))
+    owner = F.struct(
+        "name", "bitmap", size.alias("size"), possible_overlap.alias("possible_overlap")
+    )
     return (
         sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .withColumn("second", F.explode(F.sequence(first, last_second)))

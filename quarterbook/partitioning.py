@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.text import verbatim
+
 # Compressed input below this size is parsed faster than it is shuffled.
 BYTES_PER_PARSING_TASK = 256 * 1024
 # Input below this size is written with a single file per partition.
-SMALL_WRITE_BYTES = 16 * 1024 * 1024
+SMALL_WRITE_BYTES = 4 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -40,10 +42,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = input_bytes(rows)
-    splits = 1 + size // max(1, _sql_settings(rows).filesOpenCostInBytes())
-    tasks = min(_cores(rows), size // BYTES_PER_PARSING_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 2 * splits else rows
+    splits = 1 + input_bytes(rows) // max(1, _sql_settings(rows).filesOpenCostInBytes())
+    return _spread(rows, splits, keys)
+
+
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """``spread`` for a bare file scan, which also helps with a few large, unsplittable files."""
+    return _spread(scan, scan.rdd.getNumPartitions(), scan.columns)
 
 
 def gather_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -65,6 +70,11 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def _spread(rows: DataFrame, splits: int, keys: Sequence[str]) -> DataFrame:
+    tasks = min(_cores(rows), input_bytes(rows) // BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks, *map(verbatim, keys)) if tasks > 2 * splits else rows
+
+
 def _size_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

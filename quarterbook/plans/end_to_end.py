@@ -1,5 +1,6 @@
 """All stages in one restartable run, from ledger rows to the saved reports."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from quarterbook.plans import ingest, transform
 from quarterbook.plans.warehouse import Warehouse
 from quarterbook.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 
 def ledger_to_reports(ledger: DataFrame, registry_path: str, out: str) -> Warehouse:
     """Consolidate, transform, load and report, each stage reading the files of the one before.
@@ -37,7 +40,9 @@ def ledger_to_reports(ledger: DataFrame, registry_path: str, out: str) -> Wareho
     }
     progress = Folder(spark, f"{out}/_finished")
     for name, run_stage in stages.items():
-        if not progress.holds(f"{name}.json"):
+        if progress.holds(f"{name}.json"):
+            log.info("Skipping the %s stage, which an earlier run finished", name)
+        else:
             run_stage()
             progress.publish_json(f"{name}.json", {"finished_at": datetime.now(UTC).isoformat()})
     return warehouse

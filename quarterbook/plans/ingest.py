@@ -2,12 +2,10 @@
 
 Outputs, below the folder ``out``, replace those of an earlier run:
 
-===============================  ===========================================================
-``consolidado_despesas[_gzip]``  the expense rows as CSV, plain and compressed
-``eventos_sinistros``            claims-expense files as CSV, one folder per period
-``eventos_sinistros_undated``    those whose name gives no period
-``reports/*``                    Parquet tables of what was missing, skipped or unreadable
-===============================  ===========================================================
+* ``consolidated`` and ``consolidated_gzip``: the expense rows as CSV
+* ``claims``: the claims-expense files as CSV, one folder per period
+* ``claims_undated``: those whose name gives no period
+* ``reports/*``: Parquet tables of what was missing, skipped or unreadable
 
 Each job parses its input once, into scratch space, and writes all outputs from there.
 """
@@ -28,8 +26,8 @@ from quarterbook.sources.csv_files import deliver_with_compressed_copy, write_cs
 from quarterbook.sources.scans import ARCHIVED_FILE, LOOSE_FILE
 from quarterbook.sources.workspace import materialize, measured, save
 
-CONSOLIDATED_FILE = "consolidado_despesas"
-CLAIMS_FILES = "eventos_sinistros"
+CONSOLIDATED_FILE = "consolidated"
+CLAIMS_FILES = "claims"
 
 
 def ingest_latest_quarters(

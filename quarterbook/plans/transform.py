@@ -1,7 +1,8 @@
 """The transform stage: validate the consolidated file, enrich it and summarize it.
 
 Inputs are paths of deliveries as ``quarterbook.sources.csv_files`` reads them; a missing one is an
-error. Outputs are CSV exports below ``out`` that replace those of an earlier run.
+error. The outputs ``validated``, ``enriched`` and ``summary[_gzip]`` are CSV exports below ``out``
+that replace those of an earlier run.
 """
 
 from collections.abc import Sequence
@@ -12,13 +13,13 @@ from quarterbook.concurrency import run_together
 from quarterbook.operators import summary
 from quarterbook.operators.enrichment import enrich
 from quarterbook.operators.validation import validate
-from quarterbook.partitioning import spread
+from quarterbook.partitioning import spread_scan
 from quarterbook.sources import csv_files
 from quarterbook.sources.workspace import materialize
 
-VALIDATED_FILE = "dados_validados_completo"
-ENRICHED_FILE = "dados_enriquecidos"
-SUMMARY_FILE = "despesas_agregadas"
+VALIDATED_FILE = "validated"
+ENRICHED_FILE = "enriched"
+SUMMARY_FILE = "summary"
 
 
 def validate_file(spark: SparkSession, expenses_path: str, out: str) -> DataFrame:
@@ -63,4 +64,4 @@ def transform(
 
 
 def _read_expenses(spark: SparkSession, path: str) -> DataFrame:
-    return spread(csv_files.read_by_name(spark, path), "cnpj", "valor_despesas")
+    return spread_scan(csv_files.read_by_name(spark, path))

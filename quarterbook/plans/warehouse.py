@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterbook.concurrency import run_together
 from quarterbook.operators import loading, reports
 from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES, TableRules
-from quarterbook.partitioning import spread
+from quarterbook.partitioning import spread_scan
 from quarterbook.schemas import PERIOD
 from quarterbook.sources.csv_files import read_by_position
 from quarterbook.sources.store import StoredTable
@@ -49,7 +49,7 @@ class Warehouse:
 
     def stage(self, rules: TableRules, delivery_path: str) -> DataFrame:
         """A delivery for the table as text, bound by position."""
-        return spread(read_by_position(self.spark, delivery_path, rules.columns), *rules.columns)
+        return spread_scan(read_by_position(self.spark, delivery_path, rules.columns))
 
     def load(self, rules: TableRules, delivery_path: str, strict: bool = False) -> DataFrame:
         """Replace a table with a delivery's acceptable rows and return its new content.

@@ -80,7 +80,7 @@ def zip_members_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the semicolon ledger files, straight from where they are stored."""
     scan = scans.scan_files(read_table(spark, data_dir, "filing_files"), scans.LEDGER_CSV)
-    return files.records_of(files.bind_ledger_columns(scan, LOOSE_FILE))
+    return files.records_of(files.bind_ledger_columns(scan, LOOSE_FILE)).drop("has_dates")
 
 
 def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +102,8 @@ def content_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger records of all archives as one table, whatever their period or column order."""
-    scan = scans.scan_archives(read_table(spark, data_dir, "filing_archives"), scans.LEDGER_CSV)
-    return files.records_of(files.bind_ledger_columns(scan, ["url", "member"])).drop("has_dates")
+    """All archives as one table of ledger rows, whatever their period or column order."""
+    return files.ledger_from_archives(read_table(spark, data_dir, "filing_archives"))
 
 
 def _scan_any(spark: SparkSession, data_dir: str, entries_only: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ files. Readers take a file or a folder, plain or compressed, and also the same d
 ``*.parquet``. Fields stay text, so IDs keep their leading zeros.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from quarterbook.partitioning import gather_for_writing, input_bytes, split_byte
 from quarterbook.schemas import FILE_HEADERS, text_schema
 from quarterbook.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 # Quoted line breaks and gzip both make a file unsplittable, so files are kept to a task's worth.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -47,6 +50,7 @@ def write_csv(
         ignoreTrailingWhiteSpace=False,
         compression="gzip" if compress else "none",
     )
+    log.info("Exported %s", path)
 
 
 def deliver_csv(rows: DataFrame, path: str, *, compress: bool = False) -> None:
@@ -82,7 +86,10 @@ def read_by_position(spark: SparkSession, path: str, columns: Sequence[str]) ->
     """A delivery as ``columns``, whatever its header says. Any other record width is an error."""
     if _is_parquet(path):
         return _as_text(spark.read.parquet(path).toDF(*columns))
-    return _read_csv(spark, path, schema=text_schema(columns))
+    # Spark warns about every file whose header differs from the schema.
+    usual = [FILE_HEADERS.get(column) for column in columns]
+    schema = text_schema(usual if all(usual) else columns)
+    return _read_csv(spark, path, schema=schema).toDF(*columns)
 
 
 def read_export(

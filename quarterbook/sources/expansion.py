@@ -1,4 +1,4 @@
-"""The one place where raw bytes cross into Python: decoding a row into any number of rows."""
+"""The one place where raw bytes cross into Python: decoding a file into any number of rows."""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -7,24 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.partitioning import spread
+
 BATCH_BYTES = 4 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 256
 
 
-def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
-    """Replace each row by the dictionaries that ``expand(*row)`` yields.
+def expand_files(
+    files: DataFrame, expand: Callable[[str, bytes | None], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Replace each file's ``content`` by the rows that ``expand(name, content)`` yields.
 
-    Output is handed back in batches of bounded size, however large a single file turns out to
-    be. A dictionary states its payload under ``size_bytes``; keys that it lacks are null.
+    The name is the first column; it and any others are repeated on every row. Output is handed
+    back in batches of bounded size, however large a single file turns out to be. For that a row
+    states its payload under ``size_bytes``. Columns of ``schema`` that it lacks are null.
     """
-    spark_schema = StructType.fromDDL(schema)
+    carried = files.drop("content").schema
+    spark_schema = StructType([*carried, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(spark_schema)
+    name_column = carried.names[0]
+
+    def expand_batch(batch: pa.RecordBatch) -> Iterator[dict]:
+        for file in batch.to_pylist():
+            content = file.pop("content")
+            yield from (file | row for row in expand(file[name_column], content))
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (values for batch in batches for values in zip(*batch.columns))
         pending, pending_bytes = [], 0
-        for values in inputs:
-            for row in expand(*(value.as_py() for value in values)):
+        for batch in batches:
+            for row in expand_batch(batch):
                 pending.append(row)
                 pending_bytes += ROW_OVERHEAD_BYTES + row.get("size_bytes", 0)
                 if pending_bytes >= BATCH_BYTES:
@@ -33,4 +44,4 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema:
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return rows.mapInArrow(expand_batches, spark_schema)
+    return spread(files, name_column).mapInArrow(expand_batches, spark_schema)

@@ -12,17 +12,16 @@ Files are streamed, so an archive member may be larger than a task's memory.
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain, islice
-from typing import BinaryIO
+from typing import BinaryIO, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import has_extension
-from quarterbook.partitioning import spread
 from quarterbook.schemas import REGISTRY_COLUMNS
 from quarterbook.sources.decoders import (
     ZIP_ERRORS,
@@ -30,7 +29,7 @@ from quarterbook.sources.decoders import (
     delimited_records,
     workbook_records,
 )
-from quarterbook.sources.expansion import expand_rows
+from quarterbook.sources.expansion import expand_files
 
 # The separators of ledger files, in the order in which they are tried.
 SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
@@ -58,8 +57,8 @@ class FileFormat:
     separators: tuple[str, ...] = ("semicolon",)
     extensions: tuple[str, ...] = ()
     """The lower-case endings to take; none means any."""
-    workbooks: str = "as_text"
-    """What to do with a file named like a workbook: ``read``, ``skip`` or try it ``as_text``."""
+    workbooks: Literal["read", "skip", "as_text"] = "as_text"
+    """What to do with a file that is named like a workbook."""
     min_columns: int = 1
     record_width: int | None = None
     """The exact width of every record. By default, a record is at most as wide as the header."""
@@ -77,33 +76,32 @@ def scan_files(files: DataFrame, file_format: FileFormat, entries_only: bool = F
     """Scan ``(file_path, content)`` rows."""
 
     def scan(path: str, content: bytes) -> Iterator[dict]:
-        rows = _scan_file(path, partial(io.BytesIO, content), file_format)
-        return ({"file_path": path} | row for row in islice(rows, 1 if entries_only else None))
+        return _scan_file(path, partial(io.BytesIO, content), file_format, entries_only)
 
-    files = spread(files.select("file_path", "content"), "file_path")
-    return expand_rows(files, scan, f"file_path string, {SCAN_SCHEMA}")
+    return expand_files(files.select("file_path", "content"), scan, SCAN_SCHEMA)
 
 
 def scan_archives(
-    archives: DataFrame, file_format: FileFormat, entries_only: bool = False
+    archives: DataFrame,
+    file_format: FileFormat,
+    entries_only: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Scan the members of the ``.zip`` rows among ``(url, content)``.
+    """Scan the members of the ``.zip`` rows among ``(url, content)``, keeping ``carried``.
 
     An archive with any damage gives a single entry, without a member.
     """
 
-    def scan(url: str, content: bytes | None) -> Iterator[dict]:
+    def scan(_: str, content: bytes | None) -> Iterator[dict]:
         members = _intact_members(content)
         if members is None:
-            yield {"url": url, "is_entry": True, "skip_reason": UNREADABLE_ARCHIVE}
+            yield {"is_entry": True, "skip_reason": UNREADABLE_ARCHIVE}
         for number, (name, open_member) in enumerate(members or (), start=1):
-            rows = _scan_file(name, open_member, file_format)
-            for row in islice(rows, 1 if entries_only else None):
-                yield {"url": url, "member_no": number, "member": name} | row
+            for row in _scan_file(name, open_member, file_format, entries_only):
+                yield {"member_no": number, "member": name} | row
 
-    return expand_rows(
-        _zip_files(archives), scan, f"url string, member_no int, member string, {SCAN_SCHEMA}"
-    )
+    schema = f"member_no int, member string, {SCAN_SCHEMA}"
+    return expand_files(_zip_files(archives, *carried), scan, schema)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -112,38 +110,39 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     An archive with any damage gives a single row that is not ``readable``.
     """
 
-    def expand(url: str, content: bytes | None) -> Iterator[dict]:
+    def expand(_: str, content: bytes | None) -> Iterator[dict]:
         members = _intact_members(content)
-        archive = {"url": url, "readable": members is not None}
         if members is None:
-            yield archive
+            yield {"readable": False}
         for name, open_member in members or ():
-            expanded = open_member().read()
-            yield archive | {"member": name, "size_bytes": len(expanded), "content": expanded}
+            data = open_member().read()
+            yield {"member": name, "readable": True, "size_bytes": len(data), "content": data}
 
-    schema = "url string, member string, readable boolean, size_bytes bigint, content binary"
-    return expand_rows(_zip_files(archives), expand, schema).withColumn(
-        "sha256", F.sha2("content", 256)
-    )
+    schema = "member string, readable boolean, size_bytes bigint, content binary"
+    expanded = expand_files(_zip_files(archives), expand, schema)
+    return expanded.withColumn("sha256", F.sha2("content", 256))
 
 
 def check_archives(archives: DataFrame) -> DataFrame:
     """For each ``.zip`` row, whether it is ``readable``: complete, with all members intact."""
 
-    def check(url: str, content: bytes | None) -> Iterator[dict]:
-        yield {"url": url, "readable": _intact_members(content) is not None}
+    def check(_: str, content: bytes | None) -> Iterator[dict]:
+        yield {"readable": _intact_members(content) is not None}
 
-    return expand_rows(_zip_files(archives), check, "url string, readable boolean")
+    return expand_files(_zip_files(archives), check, "readable boolean")
 
 
-def _zip_files(archives: DataFrame) -> DataFrame:
-    return spread(archives.where(has_extension("url", "zip")).select("url", "content"), "url")
+def _zip_files(archives: DataFrame, *carried: str) -> DataFrame:
+    return archives.where(has_extension("url", "zip")).select("url", *carried, "content")
 
 
 def _intact_members(content: bytes | None) -> list[tuple[str, Callable[[], BinaryIO]]] | None:
     """Each member file's name and a way to open it, or None unless all pass their checksum."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
+        # An archive that breaks off after an uncompressed inner ZIP would pass for that one.
+        if content.startswith(b"PK\3\4") and all(m.header_offset for m in archive.infolist()):
+            return None
         members = [member for member in archive.infolist() if not member.is_dir()]
         for member in members:
             with archive.open(member) as stream:
@@ -155,7 +154,7 @@ def _intact_members(content: bytes | None) -> list[tuple[str, Callable[[], Binar
 
 
 def _scan_file(
-    name: str, open_file: Callable[[], BinaryIO], file_format: FileFormat
+    name: str, open_file: Callable[[], BinaryIO], file_format: FileFormat, entry_only: bool
 ) -> Iterator[dict]:
     """The entry and the blocks of one file, under the first reading that fits all of it."""
     try:
@@ -164,7 +163,7 @@ def _scan_file(
         yield {"is_entry": True, "skip_reason": str(error)}
         return
     yield layout | {"is_entry": True}
-    for block in blocks:
+    for block in () if entry_only else blocks:
         size = sum(map(len, chain.from_iterable(block))) + 8 * sum(map(len, block))
         yield layout | {"is_entry": False, "records": block, "size_bytes": size}
 

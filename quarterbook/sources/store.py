@@ -11,6 +11,7 @@ when a manifest that lists the table's current folders is published after it::
 A table has one writer at a time. Nothing is ever deleted here; see ``superseded_folders``.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from quarterbook.partitioning import gather_for_writing
 from quarterbook.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -58,9 +61,9 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not affect the result."""
         paths = [f"{self._folder.path}/{folder}" for folder in self.manifest().folders]
-        reader = self.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self._folder.path)
+        if not paths:
+            return self.spark.range(0).select().to(self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
     def partitions(self) -> DataFrame:
@@ -113,6 +116,7 @@ class StoredTable:
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
         self._folder.publish_json(f"_manifests/{manifest.version:08d}.json", asdict(manifest))
+        log.info("Published version %d of %s", manifest.version, self._folder.path)
 
     def _write_load(self, rows: DataFrame, number: int) -> list[str]:
         while self._folder.holds(f"load={number}"):

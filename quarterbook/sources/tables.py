@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.concurrency import run_together
+from quarterbook.partitioning import spread_scan
 from quarterbook.schemas import INPUT_TABLES
 from quarterbook.sources.csv_files import deliver_csv
 
@@ -24,7 +25,7 @@ def deliver_tables(spark: SparkSession, data_dir: str, out: str, *names: str) ->
 
     def deliver(name: str) -> str:
         path = f"{out}/deliveries/{name}"
-        deliver_csv(read_table(spark, data_dir, name), path)
+        deliver_csv(spread_scan(read_table(spark, data_dir, name)), path)
         return path
 
     return run_together(spark, *(partial(deliver, name) for name in names))

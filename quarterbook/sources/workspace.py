@@ -1,6 +1,7 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.partitioning import fits_broadcast
 from quarterbook.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,6 +43,7 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier output, and read them back."""
     Folder(rows.sparkSession, path).require_replaceable()
     rows.write.parquet(path, mode="overwrite")
+    log.info("Saved %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,7 +52,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The result has no lineage, survives lost executors and has a measured size.
     """
-    return save(rows, fresh_folder(rows.sparkSession, purpose))
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measured(rows: DataFrame, purpose: str) -> DataFrame:

@@ -10,7 +10,7 @@ from quarterbook.functions.periods import period_from_name
 from quarterbook.operators.components import connected_components
 from quarterbook.operators.consolidation import with_period_by_lookup
 from quarterbook.operators.joins import salted_join
-from quarterbook.operators.ranking import rank_all
+from quarterbook.operators.ranking import rank_all, top_k
 from quarterbook.operators.similarity import normalize_name, similar_names
 from tests.building import evaluate, frame
 from tests.comparing import assert_same_rows
@@ -52,6 +52,13 @@ def test_names_beyond_the_lookup_get_their_period_too(spark, max_names):
     assert_same_rows(with_period_by_lookup(ledger, max_names), expected)
 
 
+@pytest.mark.parametrize("k", [3, 50])
+def test_the_first_rows_are_numbered_also_when_there_are_fewer_than_asked_for(spark, configure, k):
+    configure("spark.sql.adaptive.enabled", "false")
+    expected = list(enumerate(range(19, -1, -1), start=1))[:k]
+    assert_same_rows(top_k(spark.range(20), k, [F.desc("id")]), expected)
+
+
 def test_ranks_continue_across_sorted_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(5000).withColumn("score", F.expr("if(id % 3 = 0, 0, id * 7919 % 101)"))

@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 
 from quarterbook.functions.headers import REGISTRY_ROLES, registry_roles
+from quarterbook.operators.consolidation import consolidate
 from quarterbook.queries import discovery, files, ingest, streams
 from quarterbook.queries.discovery_sql import DISCOVER_LATEST_ARCHIVES, PUBLISHED_ARCHIVES
+from quarterbook.sources.tables import read_table
 from tests import plain_python as plain
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -102,13 +104,17 @@ def test_union_of_ledger_files(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), expected)
 
 
-def test_union_of_archived_ledgers(spark, data_dir):
+def test_archives_as_ledger_rows(spark, data_dir):
+    ledger, archived = files.union_periods(spark, data_dir), plain.archived_files(data_dir)
+    fetched = dict(read_table(spark, data_dir, "filing_archives").drop("content").collect())
     expected = [
-        (url, name, *record)
-        for url, name, content in plain.archived_files(data_dir)
+        (f"{url}/{name}", fetched[url], *record)
+        for url, name, content in archived
         for record in plain.ledger_records(name, content)
     ]
-    assert_same_rows(files.union_periods(spark, data_dir), expected)
+    assert_same_rows(ledger.drop("has_dates"), expected)
+    expenses = [row for _, *member in archived for row in plain.expense_rows(*member)]
+    assert_same_rows(consolidate(ledger).drop("unreadable"), expenses)
 
 
 def test_workbook_scan(spark, data_dir):

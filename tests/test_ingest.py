@@ -48,12 +48,12 @@ def test_ingest_reports_what_it_cannot_use_and_a_rerun_replaces_its_outputs(spar
     assert ingest.ingest_latest_quarters(*inputs, out).count() == 3
 
     expenses = ["111111;;1;2024;1.50;false", "111111;;;;1.50;true", "222222;;1;2024;;false"]
-    assert sorted(exported_lines(f"{out}/consolidado_despesas")[1]) == expenses
+    assert sorted(exported_lines(f"{out}/consolidated")[1]) == expenses
     header = "url,member,data,registro_ans,codigo_conta,descricao,saldo_inicial,saldo_final"
     record = f'{ROOT}2024/1T2024.zip,{{}},2024-01-01,111111,4,{CLAIMS},0,"1,5"'
-    for folder in ("eventos_sinistros", "eventos_sinistros/ano=2024/trimestre=1"):
+    for folder in ("claims", "claims/ano=2024/trimestre=1"):
         assert exported_lines(f"{out}/{folder}") == ({header}, [record.format("1T2024.csv")])
-    assert exported_lines(f"{out}/eventos_sinistros_undated")[1] == [record.format("geral.csv")]
+    assert exported_lines(f"{out}/claims_undated")[1] == [record.format("geral.csv")]
 
     broken = [(ROOT + "2022/", "failed"), (ROOT + "2024/dead/", "missing")]
     assert_same_rows(report(spark, out, "broken_folders"), broken)

@@ -16,7 +16,7 @@ def comparisons(request, spark, data_root, awkward_dir):
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffling.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
-    settings = {"generated": (spark, f"{data_root}/sf0.01"), "awkward": (shuffling, awkward_dir)}
+    settings = {"generated": (spark, f"{data_root}/sf0.001"), "awkward": (shuffling, awkward_dir)}
 
     def compare(name, tables):
         query, (session, data_dir) = STATED_IN_SQL[name], settings[tables]

@@ -4,6 +4,7 @@ import io
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from zipfile import ZIP_STORED
 
 import pytest
 from hypothesis import given, settings
@@ -47,6 +48,14 @@ def test_a_long_file_is_read_whole_and_judged_whole(spark):
     assert_same_rows(records.select("reg_ans"), [(str(n),) for n in range(count)])
 
 
+def test_an_archive_cut_off_anywhere_is_unreadable(spark):
+    inner = zipped(("inner.csv", "a;b"))
+    whole = zipped(("inner.zip", inner), ("last.csv", "c;d"), compression=ZIP_STORED)
+    cuts = [(f"{size}.zip", whole[:size]) for size in range(len(whole) + 1)]
+    checked = scans.check_archives(frame(spark, "url string, content binary", cuts))
+    assert rows_of(checked.where("readable")) == [(f"{len(whole)}.zip", True)]
+
+
 def test_a_workbook_as_spreadsheet_programs_write_it(spark):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     related = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'

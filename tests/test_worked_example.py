@@ -59,7 +59,7 @@ def folder(spark, tmp_path_factory):
     for name, records in LEDGER.items():
         write_text(folder / "files" / name, LEDGER_HEADER, *records)
     registry = write_text(folder / "registry.csv", REGISTRY)
-    expenses, summary = f"{folder}/consolidado_despesas", f"{folder}/despesas_agregadas"
+    expenses, summary = f"{folder}/consolidated", f"{folder}/summary"
     main(["ingest-files", f"{folder}/files", str(folder)])
     main(["transform-delivery", expenses, registry, str(folder)])
     main(["rebuild", f"{expenses}_gzip", summary, registry, f"{folder}/warehouse", "--strict"])
@@ -71,7 +71,7 @@ def warehouse(spark, folder):
     return Warehouse(spark, f"{folder}/warehouse")
 
 
-@pytest.mark.parametrize("export", ["consolidado_despesas", "consolidado_despesas_gzip"])
+@pytest.mark.parametrize("export", ["consolidated", "consolidated_gzip"])
 def test_consolidated_file(folder, export):
     headers, lines = exported_lines(folder / export)
     assert headers == {EXPENSE_HEADER}
@@ -89,19 +89,19 @@ def test_consolidated_file(folder, export):
 
 
 def test_validated_and_enriched_files(folder):
-    headers, lines = exported_lines(folder / "dados_validados_completo")
+    headers, lines = exported_lines(folder / "validated")
     flags = "Registro_ANS_Valido;Valor_Valido;RazaoSocial_Valida;Validacao_OK"
     assert (headers, len(lines)) == ({f"{EXPENSE_HEADER};{flags}"}, 9)
     assert "333333;;4;2024;-20.50;true;true;false;false;false" in lines
 
-    headers, lines = exported_lines(folder / "dados_enriquecidos")
+    headers, lines = exported_lines(folder / "enriched")
     details = "Registro_ANS;CNPJ;CNPJ_Real;RazaoSocial;Modalidade;UF"
     assert (headers, len(lines)) == ({f"{details};Ano;Trimestre;ValorDespesas;Suspeito"}, 9)
     assert "333333;333333;03333333000133;GAMA;;RJ;2024;4;-20.50;true" in lines
     assert ";999999;;;;;2024;3;40.00;true" in lines
 
 
-@pytest.mark.parametrize("export", ["despesas_agregadas", "despesas_agregadas_gzip"])
+@pytest.mark.parametrize("export", ["summary", "summary_gzip"])
 def test_summary_file_is_ordered_and_in_cents(folder, export):
     assert exported_lines(folder / export) == (
         {"RazaoSocial;UF;Total_Despesas;Media_Despesas_Trimestre;Desvio_Padrao_Despesas"},
@@ -146,8 +146,8 @@ def test_a_folder_of_archives_consolidates_like_their_files(folder, tmp_path, ou
         content = zipped((f"dados/{name}", "\n".join([LEDGER_HEADER, *records])))
         (tmp_path / "zips" / f"{number}.zip").write_bytes(content)
     main(["ingest-archives", f"{tmp_path}/zips", out])
-    _, from_archives = exported_lines(f"{out}/consolidado_despesas")
-    _, from_files = exported_lines(folder / "consolidado_despesas")
+    _, from_archives = exported_lines(f"{out}/consolidated")
+    _, from_files = exported_lines(folder / "consolidated")
     assert sorted(from_archives) == sorted(from_files)
 
 
