@@ -12,12 +12,27 @@ from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES
 from quarterbook.plans import end_to_end, ingest, transform
 from quarterbook.plans.warehouse import REPORTS, Warehouse
 from quarterbook.queries.catalog import all_queries
-from quarterbook.schemas import PERIOD
+from quarterbook.schemas import INPUT_TABLES, PERIOD
 from quarterbook.session import build_session
 from quarterbook.sources.folders import read_folder
+from quarterbook.sources.workspace import discard_scratch
+from quarterbook.streaming import rollups
+from quarterbook.streaming.inbox import read_inbox
+from quarterbook.streaming.ingest import archive_ingest, ledger_ingest
 
 SHOWN_ROWS = 20
 
+# The streams that need no input but their inbox, with the table whose layout its files have.
+STREAMS = {
+    "archives": (archive_ingest, "filing_archives"),
+    "ledger": (ledger_ingest, "ledger_rows"),
+    "summary": (rollups.expense_summary, "ledger_rows"),
+    "arrivals": (rollups.arrival_monitor, "ledger_rows"),
+    "filings": (rollups.latest_filings, "ledger_rows"),
+    "growth": (rollups.growth_tracker, "expense_history"),
+}
+CHOICES = {"name": list(all_queries()), "stream": list(STREAMS)}
+
 
 def ingest_latest(
     spark: SparkSession, pages: str, archives: str, out: str, quarters: int = LATEST_QUARTERS
@@ -80,6 +95,12 @@ def run_all(spark: SparkSession, ledger: str, registry: str, out: str) -> None:
     _show_reports(end_to_end.ledger_to_reports(spark.read.parquet(ledger), registry, out))
 
 
+def watch(spark: SparkSession, stream: str, inbox: str, out: str, interval: str = "") -> None:
+    """Stream the new Parquet files of a folder: until caught up, or again at every --interval."""
+    build, table = STREAMS[stream]
+    build(read_inbox(spark, inbox, INPUT_TABLES[table]), out).start(interval).awaitTermination()
+
+
 def query(spark: SparkSession, name: str, data_dir: str, out: str = "") -> None:
     """Print the first rows of a query, or with --out save all of them in a new Parquet folder."""
     result = all_queries()[name](spark, data_dir)
@@ -99,6 +120,7 @@ COMMANDS = (
     merge_registry,
     report,
     run_all,
+    watch,
     query,
 )
 
@@ -110,7 +132,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("quarterbook").setLevel(logging.INFO)
-        command(build_session(master), **options)
+        spark = build_session(master)
+        try:
+            command(spark, **options)
+        finally:
+            discard_scratch(spark)
     else:
         for name, function in all_queries().items():
             print(f"{name:30}{inspect.getdoc(function)}")
@@ -134,8 +160,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name = parameter.name
     if parameter.default is parameter.empty:
-        choices = list(all_queries()) if name == "name" else None
-        parser.add_argument(name, metavar=name.upper(), choices=choices)
+        hint = "one of: %(choices)s" if name in CHOICES else None
+        parser.add_argument(name, metavar=name.upper(), choices=CHOICES.get(name), help=hint)
     elif parameter.annotation is bool:
         parser.add_argument(f"--{name}", action="store_true")
     else:

@@ -1,5 +1,7 @@
 """Years, quarters and dates."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from quarterbook.functions.text import ColumnOrName, as_column, empty_to_null, i
 
 # A file name consists of tokens between '-', '.' and '_'. The greedy start makes the rightmost
 # fitting token win.
-_LAST_TOKEN = r"(?s)^(?:.*[-._])?"
+_LAST_TOKEN = r"(?is)^(?:.*[-._])?"
 # 2024 or 1t2024
 YEAR_TOKEN = _LAST_TOKEN + r"(?:[0-9]t)?([0-9]{4})(?:[-._]|\z)"
 # 1t, 1t2024 or 01_trimestre
@@ -27,10 +29,10 @@ def file_name(path: ColumnOrName) -> Column:
 def period_from_name(path: ColumnOrName, fallback_year: str | None = None) -> dict[str, Column]:
     """The columns ``ano`` and ``trimestre`` as the name of a file gives them.
 
-    Folders in the path are ignored. A part that the name lacks is null, except that the column
+    Folders and case are ignored. A part that the name lacks is null, except that the column
     ``fallback_year`` stands in for the year. The quarter is not checked against 1 to 4.
     """
-    name = F.replace(F.lower(file_name(path)), F.lit(".zip"))
+    name = F.regexp_replace(file_name(path), r"(?i)\.zip", "")
     year, quarter = (
         empty_to_null(F.regexp_extract(name, token, 1)).try_cast("int")
         for token in (YEAR_TOKEN, QUARTER_TOKEN)
@@ -64,6 +66,11 @@ def has_calendar_period() -> Column:
     return F.col("ano").isNotNull() & is_true(F.col("trimestre").isin(1, 2, 3, 4))
 
 
+def in_periods(periods: Iterable[Sequence[int | None]]) -> Column:
+    """Whether the row's (``ano``, ``trimestre``) is one of a few; nulls are equal."""
+    return F.array("ano", "trimestre").isin([F.lit(list(period)) for period in periods])
+
+
 def period_index() -> Column:
     """The row's period as a count of quarters, so that consecutive periods differ by one."""
     return F.col("ano").cast("int") * 4 + F.col("trimestre") - 1

@@ -3,10 +3,9 @@
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarterbook.concurrency import run_together
-from quarterbook.functions.periods import period_from_name
+from quarterbook.functions.periods import in_periods, period_from_name
 from quarterbook.operators import filings, history, summary
 from quarterbook.operators.consolidation import expense_rows, with_period
 from quarterbook.operators.joins import matching_rows
@@ -30,16 +29,15 @@ def consolidate_by_period(
     files = ledger.select("source_file").distinct().withColumns(period_from_name("source_file"))
     pending = files.select(*PERIOD).subtract(table.partitions()).orderBy(*PERIOD)
     for periods in batched(pending.collect()[:max_periods], periods_per_pass):
-        chosen = F.array(*PERIOD).isin([F.lit(list(period)) for period in periods])
-        table.append(expense_rows(dated.where(chosen)))
+        table.append(expense_rows(dated.where(in_periods(periods))))
     return table
 
 
 def merge_filings(arriving: DataFrame, path: str) -> StoredTable:
     """Merge whole ledger files into the table of current filings below ``path``.
 
-    Only the periods that the files touch are rewritten. Rows without an operator or a real
-    quarter go to the table ``unfiled`` beside it.
+    Only the periods that the files touch are read and rewritten. Rows without an operator or a
+    real quarter go to the table ``unfiled`` beside it.
     """
     spark = arriving.sparkSession
     rows = materialize(filings.filed_rows(arriving), "arriving-rows")
@@ -47,7 +45,7 @@ def merge_filings(arriving: DataFrame, path: str) -> StoredTable:
     unfiled = StoredTable(spark, f"{path}/unfiled", rows.schema)
 
     filed = rows.where(filings.belongs_to_filing())
-    touched = table.read().join(filed.select(*PERIOD).distinct(), list(PERIOD), "left_semi")
+    touched = table.read().where(in_periods(filed.select(*PERIOD).distinct().collect()))
     delivery = ["source_file", "received_at"]
     strays = rows.where(~filings.belongs_to_filing())
     known = unfiled.read().select(delivery).distinct()

@@ -52,6 +52,10 @@ class Folder:
         if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"Cannot rename {name} to {new_name} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Remove an entry that this process made, with all that it holds."""
+        self._fs.delete(self._child(name), True)
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._child(name))

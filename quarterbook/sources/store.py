@@ -14,6 +14,7 @@ A table has one writer at a time. Nothing is ever deleted here; see ``superseded
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Manifest:
-    """The folders that make up one version of a table, and the last stream batch it includes."""
+    """One version of a table: its layout, its folders and the last stream batch it includes."""
 
     version: int = 0
+    schema: dict = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
     folders: list[str] = field(default_factory=list)
     batch_id: int = -1
 
@@ -53,10 +56,28 @@ class StoredTable:
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the layout that it was last written in."""
+        manifest = _latest_manifest(Folder(spark, path))
+        if manifest.version == 0:
+            raise FileNotFoundError(f"No table has been published at {path}")
+        return cls(spark, path, StructType.fromJson(manifest.schema), manifest.partition_by)
+
     def manifest(self) -> Manifest:
         """The current version. A table that was never written is version 0 and empty."""
-        published = self._folder.glob("_manifests/*.json", last_only=True)
-        return Manifest(**self._folder.read_json(*published)) if published else Manifest()
+        return _latest_manifest(self._folder)
+
+    def includes(self, batch_id: int) -> bool:
+        """Whether the batch that a stream offers has been written already.
+
+        Only the last batch is ever offered twice. An earlier number means that the stream lost
+        its saved progress, and neither skipping nor writing the batch would be right.
+        """
+        last = self.manifest().batch_id
+        if batch_id < last:
+            raise RuntimeError(f"{self._folder.path} is at batch {last}, its stream at {batch_id}")
+        return batch_id == last
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not affect the result."""
@@ -112,6 +133,8 @@ class StoredTable:
         written = self._write_load(rows, base.version + 1)
         manifest = Manifest(
             version=base.version + 1,
+            schema=self.schema.jsonValue(),
+            partition_by=self.partition_by,
             folders=keep(base.folders, written) + written,
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
@@ -142,5 +165,10 @@ def next_ids(stored: DataFrame) -> Column:
     return last + 1 + F.monotonically_increasing_id()
 
 
+def _latest_manifest(folder: Folder) -> Manifest:
+    published = folder.glob("_manifests/*.json", last_only=True)
+    return Manifest(**folder.read_json(*published)) if published else Manifest()
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder, within the shared one, that this process alone creates and fills.
+_OWN_SCRATCH = f"scratch-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -52,7 +55,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The result has no lineage, survives lost executors and has a measured size.
     """
-    path = fresh_folder(rows.sparkSession, purpose)
+    path = fresh_folder(rows.sparkSession, f"{_OWN_SCRATCH}/{purpose}")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -64,3 +67,8 @@ def measured(rows: DataFrame, purpose: str) -> DataFrame:
     to broadcast, the rows are materialized, which gives their real size.
     """
     return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what ``materialize`` wrote in this process, once no DataFrame needs it any more."""
+    Folder(spark, shared_folder(spark)).remove(_OWN_SCRATCH)

@@ -5,6 +5,7 @@ includes and is published atomically with the data, so a repeated batch is recog
 """
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def start_batches(
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch unless the table includes it already."""
-    if table.manifest().batch_id < batch_id:
+    if not table.includes(batch_id):
         table.append(rows, batch_id)
 
 
@@ -64,9 +65,14 @@ class KeyedTable:
             spark, path, StructType([StructField("batch_id", LongType()), *schema.fields])
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> Self:
+        """An existing table, for reading it apart from its stream."""
+        return cls(spark, path, StoredTable.open(spark, path).schema[1:], key)
+
     def includes(self, batch_id: int) -> bool:
         """Whether that batch has been written."""
-        return self._log.manifest().batch_id >= batch_id
+        return self._log.includes(batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

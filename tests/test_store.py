@@ -26,6 +26,20 @@ def test_a_new_table_is_empty(spark, out):
     assert table.read().count() == table.partitions().count() == 0
 
 
+def test_a_published_table_can_be_opened_by_its_path_alone(spark, table, out):
+    opened = StoredTable.open(spark, out)
+    assert (opened.schema, opened.partition_by) == (table.schema, ("ano",))
+    with pytest.raises(FileNotFoundError):
+        StoredTable.open(spark, f"{out}/elsewhere")
+
+
+def test_a_stream_that_lost_its_progress_is_refused(table):
+    table.append(table.read(), batch_id=7)
+    assert table.includes(7) and not table.includes(8)
+    with pytest.raises(RuntimeError, match="at batch 7"):
+        table.includes(0)
+
+
 def test_append_leaves_stored_files_alone(spark, table, out):
     before = files_below(out)
     table.append(frame(spark, SCHEMA, [(2024, "b")]))

@@ -151,7 +151,13 @@ def test_merging_filings_is_independent_of_order_and_repetition(spark, out, lots
 
     current = table.read().select(F.substring_index("source_file", "/", 1), "cd_conta_contabil")
     assert rows_of(current) == [("new", "4"), ("new", "4"), ("old", "3"), ("twin", "41")]
-    assert StoredTable(spark, f"{out}/unfiled", table.schema).read().count() == 1
+    assert StoredTable.open(spark, f"{out}/unfiled").read().count() == 1
+
+
+def test_merging_filings_leaves_other_periods_in_place(spark, out):
+    for name in ("1T2024.csv", "2T2024.csv"):
+        table = maintenance.merge_filings(frame(spark, "ledger_rows", [ledger_row(name)]), out)
+    assert table.manifest().folders == [f"load={n}/ano=2024/trimestre={n}" for n in (1, 2)]
 
 
 def test_replacing_the_summary_leaves_no_old_row(spark, out):
