@@ -1,6 +1,8 @@
 """How rows are divided among tasks, decided from the sizes that Spark measures."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ BYTES_PER_PARSING_TASK = 256 * 1024
 # Input below this size is written with a single file per partition.
 SMALL_WRITE_BYTES = 4 * 1024 * 1024
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest input that ``rows`` are computed from."""
@@ -61,6 +65,24 @@ def gather_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
     return rows
 
 
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Within the block, lower the session's shuffle partitions to what ``rows`` can fill.
+
+    Batch plans shrink by themselves. A stream keeps the number that it was first started with,
+    and writes state files for each partition in every batch.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+    needed = max(_cores(rows), input_bytes(rows) // split_bytes(rows))
+    with _SETTINGS_LOCK:
+        configured = conf.get(setting)
+        conf.set(setting, min(int(configured), needed))
+        try:
+            yield
+        finally:
+            conf.set(setting, configured)
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that filters are not pushed through.
 

@@ -55,6 +55,7 @@ class FileFormat:
     """Which files a scan takes and what it demands of them."""
 
     separators: tuple[str, ...] = ("semicolon",)
+    """In the order in which to try them: names from ``SEPARATORS``, or any single characters."""
     extensions: tuple[str, ...] = ()
     """The lower-case endings to take; none means any."""
     workbooks: Literal["read", "skip", "as_text"] = "as_text"
@@ -181,9 +182,8 @@ def _first_fitting_reading(
     reason = SINGLE_COLUMN
     for separator in file_format.separators:
         try:
-            layout, blocks = _read_table(
-                lambda: delimited_records(open_file(), SEPARATORS[separator]), file_format
-            )
+            read_records = partial(_delimited, open_file, SEPARATORS.get(separator, separator))
+            layout, blocks = _read_table(read_records, file_format)
             return layout | {"separator": separator}, blocks
         except UnreadableFile as error:
             # A wrong separator shows as a single column; any other failure says more.
@@ -191,6 +191,10 @@ def _first_fitting_reading(
     raise UnreadableFile(reason)
 
 
+def _delimited(open_file: Callable[[], BinaryIO], separator: str) -> Iterator[list[str]]:
+    return delimited_records(open_file(), separator)
+
+
 def _read_table(
     read_records: Callable[[], Iterator[list[str]]], file_format: FileFormat
 ) -> tuple[dict, Iterable[tuple]]:

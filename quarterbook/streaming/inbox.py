@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quarterbook.partitioning import spread
+from quarterbook.partitioning import shuffles_sized_for, spread
 from quarterbook.sources.filesystem import Folder
 
 
@@ -32,7 +32,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, path: str, deliveries: int = 3):
         spark = rows.sparkSession
-        self._folder = Folder(spark, path)
+        self._rows, self._folder = rows, Folder(spark, path)
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
         dealt = spread(rows, *rows.columns).withColumn("delivery", delivery)
         dealt.write.parquet(f"{path}/held", partitionBy="delivery")
@@ -46,4 +46,6 @@ class Replay:
         for landing in (held[:-1], held[-1:]):
             for delivery in landing:
                 self._folder.rename(delivery, delivery.replace("held/delivery=", "inbox/delivery-"))
-            start().awaitTermination()
+            with shuffles_sized_for(self._rows):
+                running = start()
+            running.awaitTermination()

@@ -88,7 +88,8 @@ class KeyedTable:
         """Insert or replace the rows of a batch, by key."""
         rows = rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *self._columns)
         if len(self._log.manifest().folders) < self._max_loads:
-            self._log.append(rows, batch_id)
+            # A batch comes in as many pieces as the state has partitions, however little changed.
+            self._log.append(rows.hint("rebalance"), batch_id)
         else:
             self._log.replace(self._latest(rows.unionByName(self._log.read())), batch_id)
 

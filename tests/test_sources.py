@@ -48,6 +48,12 @@ def test_a_long_file_is_read_whole_and_judged_whole(spark):
     assert_same_rows(records.select("reg_ans"), [(str(n),) for n in range(count)])
 
 
+def test_other_separators_can_be_tried(spark):
+    stored = frame(spark, "filing_files", [("a.txt", "x:y\n1:2")])
+    scan = scans.scan_files(stored, scans.FileFormat(("comma", ":"), min_columns=2))
+    assert rows_of(files.describe_files(scan, LOOSE_FILE)) == [("a.txt", "ok", ":", 2, 1)]
+
+
 def test_an_archive_cut_off_anywhere_is_unreadable(spark):
     inner = zipped(("inner.csv", "a;b"))
     whole = zipped(("inner.zip", inner), ("last.csv", "c;d"), compression=ZIP_STORED)

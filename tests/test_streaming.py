@@ -1,6 +1,7 @@
 """Streams lose and double nothing, whenever they fail and however late rows come."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from quarterbook.schemas import INPUT_TABLES
 from quarterbook.sources.filesystem import Folder
+from quarterbook.sources.workspace import save
 from quarterbook.streaming import ingest, rollups
 from quarterbook.streaming.inbox import Replay, read_inbox
 from quarterbook.streaming.sinks import KeyedTable
@@ -125,6 +127,15 @@ def test_a_replay_comes_in_several_batches_with_a_restart(spark, out):
     assert sum(map(sum, runs)) == 300
 
 
+def test_a_small_replay_keeps_little_state_and_leaves_the_session_as_it_was(spark, out, configure):
+    configure("spark.sql.shuffle.partitions", "999")
+    replay = Replay(save(expense_table(spark, [("a", 2024, 1, 1)]), f"{out}/a"), f"{out}/source")
+    replay.run(rollups.growth_tracker(replay.stream, out).start)
+    state_partitions = list(Path(out).glob("_progress/state/0/[0-9]*"))
+    assert len(state_partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "999"
+
+
 def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, out):
     schema = "key string, value int"
     table = KeyedTable(spark, out, StructType.fromDDL(schema), ["key"], max_loads=2)
