@@ -15,10 +15,10 @@ TAX_ROOT_DIGITS = 8
 
 def registry_conflicts(registry: DataFrame) -> DataFrame:
     """Keys listed twice, which double expenses, and shared tax IDs or names, which merge them."""
-    values = {"repeated_key": "operator_id", "shared_tax_id": "tax_id", "shared_name": "name"}
+    kinds = {"repeated_key": "operator_id", "shared_tax_id": "tax_id", "shared_name": "name"}
     is_key = F.col("kind") == "repeated_key"
     value = ["kind", "shared_value"]
-    mentions = _identities(registry).select("operator_id", "name", _each_of(values))
+    mentions = _identities(registry).select("operator_id", "name", _each_of(kinds))
     repeated = mentions.groupBy(value).agg(F.count("*").alias("row_count")).where("row_count > 1")
     # Values that occur once are counted away first, and copies are removed before the lists form.
     return (

@@ -7,7 +7,7 @@ Outputs, below the folder ``out``, replace those of an earlier run:
 * ``claims_undated``: those whose name gives no period
 * ``reports/*``: Parquet tables of what was missing, skipped or unreadable
 
-Each job parses its input once, into scratch space, and writes all outputs from there.
+Parsed rows go to scratch space first, so that several outputs do not mean several parses.
 """
 
 from collections.abc import Sequence
@@ -105,7 +105,7 @@ def export_by_period(rows: DataFrame, path: str) -> None:
 def read_ledger_files(ledger_files: DataFrame, out: str) -> DataFrame:
     """The records of all ledger files, aligned by header name. Skipped files are reported."""
     scan = scans.scan_files(ledger_files, scans.LEDGER_CSV)
-    return keep_records(files.bind_ledger_columns(scan, LOOSE_FILE), LOOSE_FILE, out)
+    return _keep_records(files.bind_ledger_columns(scan, LOOSE_FILE), LOOSE_FILE, out)
 
 
 def read_workbooks(ledger_files: DataFrame, archives: DataFrame, out: str) -> DataFrame:
@@ -116,13 +116,13 @@ def read_workbooks(ledger_files: DataFrame, archives: DataFrame, out: str) -> Da
         .withColumnRenamed("member", "file_path")
         .unionByName(scans.scan_files(ledger_files, scans.WORKBOOK), allowMissingColumns=True)
     )
-    return keep_records(files.bind_workbook_columns(scan, file_key), file_key, out)
+    return _keep_records(files.bind_workbook_columns(scan, file_key), file_key, out)
 
 
 def read_registry_by_position(registry_files: DataFrame, out: str) -> DataFrame:
     """Registry files as twenty text columns. A file of another shape is refused and reported."""
     scan = scans.scan_files(registry_files, scans.REGISTRY_BY_POSITION)
-    return keep_records(files.bind_registry_by_position(scan, LOOSE_FILE), LOOSE_FILE, out)
+    return _keep_records(files.bind_registry_by_position(scan, LOOSE_FILE), LOOSE_FILE, out)
 
 
 def read_registry_by_role(registry_files: DataFrame, out: str) -> DataFrame:
@@ -138,13 +138,6 @@ def read_registry_by_role(registry_files: DataFrame, out: str) -> DataFrame:
     return files.records_of(bound).drop("role_headers")
 
 
-def keep_records(bound: DataFrame, file_key: Sequence[str], out: str) -> DataFrame:
-    """Compute a bound scan once, report its skipped files and return its records."""
-    bound = materialize(bound, "records")
-    _report_skipped(bound, file_key, out)
-    return files.records_of(bound)
-
-
 def consolidate_ledger(ledger: DataFrame, out: str) -> DataFrame:
     """Deliver the expense rows of a table of ledger records."""
     consolidated = materialize(consolidate(ledger, carried=["source_file"]), "expenses")
@@ -163,6 +156,13 @@ def consolidate_archives(archives: DataFrame, out: str) -> DataFrame:
     return _consolidate_scan(scan, ARCHIVED_FILE, out).drop("member_no")
 
 
+def _keep_records(bound: DataFrame, file_key: Sequence[str], out: str) -> DataFrame:
+    """Compute a bound scan once, report its skipped files and return its records."""
+    bound = materialize(bound, "records")
+    _report_skipped(bound, file_key, out)
+    return files.records_of(bound)
+
+
 def _consolidate_scan(scan: DataFrame, file_key: Sequence[str], out: str) -> DataFrame:
     bound = materialize(files.consolidate_scan(scan, file_key), "expenses")
     consolidated = files.records_of(bound)

@@ -40,6 +40,8 @@ SINGLE_COLUMN = "single column"
 UNREADABLE_ARCHIVE = "unreadable archive"
 
 BLOCK_RECORDS = 2_000
+# A file with more records is not held in memory while it is checked, but read a second time.
+MAX_HELD_RECORDS = 100_000
 SCAN_SCHEMA = (
     "is_entry boolean, skip_reason string, separator string, header array<string>, "
     "record_count bigint, records array<array<string>>"
@@ -198,7 +200,7 @@ def _delimited(open_file: Callable[[], BinaryIO], separator: str) -> Iterator[li
 def _read_table(
     read_records: Callable[[], Iterator[list[str]]], file_format: FileFormat
 ) -> tuple[dict, Iterable[tuple]]:
-    """Check a whole file, then return its layout and blocks. Only a long file is read again."""
+    """Check a whole file, then return its layout and blocks."""
     records = read_records()
     header = next(records, None)
     if header is None:
@@ -213,7 +215,9 @@ def _read_table(
             raise UnreadableFile(f"record without exactly {file_format.record_width} fields")
         if not file_format.record_width and max(widths) > len(header):
             raise UnreadableFile("record longer than header")
-        count, blocks = count + len(block), [block]
-    if count > BLOCK_RECORDS:
+        count += len(block)
+        if count <= MAX_HELD_RECORDS:
+            blocks.append(block)
+    if count > MAX_HELD_RECORDS:
         blocks = batched(islice(read_records(), 1, None), BLOCK_RECORDS)
     return {"header": header, "record_count": count}, blocks

@@ -6,8 +6,16 @@ import pytest
 
 from quarterbook.cli import main
 from quarterbook.queries.catalog import all_queries
+from quarterbook.sources.tables import table_path
 from quarterbook.streaming.sinks import KeyedTable
-from tests.building import EXPENSE_HEADER, frame, ledger_row, registry_csv, write_text
+from tests.building import (
+    EXPENSE_HEADER,
+    exported_lines,
+    frame,
+    ledger_row,
+    registry_csv,
+    write_text,
+)
 
 
 def test_every_query_is_listed_on_one_line_with_its_purpose(capsys):
@@ -40,6 +48,13 @@ def test_a_warehouse_can_grow_from_nothing(spark, tmp_path, out, capsys):
     assert "|1|SP|12.50|1|12.50|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_only_as_many_quarters_are_ingested_as_asked_for(spark, awkward_dir, out):
+    tables = [table_path(awkward_dir, name) for name in ("listing_pages", "filing_archives")]
+    main(["ingest-latest", *tables, out, "--quarters", "1"])
+    _, records = exported_lines(f"{out}/consolidated")
+    assert len(records) == 4
+
+
 def test_watching_twice_takes_each_file_once(spark, tmp_path, out):
     inbox = str(tmp_path / "inbox")
     for _ in range(2):

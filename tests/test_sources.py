@@ -32,8 +32,8 @@ def test_records_split_as_a_plain_reading_splits_them(text):
     assert records == plain.split_records(text.encode(), ";")
 
 
-def test_a_long_file_is_read_whole_and_judged_whole(spark):
-    count = 3 * scans.BLOCK_RECORDS + 1
+@pytest.mark.parametrize("count", [3 * scans.BLOCK_RECORDS + 1, scans.MAX_HELD_RECORDS + 1])
+def test_a_long_file_is_read_whole_and_judged_whole(spark, count):
     names = {0: "despesa", count // 2: "evento " + "x" * 200_000, count - 1: "sinistro"}
     text = LEDGER_HEADER + "".join(f"\n;{n};;{names.get(n, '')};0;1" for n in range(count))
     archive = zipped(("whole.csv", text), ("spoiled.csv", text + ";extra"))

@@ -164,5 +164,6 @@ def test_an_interrupted_run_continues_at_the_stage_that_failed(spark, tmp_path,
     assert lines_of(warehouse.report("state_distribution")) == STATES
 
     finished = files_below(out)
-    end_to_end.ledger_to_reports(ledger, str(registry), out)
+    ledger.write.parquet(f"{tmp_path}/ledger")
+    main(["run-all", f"{tmp_path}/ledger", str(registry), out])
     assert files_below(out) == finished
