@@ -15,8 +15,8 @@ BALANCE_FIELDS = {"opening": "vl_saldo_inicial", "closing": "vl_saldo_final"}
 # Columns that scatter ledger rows evenly.
 LEDGER_SPREAD = ("reg_ans", "vl_saldo_final")
 
-# The size of ledger from which on it pays to look file names up rather than parse them.
-MIN_LOOKUP_BYTES = 2 * 1024 * 1024
+# From this size of ledger on, it pays to look file names up rather than parse them.
+MIN_LOOKUP_BYTES = 12 * 1024 * 1024
 # Together these hold the broadcast table of file names to a few megabytes.
 MAX_LOOKUP_NAMES = 50_000
 MAX_LOOKUP_NAME_BYTES = 100

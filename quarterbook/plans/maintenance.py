@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from quarterbook.concurrency import run_together
 from quarterbook.functions.periods import in_periods, period_from_name
 from quarterbook.operators import filings, history, summary
-from quarterbook.operators.consolidation import expense_rows, with_period
+from quarterbook.operators.consolidation import LEDGER_SPREAD, expense_rows, with_period_by_lookup
 from quarterbook.operators.joins import matching_rows
 from quarterbook.operators.ranking import rank_all
+from quarterbook.partitioning import spread
 from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD
 from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workspace import materialize
@@ -23,7 +24,8 @@ def consolidate_by_period(
     Each pass over the ledger saves up to ``periods_per_pass`` periods and records them in the
     table's manifest, so a stop costs one pass at most. ``max_periods`` ends the run early.
     """
-    dated = with_period(ledger)
+    # Every pass tests every row's period, so the lookup pays at any size.
+    dated = spread(with_period_by_lookup(ledger), *LEDGER_SPREAD)
     schema = expense_rows(dated).select(*EXPENSE_COLUMNS).schema
     table = StoredTable(ledger.sparkSession, path, schema, PERIOD)
     files = ledger.select("source_file").distinct().withColumns(period_from_name("source_file"))

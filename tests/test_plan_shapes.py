@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quarterbook.operators import consolidation
 from quarterbook.queries import accounts, history, ingest, quality, reports, transform
 
 
@@ -39,6 +40,13 @@ def test_consolidation_shuffles_nothing_and_skips_the_descriptions(plan_of):
     assert "Exchange" not in plan and "descricao" not in plan
 
 
+def test_a_large_ledger_shuffles_only_its_distinct_file_names(plan_of, monkeypatch):
+    monkeypatch.setattr(consolidation, "MIN_LOOKUP_BYTES", 0)
+    plan = plan_of(ingest.consolidate)
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: \[(\w+)", plan)
+    assert "BroadcastHashJoin" in plan and set(shuffled) == {("1", "source_file")}
+
+
 def test_the_outlier_bound_and_the_projection_reach_the_scan(plan_of):
     plan = plan_of(reports.state_distribution)
     assert re.search(r"PushedFilters: .*GreaterThan\((valor_despesas).*LessThan\(\1", plan)
