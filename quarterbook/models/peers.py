@@ -30,6 +30,7 @@ def cluster_operators(ledger: DataFrame, out: str, groups: int = 7) -> DataFrame
     mix = materialize(account_mix(ledger), "account-mix")
     members = _assign_clusters(mix, groups)
     placed = mix.join(members, "operator_id")
+    # This and the other broadcasts here have one row per cluster or per dimension.
     sizes = members.groupBy("cluster_no").agg(F.count("*").alias("size"))
     means = (
         placed.groupBy("cluster_no", "account")

@@ -20,11 +20,19 @@ from quarterbook.functions.headers import (
     standard_name,
 )
 from quarterbook.functions.periods import period_from_name
-from quarterbook.functions.text import CLAIMS_KEYWORDS, empty_to_null, matches, missing_to_null
+from quarterbook.functions.text import (
+    CLAIMS_KEYWORDS,
+    contains_all,
+    empty_to_null,
+    is_true,
+    matches,
+    missing_to_null,
+)
 from quarterbook.operators.consolidation import expense_rows
 from quarterbook.operators.joins import lookup_join
 from quarterbook.schemas import LEDGER_COLUMNS, PERIOD, REGISTRY_COLUMNS
-from quarterbook.sources.scans import LEDGER_CSV, SKIPPED_WORKBOOK, scan_archives
+from quarterbook.sources.scans import BLOCK_RECORDS, LEDGER_CSV, SKIPPED_WORKBOOK, scan_archives
+from quarterbook.sources.workspace import measured
 
 # The headers without which a ledger file cannot be consolidated.
 REQUIRED_LEDGER_HEADERS = ("REG_ANS", "VL_SALDO_INICIAL", "VL_SALDO_FINAL")
@@ -36,6 +44,7 @@ STANDARD_COLUMNS = (
     "saldo_inicial",
     "saldo_final",
 )
+OFF_TOPIC = "not about claims expenses"
 # Spreadsheets store a date as the number of days since this one.
 SPREADSHEET_EPOCH = "1899-12-30"
 
@@ -129,15 +138,10 @@ def keyword_columns(
 
     Each block is reduced to a few flags per column before anything is shuffled.
     """
-
-    def column_text(_: Column, index: Column) -> Column:
-        fields = F.transform("records", lambda record: F.get(record, index))
-        return F.lower(F.array_join(fields, "\n"))
-
     columns = scan.where(F.col("skip_reason").isNull()).select(
         *file_key,
         "record_count",
-        F.posexplode_outer(F.transform("header", column_text)).alias("index", "text"),
+        F.posexplode_outer(_column_texts()).alias("index", "text"),
     )
     found = (F.bool_or(F.col("text").contains(keyword.lower())) for keyword in keywords)
     return (
@@ -148,12 +152,29 @@ def keyword_columns(
     )
 
 
-def keep_files(
-    scan: DataFrame, wanted: DataFrame, file_key: Sequence[str], reason: str
+def select_short_files(scan: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Refuse the single-block files, nearly all there are, in which no column has all ``keywords``.
+
+    Such a file is judged where it lies. Its block turns into a further entry, with the reason.
+    """
+    is_whole_file = F.coalesce(F.array_size("records"), F.lit(0)) == F.col("record_count")
+    words = [keyword.lower() for keyword in keywords]
+    qualifies = F.exists(_column_texts(), lambda text: contains_all(text, words))
+    judged = scan.withColumn("refused", is_true(is_whole_file) & ~is_true(qualifies))
+    refused, records = F.col("refused"), F.col("records")
+    emptied = {"is_entry": F.col("is_entry") | refused, "records": F.when(~refused, records)}
+    return _refuse(judged.withColumns(emptied), F.when(refused, OFF_TOPIC)).drop("refused")
+
+
+def select_long_files(
+    scan: DataFrame, file_key: Sequence[str], keywords: Sequence[str]
 ) -> DataFrame:
-    """Refuse, for ``reason``, every file of the scan that ``wanted`` does not list."""
-    marked = lookup_join(scan, wanted.select(*file_key, F.lit(True).alias("wanted")), file_key)
-    return _refuse(marked, F.when(F.col("wanted").isNull(), reason)).drop("wanted")
+    """The same for files of several blocks, which alone have to be joined with their verdict."""
+    is_long = F.col("record_count") > BLOCK_RECORDS
+    verdicts = keyword_columns(scan.where(is_long), file_key, keywords).drop("record_count")
+    judged = lookup_join(scan.where(is_long), measured(verdicts, "long-files"), file_key)
+    judged = _refuse(judged, F.when(F.isnull("column_no"), OFF_TOPIC)).drop("column_no")
+    return scan.where(~is_true(is_long)).unionByName(judged)
 
 
 def describe_files(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -201,6 +222,16 @@ def layouts_by_period(scan: DataFrame, name_column: str) -> DataFrame:
     )
 
 
+def _column_texts() -> Column:
+    """Per column of a block, all its fields as one lower-case text."""
+
+    def column_text(_: Column, index: Column) -> Column:
+        fields = F.transform("records", lambda record: F.get(record, index))
+        return F.lower(F.array_join(fields, "\n"))
+
+    return F.transform("header", column_text)
+
+
 def _lacking_ledger_headers() -> Column:
     return F.array_except(F.lit(list(REQUIRED_LEDGER_HEADERS)), "header")
 

@@ -24,7 +24,7 @@ from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD
 from quarterbook.sources import scans
 from quarterbook.sources.csv_files import deliver_with_compressed_copy, write_csv
 from quarterbook.sources.scans import ARCHIVED_FILE, LOOSE_FILE
-from quarterbook.sources.workspace import materialize, measured, save
+from quarterbook.sources.workspace import materialize, save
 
 CONSOLIDATED_FILE = "consolidated"
 CLAIMS_FILES = "claims"
@@ -74,10 +74,8 @@ def select_claims_files(
 
     With ``scans.ANY_TABLE`` as the format, workbooks take part as well.
     """
-    scan = materialize(scans.scan_archives(archives, file_format), "scanned-members")
-    relevant = files.keyword_columns(scan, ARCHIVED_FILE, keywords).dropna(subset="column_no")
-    relevant = measured(relevant, "claims-files")
-    kept = files.keep_files(scan, relevant, ARCHIVED_FILE, "not about claims expenses")
+    scan = files.select_short_files(scans.scan_archives(archives, file_format), keywords)
+    kept = files.select_long_files(materialize(scan, "scanned-members"), ARCHIVED_FILE, keywords)
     # Half a period is no period: such files are exported apart.
     dated = kept.withColumns(period_from_name("member")).withColumns(
         {part: F.when(has_period(), F.col(part)) for part in PERIOD}

@@ -80,6 +80,7 @@ class Warehouse:
         """
         table = self.table(EXPENSES)
         accepted = self._screen(self.stage(EXPENSES, delivery_path), EXPENSES)
+        # One row per calendar quarter at most.
         held = F.broadcast(table.partitions().withColumn("held", F.lit(True)))
         marked = accepted.join(held, list(PERIOD), "left").withColumn("appended", F.isnull("held"))
         table.append(marked.where("appended"))

@@ -7,6 +7,7 @@ import pytest
 from quarterbook.operators import discovery
 from quarterbook.operators.enrichment import enrich
 from quarterbook.plans import ingest, transform
+from quarterbook.sources.scans import BLOCK_RECORDS
 from quarterbook.sources.tables import read_table
 from tests.awkward_tables import ROOT
 from tests.building import (
@@ -70,6 +71,18 @@ def test_ingest_reports_what_it_cannot_use_and_a_rerun_replaces_its_outputs(spar
     assert report(spark, out, "unreadable_balances").first().member == "b/1T2024.csv"
 
 
+@pytest.mark.parametrize("count", [BLOCK_RECORDS, BLOCK_RECORDS + 1])
+def test_files_are_selected_whole_on_either_side_of_the_block_size(spark, out, count):
+    def text(first, last):
+        return "\n".join(["CONTA;DESC", f"1;{first}", *["2;x"] * (count - 2), f"3;{last}"])
+
+    members = [("a.csv", text("despesa", "evento sinistro")), ("b.csv", text("despesa", "evento"))]
+    archives = frame(spark, "filing_archives", [("a.zip", None, zipped(*members, ("c", "x;y")))])
+    selected = ingest.select_claims_files(archives, out)
+    assert rows_of(selected.groupBy("member").count()) == [("a.csv", count)]
+    assert rows_of(report(spark, out, "unselected_files").select("member")) == [("b.csv",), ("c",)]
+
+
 def test_every_skipped_file_has_its_reason(spark, awkward_dir, out):
     ingest.read_ledger_files(read_table(spark, awkward_dir, "filing_files"), out)
     assert dict(report(spark, out, "skipped_files").collect()).items() >= {
