@@ -37,6 +37,13 @@ def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def sum_by_row(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """A table of ``count`` rows, each the sum of the ``values`` addressed to it."""
+    width = values.shape[-1]
+    cells = np.arange(count * width).reshape(count, width).take(rows, axis=0)
+    return np.bincount(cells.ravel(), values.ravel(), count * width).reshape(count, width)
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of rows that are equal in all ``columns``."""
     begins = np.ones(len(columns[0]) + 1, bool)

@@ -1,26 +1,101 @@
 """The corpus operators applied to whole tables: one function of (spark, data folder) each."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import mixing, token_files, top_k_search
-from quarterbook.llm.corpus import read_corpus_table
+from quarterbook.llm import (
+    jaccard_join,
+    lm_scoring,
+    mixing,
+    sentence_pieces,
+    surrogates,
+    token_files,
+    top_k_search,
+    toxicity,
+)
+from quarterbook.llm.corpus import held_out, read_corpus_table, text_or_empty
+from quarterbook.llm.toxicity_network import ToxicityNetwork
 from quarterbook.sources.workspace import fresh_folder
 
+TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.quarterbook.surrogates.secret"
+# Used when that setting is absent. It is public, so it is fit for trials only.
+TRIAL_KEY = "quarterbook-trial-key"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def labelled_toxicity_network(docs: DataFrame, data_dir: str) -> ToxicityNetwork:
+    """The network fitted to the folder's labels, without the fifth of them that is held out."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_toxicity(docs, labels.where(~held_out(TOXICITY_FOLDS)))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key for surrogates that the session names."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
+
+
+def encode_and_verify(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, the ids in 32,000 sentence pieces, and whether they decode exactly."""
+    model = sentence_pieces.PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    docs = docs.select(*keep, "text", F.xxhash64(text_or_empty()).alias("digest"))
+    restored = F.xxhash64(sentence_pieces.decoded_text(model)) == F.col("digest")
+    return sentence_pieces.encode_documents(docs, model, keep=(*keep, "digest")).select(
+        *keep, F.size("ids").cast("long").alias("n_tokens"), "ids", restored.alias("round_trip")
+    )
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """150% of all words, from sources that weigh 3, 1, 2 in turn and give two epochs at most."""
     weights = mixing.cycling_weights(docs, (3, 1, 2))
     return mixing.mix_sources(docs, weights, share=1.5, max_epochs=2)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, and whether its label was kept from the network."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity.toxicity_score(labelled_toxicity_network(docs, data_dir))
+    scored = docs.select("doc_id", held_out(TOXICITY_FOLDS).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and links, at a Jaccard similarity of 0.9 on 3-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.jaccard_classes(docs, n=3, threshold=0.9)
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with surrogates for its personal data, and where those stand."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = surrogates.pseudonymize(docs, surrogate_key(spark))
+    return replaced.withColumn("n_entities", F.size("entities"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of nine tenths of the corpus."""
+    docs, unseen = read_corpus_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    model = lm_scoring.train_language_model(docs.where(~unseen))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others with the highest inner product in 256ths."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
@@ -34,6 +109,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_corpus_table(spark, data_dir, "documents")).report()
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_and_verify(read_corpus_table(spark, data_dir, "documents"), keep=("doc_id",))
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Arrow token files, and read back where each lies and its checksum."""
     folder = fresh_folder(spark, "token-files")
