@@ -23,13 +23,13 @@ class ModelSettings:
     embedding_size: int = 16
     # The most frequent words have an input embedding, and an output class, of their own.
     embedded_words: int = 2048
-    word_classes: int = 96
+    word_classes: int = 64
     # The other words are classed by their last characters.
-    ending_classes: int = 158
+    ending_classes: int = 126
     ending_chars: int = 2
     # The counts of this many words are sent to the tasks; the others are joined.
     lookup_words: int = 1 << 18
-    noise_samples: int = 16
+    noise_samples: int = 8
     batch_tokens: int = 8192
     learning_rate: float = 0.1
     epochs: int = 1

@@ -17,13 +17,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quarterbook.llm.arrays import as_lists, offsets_of, owners_of, ranges, scramble, text_portions
+from quarterbook.llm.arrays import as_lists, offsets_of, owners_of, ranges, text_portions
+from quarterbook.llm.piece_merges import MergeRules
 
 # What a unigram model takes off its lowest score for a character that it does not know.
 UNKNOWN_PENALTY = 10.0
 
 _LATTICE_BYTES = 128 * 1024
-_PAIR_CACHE_SLOTS = 1 << 20
 _CODE_POINT_BITS = 21
 
 
@@ -41,12 +41,14 @@ class Segmenter:
     def __init__(
         self, pieces: dict[str, tuple[int, float]], merges: bool, unknown: int, byte_ids: list[int]
     ):
-        self._merges, self._unknown, self._byte_ids = merges, unknown, np.array(byte_ids, np.int32)
-        self._score_of = {text: score for text, (_, score) in pieces.items()}
-        self._texts = [""] * (1 + max(unknown, *(piece for piece, _ in pieces.values())))
+        size = 1 + max(unknown, *(piece for piece, _ in pieces.values()))
+        self._unknown, self._byte_ids = unknown, np.array(byte_ids, np.int32)
+        self._merges = MergeRules(pieces, size) if merges else None
+        self._lengths = np.ones(size, np.int64)
+        self._scores = np.full(size, min(score for _, score in pieces.values()) - UNKNOWN_PENALTY)
         nodes, keys = {"": -1}, []
-        for text, (piece, _) in pieces.items():
-            self._texts[piece] = text
+        for text, (piece, score) in pieces.items():
+            self._lengths[piece], self._scores[piece] = len(text), score
             for length in range(1, len(text) + 1):
                 if text[:length] not in nodes:
                     nodes[text[:length]] = len(keys)
@@ -54,10 +56,6 @@ class Segmenter:
                     keys.append(parent << _CODE_POINT_BITS | ord(text[length - 1]))
         self._trie = pd.Index(keys, dtype=np.int64)
         self._node_pieces = np.array([pieces.get(text, (-1,))[0] for text in nodes if text])
-        self._lengths = np.array([max(1, len(text)) for text in self._texts])
-        lowest = min(self._score_of.values()) - UNKNOWN_PENALTY
-        self._scores = np.array([self._score_of.get(text, lowest) for text in self._texts])
-        self._cached_pairs = self._cached_apart = None
         self.longest = int(self._lengths.max())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -140,7 +138,7 @@ class Segmenter:
     def _forward(
         self, lattice: np.ndarray, starts: np.ndarray, steps: np.ndarray, entering
     ) -> _Paths:
-        """Viterbi for many runs in step. Each follows its ``entering`` piece for ``steps`` places."""
+        """Viterbi for many runs at once, each from its ``entering`` piece over ``steps`` places."""
         origins = offsets_of(steps + self.longest)
         best, last = np.full(origins[-1], -np.inf), np.full(origins[-1], self._unknown, np.int32)
         origins = origins[:-1]
@@ -148,42 +146,20 @@ class Segmenter:
         running = np.arange(len(starts))
         for step in range(steps.max(initial=0)):
             running = running[steps[running] > step]
-            offered = lattice[starts[running] + step]
-            runs, extra = np.nonzero(offered >= 0)
-            pieces, here = offered[runs, extra], origins[running[runs]] + step
+            offered = lattice.take(starts[running] + step, axis=0).ravel()
+            cells = np.flatnonzero(offered >= 0)
+            runs = cells // self.longest
+            pieces, here = offered[cells], (origins[running] + step)[runs]
             scores = best[here] + self._weights(last[here], pieces)
-            there = here + extra + 1
-            better = scores > best[there]
+            there = here + cells - runs * self.longest + 1
+            better = np.flatnonzero(scores > best[there])
             best[there[better]], last[there[better]] = scores[better], pieces[better]
         return _Paths(best, last, origins)
 
     def _weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        if not self._merges:
-            return self._scores[pieces]
-        if self._cached_pairs is None:
-            self._cached_pairs = np.full(_PAIR_CACHE_SLOTS, -1)
-            self._cached_apart = np.zeros(_PAIR_CACHE_SLOTS, bool)
-        pairs = before.astype(np.int64) * len(self._texts) + pieces
-        slots = scramble(pairs) & (_PAIR_CACHE_SLOTS - 1)
-        apart, missing = self._cached_apart[slots], self._cached_pairs[slots] != pairs
-        if missing.any():
-            new, which = np.unique(pairs[missing], return_inverse=True)
-            found = [self._stay_apart(*divmod(pair, len(self._texts))) for pair in new.tolist()]
-            apart[missing] = np.array(found)[which]
-            self._cached_pairs[slots[missing]] = pairs[missing]
-            self._cached_apart[slots[missing]] = apart[missing]
-        return np.where(apart, 0.0, -np.inf)
-
-    def _stay_apart(self, first: int, second: int) -> bool:
-        """Whether merging the characters of two pieces, best pair first, gives just those two."""
-        left, right = self._texts[first], self._texts[second]
-        symbols = [*left, *right]
-        while scores := [self._score_of.get(a + b, -np.inf) for a, b in pairwise(symbols)]:
-            if (top := max(scores)) == -np.inf:
-                break
-            at = scores.index(top)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [text for text in (left, right) if text]
+        if self._merges:
+            return np.where(self._merges.stay_apart(before, pieces), 0.0, -np.inf)
+        return self._scores[pieces]
 
 
 def best_states(matrices: list[np.ndarray]) -> list[int]:

@@ -27,11 +27,17 @@ def split_words(texts: pa.Array) -> Words:
 
 def index_words(parts: pa.ListArray) -> Words:
     """Number the strings of each list, leaving out the empty ones."""
-    flat = parts.flatten()
-    filled = pc.binary_length(flat).to_numpy() > 0
-    encoded = flat.filter(filled).dictionary_encode()
-    offsets = offsets_of(filled)[offsets_of(parts.value_lengths().to_numpy())]
-    return Words(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), offsets)
+    encoded = parts.flatten().dictionary_encode()
+    distinct, codes = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+    offsets = offsets_of(parts.value_lengths().to_numpy())
+    if (empty := distinct.index("").as_py()) < 0:
+        return Words(distinct, codes, offsets)
+    kept = codes[codes != empty]
+    return Words(
+        pa.concat_arrays([distinct[:empty], distinct[empty + 1 :]]),
+        kept - (kept > empty),
+        offsets - np.searchsorted(np.flatnonzero(codes == empty), offsets),
+    )
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +73,7 @@ class WordEncoder:
     ``memory_bytes`` are used up are encoded anew in every batch that holds them.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], memory_bytes: int = 32 << 20):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], memory_bytes: int = 16 << 20):
         self._encode = encode
         self._memory_bytes = memory_bytes
         self._words = pa.array([], pa.string())
