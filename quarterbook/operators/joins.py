@@ -1,17 +1,21 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.text import verbatim
 from quarterbook.partitioning import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SLICE = 100_000
+PAIRS_PER_SLICE = 1_000_000
 # A key outside the heaviest 10,000 has less than a 10,000th of the rows and needs no splitting.
 MAX_HOT_KEYS = 10_000
 
 FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
+_UNSTABLE_TYPES = r"\b(?:map|variant|float|double)\b"
 
 
 def lookup_join(
@@ -33,25 +37,21 @@ def salted_join(
     """A shuffle join in which each hot key of ``facts``, null included, is cut into slices.
 
     Only the dimension rows of hot keys are copied, once per slice. A fact's slice follows from
-    its input partition, so identical rows are split too and a retried task sends the same rows
-    to the same place.
+    its values and its input partition, so a retried task sends the same rows to the same place.
     """
     if how not in FACT_PRESERVING_JOINS:
         raise ValueError(f"A salted join must be one of {FACT_PRESERVING_JOINS}, not {how!r}")
-    hot_keys = _hot_keys(facts, keys, rows_per_slice)
-    slices = F.coalesce("_slices", F.lit(1))
+    hot_keys = _hot_keys(_rows_per_key(facts, keys), F.col("count") / rows_per_slice)
+    return _sliced_join(facts, dimension, keys, how, hot_keys)
 
-    def with_slices(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hash"), "left")
 
-    salted = with_slices(facts).withColumn("_slice", F.spark_partition_id() % slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    copied = with_slices(dimension).withColumn("_slice", every_slice)
-    return (
-        salted.drop("_hash", "_slices")
-        .join(copied.drop("_hash", "_slices"), [*keys, "_slice"], how)
-        .drop("_slice")
-    )
+def crowded_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_slice: int = PAIRS_PER_SLICE
+) -> DataFrame:
+    """An inner join of many rows to many, whose keys are sliced by the pairs that they make."""
+    counts = _rows_per_key(left, keys).join(_rows_per_key(right, keys).toDF("_hash", "n"), "_hash")
+    hot_keys = _hot_keys(counts, F.col("count") / pairs_per_slice * F.col("n"))
+    return _sliced_join(left, right, keys, "inner", hot_keys)
 
 
 def matching_rows(
@@ -62,15 +62,38 @@ def matching_rows(
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The hashes of the heaviest keys, with the number of slices that each needs."""
-    needed = F.ceil(F.col("count") / rows_per_slice)
-    slices = F.least(needed, F.lit(4 * shuffle_partitions(facts))).cast("int")
+def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+
+
+def _hot_keys(counts: DataFrame, needed: Column) -> DataFrame:
+    """The hashes of the heaviest keys, with the number of slices that each gets."""
+    slices = F.least(F.ceil(needed), F.lit(4 * shuffle_partitions(counts))).cast("int")
     return (
-        facts.groupBy(F.xxhash64(*keys).alias("_hash"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), "_hash")
+        counts.where(needed > 1)
+        .orderBy(needed.desc(), "_hash")
         .limit(MAX_HOT_KEYS)
         .select("_hash", slices.alias("_slices"))
     )
+
+
+def _sliced_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def with_slices(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hash"), "left")
+
+    # Maps cannot be hashed, and a floating-point sum may differ when it is computed again.
+    stable = [name for name, kind in facts.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
+    salt = F.hash(F.spark_partition_id(), *map(verbatim, stable))
+    own_slice = F.when(slices > 1, F.pmod(salt, slices)).otherwise(0)
+    salted = with_slices(facts).withColumn("_slice", own_slice)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = with_slices(dimension).withColumn("_slice", every_slice)
+    return (
+        salted.drop("_hash", "_slices")
+        .join(copied.drop("_hash", "_slices"), [*keys, "_slice"], how)
+        .drop("_slice")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import ColumnOrName
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.joins import crowded_join
 from quarterbook.sources.workspace import materialize
 
 GRAM_LENGTH = 3
@@ -77,14 +77,21 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a signature early enough for the rest of both sets to suffice."""
     # Sets of sizes a <= b need an overlap of threshold * b, and of this share of a + b.
     share = threshold / (1 + threshold)
-    smaller = _signatures(sets, 2 * share, threshold).withColumnRenamed("set", "a")
-    larger = _signatures(sets, threshold, threshold).withColumnRenamed("set", "b")
+    # Size bands are so wide that the larger set lies in the band of the smaller or in the next.
+    band = F.floor(F.log(1.01 / threshold, "set.size"))
+    smaller = _signatures(sets, 2 * share, threshold).select(
+        "signature", F.explode(F.array(band, band + 1)).alias("band"), F.col("set").alias("a")
+    )
+    larger = _signatures(sets, threshold, threshold).select(
+        "signature", band.alias("band"), F.col("set").alias("b")
+    )
+    smaller, larger = (materialize(side, "signatures") for side in (smaller, larger))
     sizes = F.col("a.size") + F.col("b.size")
     # Every differing bit proves a trigram that only one of the two has.
     by_bitmap = (sizes - F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))) / 2
     possible_overlap = F.least("a.possible_overlap", "b.possible_overlap", by_bitmap)
     return (
-        lookup_join(larger, smaller, ["signature"], "inner")
+        crowded_join(larger, smaller, ["signature", "band"])
         .where(possible_overlap >= share * sizes - _TOLERANCE)
         .where(F.struct("a.size", "a.name") < F.struct("b.size", "b.name"))
         .select(
