@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.periods import utc_day
 from quarterbook.models.category import registered_categories
 from quarterbook.operators.accounts import account_code
-from quarterbook.operators.consolidation import BALANCE_FIELDS, with_amount, with_bad_date
-from quarterbook.operators.filings import current_rows
+from quarterbook.operators.filings import current_sums
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ranking import rank_all
 from quarterbook.schemas import FILING
@@ -63,20 +62,19 @@ def describe_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
     spending, income = (moved(account_code().startswith(c)) for c in (SPENDING_CLASS, INCOME_CLASS))
     quarter_end = F.last_day(F.make_date("ano", F.col("trimestre") * 3, F.lit(1)))
-    delay = F.datediff(utc_day(F.max("received_at")), quarter_end)
-    columns = ("received_at", "data", "cd_conta_contabil", *BALANCE_FIELDS.values())
+    delay = F.datediff(utc_day("received_at"), quarter_end)
     return (
-        with_bad_date(with_amount(current_rows(ledger, *columns)))
-        .groupBy(*FILING)
-        .agg(
+        current_sums(
+            ledger,
+            [],
             moved(F.lit(True)).alias("volume"),
             F.log(F.count("*")).alias("row_count"),
             (spending - income).alias("spending_ratio"),
             share(F.col("bad_date")).alias("bad_date_share"),
             share(amount <= 0).alias("non_positive_share"),
             share(amount.isNull()).alias("unreadable_share"),
-            delay.cast("double").alias("delay_days"),
         )
+        .withColumn("delay_days", delay.cast("double"))
         .withColumns({f"{m}_shift": shift(m) for m in ("volume", "row_count", "spending_ratio")})
         .join(registered_categories(registry), "operator_id", "left")
         .withColumn("peer_group", F.coalesce("label", F.lit(UNKNOWN_CATEGORY)))

@@ -6,6 +6,7 @@ quarters, corrected by a linear regression on how the recent quarters deviate fr
 Deviations are clipped, which keeps a rare spike from steering either the fit or the forecast.
 """
 
+import logging
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 from statistics import fmean
@@ -23,6 +24,8 @@ from quarterbook.operators.summary import quarter_totals
 from quarterbook.sources.filesystem import Folder
 from quarterbook.sources.workspace import materialize, save
 
+log = logging.getLogger(__name__)
+
 LAGS = 12
 MAX_DEVIATION = 0.5
 MAX_STEP = 1.0
@@ -34,11 +37,15 @@ MODEL_FILE = "model.json"
 
 @dataclass(frozen=True)
 class ForecastModel:
-    """Seasonal effects of quarters 1 to 4, and the regression on the lags, latest first."""
+    """Seasonal effects of quarters 1 to 4, and the regression on the lags, latest first.
+
+    ``examples`` is the number that the regression learned from. With none, it corrects nothing.
+    """
 
     seasons: list[float]
     weights: list[float]
     intercept: float
+    examples: int
 
     @classmethod
     def fit(cls, totals: DataFrame) -> "ForecastModel":
@@ -51,13 +58,14 @@ class ForecastModel:
             .persist()
         )
         try:
-            if examples.count() <= LAGS:
-                return cls(seasons, [0.0] * LAGS, 0.0)
+            if not (count := examples.count()):
+                log.warning("No operator has two quarters in a row; forecasts are plain medians")
+                return cls(seasons, [0.0] * LAGS, 0.0, examples=0)
             line = LinearRegression(solver="normal", regParam=0.001).fit(examples)
         finally:
             examples.unpersist()
         weights = [round(float(weight), DIGITS) for weight in line.coefficients]
-        return cls(seasons, weights, round(line.intercept, DIGITS))
+        return cls(seasons, weights, round(line.intercept, DIGITS), count)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForecastModel":

@@ -1,34 +1,35 @@
 """Peer groups of operators with a similar mix of accounts, found by k-means."""
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.concurrency import run_together
 from quarterbook.functions.money import in_range
-from quarterbook.operators.accounts import booked_rows
+from quarterbook.operators.accounts import account_code
+from quarterbook.operators.filings import current_sums
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ranking import top_k
+from quarterbook.operators.ranking import rank_all
 from quarterbook.sources.workspace import materialize, save
 
 ACCOUNT_LEVEL = 4
-# The most used accounts get a dimension each; any beyond this number share those by hash.
-MAX_DIMENSIONS = 1_000
-OPERATORS_PER_TASK = 50_000
 SEEDS = (1, 2, 3)
 
 
-def cluster_operators(ledger: DataFrame, out: str, groups: int = 7) -> DataFrame:
+def cluster_operators(
+    ledger: DataFrame, out: str, groups: int = 7, partitions: int = 8
+) -> DataFrame:
     """Each operator's ``cluster_no`` and its ``distance`` from that cluster's mean mix.
 
     Saves the means, one row per cluster and account with the cluster's size, in ``out/clusters``.
+    K-means runs in ``partitions`` tasks, and the same number gives the same clusters anywhere.
     """
     mix = materialize(account_mix(ledger), "account-mix")
-    members = _assign_clusters(mix, groups)
+    members = _assign_clusters(mix, groups, partitions)
     placed = mix.join(members, "operator_id")
     # This and the other broadcasts here have one row per cluster or per dimension.
     sizes = members.groupBy("cluster_no").agg(F.count("*").alias("size"))
@@ -45,31 +46,26 @@ def account_mix(ledger: DataFrame, level: int = ACCOUNT_LEVEL) -> DataFrame:
     """Each account's ``share`` of all that an operator moved at one level of its chart."""
     moved = F.when(in_range("valor_despesas"), F.abs("valor_despesas"))
     overall = F.sum("moved").over(Window.partitionBy("operator_id"))
+    account = F.when(F.length(account_code()) == level, account_code()).alias("account")
     return (
-        booked_rows(ledger)
-        .where(F.length("account") == level)
+        current_sums(ledger, [account], F.sum(moved).alias("moved"))
         .groupBy("operator_id", "account")
-        .agg(F.sum(moved).alias("moved"))
-        .where(F.col("moved") > 0)
+        .agg(F.sum("moved").alias("moved"))
+        .where(F.isnotnull("account") & (F.col("moved") > 0))
         .withColumn("share", F.col("moved").cast("double") / overall.cast("double"))
         .drop("moved")
     )
 
 
-def _assign_clusters(mix: DataFrame, groups: int) -> DataFrame:
+def _assign_clusters(mix: DataFrame, groups: int, partitions: int) -> DataFrame:
     """``(operator_id, cluster_no)`` from the best of several k-means runs."""
-    shape = mix.agg(F.count_distinct("operator_id"), F.count_distinct("account"))
-    operators, accounts = shape.first()
+    operators = mix.select("operator_id").distinct().count()
     if operators == 0:
         return mix.select("operator_id", F.lit(1).alias("cluster_no"))
 
     # K-means draws its start by partition and position, so both are made to follow from the data.
-    points = (
-        _vectors(mix, min(accounts, MAX_DIMENSIONS))
-        .repartition(math.ceil(operators / OPERATORS_PER_TASK), "operator_id")
-        .sortWithinPartitions("operator_id")
-        .persist()
-    )
+    points = _vectors(mix).repartition(partitions, "operator_id")
+    points = points.sortWithinPartitions("operator_id").persist()
     try:
         runs = (KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3) for seed in SEEDS)
         models = run_together(mix.sparkSession, *(partial(run.fit, points) for run in runs))
@@ -80,20 +76,24 @@ def _assign_clusters(mix: DataFrame, groups: int) -> DataFrame:
         points.unpersist()
 
 
-def _vectors(mix: DataFrame, dimensions: int) -> DataFrame:
-    own = top_k(mix.groupBy("account").count(), dimensions, [F.desc("count"), "account"], "slot")
-    slot = F.coalesce("slot", (F.pmod(F.hash("account"), F.lit(dimensions)) + 1))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda at: F.coalesce(F.try_element_at("shares", at), F.lit(0.0)),
+def _vectors(mix: DataFrame) -> DataFrame:
+    """Each operator's shares as a sparse vector with one dimension per account."""
+    slots = rank_all(mix.select("account").distinct(), ["account"])
+    index = (F.col("rank_no") - 1).cast("int").alias("index")
+    cells = F.sort_array(F.collect_list(F.struct(index, "share")))
+    # No built-in function makes a sparse vector, but one can be read from its stored form.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(slots.count()).alias("size"),
+        cells["index"].alias("indices"),
+        cells["share"].alias("values"),
     )
+    as_json = F.to_json(F.struct(stored.alias("features")))
     return (
-        mix.join(F.broadcast(own), "account", "left")
-        .groupBy("operator_id", slot.alias("slot"))
-        .agg(F.sum("share").alias("share"))
+        lookup_join(mix, slots, ["account"], "inner")
         .groupBy("operator_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
-        .select("operator_id", array_to_vector(dense).alias("features"))
+        .agg(F.from_json(as_json, StructType().add("features", VectorUDT())).alias("point"))
+        .select("operator_id", "point.features")
     )
 
 

@@ -1,45 +1,72 @@
 """Profiles of the ledger from mergeable sketches, whose size is independent of the data's."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import AMOUNT
 from quarterbook.functions.text import operator_key
 from quarterbook.operators.accounts import account_code
 from quarterbook.operators.consolidation import with_amount, with_period
+from quarterbook.operators.joins import lookup_join
 from quarterbook.partitioning import computed_once
 from quarterbook.schemas import PERIOD
+from quarterbook.sources.workspace import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+# Below this size, a double tells every cent apart.
+EXACT_BELOW = 10**13
 
 
 def amount_quantiles(ledger: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """``QUANTILES`` of the amounts per period and account level, within 1/``accuracy`` in rank.
 
-    The sketch holds doubles, which carry every cent up to about 10^13. An estimate beyond that
-    has 16 significant digits, unless it is the group's least or greatest amount.
+    Every estimate is an amount that occurs. The sketch holds doubles, so an estimate too large for
+    one to carry its cents is looked up in a second pass.
     """
-    amount, least, most = F.col("valor_despesas"), F.col("least"), F.col("most")
     level = F.length(F.trim("cd_conta_contabil")).alias("account_level")
-    estimates = F.percentile_approx(amount.cast("double"), list(QUANTILES.values()), accuracy)
-    exact = F.transform(
-        "estimates",
-        lambda estimate: F.when(estimate <= least.cast("double"), least)
-        .when(estimate >= most.cast("double"), most)
-        .otherwise(estimate.cast(AMOUNT)),
+    amounts = with_amount(with_period(ledger)).select(
+        F.struct(*PERIOD, level).alias("group"), F.col("valor_despesas").alias("amount")
     )
+    shares = list(QUANTILES.values())
+    sketched = amounts.groupBy("group").agg(
+        F.count("amount").alias("row_count"),
+        F.percentile_approx(F.col("amount").cast("double"), shares, accuracy).alias("estimates"),
+    )
+    estimates = materialize(
+        sketched.select("group", "row_count", F.posexplode("estimates").alias("index", "estimate")),
+        "quantile-estimates",
+    )
+    is_exact = F.abs("estimate") < EXACT_BELOW
+    found = estimates.where(is_exact).withColumn("estimate", F.col("estimate").cast(AMOUNT))
+    if not (coarse := estimates.where(~is_exact)).isEmpty():
+        found = found.unionByName(_resolve(coarse, amounts, shares))
+    quantiles = (
+        F.max(F.when(F.col("index") == index, F.col("estimate"))).alias(name)
+        for index, name in enumerate(QUANTILES)
+    )
+    by_group = found.groupBy("group", "row_count").agg(*quantiles)
+    return by_group.select("group.*", "row_count", *QUANTILES)
+
+
+def _resolve(coarse: DataFrame, amounts: DataFrame, shares: list[float]) -> DataFrame:
+    """Of the amounts that round to each estimate, the one nearest to its quantile's rank.
+
+    At most some thousands of different amounts round to one double, which bounds the window.
+    """
+    amount, key = F.col("amount"), ["group", "row_count", "index"]
+    large = F.when(F.abs(amount) < EXACT_BELOW, 0).otherwise(amount).alias("amount")
+    counts = amounts.groupBy("group", large).count()
+    rounded = amount.cast("double")
+    reached = F.sum("rows").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("amount")))
+    is_past = F.col("reached") >= F.lit(shares)[F.col("index")] * F.col("row_count")
     return (
-        with_amount(with_period(ledger))
-        .groupBy(*PERIOD, level)
-        .agg(
-            F.count(amount).alias("row_count"),
-            F.min(amount).alias("least"),
-            F.max(amount).alias("most"),
-            estimates.alias("estimates"),
-        )
-        .where(F.col("row_count") > 0)
-        .withColumns({name: exact[index] for index, name in enumerate(QUANTILES)})
-        .drop("least", "most", "estimates")
+        lookup_join(materialize(counts, "large-amounts"), coarse, ["group"], "inner")
+        .where(rounded <= F.col("estimate"))
+        .groupBy(*key, F.when(rounded == F.col("estimate"), amount).alias("amount"))
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("reached", reached)
+        .groupBy(key)
+        .agg(F.coalesce(F.min(F.when(is_past, amount)), F.max(amount)).alias("estimate"))
     )
 
 

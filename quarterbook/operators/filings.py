@@ -4,17 +4,19 @@ A filing is what one operator reports for one quarter. It can be delivered sever
 delivery that was received last replaces the earlier ones entirely.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
-from quarterbook.functions.periods import has_calendar_period, period_from_name, utc_day
+from quarterbook.functions.periods import has_calendar_period, utc_day
 from quarterbook.functions.text import operator_key
-from quarterbook.operators.consolidation import LEDGER_SPREAD, with_amount, with_period
+from quarterbook.operators.consolidation import assess, with_amount, with_period
 from quarterbook.operators.joins import lookup_join
-from quarterbook.partitioning import computed_once, spread
+from quarterbook.partitioning import computed_once
 from quarterbook.schemas import FILING
-from quarterbook.sources.workspace import measured
+from quarterbook.sources.workspace import materialize, measured
 
 FILED_ROW_COLUMNS = (*FILING, "source_file", "received_at", "cd_conta_contabil", "valor_despesas")
 
@@ -30,18 +32,17 @@ def filed_rows(ledger: DataFrame) -> DataFrame:
     return with_amount(keyed).select(*FILED_ROW_COLUMNS)
 
 
-def current_rows(ledger: DataFrame, *columns: str) -> DataFrame:
-    """The filing and ``columns`` of the ledger rows that no later delivery has replaced.
+def current_sums(ledger: DataFrame, keys: Sequence[Column], *sums: Column) -> DataFrame:
+    """Aggregates per filing and ``keys`` over the rows that no later delivery has replaced.
 
-    Deliveries are resolved on their distinct (file, ID, time) triples and joined back on that raw
-    text. File names are thus parsed once per delivery, and no window ever runs over ledger rows.
+    Both may use the columns that ``assess`` adds. Every delivery is summed first, so only sums are
+    shuffled. To leave rows out, give them a null key: they still tell when a filing was replaced.
     """
-    origin = ["source_file", "reg_ans", "received_at"]
-    filing = period_from_name("source_file") | {"operator_id": operator_key("reg_ans")}
-    deliveries = computed_once(ledger.select(origin).distinct().withColumns(filing))
-    current = measured(_latest(deliveries.where(belongs_to_filing())), "current-deliveries")
-    rows = spread(ledger, *LEDGER_SPREAD)
-    return lookup_join(rows, current, origin, "inner").select(*FILING, *columns)
+    rows = assess(with_period(ledger)).withColumn("operator_id", operator_key("reg_ans"))
+    summed = rows.groupBy(*FILING, "received_at", *keys).agg(*sums)
+    summed = materialize(summed, "delivery-sums").where(belongs_to_filing())
+    latest = summed.groupBy(*FILING).agg(F.max("received_at").alias("received_at"))
+    return lookup_join(summed, measured(latest, "latest-deliveries"), latest.columns, "left_semi")
 
 
 def merge_deliveries(stored: DataFrame, arriving: DataFrame) -> DataFrame:

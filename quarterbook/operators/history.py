@@ -15,7 +15,12 @@ from quarterbook.functions.money import (
     total_of,
     zero_if_null,
 )
-from quarterbook.functions.periods import period_index, quarter_of_index, year_of_index
+from quarterbook.functions.periods import (
+    has_calendar_period,
+    period_index,
+    quarter_of_index,
+    year_of_index,
+)
 from quarterbook.operators.enrichment import with_labels, with_operator
 from quarterbook.operators.ranking import top_k_per_group
 from quarterbook.operators.reports import first_and_last, without_outliers
@@ -36,13 +41,16 @@ def before_latest_period(expenses: DataFrame) -> DataFrame:
 def quarterly_changes(expenses: DataFrame) -> DataFrame:
     """Each quarter total against the quarter before, the year before and the year so far.
 
-    A quarter that the operator did not report is not bridged: the comparison is null.
+    A quarter that the operator did not report is not bridged: the comparison is null. A
+    quarter outside 1 to 4 is neither compared nor compared with.
     """
+    real = has_calendar_period()
     by_time = Window.partitionBy("cnpj").orderBy(period_index())
     this_year = Window.partitionBy("cnpj", "ano").orderBy("trimestre")
 
     def total_before(quarters: int) -> Column:
-        return F.sum("total_despesas").over(by_time.rangeBetween(-quarters, -quarters))
+        base = F.sum(F.when(real, F.col("total_despesas")))
+        return F.when(real, base.over(by_time.rangeBetween(-quarters, -quarters)))
 
     def growth_over(base: str) -> Column:
         return F.when(F.col(base) > 0, growth_pct(base, "total_despesas"))

@@ -20,7 +20,9 @@ def _growth_over(base: str) -> str:
 
 
 QUARTERLY_CHANGES = f"""
-WITH totals AS (SELECT *, 4 * ano::INTEGER + trimestre AS place FROM ({KEPT_QUARTER_TOTALS}))
+WITH totals AS (
+    SELECT *, if(trimestre BETWEEN 1 AND 4, 4 * ano::INTEGER + trimestre, NULL) AS place
+    FROM ({KEPT_QUARTER_TOTALS}))
 SELECT t.cnpj, t.ano, t.trimestre, t.total_despesas, p.total_despesas AS previous_total,
        y.total_despesas AS year_ago_total, {_growth_over("previous_total")} AS quarter_growth_pct,
        {_growth_over("year_ago_total")} AS year_growth_pct,

@@ -139,3 +139,29 @@ def test_operator_counts_stay_close_when_the_sketch_is_full(spark):
     )
     found = sorted(row.operators for row in estimates.operators_per_account(ledger).collect())
     assert found == pytest.approx([80_000] * 3 + [100_000] * 2, rel=0.03)
+
+
+def test_quantiles_are_real_amounts_also_beyond_the_reach_of_doubles(spark):
+    huge = Decimal("12345678901234567.89")
+    rows = [ledger_row(amount=amount) for amount in (1, *[huge] * 998, 2 * huge)]
+    rows += [ledger_row(account="41", amount=-huge + Decimal(n) / 100) for n in range(1, 101)]
+    found = estimates.amount_quantiles(frame(spark, "ledger_rows", rows))
+    by_rank = [-huge + Decimal(rank) / 100 for rank in (1, 25, 50, 75, 99)]
+    assert_same_rows(found, [(2024, 1, 1, 1000, *[huge] * 5), (2024, 1, 2, 100, *by_rank)])
+
+
+def test_the_tree_of_very_many_long_codes(spark):
+    parents = [f"4{number:011d}" for number in range(40_000)]
+    rows = [ledger_row(account=code) for code in ("4", *parents, *(f"{p}77" for p in parents))]
+    expected = [("4", None, "4", 0, 80_000, 40_000)]
+    expected += [(code, "4", "4", 1, 1, 1) for code in parents]
+    expected += [(f"{code}77", code, "4", 2, 0, 0) for code in parents]
+    tree = accounts.account_tree(frame(spark, "ledger_rows", rows)).drop("operator_id")
+    assert sorted(map(tuple, tree.collect())) == sorted(expected)
+
+
+def test_a_quarter_outside_the_calendar_is_neither_compared_nor_a_base(spark):
+    rows = [("a", 2020, 4, 10), ("a", 2020, 5, 20), ("a", 2021, 1, 40), ("a", 2021, 2, 80)]
+    changes = history.quarterly_changes(expense_table(spark, rows))
+    found = changes.select("trimestre", "previous_total", "year_to_date").collect()
+    assert sorted(found) == [(1, 10, 40), (2, 40, 120), (4, None, 10), (5, None, 30)]

@@ -6,10 +6,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.functions.periods import period_from_name
 from quarterbook.operators.components import connected_components
-from quarterbook.operators.consolidation import with_period_by_lookup
-from quarterbook.operators.joins import salted_join
+from quarterbook.operators.joins import crowded_join, salted_join
 from quarterbook.operators.ranking import rank_all, top_k
 from quarterbook.operators.similarity import normalize_name, similar_names
 from tests.building import evaluate, frame
@@ -44,12 +42,19 @@ def test_salting_refuses_joins_that_would_repeat_dimension_rows(skewed):
         salted_join(skewed, skewed, ["key"], "full")
 
 
-@pytest.mark.parametrize("max_names", [2, 100])
-def test_names_beyond_the_lookup_get_their_period_too(spark, max_names):
-    names = ["a/1T2024.csv", "b/1T2024.csv", "2t.csv", "2023.csv", "x.csv", "y" * 200 + "_3T2022"]
-    ledger = frame(spark, "source_file string", [(name,) for name in names * 2])
-    expected = ledger.withColumns(period_from_name("source_file"))
-    assert_same_rows(with_period_by_lookup(ledger, max_names), expected)
+def test_a_hot_key_of_a_single_partition_is_spread(spark, without_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(0, 3000, numPartitions=1).withColumn("key", F.expr("string(id < 0)"))
+    joined = salted_join(facts, frame(spark, "key string", [("false",)]), ["key"], "inner", 100)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, without_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    left = spark.range(300).withColumn("key", F.expr("greatest(id, 199)"))
+    joined = crowded_join(left, left.toDF("other", "key"), ["key"], pairs_per_slice=1000)
+    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 200 * 200 + 100 and max(loads) < sum(loads) / 3
 
 
 @pytest.mark.parametrize("k", [3, 50])

@@ -136,3 +136,24 @@ def test_every_awkward_filing_gets_a_finite_score(spark, awkward_dir, out):
     filings = f"SELECT DISTINCT operator_id, ano, trimestre FROM ({CURRENT_LEDGER})"
     assert_same_rows([row[1:4] for row in ranked], run_sql(filings, awkward_dir).to_pylist())
     assert np.isfinite([row.score for row in ranked]).all()
+
+
+def test_peers_are_told_apart_by_rare_accounts_among_thousands(spark, out):
+    rows = [
+        ledger_row(operator=f"{operator:06d}", account=f"{account:04d}", amount=amount)
+        for operator in range(56)
+        for account, amount in [*((n, "0,01") for n in range(1200)), (9000 + operator % 7, 500)]
+    ]
+    ledger = frame(spark, "ledger_rows", rows)
+    assert len(peers._vectors(peers.account_mix(ledger)).first().features) == 1207
+    found = peers.cluster_operators(ledger, out).collect()
+    assert len({(int(row.operator_id) % 7, row.cluster_no) for row in found}) == 7
+    assert max(row.distance for row in found) < 1e-6
+
+
+@pytest.mark.parametrize("quarters", [1, 2, 6])
+def test_a_forecast_learns_from_however_few_examples_there_are(spark, quarters):
+    rows = [("a", 8000 + at, 100.0 * 1.1**at + at % 3) for at in range(quarters)]
+    totals = frame(spark, "cnpj string, index int, total_despesas double", rows)
+    model = forecast.ForecastModel.fit(totals)
+    assert model.examples == quarters - 1 and any(model.weights) == (quarters == 6)
