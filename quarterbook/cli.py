@@ -45,8 +45,14 @@ def ingest_latest(
 def ingest_archives(spark: SparkSession, folder: str, out: str) -> None:
     """Consolidate a folder of ZIP archives and export their claims-expense files."""
     archives = read_folder(spark, folder).withColumnRenamed("file_path", "url")
-    ingest.select_claims_files(archives, out)
-    _show_periods(ingest.consolidate_archives(archives, out))
+    _show_periods(ingest.ingest_archives(archives, out))
+
+
+def select_workbooks(spark: SparkSession, folder: str, out: str) -> None:
+    """Export the claims-expense workbooks of a folder, loose or in ZIP archives, by period."""
+    loose = read_folder(spark, folder)
+    archives = loose.withColumnRenamed("file_path", "url")
+    _show_periods(ingest.select_claims_workbooks([loose], archives, out))
 
 
 def ingest_files(spark: SparkSession, folder: str, out: str) -> None:
@@ -54,9 +60,11 @@ def ingest_files(spark: SparkSession, folder: str, out: str) -> None:
     _show_periods(ingest.consolidate_files(read_folder(spark, folder), out))
 
 
-def transform_delivery(spark: SparkSession, expenses: str, registry: str, out: str) -> None:
+def transform_delivery(
+    spark: SparkSession, expenses: str, registry: str, out: str, one_line_records: bool = False
+) -> None:
     """Validate, enrich and summarize a consolidated file."""
-    summary = transform.transform(spark, expenses, registry, out)
+    summary = transform.transform(spark, expenses, registry, out, one_line_records=one_line_records)
     _show(summary.orderBy("total_despesas", ascending=False))
 
 
@@ -67,10 +75,11 @@ def rebuild(
     registry: str,
     warehouse: str,
     strict: bool = False,
+    one_line_records: bool = False,
 ) -> None:
     """Recreate the typed tables and save the reports; with --strict, only if no row is rejected."""
     deliveries = {EXPENSES.name: expenses, SUMMARIES.name: summary, OPERATORS.name: registry}
-    _show(Warehouse(spark, warehouse).rebuild(deliveries, strict))
+    _show(Warehouse(spark, warehouse, one_line_records).rebuild(deliveries, strict))
 
 
 def append_quarters(spark: SparkSession, expenses: str, warehouse: str) -> None:
@@ -83,6 +92,19 @@ def merge_registry(spark: SparkSession, registry: str, warehouse: str) -> None:
     _show(Warehouse(spark, warehouse).merge_registry(registry).groupBy("change_type").count())
 
 
+def refresh(
+    spark: SparkSession,
+    expenses: str,
+    registry: str,
+    warehouse: str,
+    one_line_records: bool = False,
+) -> None:
+    """The quarterly update: merge the release, append new quarters, redo summary and reports."""
+    tables = Warehouse(spark, warehouse, one_line_records)
+    _show(tables.refresh(expenses, registry).orderBy(*PERIOD))
+    _show_reports(tables)
+
+
 def report(spark: SparkSession, warehouse: str) -> None:
     """Run, save and print the growth, state and above-average reports."""
     tables = Warehouse(spark, warehouse)
@@ -113,11 +135,13 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str = "") -> None:
 COMMANDS = (
     ingest_latest,
     ingest_archives,
+    select_workbooks,
     ingest_files,
     transform_delivery,
     rebuild,
     append_quarters,
     merge_registry,
+    refresh,
     report,
     run_all,
     watch,
@@ -159,13 +183,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name = parameter.name
+    option = f"--{name.replace('_', '-')}"
     if parameter.default is parameter.empty:
         hint = "one of: %(choices)s" if name in CHOICES else None
         parser.add_argument(name, metavar=name.upper(), choices=CHOICES.get(name), help=hint)
     elif parameter.annotation is bool:
-        parser.add_argument(f"--{name}", action="store_true")
+        parser.add_argument(option, action="store_true")
     else:
-        parser.add_argument(f"--{name}", type=parameter.annotation, default=parameter.default)
+        parser.add_argument(option, type=parameter.annotation, default=parameter.default)
 
 
 def _show(rows: DataFrame) -> None:

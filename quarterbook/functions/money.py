@@ -18,6 +18,7 @@ OUTLIER_BOUND = 1_000_000_000
 
 BALANCE_SHAPE = r"-?[0-9]{1,17}(?:[.,][0-9]+)?"
 PLAIN_SHAPE = r"-?[0-9]+(?:\.[0-9]*)?"
+LOCAL_SHAPE = r"-?(?:[0-9]+|[1-9][0-9]{0,2}(?:\.[0-9]{3}){1,6})(?:,[0-9]+)?"
 MANTISSA_SHAPE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 EXPONENT_SHAPE = r"(?:[eE][+-]?[0-9]+)"
 
@@ -52,6 +53,12 @@ def from_local_notation(text: ColumnOrName) -> Column:
     return _comma_to_dot(F.replace(text, F.lit(".")))
 
 
+def parse_local_amount(text: ColumnOrName) -> Column:
+    """Brazilian notation, with dots only between groups of three digits; null for other text."""
+    trimmed = F.trim(text)
+    return F.when(matches(trimmed, LOCAL_SHAPE), from_local_notation(trimmed)).try_cast(AMOUNT)
+
+
 def from_either_notation(text: ColumnOrName) -> Column:
     """Rewrite text with a comma as Brazilian notation and leave dot-decimal text alone."""
     text = as_column(text)

@@ -42,12 +42,17 @@ def project_roles(registry: DataFrame) -> DataFrame:
 
 def registry_details(registry: DataFrame, tax_id_column: str = "cnpj_real") -> DataFrame:
     """The keyed rows of a registry release, under the names that enriched rows use."""
-    names = {"cnpj": tax_id_column, "razao": "razao_social", "modalidade": "modalidade", "uf": "uf"}
-    details = project_roles(registry).select(
-        operator_key(KEY_ROLE).alias("registro_ans"),
-        *(empty_to_null(role).alias(name) for role, name in names.items()),
-    )
-    return details.where(F.col("registro_ans").isNotNull())
+    return _details(project_roles(registry), tax_id_column)
+
+
+def first_file_details(records: DataFrame) -> DataFrame:
+    """``registry_details`` from the roles of many files, with the ``registry_file`` of each row.
+
+    Of the files that list a key, only the first by path counts for it.
+    """
+    details = _details(records, "cnpj_real", F.col("file_path").alias("registry_file"))
+    firsts = details.groupBy("registro_ans").agg(F.min("registry_file").alias("registry_file"))
+    return lookup_join(details, firsts, firsts.columns, "left_semi")
 
 
 def overlay(
@@ -81,9 +86,13 @@ def enrich(expenses: DataFrame, registry: DataFrame, tax_id_column: str = "cnpj_
     A key that the release lists twice doubles its expense rows, so that the conflict shows. With
     ``tax_id_column="cnpj"`` the tax ID replaces the regulator ID wherever it is known.
     """
+    return with_details(expenses, registry_details(registry, tax_id_column))
+
+
+def with_details(expenses: DataFrame, details: DataFrame) -> DataFrame:
+    """Overlay ``registry_details`` on expense rows, in which empty text counts as null."""
     text_columns = [name for name, data_type in expenses.dtypes if data_type == "string"]
     expenses = expenses.withColumns({name: empty_to_null(verbatim(name)) for name in text_columns})
-    details = registry_details(registry, tax_id_column)
     return tidy(overlay(expenses, operator_key("cnpj"), details, "registro_ans"))
 
 
@@ -109,3 +118,13 @@ def with_labels(rows: DataFrame, operators: DataFrame, summed: bool = False) ->
         "uf": F.coalesce(state_code("uf"), F.lit(NO_STATE)),
     }
     return with_operator(rows.drop(*labels), operators, *labels, summed=summed).withColumns(labels)
+
+
+def _details(roles: DataFrame, tax_id_column: str, *carried: Column) -> DataFrame:
+    names = {"cnpj": tax_id_column, "razao": "razao_social", "modalidade": "modalidade", "uf": "uf"}
+    details = roles.select(
+        operator_key(KEY_ROLE).alias("registro_ans"),
+        *(empty_to_null(role).alias(name) for role, name in names.items()),
+        *carried,
+    )
+    return details.where(F.col("registro_ans").isNotNull())

@@ -45,8 +45,6 @@ STANDARD_COLUMNS = (
     "saldo_final",
 )
 OFF_TOPIC = "not about claims expenses"
-# Spreadsheets store a date as the number of days since this one.
-SPREADSHEET_EPOCH = "1899-12-30"
 
 
 def records_of(bound: DataFrame) -> DataFrame:
@@ -60,6 +58,11 @@ def skipped_files(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
     return skipped.select(*file_key, F.col("skip_reason").alias("reason"))
 
 
+def unread_sheets(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Every ``sheet`` of the scanned workbooks that was not read, as it is not their first."""
+    return scan.select(*file_key, F.explode("unread_sheets").alias("sheet"))
+
+
 def accepted_files(scan: DataFrame) -> DataFrame:
     """The entries of the files that were read."""
     return scan.where(F.col("is_entry") & F.col("skip_reason").isNull())
@@ -89,10 +92,14 @@ def consolidate_scan(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 def bind_standard_columns(scan: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """``STANDARD_COLUMNS`` under any known spelling. A file that has a name twice is refused."""
+    """``STANDARD_COLUMNS`` under any known spelling. A file that has a name twice is refused.
+
+    In a workbook, which has no separator, a column without a header has no name.
+    """
     names = F.col("header")
     scan = scan.withColumn("header", F.transform(names, standard_name))
-    collision = F.when(F.size(F.array_distinct(names)) < F.size(names), "header collision")
+    named = F.when(F.isnull("separator"), F.array_remove(names, "")).otherwise(names)
+    collision = F.when(F.size(F.array_distinct(named)) < F.size(named), "header collision")
     positions = {column: position_of(names, column) for column in STANDARD_COLUMNS}
     return _bind(_refuse(scan, collision), carried, positions, missing_to_null)
 
@@ -108,12 +115,7 @@ def bind_workbook_columns(scan: DataFrame, carried: Sequence[str]) -> DataFrame:
     complete = reduce(and_, map(F.isnotnull, required))
     scan = _refuse(scan, F.when(~complete, "lacks the operator or a balance"))
     scan = scan.withColumn("has_dates", positions["data"].isNotNull())
-    bound = _bind(scan, [*carried, "has_dates"], positions, missing_to_null)
-    serial_day = F.date_add(F.lit(SPREADSHEET_EPOCH), F.substring("data", 1, 5).cast("int"))
-    is_serial = matches("data", r"[0-9]{5}(?:\.[0-9]+)?")
-    return bound.withColumn(
-        "data", F.when(is_serial, serial_day.cast("string")).otherwise(F.col("data"))
-    )
+    return _bind(scan, [*carried, "has_dates"], positions, missing_to_null)
 
 
 def bind_registry_by_position(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -207,6 +209,41 @@ def describe_headers(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
     return named.select(*file_key, F.inline(F.transform("header", describe)))
 
 
+def profile_columns(scan: DataFrame) -> DataFrame:
+    """Per header spelling, what its fields hold, and how many a numeric type would damage."""
+    text = F.col("record")
+    return (
+        scan.select("header", F.explode("records").alias("record"))
+        .select(F.inline(F.arrays_zip("header", "record")))
+        .groupBy("header")
+        .agg(
+            F.count("*").alias("fields"),
+            F.count_if(F.isnull(empty_to_null(text))).alias("empty_fields"),
+            F.count_if(matches(text, "[0-9]+")).alias("digit_fields"),
+            F.count_if(matches(text, "0[0-9]+")).alias("leading_zero_fields"),
+            F.max(F.length(F.coalesce(text, F.lit("")))).alias("max_length"),
+        )
+    )
+
+
+def distinct_members(members: DataFrame) -> DataFrame:
+    """One row per content among expanded members: where it first lies, and how often it recurs.
+
+    A content filed under more than one period would be counted in each of them.
+    """
+    period = F.struct(*(value.alias(part) for part, value in period_from_name("member").items()))
+    return (
+        members.where("readable")
+        .groupBy("sha256", "size_bytes")
+        .agg(
+            F.min(F.struct("url", "member")).alias("first"),
+            F.count("*").alias("copies"),
+            F.count_distinct(period).alias("periods"),
+        )
+        .select("sha256", "size_bytes", "first.*", "copies", "periods")
+    )
+
+
 def layouts_by_period(scan: DataFrame, name_column: str) -> DataFrame:
     """Files and records per period and layout; ``standard`` layouts can be consolidated."""
     standard = (F.col("separator") == "semicolon") & (F.size(_lacking_ledger_headers()) == 0)

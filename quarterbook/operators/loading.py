@@ -173,22 +173,29 @@ def with_key(cleaned: DataFrame, rules: TableRules) -> DataFrame:
     return cleaned.where(F.col(rules.key).isNotNull()) if rules.key else cleaned
 
 
-def screen(delivery: DataFrame, rules: TableRules) -> Screened:
-    """Check a delivery against a table's constraints.
+def judge(delivery: DataFrame, rules: TableRules) -> DataFrame:
+    """The cleaned rows with the checks that each breaks as its ``reason``, which is else empty.
 
-    Under a unique key, rows that agree after cleaning count once. Rows that disagree are all
-    rejected, since nothing says which is right.
+    The ``delivered`` text is kept only for rows that may yet be rejected.
     """
-    cleaned = clean(delivery, rules)
-    columns = cleaned.drop("delivered").columns
     reason = F.concat_ws(",", *(F.when(test, name) for name, test in rules.violations().items()))
     if rules.key:
         reason = F.when(F.isnull(rules.key), f"{rules.key}_missing").otherwise(reason)
-    judged = cleaned.withColumn("reason", reason)
+    text = F.when((F.col("reason") != "") | rules.key_is_unique, F.col("delivered"))
+    judged = clean(delivery, rules).withColumn("reason", reason).withColumn("delivered", text)
+    return computed_once(judged)
+
 
+def screen(judged: DataFrame, rules: TableRules) -> Screened:
+    """Divide the rows of ``judge``.
+
+    Under a unique key, rows that agree after cleaning count once. Rows that disagree are all
+    rejected, since nothing says which is right.
+    """
+    columns = judged.drop("delivered", "reason").columns
     passed = F.col("reason") == ""
-    accepted = computed_once(judged.select(*columns, "reason")).where(passed).drop("reason")
-    rejected = computed_once(judged).where(~passed).select("delivered.*", "reason")
+    accepted = judged.where(passed).select(columns)
+    rejected = judged.where(~passed).select("delivered.*", "reason")
     if not rules.key_is_unique:
         return Screened(accepted, rejected)
 
@@ -203,9 +210,14 @@ def screen(delivery: DataFrame, rules: TableRules) -> Screened:
     )
 
 
-def audit(delivery: DataFrame, rules: TableRules) -> DataFrame:
+def accepted_rows(delivery: DataFrame, rules: TableRules) -> DataFrame:
+    """The typed rows that a load of the delivery would take."""
+    return screen(judge(delivery, rules), rules).accepted
+
+
+def audit(cleaned: DataFrame, rules: TableRules) -> DataFrame:
     """One row per constraint with the number of keyed rows that break it, from a single pass."""
-    rows = with_key(clean(delivery, rules), rules)
+    rows = with_key(cleaned, rules)
     counts = {name: F.count_if(test) for name, test in rules.violations().items()}
     counts["checked_rows"] = F.count("*")
     if rules.key_is_unique:

@@ -150,10 +150,10 @@ def reconcile_stages(expenses: DataFrame, registry: DataFrame) -> DataFrame:
         ).alias("stages")
     )
 
-    accepted = loading.screen(expenses, loading.EXPENSES).accepted.groupBy("cnpj").agg(
+    accepted = loading.accepted_rows(expenses, loading.EXPENSES).groupBy("cnpj").agg(
         _tally(F.lit(True)).alias("all"), _tally(in_range("valor_despesas")).alias("in_range")
     )
-    operators = loading.screen(registry, loading.OPERATORS).accepted
+    operators = loading.accepted_rows(registry, loading.OPERATORS)
     states = operators.select(F.col("registro_operadora").alias("cnpj"), "uf")
     loaded = accepted.join(states, "cnpj", "left").agg(
         F.array(

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.money import TOTAL, divide_to_cents, parse_dot_amount, total_of
+from quarterbook.functions.money import (
+    TOTAL,
+    divide_to_cents,
+    parse_dot_amount,
+    total_of,
+    zero_if_null,
+)
+from quarterbook.functions.text import operator_key
 from quarterbook.operators.enrichment import enrich, with_operator
 from quarterbook.schemas import PERIOD, SUMMARY_MEASURES
 
@@ -64,6 +71,16 @@ def summarize_delivery(
     return quarterly_statistics(totals, entity).drop("quarters")
 
 
+def summarize_operators(expenses: DataFrame) -> DataFrame:
+    """``quarterly_statistics`` of delivered expense text per regulator ID, registered or not."""
+    parsed = expenses.select(
+        operator_key("cnpj").alias("registro_ans"),
+        *(F.trim(part).alias(part) for part in PERIOD),
+        parse_dot_amount("valor_despesas").alias("valor_despesas"),
+    )
+    return quarterly_statistics(quarter_totals(parsed, ["registro_ans"]), ["registro_ans"])
+
+
 def summarize_history(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Total, quarterly mean and deviation per name and state over the typed expense table."""
     by_operator = quarter_totals(expenses, ("cnpj", "razao_social"))
@@ -72,6 +89,16 @@ def summarize_history(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     return quarterly_statistics(totals, NAME_AND_STATE).drop("quarters")
 
 
+def with_added_total(summary: DataFrame, added: DataFrame, operators: DataFrame) -> DataFrame:
+    """Add to a stored summary the part of each total that comes from the ``added`` expenses."""
+    group = F.struct(*NAME_AND_STATE)
+    parts = summarize_history(added, operators).select(
+        group.alias("group"), F.col("total_despesas").alias("added_total")
+    )
+    joined = summary.withColumn("group", group).join(parts, "group", "left")
+    return joined.select(*summary.columns, zero_if_null("added_total").alias("added_total"))
+
+
 def by_descending_total() -> list[Column]:
     """The order of a summary: the greatest total first, then by name and state."""
     return [F.desc("total_despesas"), *(F.asc_nulls_last(column) for column in NAME_AND_STATE)]

@@ -4,7 +4,7 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import verbatim
@@ -34,11 +34,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _sql_settings(rows).numShufflePartitions()
 
 
-def split_bytes(rows: DataFrame) -> int:
-    """The most that Spark gives one task of a file that can be split."""
-    return _sql_settings(rows).filesMaxPartitionBytes()
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Scatter, by ``keys``, an input that is too small for Spark to split among all cores.
 
@@ -66,21 +61,22 @@ def gather_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
 
 
 @contextmanager
-def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
-    """Within the block, lower the session's shuffle partitions to what ``rows`` can fill.
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the streams that first start within the block ``count`` state partitions for good.
 
-    Batch plans shrink by themselves. A stream keeps the number that it was first started with,
-    and writes state files for each partition in every batch.
+    Spark takes that number from the session's shuffle setting, which None leaves alone.
     """
-    conf, setting = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
-    needed = max(_cores(rows), input_bytes(rows) // split_bytes(rows))
+    if count is None:
+        yield
+        return
+    setting = "spark.sql.shuffle.partitions"
     with _SETTINGS_LOCK:
-        configured = conf.get(setting)
-        conf.set(setting, min(int(configured), needed))
+        configured = spark.conf.get(setting)
+        spark.conf.set(setting, count)
         try:
             yield
         finally:
-            conf.set(setting, configured)
+            spark.conf.set(setting, configured)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ from quarterbook.sources.workspace import materialize, save
 
 CONSOLIDATED_FILE = "consolidated"
 CLAIMS_FILES = "claims"
+# A loose workbook has no url, and the number of its table in place of a member's.
+WORKBOOK_FILE = ("url", "member_no", "file_path")
 
 
 def ingest_latest_quarters(
@@ -38,17 +40,26 @@ def ingest_latest_quarters(
     The claims-expense selection is a side output and takes nothing away from the result.
     """
     chosen = materialize(discover_archives(pages, out, quarters), "chosen-archives")
-    fetched = materialize(archives.join(chosen, "url", "left_semi"), "fetched-archives")
-    missing = chosen.join(fetched, "url", "left_anti")
-    expenses, _, _ = run_together(
+    missing = chosen.join(archives.select("url"), "url", "left_anti")
+    expenses, _ = run_together(
         pages.sparkSession,
-        lambda: consolidate_archives(fetched, out),
-        lambda: select_claims_files(fetched, out),
+        lambda: ingest_archives(archives.join(chosen, "url", "left_semi"), out),
         lambda: save(missing, f"{out}/reports/missing_archives"),
     )
     return expenses
 
 
+def ingest_archives(archives: DataFrame, out: str) -> DataFrame:
+    """``consolidate_archives`` and ``select_claims_files`` from one decoding of each archive."""
+    ledgers, tables = scans.scan_archives_once(archives, scans.LEDGER_CSV, scans.ANY_DELIMITED)
+    expenses, _ = run_together(
+        archives.sparkSession,
+        lambda: _consolidate_scan(ledgers, ARCHIVED_FILE, out),
+        lambda: _export_claims(tables, ARCHIVED_FILE, CLAIMS_KEYWORDS, out),
+    )
+    return expenses.drop("member_no")
+
+
 def discover_archives(
     pages: DataFrame, out: str, quarters: int = discovery.LATEST_QUARTERS
 ) -> DataFrame:
@@ -65,29 +76,21 @@ def extract_archives(archives: DataFrame, out: str) -> DataFrame:
 
 
 def select_claims_files(
+    archives: DataFrame, out: str, keywords: Sequence[str] = CLAIMS_KEYWORDS
+) -> DataFrame:
+    """Export all records of the members that mention claims expenses, under standard names."""
+    (scan,) = scans.scan_archives_once(archives, scans.ANY_DELIMITED)
+    return _export_claims(scan, ARCHIVED_FILE, keywords, out)
+
+
+def select_claims_workbooks(
+    loose: Sequence[DataFrame],
     archives: DataFrame,
     out: str,
     keywords: Sequence[str] = CLAIMS_KEYWORDS,
-    file_format: scans.FileFormat = scans.ANY_DELIMITED,
 ) -> DataFrame:
-    """Export all records of the members that mention claims expenses, under standard names.
-
-    With ``scans.ANY_TABLE`` as the format, workbooks take part as well.
-    """
-    scan = files.select_short_files(scans.scan_archives(archives, file_format), keywords)
-    kept = files.select_long_files(materialize(scan, "scanned-members"), ARCHIVED_FILE, keywords)
-    # Half a period is no period: such files are exported apart.
-    dated = kept.withColumns(period_from_name("member")).withColumns(
-        {part: F.when(has_period(), F.col(part)) for part in PERIOD}
-    )
-    bound = materialize(files.bind_standard_columns(dated, [*ARCHIVED_FILE, *PERIOD]), "claims")
-    records = files.records_of(bound).drop("member_no")
-    run_together(
-        archives.sparkSession,
-        lambda: export_by_period(records, f"{out}/{CLAIMS_FILES}"),
-        lambda: save(files.skipped_files(bound, ARCHIVED_FILE), f"{out}/reports/unselected_files"),
-    )
-    return records
+    """The same for the workbooks in ``archives`` and in the tables of ``loose`` files."""
+    return _export_claims(_scan_workbooks(loose, archives, out), WORKBOOK_FILE, keywords, out)
 
 
 def export_by_period(rows: DataFrame, path: str) -> None:
@@ -106,15 +109,10 @@ def read_ledger_files(ledger_files: DataFrame, out: str) -> DataFrame:
     return _keep_records(files.bind_ledger_columns(scan, LOOSE_FILE), LOOSE_FILE, out)
 
 
-def read_workbooks(ledger_files: DataFrame, archives: DataFrame, out: str) -> DataFrame:
+def read_workbooks(loose: Sequence[DataFrame], archives: DataFrame, out: str) -> DataFrame:
     """The ledger records of all workbooks. ``url`` is the archive's, or null for a loose file."""
-    file_key = ["url", "file_path"]
-    scan = (
-        scans.scan_archives(archives, scans.WORKBOOK)
-        .withColumnRenamed("member", "file_path")
-        .unionByName(scans.scan_files(ledger_files, scans.WORKBOOK), allowMissingColumns=True)
-    )
-    return _keep_records(files.bind_workbook_columns(scan, file_key), file_key, out)
+    bound = files.bind_workbook_columns(_scan_workbooks(loose, archives, out), WORKBOOK_FILE)
+    return _keep_records(bound, WORKBOOK_FILE, out).drop("member_no")
 
 
 def read_registry_by_position(registry_files: DataFrame, out: str) -> DataFrame:
@@ -154,6 +152,38 @@ def consolidate_archives(archives: DataFrame, out: str) -> DataFrame:
     return _consolidate_scan(scan, ARCHIVED_FILE, out).drop("member_no")
 
 
+def _scan_workbooks(loose: Sequence[DataFrame], archives: DataFrame, out: str) -> DataFrame:
+    """Decode the first sheet of every workbook once, and report the other sheets."""
+    scan = scans.scan_archives(archives, scans.WORKBOOK).withColumnRenamed("member", "file_path")
+    for number, table in enumerate(loose, start=1):
+        more = scans.scan_files(table, scans.WORKBOOK).withColumn("member_no", F.lit(number))
+        scan = scan.unionByName(more, allowMissingColumns=True)
+    scan = materialize(scan, "scanned-workbooks")
+    save(files.unread_sheets(scan, WORKBOOK_FILE), f"{out}/reports/unread_sheets")
+    return scan
+
+
+def _export_claims(
+    scan: DataFrame, file_key: Sequence[str], keywords: Sequence[str], out: str
+) -> DataFrame:
+    """Select from a computed scan and export. The last of ``file_key`` is the file's name."""
+    # As one struct, keys with a null part still match each other.
+    judged = files.select_short_files(scan.withColumn("file", F.struct(*file_key)), keywords)
+    kept = files.select_long_files(judged, ["file"], keywords)
+    # Half a period is no period: such files are exported apart.
+    dated = kept.withColumns(period_from_name(file_key[-1])).withColumns(
+        {part: F.when(has_period(), F.col(part)) for part in PERIOD}
+    )
+    bound = materialize(files.bind_standard_columns(dated, [*file_key, *PERIOD]), "claims")
+    records = files.records_of(bound).drop("member_no")
+    run_together(
+        scan.sparkSession,
+        lambda: export_by_period(records, f"{out}/{CLAIMS_FILES}"),
+        lambda: save(files.skipped_files(bound, file_key), f"{out}/reports/unselected_files"),
+    )
+    return records
+
+
 def _keep_records(bound: DataFrame, file_key: Sequence[str], out: str) -> DataFrame:
     """Compute a bound scan once, report its skipped files and return its records."""
     bound = materialize(bound, "records")

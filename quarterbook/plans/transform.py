@@ -2,18 +2,19 @@
 
 Inputs are paths of deliveries as ``quarterbook.sources.csv_files`` reads them; a missing one is an
 error. The outputs ``validated``, ``enriched`` and ``summary[_gzip]`` are CSV exports below ``out``
-that replace those of an earlier run.
+that replace those of an earlier run. A delivery is parsed once, into scratch space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.concurrency import run_together
 from quarterbook.operators import summary
-from quarterbook.operators.enrichment import enrich
+from quarterbook.operators.enrichment import enrich, first_file_details, with_details
 from quarterbook.operators.validation import validate
 from quarterbook.partitioning import spread_scan
+from quarterbook.plans.ingest import read_registry_by_role
 from quarterbook.sources import csv_files
 from quarterbook.sources.workspace import materialize
 
@@ -22,17 +23,35 @@ ENRICHED_FILE = "enriched"
 SUMMARY_FILE = "summary"
 
 
-def validate_file(spark: SparkSession, expenses_path: str, out: str) -> DataFrame:
+def validate_file(
+    spark: SparkSession, expenses_path: str, out: str, one_line_records: bool = False
+) -> DataFrame:
     """Deliver every expense row with its validation flags."""
-    validated = validate(_read_expenses(spark, expenses_path))
+    validated = validate(_parse(csv_files.read_by_name, spark, expenses_path, one_line_records))
     csv_files.deliver_csv(validated, f"{out}/{VALIDATED_FILE}")
     return validated
 
 
-def enrich_file(spark: SparkSession, expenses_path: str, registry_path: str, out: str) -> DataFrame:
+def enrich_file(
+    spark: SparkSession,
+    expenses_path: str,
+    registry_path: str,
+    out: str,
+    one_line_records: bool = False,
+) -> DataFrame:
     """Deliver the expense rows, validated or not, with their operator's registry details."""
-    registry = csv_files.read_by_header(spark, registry_path)
-    enriched = enrich(_read_expenses(spark, expenses_path), registry)
+    enriched = enrich(*_parse_both(spark, expenses_path, registry_path, one_line_records))
+    csv_files.deliver_csv(enriched, f"{out}/{ENRICHED_FILE}")
+    return enriched
+
+
+def enrich_from_files(expenses: DataFrame, registry_files: DataFrame, out: str) -> DataFrame:
+    """Deliver the expense rows with details from ``(file_path, content)`` registry files.
+
+    A key is taken from the first file by path that lists it. Unusable files are reported.
+    """
+    details = first_file_details(read_registry_by_role(registry_files, out))
+    enriched = with_details(expenses, materialize(details, "registry-details"))
     csv_files.deliver_csv(enriched, f"{out}/{ENRICHED_FILE}")
     return enriched
 
@@ -43,14 +62,14 @@ def transform(
     registry_path: str,
     out: str,
     period: Sequence[str] = summary.QUARTER_ONLY,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """Deliver the validated rows, the enriched rows and the summary, and return the summary.
 
     All three derive from the inputs rather than from each other's files, so none can be built on
     what an earlier run left. The summary is delivered only once the other two have succeeded.
     """
-    expenses = _read_expenses(spark, expenses_path)
-    registry = csv_files.read_by_header(spark, registry_path)
+    expenses, registry = _parse_both(spark, expenses_path, registry_path, one_line_records)
     summarized = summary.summarize_delivery(expenses, registry, period=period)
     totals, _, _ = run_together(
         spark,
@@ -63,5 +82,16 @@ def transform(
     return totals
 
 
-def _read_expenses(spark: SparkSession, path: str) -> DataFrame:
-    return spread_scan(csv_files.read_by_name(spark, path))
+def _parse_both(
+    spark: SparkSession, expenses_path: str, registry_path: str, one_line_records: bool
+) -> list[DataFrame]:
+    return run_together(
+        spark,
+        lambda: _parse(csv_files.read_by_name, spark, expenses_path, one_line_records),
+        lambda: _parse(csv_files.read_by_header, spark, registry_path, one_line_records),
+    )
+
+
+def _parse(read: Callable, spark: SparkSession, path: str, one_line_records: bool) -> DataFrame:
+    rows = read(spark, path, one_line_records)
+    return spread_scan(rows if csv_files.is_parquet(path) else materialize(rows, "delivery"))

@@ -1,7 +1,8 @@
 """The load stage: three typed tables, the ways they are kept current, and the saved reports.
 
 Below the warehouse's folder lie the tables, each under its name, ``rejected/`` with the rows that
-each table's latest load set aside, and ``reports/``.
+each table's latest load set aside, ``reports/`` and, after a refresh, ``ranked_summary``. Every
+delivery is parsed, cleaned and checked once.
 """
 
 from collections.abc import Mapping
@@ -14,12 +15,14 @@ from quarterbook.concurrency import run_together
 from quarterbook.operators import loading, reports
 from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES, TableRules
 from quarterbook.partitioning import spread_scan
+from quarterbook.plans.maintenance import replace_summary
 from quarterbook.schemas import PERIOD
 from quarterbook.sources.csv_files import read_by_position
 from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workspace import materialize, save
 
 TABLES = (EXPENSES, SUMMARIES, OPERATORS)
+RANKED_SUMMARY = "ranked_summary"
 REPORTS = {
     "top_growth": reports.top_growth,
     "state_distribution": reports.state_distribution,
@@ -32,11 +35,15 @@ class ConstraintViolation(ValueError):
 
 
 class Warehouse:
-    """The typed expense, summary and operator tables in one folder."""
+    """The typed expense, summary and operator tables in one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``one_line_records`` promises that no field of a delivery holds a line break.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, one_line_records: bool = False):
         self.spark = spark
         self.path = path
+        self._one_line_records = one_line_records
 
     def table(self, rules: TableRules) -> StoredTable:
         """One of ``TABLES``."""
@@ -47,29 +54,19 @@ class Warehouse:
         """The rows that the table's latest load dropped or rejected, as delivered."""
         return self.spark.read.parquet(self._rejected_path(rules))
 
-    def stage(self, rules: TableRules, delivery_path: str) -> DataFrame:
-        """A delivery for the table as text, bound by position."""
-        return spread_scan(read_by_position(self.spark, delivery_path, rules.columns))
-
     def load(self, rules: TableRules, delivery_path: str, strict: bool = False) -> DataFrame:
         """Replace a table with a delivery's acceptable rows and return its new content.
 
         A ``strict`` load raises ``ConstraintViolation`` instead of setting rows aside.
         """
-        delivery = self.stage(rules, delivery_path)
-        if strict:
-            require_loadable(delivery, rules)
-        table = self.table(rules)
-        table.replace(self._screen(delivery, rules))
-        return table.read()
+        self._replace(rules, self._stage(rules, delivery_path, strict))
+        return self.table(rules).read()
 
     def rebuild(self, delivery_paths: Mapping[str, str], strict: bool = False) -> DataFrame:
         """Recreate all tables from a delivery per table name, save the reports, count rows."""
-        if strict:
-            for rules in TABLES:
-                require_loadable(self.stage(rules, delivery_paths[rules.name]), rules)
-        loads = [partial(self.load, rules, delivery_paths[rules.name]) for rules in TABLES]
-        run_together(self.spark, *loads)
+        stages = (partial(self._stage, each, delivery_paths[each.name], strict) for each in TABLES)
+        staged = run_together(self.spark, *stages)
+        run_together(self.spark, *(partial(self._replace, *pair) for pair in zip(TABLES, staged)))
         self.save_reports()
         return self.row_counts()
 
@@ -78,22 +75,38 @@ class Warehouse:
 
         Returns each delivered period with its ``delivered_rows`` and whether it was ``appended``.
         """
-        table = self.table(EXPENSES)
-        accepted = self._screen(self.stage(EXPENSES, delivery_path), EXPENSES)
-        # One row per calendar quarter at most.
-        held = F.broadcast(table.partitions().withColumn("held", F.lit(True)))
-        marked = accepted.join(held, list(PERIOD), "left").withColumn("appended", F.isnull("held"))
-        table.append(marked.where("appended"))
-        return marked.groupBy(*PERIOD, "appended").agg(F.count("*").alias("delivered_rows"))
+        return self._append(self._accept(EXPENSES, delivery_path))
 
     def merge_registry(self, release_path: str) -> DataFrame:
         """Merge a release into the operator table; return each row with its ``change_type``."""
-        table = self.table(OPERATORS)
-        release = self._screen(self.stage(OPERATORS, release_path), OPERATORS)
-        merged = loading.merge_by_key(table.read(), release, OPERATORS.key)
-        merged = materialize(merged, "merged-operators")
-        table.replace(merged)
-        return merged
+        return self._merge(self._accept(OPERATORS, release_path))
+
+    def refresh(self, delivery_path: str, release_path: str) -> DataFrame:
+        """The quarterly update: merge the release, append new quarters, redo summary and reports.
+
+        Both inputs are checked before a table changes. Every step takes effect whole or not at
+        all and changes nothing when repeated, so a failed refresh is simply run again. Returns
+        what ``append_quarters`` does.
+        """
+        expenses, release = run_together(
+            self.spark,
+            partial(self._accept, EXPENSES, delivery_path),
+            partial(self._accept, OPERATORS, release_path),
+        )
+        outcome, _ = run_together(
+            self.spark, partial(self._append, expenses), partial(self._merge, release)
+        )
+        run_together(self.spark, self.replace_summary, self.save_reports)
+        return outcome
+
+    def replace_summary(self) -> None:
+        """Recompute the ranked summary from the current expense and operator tables."""
+        expenses, operators = self.table(EXPENSES).read(), self.table(OPERATORS).read()
+        replace_summary(expenses, operators, f"{self.path}/{RANKED_SUMMARY}")
+
+    def ranked_summary(self) -> DataFrame:
+        """The summary as it was last recomputed."""
+        return StoredTable.open(self.spark, f"{self.path}/{RANKED_SUMMARY}").read()
 
     def save_reports(self) -> None:
         """Run the standing reports over the current tables and store them."""
@@ -112,19 +125,48 @@ class Warehouse:
         """The number of rows in each table."""
         return loading.count_rows({rules.name: self.table(rules).read() for rules in TABLES})
 
-    def _screen(self, delivery: DataFrame, rules: TableRules) -> DataFrame:
-        """Check the whole delivery and store its rejects, before any table is touched."""
-        accepted, rejected = loading.screen(delivery, rules)
+    def _stage(self, rules: TableRules, delivery_path: str, strict: bool = False) -> DataFrame:
+        """A delivery, bound by position and judged, in scratch space."""
+        text = read_by_position(self.spark, delivery_path, rules.columns, self._one_line_records)
+        judged = materialize(loading.judge(spread_scan(text), rules), "delivery")
+        if strict:
+            require_loadable(judged, rules)
+        return judged
+
+    def _screen(self, judged: DataFrame, rules: TableRules) -> DataFrame:
+        """Store a staged delivery's rejects, before any table is touched, and return the rest."""
+        accepted, rejected = loading.screen(judged, rules)
         save(rejected, self._rejected_path(rules))
         return accepted
 
+    def _accept(self, rules: TableRules, delivery_path: str) -> DataFrame:
+        return self._screen(self._stage(rules, delivery_path), rules)
+
+    def _replace(self, rules: TableRules, judged: DataFrame) -> None:
+        self.table(rules).replace(self._screen(judged, rules))
+
+    def _append(self, accepted: DataFrame) -> DataFrame:
+        table = self.table(EXPENSES)
+        # One row per calendar quarter at most.
+        held = F.broadcast(table.partitions().withColumn("held", F.lit(True)))
+        marked = accepted.join(held, list(PERIOD), "left").withColumn("appended", F.isnull("held"))
+        table.append(marked.where("appended"))
+        return marked.groupBy(*PERIOD, "appended").agg(F.count("*").alias("delivered_rows"))
+
+    def _merge(self, release: DataFrame) -> DataFrame:
+        table = self.table(OPERATORS)
+        merged = loading.merge_by_key(table.read(), release, OPERATORS.key)
+        merged = materialize(merged, "merged-operators")
+        table.replace(merged)
+        return merged
+
     def _rejected_path(self, rules: TableRules) -> str:
         return f"{self.path}/rejected/{rules.name}"
 
 
-def require_loadable(delivery: DataFrame, rules: TableRules) -> None:
-    """Raise ``ConstraintViolation`` unless the delivery satisfies the table's constraints."""
-    broken = loading.audit(delivery, rules).where("violations > 0").collect()
+def require_loadable(cleaned: DataFrame, rules: TableRules) -> None:
+    """Raise ``ConstraintViolation`` unless the cleaned rows satisfy the table's constraints."""
+    broken = loading.audit(cleaned, rules).where("violations > 0").collect()
     if broken:
         counts = ", ".join(f"{check.check_name}: {check.violations}" for check in broken)
         raise ConstraintViolation(f"Rows for {rules.name} break constraints ({counts})")

@@ -8,8 +8,8 @@ from quarterbook.plans import ingest
 from quarterbook.sources import scans
 from quarterbook.sources.folders import unpack_to_folder
 from quarterbook.sources.scans import ARCHIVED_FILE, LOOSE_FILE
-from quarterbook.sources.tables import read_table
-from quarterbook.sources.workspace import fresh_folder
+from quarterbook.sources.tables import read_table, read_workbook_tables
+from quarterbook.sources.workspace import fresh_folder, save
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,8 @@ def union_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger records that were filed as spreadsheets, loose or in archives."""
-    loose = read_table(spark, data_dir, "filing_files")
-    archives = read_table(spark, data_dir, "filing_archives")
-    return ingest.read_workbooks(loose, archives, fresh_folder(spark, "workbooks"))
+    out = fresh_folder(spark, "workbooks")
+    return ingest.read_workbooks(*read_workbook_tables(spark, data_dir), out)
 
 
 def scan_registry_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +70,9 @@ def detect_registry_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_members_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The content of every member of the intact archives, as text where it is UTF-8."""
-    members = scans.expand_archives(read_table(spark, data_dir, "filing_archives"))
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return members.where("readable").select("url", "member", "size_bytes", text.alias("text"))
+    """Each distinct content among the archives' members, with its copies and periods."""
+    archives = read_table(spark, data_dir, "filing_archives")
+    return files.distinct_members(scans.expand_archives(archives))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +82,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the readable registry files as untouched text, beside its file's header."""
+    """The registry files' columns read as text: fill, length and leading zeros per header."""
     scan = scans.scan_files(read_table(spark, data_dir, "registry_files"), scans.REGISTRY_BY_HEADER)
-    return scan.select("file_path", "header", F.explode("records").alias("fields"))
+    return files.profile_columns(scan)
 
 
 def csv_scan_autodelim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,9 @@ def csv_scan_autodelim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive members, workbooks included, whose content is about claims expenses."""
-    scan = scans.scan_archives(read_table(spark, data_dir, "filing_archives"), scans.ANY_TABLE)
+    archives = read_table(spark, data_dir, "filing_archives")
+    (scan,) = scans.scan_archives_once(archives, scans.ANY_TABLE)
+    save(files.unread_sheets(scan, ARCHIVED_FILE), fresh_folder(spark, "unread-sheets"))
     return files.keyword_columns(scan, ARCHIVED_FILE).dropna(subset="column_no").drop("member_no")
 
 

@@ -8,7 +8,7 @@ from quarterbook.operators import consolidation
 from quarterbook.plans import ingest, maintenance
 from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD
 from quarterbook.sources.folders import unpack_to_folder
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import read_table, read_workbook_tables
 from quarterbook.sources.workspace import fresh_folder
 
 
@@ -25,6 +25,12 @@ def select_expense_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.select_claims_files(archives, fresh_folder(spark, "ingest"))
 
 
+def select_expense_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export, by period, the workbooks that are about claims expenses, loose or in archives."""
+    out = fresh_folder(spark, "ingest")
+    return ingest.select_claims_workbooks(*read_workbook_tables(spark, data_dir), out)
+
+
 def consolidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the ledger files into a folder and deliver that folder's expense rows."""
     out = fresh_folder(spark, "ingest")

@@ -55,7 +55,7 @@ def _backfill[Job](build: Callable[[DataFrame, str], Job], rows: DataFrame) -> J
     path = fresh_folder(rows.sparkSession, "stream")
     replay = Replay(rows, f"{path}/source")
     job = build(replay.stream, path)
-    replay.run(job.start)
+    replay.run(job.start, partitions=rows.sparkSession.sparkContext.defaultParallelism)
     return job
 
 

@@ -25,6 +25,13 @@ def enrich_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.enrich_file(spark, expenses, registry, fresh_folder(spark, "transform"))
 
 
+def enrich_from_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the staged expense rows with details from stored registry files of any layout."""
+    registry_files = read_table(spark, data_dir, "registry_files")
+    out = fresh_folder(spark, "transform")
+    return transform.enrich_from_files(_expenses(spark, data_dir), registry_files, out)
+
+
 def transform_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole transform, from CSV deliveries to the summary per name and state."""
     out = fresh_folder(spark, "transform")
@@ -91,8 +98,11 @@ def resolve_column_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tidy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated rows made ready for delivery: flags dropped, columns in their usual order."""
-    return enrichment.tidy(validation_flags(spark, data_dir))
+    """The validated rows joined to the registry: its columns renamed and in order, flags gone."""
+    registry = _registry(spark, data_dir)
+    as_published = registry.toDF(*map(str.upper, registry.columns))
+    checked = validation_flags(spark, data_dir).withColumn("passed", F.col("validacao_ok"))
+    return enrichment.enrich(checked, as_published)
 
 
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +123,7 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's summary per operator, keeping namesakes and years apart."""
-    entity, period = ["registro_ans"], ["ano", "trimestre"]
-    totals = summary.delivered_quarter_totals(*_delivery(spark, data_dir), entity, period)
-    return summary.quarterly_statistics(totals, entity)
+    return summary.summarize_operators(_expenses(spark, data_dir))
 
 
 def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:

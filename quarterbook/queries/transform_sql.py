@@ -56,16 +56,17 @@ SELECT e.*, {key("r.registro_operadora")} AS registro_ans, nullif(r.cnpj, '') AS
 FROM {_JOINED}
 """
 
-ENRICH = f"""
-SELECT {key("r.registro_operadora")} AS registro_ans, nullif(e.cnpj, '') AS cnpj,
+_ENRICHED_COLUMNS = f"""
+       {key("r.registro_operadora")} AS registro_ans, nullif(e.cnpj, '') AS cnpj,
        nullif(r.cnpj, '') AS cnpj_real,
        coalesce(nullif(r.razao_social, ''), nullif(e.razao_social, '')) AS razao_social,
        nullif(r.modalidade, '') AS modalidade, nullif(r.uf, '') AS uf, nullif(e.ano, '') AS ano,
        nullif(e.trimestre, '') AS trimestre, nullif(e.valor_despesas, '') AS valor_despesas,
        nullif(e.suspeito, '') AS suspeito
-FROM {_JOINED}
 """
 
+ENRICH = f"SELECT {_ENRICHED_COLUMNS} FROM {_JOINED}"
+
 ENRICH_EXPENSES = ENRICH
 
 RESOLVE_COLUMN_COLLISIONS = f"""
@@ -78,8 +79,10 @@ SELECT e.id, e.cnpj, e.razao_social AS filed_name,
 FROM expense_history e LEFT JOIN operator_master m ON m.registro_operadora = trim(e.cnpj, ' ')
 """
 
-TIDY_COLUMNS = """
-SELECT cnpj, razao_social, ano, trimestre, valor_despesas, suspeito FROM staged_expenses
+TIDY_COLUMNS = f"""
+SELECT {_ENRICHED_COLUMNS}, e.validacao_ok AS passed
+FROM ({VALIDATION_FLAGS}) e
+LEFT JOIN operator_registry r ON {key("e.cnpj")} = {key("r.registro_operadora")}
 """
 
 PERIOD_TOTALS = f"""
@@ -90,8 +93,8 @@ FROM ({ENRICH}) GROUP BY ALL
 
 ENTITY_PERIOD_STATS = f"""
 SELECT registro_ans, count(*) AS quarters, {statistics("amount")}
-FROM (SELECT registro_ans, {total(dot_amount("valor_despesas"))} AS amount
-      FROM ({ENRICH}) GROUP BY registro_ans, trim(ano, ' '), trim(trimestre, ' '))
+FROM (SELECT {key("cnpj")} AS registro_ans, {total(dot_amount("valor_despesas"))} AS amount
+      FROM staged_expenses GROUP BY registro_ans, trim(ano, ' '), trim(trimestre, ' '))
 GROUP BY registro_ans
 """
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions import money
-from quarterbook.operators import loading
+from quarterbook.functions.periods import in_periods
+from quarterbook.operators import loading, summary
 from quarterbook.operators.history import before_latest_period
 from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES, TableRules
 from quarterbook.plans import end_to_end, maintenance
 from quarterbook.plans.warehouse import TABLES, Warehouse
-from quarterbook.schemas import SUMMARY_MEASURES
+from quarterbook.schemas import PERIOD, SUMMARY_MEASURES
 from quarterbook.sources.tables import deliver_tables, read_table, table_path
 from quarterbook.sources.workspace import fresh_folder
 
@@ -82,9 +83,21 @@ def replace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.replace_summary(expenses, operators, path).read()
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the quarterly update on the stored tables; return the summary and what was added."""
+    warehouse = _new_warehouse(spark)
+    expenses, operators = warehouse.table(EXPENSES), warehouse.table(OPERATORS)
+    expenses.replace(read_table(spark, data_dir, "expense_history"))
+    operators.replace(read_table(spark, data_dir, "operator_master"))
+    warehouse.replace_summary()
+    outcome = warehouse.refresh(*(_delivery_path(data_dir, each) for each in (EXPENSES, OPERATORS)))
+    added = expenses.read().where(in_periods(outcome.where("appended").select(*PERIOD).collect()))
+    return summary.with_added_total(warehouse.ranked_summary(), added, operators.read())
+
+
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered rows break each constraint, and which tables would load strictly."""
-    audits = (loading.audit(_delivery(spark, data_dir, rules), rules) for rules in TABLES)
+    audits = (loading.audit(_cleaned(spark, data_dir, rules), rules) for rules in TABLES)
     return reduce(DataFrame.union, audits)
 
 
@@ -129,12 +142,10 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_locale_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged summaries read strictly as Brazilian notation; null where that is no number."""
-    measures = {
-        name: money.parse_plain_amount(money.from_local_notation(F.trim(name)))
-        for name in SUMMARY_MEASURES
-    }
-    return _delivery(spark, data_dir, SUMMARIES).withColumns(measures)
+    """Each staged summary measure as delivered, and as Brazilian notation if it is that."""
+    delivered = {f"{name}_delivered": F.col(name) for name in SUMMARY_MEASURES}
+    measures = {name: money.parse_local_amount(name) for name in SUMMARY_MEASURES}
+    return _delivery(spark, data_dir, SUMMARIES).withColumns(delivered).withColumns(measures)
 
 
 def _load(spark: SparkSession, data_dir: str, rules: TableRules) -> DataFrame:
@@ -143,7 +154,7 @@ def _load(spark: SparkSession, data_dir: str, rules: TableRules) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, data_dir: str, rules: TableRules) -> DataFrame:
-    return loading.screen(_delivery(spark, data_dir, rules), rules).accepted
+    return loading.accepted_rows(_delivery(spark, data_dir, rules), rules)
 
 
 def _cleaned(spark: SparkSession, data_dir: str, rules: TableRules) -> DataFrame:

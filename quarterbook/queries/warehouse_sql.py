@@ -8,6 +8,7 @@ from quarterbook.queries.common_sql import (
     plain_amount,
     quotient,
     statistics,
+    total,
 )
 from quarterbook.queries.ingest_sql import CONSOLIDATE
 from quarterbook.schemas import SUMMARY_MEASURES
@@ -163,6 +164,21 @@ FROM (SELECT coalesce(m.razao_social, e.razao_social) AS razao_social, uf, ano,
 GROUP BY razao_social, uf
 """
 
+REFRESH_WAREHOUSE = f"""
+WITH expenses AS (
+    SELECT cnpj, razao_social, ano, trimestre, valor_despesas, false AS added FROM expense_history
+    UNION ALL
+    SELECT cnpj, razao_social, ano, trimestre, valor_despesas, true
+    FROM ({LOAD_EXPENSES}) ANTI JOIN expense_history USING (ano, trimestre))
+SELECT row_number() OVER (ORDER BY sum(amount) DESC, razao_social, uf) AS rank_no,
+       razao_social, uf, {statistics("amount")}, {total("amount", "added")} AS added_total
+FROM (SELECT coalesce(m.razao_social, e.razao_social) AS razao_social, uf, ano, trimestre, added,
+             sum(valor_despesas) AS amount
+      FROM expenses e LEFT JOIN ({UPSERT_REGISTRY}) m ON m.registro_operadora = trim(e.cnpj, ' ')
+      GROUP BY ALL)
+GROUP BY razao_social, uf
+"""
+
 TABLE_LOAD = "SELECT * FROM expense_history"
 
 REQUIRED_KEY_FILTER = "SELECT nullif(COLUMNS(*), '') FROM staged_expenses WHERE cnpj <> ''"
@@ -181,8 +197,14 @@ FROM operator_registry s
 
 CLEAN_TEXT = f"SELECT * EXCLUDE (data_registro_ans) FROM ({_CLEAN_REGISTRY})"
 
+_LOCAL_SHAPE = r"-?([0-9]+|[1-9][0-9]?[0-9]?(\.[0-9][0-9][0-9])+)(,[0-9]+)?"
 _LOCAL_MEASURES = ", ".join(
-    f"{plain_amount(local_notation(_text(name)), 'NULL')} AS {name}" for name in SUMMARY_MEASURES
+    f"""CASE WHEN regexp_full_match({_text(name)}, '{_LOCAL_SHAPE}')
+        THEN {plain_amount(local_notation(_text(name)), "NULL")} END AS {name}"""
+    for name in SUMMARY_MEASURES
 )
+_DELIVERED_MEASURES = ", ".join(f"s.{name} AS {name}_delivered" for name in SUMMARY_MEASURES)
 
-CLEAN_LOCALE_DECIMAL = f"SELECT razao_social, uf, {_LOCAL_MEASURES} FROM staged_summaries s"
+CLEAN_LOCALE_DECIMAL = f"""
+SELECT razao_social, uf, {_LOCAL_MEASURES}, {_DELIVERED_MEASURES} FROM staged_summaries s
+"""

@@ -79,6 +79,7 @@ INPUT_TABLES = {
     "file_manifest": "file_path string, folder_year int",
     "filing_archives": "url string, fetched_at timestamp, content binary",
     "filing_files": "file_path string, content binary",
+    "filing_workbooks": "file_path string, content binary",
     "registry_files": "file_path string, content binary",
     "ledger_rows": f"source_file string, received_at timestamp, {text_schema(LEDGER_COLUMNS)}",
     "operator_registry": text_schema(REGISTRY_COLUMNS),

@@ -3,18 +3,23 @@
 They are UTF-8, separated by semicolons and start with a header. An export is a folder of such
 files. Readers take a file or a folder, plain or compressed, and also the same delivery as
 ``*.parquet``. Fields stay text, so IDs keep their leading zeros.
+
+A delivery's lines may end in LF or CRLF, also within one file, so a CR at the very end of a record
+is never data. Blank lines are passed over. A quoted field may hold line breaks, so each file is
+parsed by one task. A caller who knows that no field does can say ``one_line_records``, which gives
+the same rows and lets Spark split large files.
 """
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.concurrency import run_together
-from quarterbook.functions.text import matches
-from quarterbook.partitioning import gather_for_writing, input_bytes, split_bytes
+from quarterbook.functions.text import empty_to_null, verbatim
+from quarterbook.partitioning import gather_for_writing
 from quarterbook.schemas import FILE_HEADERS, text_schema
 from quarterbook.sources.filesystem import Folder
 
@@ -23,9 +28,7 @@ log = logging.getLogger(__name__)
 # Quoted line breaks and gzip both make a file unsplittable, so files are kept to a task's worth.
 MAX_RECORDS_PER_FILE = 1_000_000
 
-# A line in which every quoted field is closed.
-_FIELD = '(?:(?:"[^"]*+")++|[^"{separator}]*+)'
-_WHOLE_RECORD = f"{_FIELD}(?:[{{separator}}]{_FIELD})*+"
+_MALFORMED = "_malformed_record"
 
 
 def write_csv(
@@ -68,68 +71,80 @@ def deliver_with_compressed_copy(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """A delivery under its own column names. Files that disagree on the header are an error."""
-    if _is_parquet(path):
+def read_by_header(spark: SparkSession, path: str, one_line_records: bool = False) -> DataFrame:
+    """A delivery under its own column names. Files whose header lines differ are an error."""
+    if is_parquet(path):
         return _as_text(spark.read.parquet(path))
-    return _read_csv(spark, path, enforceSchema=False)
+    reader = _reader(spark, ";", one_line_records).option("enforceSchema", False)
+    return _without_line_ends(_records(reader, path, reader.csv(path).schema))
 
 
-def read_by_name(spark: SparkSession, path: str) -> DataFrame:
+def read_by_name(spark: SparkSession, path: str, one_line_records: bool = False) -> DataFrame:
     """A delivery with the known header spellings, in any case, turned back into column names."""
     columns = {header.lower(): column for column, header in FILE_HEADERS.items()}
-    rows = read_by_header(spark, path)
+    rows = read_by_header(spark, path, one_line_records)
     return rows.toDF(*(columns.get(header.lower(), header) for header in rows.columns))
 
 
-def read_by_position(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_by_position(
+    spark: SparkSession, path: str, columns: Sequence[str], one_line_records: bool = False
+) -> DataFrame:
     """A delivery as ``columns``, whatever its header says. Any other record width is an error."""
-    if _is_parquet(path):
+    if is_parquet(path):
         return _as_text(spark.read.parquet(path).toDF(*columns))
     # Spark warns about every file whose header differs from the schema.
     usual = [FILE_HEADERS.get(column) for column in columns]
-    schema = text_schema(usual if all(usual) else columns)
-    return _read_csv(spark, path, schema=schema).toDF(*columns)
+    schema = StructType.fromDDL(text_schema(usual if all(usual) else columns))
+    records = _records(_reader(spark, ";", one_line_records), path, schema)
+    return _without_line_ends(records).toDF(*columns)
 
 
 def read_export(
     spark: SparkSession, path: str, schema: StructType, separator: str = ";"
 ) -> DataFrame:
     """An export of ``write_csv`` with the types, and any partition columns, that it had."""
-    return _read_csv(spark, path, separator, schema=schema).select(schema.names)
+    return _records(_reader(spark, separator, False), path, schema).select(schema.names)
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a delivery is a table that needs no parsing."""
+    return path.rstrip("/").endswith(".parquet")
 
 
-def _read_csv(spark: SparkSession, path: str, separator: str = ";", **options) -> DataFrame:
-    reader = spark.read.options(
+def _reader(spark: SparkSession, separator: str, one_line_records: bool) -> DataFrameReader:
+    # Left to itself, the parser would take the end of a file's first line for that of all.
+    across_lines = {} if one_line_records else {"multiLine": True, "lineSep": "\n"}
+    return spark.read.options(
+        **across_lines,
         sep=separator,
         header=True,
         escape='"',
         # The default is NUL, which would then vanish from quoted fields.
         charToEscapeQuoteEscaping='"',
-        multiLine=not _can_split_at_lines(spark, path, separator),
         # Pruned reads do not notice records of the wrong width.
         columnPruning=False,
-        mode="FAILFAST",
+        columnNameOfCorruptRecord=_MALFORMED,
     )
-    return reader.csv(path, **options)
 
 
-def _can_split_at_lines(spark: SparkSession, path: str, separator: str) -> bool:
-    """Whether some file is too large for one task and no record spans lines.
-
-    Allowing for quoted line breaks costs one task per file. A search for them is spread over all
-    cores, and usually shows that a large file can be too.
-    """
-    lines = spark.read.text(path)
-    oversized = lines.where(F.col("_metadata.file_size") > split_bytes(lines))
-    if input_bytes(lines) <= split_bytes(lines) or oversized.isEmpty():
-        return False
-    is_whole = matches("value", _WHOLE_RECORD.format(separator=separator))
-    return lines.where(F.col("value").contains('"') & ~is_whole).count() == 0
-
-
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _records(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
+    """The well-formed records. A malformed one is passed over if blank, and else fails the job."""
+    rows = reader.csv(path, StructType([*schema]).add(_MALFORMED, "string"))
+    malformed = F.col(_MALFORMED)
+    failure = F.raise_error(F.concat(F.lit(f"Malformed record in {path}: "), malformed))
+    # Spark refuses to scan for the malformed text alone, so a field takes part as well.
+    has_content = F.concat_ws("", malformed, verbatim(rows.columns[0])).rlike(r"\S")
+    sound = F.when(malformed.isNull(), True).when(has_content, failure)
+    return rows.where(sound).drop(_MALFORMED)
+
+
+def _without_line_ends(rows: DataFrame) -> DataFrame:
+    """Take the CR of a CRLF off the last field and the last header."""
+    *others, name = rows.columns
+    last = verbatim(name)
+    shortened = empty_to_null(F.left(last, F.length(last) - 1))
+    value = F.when(last.endswith("\r"), shortened).otherwise(last)
+    return rows.select(*map(verbatim, others), value.alias(name.removesuffix("\r")))
 
 
 def _as_text(rows: DataFrame) -> DataFrame:

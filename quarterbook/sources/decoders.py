@@ -3,14 +3,12 @@
 import csv
 import io
 import lzma
-import posixpath
 import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from xml.etree import ElementTree
 
 # What the standard library raises for a damaged, encrypted or unsupported ZIP.
 ZIP_ERRORS = (
@@ -58,56 +56,3 @@ def delimited_records(stream: BinaryIO, separator: str) -> Iterator[list[str]]:
                 yield [text.replace(_MASKED_RETURN, "\r") for text in record] if masked else record
     except UnicodeDecodeError as error:
         raise UnreadableFile("invalid UTF-8") from error
-
-
-def workbook_records(stream: BinaryIO) -> Iterator[list[str]]:
-    """The non-empty rows of the first sheet of an ``.xlsx`` workbook, every cell as text."""
-    try:
-        book = zipfile.ZipFile(io.BytesIO(stream.read()))
-        shared = [_rich_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
-        for row in _elements(book, _first_sheet(book), "row"):
-            cells, column = {}, 0
-            for cell in row.iterfind("{*}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
-                if text := _cell_text(cell, shared):
-                    cells[column] = text
-            if cells:
-                yield [cells.get(number, "") for number in range(1, max(cells) + 1)]
-    except (*ZIP_ERRORS, ElementTree.ParseError, LookupError) as error:
-        raise UnreadableFile("not a readable .xlsx workbook") from error
-
-
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one kind out of a part, in any namespace; none if it is absent."""
-    if part in book.namelist():
-        for _, element in ElementTree.iterparse(book.open(part)):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
-def _first_sheet(book: zipfile.ZipFile) -> str:
-    sheet = next(_elements(book, "xl/workbook.xml", "sheet"), {})
-    wanted = [value for name, value in sheet.items() if name.endswith("}id")]
-    for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
-        if link.get("Id") in wanted:
-            return posixpath.join("/xl", link.attrib["Target"]).lstrip("/")
-    return "xl/worksheets/sheet1.xml"
-
-
-def _column_number(cell_name: str) -> int:
-    """1 for ``A7``, 28 for ``AB7`` and 0 for a cell that does not state its place."""
-    letters = re.match("[A-Z]{0,3}", cell_name).group()
-    return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
-    inline = cell.find("{*}is")
-    if inline is not None:
-        return _rich_text(inline)
-    value = cell.findtext("{*}v", "")
-    return shared[int(value)] if value and cell.get("t") == "s" else value
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in (*item.findall("{*}t"), *item.findall("{*}r/{*}t")))

@@ -37,6 +37,10 @@ class Folder:
             found = [found[-1]]
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
+    def count(self, pattern: str) -> int:
+        """How many entries match ``pattern``."""
+        return len(self._fs.globStatus(self._child(pattern)) or [])
+
     def require_replaceable(self) -> None:
         """Raise unless the path is free or holds nothing but the output of a Spark write.
 

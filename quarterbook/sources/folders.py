@@ -1,90 +1,129 @@
-"""Folders of raw files as ``(file_path, content)`` rows, and back."""
+"""Folders of raw files as ``(file_path, content)`` rows, and back.
+
+Tasks do the listing and the reading, through Arrow's file systems. Spark's own file source would
+list everything in one process, and would silently pass over empty files and over names that start
+with ``_`` or ``.``.
+"""
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.partitioning import input_bytes, spread
+from quarterbook.partitioning import shuffle_partitions, spread
 from quarterbook.sources.filesystem import Folder
+from quarterbook.sources.workspace import materialize
 
 BYTES_PER_TASK = 16 * 1024 * 1024
+# Opening a file takes about as long as reading this much of it.
+BYTES_PER_OPENING = 4 * 1024
 
+_LISTING = "file_path string, is_folder boolean, size bigint"
+_ENTRIES_PER_BATCH = 10_000
 # File systems commonly limit one name to 255 bytes.
 _MAX_NAME_LENGTH = 200
-# Marks both ends of a cut in a long name, and keeps any name from starting with '.' or '_'.
+# Marks both ends of a cut in a long name, so that no piece is empty, '.' or '..'.
 _GUARD = "+"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at any depth below ``folder``, with its path relative to it.
 
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden, and one file may
-    hold up to 2 GiB.
+    One file may hold up to 2 GiB.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    root = _without_host(F.lit(Folder(spark, folder).qualified_path()))
-
-    def relative(path: Column) -> Column:
-        return F.substr(_without_host(path), F.length(root) + 2).alias("file_path")
+    uri, listed = _arrow_uri(Folder(spark, folder)), list_folder(spark, folder)
 
-    # Spark would start a task for every 32 files, however small they are.
-    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(scan) // BYTES_PER_TASK)
-    filled = scan.select(relative(F.col("path")), "content").coalesce(tasks)
-    # The scan passes over empty files, but they should be reported like other unusable ones.
-    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    empty = _listed_files(scan).select(relative(unescaped)).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            paths, contents, size = batch["file_path"], [], 0
+            for number, path in enumerate(paths.to_pylist(), start=1):
+                with file_system.open_input_file(f"{root}/{path}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= BYTES_PER_TASK or number == len(paths):
+                    read = paths[number - len(contents) : number]
+                    yield pa.record_batch({"file_path": read, "content": contents})
+                    contents, size = [], 0
+
+    (work,) = listed.agg(F.sum(F.col("size") + BYTES_PER_OPENING)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // BYTES_PER_TASK)
+    dealt = listed.repartition(tasks, "file_path")
+    return dealt.mapInArrow(read_files, "file_path string, content binary")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, size)`` of all files below ``folder``. Each level's folders are dealt out."""
+    uri = _arrow_uri(Folder(spark, folder))
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            prefix = f"{parent}/" if parent else ""
+            entries = file_system.get_file_info(FileSelector(f"{root}/{parent}"))
+            for some in batched(entries, _ENTRIES_PER_BATCH):
+                yield pa.record_batch(
+                    {
+                        "file_path": [prefix + entry.base_name for entry in some],
+                        "is_folder": [entry.type == FileType.Directory for entry in some],
+                        "size": [entry.size or 0 for entry in some],
+                    }
+                )
+
+    top = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
+    listed = level = materialize(top.mapInArrow(list_entries, _LISTING), "listing")
+    while count := (folders := level.where("is_folder")).count():
+        dealt = folders.repartition(min(count, shuffle_partitions(folders)), "file_path")
+        level = materialize(dealt.mapInArrow(list_entries, _LISTING), "listing")
+        listed = listed.union(level)
+    return listed.where("NOT is_folder").drop("is_folder")
 
 
 def unpack_to_folder(files: DataFrame, folder: str) -> DataFrame:
     """Write stored files into a new shared folder, from the executors, and read them from there.
 
-    Each path becomes one percent-escaped name, so none can leave the folder, collide with
-    another or be hidden. The files come back under their original paths.
+    They are sharded by hash into one subfolder per shuffle partition. Each path becomes one
+    percent-escaped name, so none can leave the folder or collide with another. The files come
+    back under their original paths.
     """
-    spark = files.sparkSession
-    target = Folder(spark, folder)
-    target.create()
-    uri = quote(re.sub("^s3[an]:", "s3:", target.qualified_path()), safe="/:@")
+    spark, shards = files.sparkSession, shuffle_partitions(files)
+    for part in ("drafts", "shards"):
+        Folder(spark, f"{folder}/{part}").create()
+    uri = _arrow_uri(Folder(spark, folder))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(*batch.columns):
-                _write_file(file_system, root, path.as_py(), content.as_buffer())
+                _write_file(file_system, root, shards, path.as_py(), content.as_buffer())
             yield batch.select(["file_path"])
 
     files = spread(files.select("file_path", "content"), "file_path")
     files.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
-    original_path = F.url_decode(F.translate("file_path", f"{_GUARD}/", ""))
-    return read_folder(spark, folder).withColumn("file_path", original_path)
+    escaped = F.regexp_replace("file_path", f"^[0-9]+|[{_GUARD}/]", "")
+    return read_folder(spark, f"{folder}/shards").withColumn("file_path", F.url_decode(escaped))
 
 
-def _write_file(file_system: FileSystem, root: str, path: str, content: pa.Buffer) -> None:
-    """Write under a hidden name first, so that a lost executor leaves no half-written file."""
+def _write_file(
+    file_system: FileSystem, root: str, shards: int, path: str, content: pa.Buffer
+) -> None:
+    """Write a draft first, so that a lost executor leaves no half-written file among the rest."""
     pieces = re.findall(f".{{1,{_MAX_NAME_LENGTH}}}", quote(path, safe=""))
-    destination = f"{root}/{_GUARD}" + f"{_GUARD}/{_GUARD}".join(pieces)
-    if len(pieces) > 1:
-        file_system.create_dir(destination.rpartition("/")[0])
-    draft = f"{root}/.{uuid.uuid4().hex}"
+    shard = zlib.crc32(path.encode()) % shards
+    destination = f"{root}/shards/{shard}/{_GUARD}" + f"{_GUARD}/{_GUARD}".join(pieces)
+    file_system.create_dir(destination.rpartition("/")[0])
+    draft = f"{root}/drafts/{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     file_system.move(draft, destination)
 
 
-def _without_host(path: Column) -> Column:
-    return F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", "")
-
-
-def _listed_files(scan: DataFrame) -> DataFrame:
-    """The listing that Spark already holds for a scan, without copying it into Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+def _arrow_uri(folder: Folder) -> str:
+    return quote(re.sub("^s3[an]:", "s3:", folder.qualified_path()), safe="/:@")

@@ -7,11 +7,13 @@ instead returns, per file,
   the ``skip_reason`` for which it gives no records, and
 * **block** rows that repeat these columns and hold a bounded run of ``records``.
 
-Files are streamed, so an archive member may be larger than a task's memory.
+A workbook's entry also names its ``unread_sheets``: all but the first. Large files are streamed,
+so an archive member may be larger than a task's memory.
 """
 
 import io
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,13 +25,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.text import has_extension
 from quarterbook.schemas import REGISTRY_COLUMNS
-from quarterbook.sources.decoders import (
-    ZIP_ERRORS,
-    UnreadableFile,
-    delimited_records,
-    workbook_records,
-)
+from quarterbook.sources.decoders import ZIP_ERRORS, UnreadableFile, delimited_records
 from quarterbook.sources.expansion import expand_files
+from quarterbook.sources.workbooks import Workbook
+from quarterbook.sources.workspace import materialize
 
 # The separators of ledger files, in the order in which they are tried.
 SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
@@ -42,9 +41,11 @@ UNREADABLE_ARCHIVE = "unreadable archive"
 BLOCK_RECORDS = 2_000
 # A file with more records is not held in memory while it is checked, but read a second time.
 MAX_HELD_RECORDS = 100_000
+# Nor is an archive that expands to more than this.
+MAX_HELD_BYTES = 64 * 1024 * 1024
 SCAN_SCHEMA = (
     "is_entry boolean, skip_reason string, separator string, header array<string>, "
-    "record_count bigint, records array<array<string>>"
+    "record_count bigint, unread_sheets array<string>, records array<array<string>>"
 )
 
 # The columns that identify a file in each kind of scan. Member names may repeat in an archive.
@@ -79,7 +80,7 @@ def scan_files(files: DataFrame, file_format: FileFormat, entries_only: bool = F
     """Scan ``(file_path, content)`` rows."""
 
     def scan(path: str, content: bytes) -> Iterator[dict]:
-        return _scan_file(path, partial(io.BytesIO, content), file_format, entries_only)
+        return _scan_file(path, partial(io.BytesIO, content), [file_format], entries_only)
 
     return expand_files(files.select("file_path", "content"), scan, SCAN_SCHEMA)
 
@@ -94,17 +95,14 @@ def scan_archives(
 
     An archive with any damage gives a single entry, without a member.
     """
+    return _scan_archives(archives, [file_format], entries_only, carried).drop("formats")
 
-    def scan(_: str, content: bytes | None) -> Iterator[dict]:
-        members = _intact_members(content)
-        if members is None:
-            yield {"is_entry": True, "skip_reason": UNREADABLE_ARCHIVE}
-        for number, (name, open_member) in enumerate(members or (), start=1):
-            for row in _scan_file(name, open_member, file_format, entries_only):
-                yield {"member_no": number, "member": name} | row
 
-    schema = f"member_no int, member string, {SCAN_SCHEMA}"
-    return expand_files(_zip_files(archives, *carried), scan, schema)
+def scan_archives_once(archives: DataFrame, *formats: FileFormat) -> list[DataFrame]:
+    """``scan_archives`` under each of several formats, from a single decoding of the archives."""
+    scan = materialize(_scan_archives(archives, formats, False, ()), "scanned-members")
+    serves = (F.array_contains("formats", number) for number in range(len(formats)))
+    return [scan.where(condition).drop("formats") for condition in serves]
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -135,6 +133,23 @@ def check_archives(archives: DataFrame) -> DataFrame:
     return expand_files(_zip_files(archives), check, "readable boolean")
 
 
+def _scan_archives(
+    archives: DataFrame, formats: Sequence[FileFormat], entries_only: bool, carried: Sequence[str]
+) -> DataFrame:
+    numbers = list(range(len(formats)))
+
+    def scan(_: str, content: bytes | None) -> Iterator[dict]:
+        members = _intact_members(content)
+        if members is None:
+            yield {"is_entry": True, "skip_reason": UNREADABLE_ARCHIVE, "formats": numbers}
+        for number, (name, open_member) in enumerate(members or (), start=1):
+            for row in _scan_file(name, open_member, formats, entries_only):
+                yield {"member_no": number, "member": name} | row
+
+    schema = f"member_no int, member string, formats array<int>, {SCAN_SCHEMA}"
+    return expand_files(_zip_files(archives, *carried), scan, schema)
+
+
 def _zip_files(archives: DataFrame, *carried: str) -> DataFrame:
     return archives.where(has_extension("url", "zip")).select("url", *carried, "content")
 
@@ -147,6 +162,8 @@ def _intact_members(content: bytes | None) -> list[tuple[str, Callable[[], Binar
         if content.startswith(b"PK\3\4") and all(m.header_offset for m in archive.infolist()):
             return None
         members = [member for member in archive.infolist() if not member.is_dir()]
+        if sum(member.file_size for member in members) <= MAX_HELD_BYTES:
+            return [(each.filename, partial(io.BytesIO, archive.read(each))) for each in members]
         for member in members:
             with archive.open(member) as stream:
                 while stream.read(1024 * 1024):
@@ -157,36 +174,48 @@ def _intact_members(content: bytes | None) -> list[tuple[str, Callable[[], Binar
 
 
 def _scan_file(
-    name: str, open_file: Callable[[], BinaryIO], file_format: FileFormat, entry_only: bool
+    name: str, open_file: Callable[[], BinaryIO], formats: Sequence[FileFormat], entry_only: bool
 ) -> Iterator[dict]:
-    """The entry and the blocks of one file, under the first reading that fits all of it."""
-    try:
-        layout, blocks = _first_fitting_reading(name, open_file, file_format)
-    except UnreadableFile as error:
-        yield {"is_entry": True, "skip_reason": str(error)}
-        return
-    yield layout | {"is_entry": True}
-    for block in () if entry_only else blocks:
-        size = sum(map(len, chain.from_iterable(block))) + 8 * sum(map(len, block))
-        yield layout | {"is_entry": False, "records": block, "size_bytes": size}
+    """The entry and the blocks of one file. Formats that read it alike share these rows."""
+    tables, readers = {}, defaultdict(list)
+    for number, file_format in enumerate(formats):
+        try:
+            readers[_first_fitting_reading(name, open_file, file_format, tables)].append(number)
+        except UnreadableFile as error:
+            refusal = {"is_entry": True, "skip_reason": error.args[0], "formats": [number]}
+            yield refusal | {"unread_sheets": error.args[1:]}
+    for reading, numbers in readers.items():
+        layout, blocks = tables[reading]
+        layout = layout | {"formats": numbers}
+        yield layout | {"is_entry": True}
+        layout |= {"is_entry": False, "unread_sheets": None}
+        for block in () if entry_only else blocks:
+            size = sum(map(len, chain.from_iterable(block))) + 8 * sum(map(len, block))
+            yield layout | {"records": block, "size_bytes": size}
 
 
 def _first_fitting_reading(
-    name: str, open_file: Callable[[], BinaryIO], file_format: FileFormat
-) -> tuple[dict, Iterable[tuple]]:
+    name: str, open_file: Callable[[], BinaryIO], file_format: FileFormat, tables: dict
+) -> tuple:
+    """The key in ``tables`` of the first reading that fits the whole file, made if it is new."""
     if file_format.extensions and not name.lower().endswith(file_format.extensions):
         raise UnreadableFile(f"name does not end in {' or '.join(file_format.extensions)}")
     if file_format.workbooks == "skip" and name.endswith(WORKBOOK_EXTENSIONS):
         raise UnreadableFile(SKIPPED_WORKBOOK)
     if file_format.workbooks == "read" and name.lower().endswith(WORKBOOK_EXTENSIONS):
-        return _read_table(lambda: workbook_records(open_file()), file_format)
+        tables[None, file_format] = _read_workbook(Workbook(open_file().read()), file_format)
+        return None, file_format
 
     reason = SINGLE_COLUMN
     for separator in file_format.separators:
+        reading = separator, file_format.record_width
         try:
-            read_records = partial(_delimited, open_file, SEPARATORS.get(separator, separator))
-            layout, blocks = _read_table(read_records, file_format)
-            return layout | {"separator": separator}, blocks
+            if reading not in tables:
+                read_records = partial(_delimited, open_file, SEPARATORS.get(separator, separator))
+                layout, blocks = _read_table(read_records, file_format)
+                tables[reading] = layout | {"separator": separator}, blocks
+            if len(tables[reading][0]["header"]) >= file_format.min_columns:
+                return reading
         except UnreadableFile as error:
             # A wrong separator shows as a single column; any other failure says more.
             reason = str(error) if reason == SINGLE_COLUMN else reason
@@ -197,10 +226,22 @@ def _delimited(open_file: Callable[[], BinaryIO], separator: str) -> Iterator[li
     return delimited_records(open_file(), separator)
 
 
+def _read_workbook(book: Workbook, file_format: FileFormat) -> tuple[dict, Iterable[tuple]]:
+    """The first sheet. If that is refused, the error names the other sheets after its reason."""
+    try:
+        layout, blocks = _read_table(book.records, file_format, ragged=True)
+    except UnreadableFile as error:
+        raise UnreadableFile(str(error), *book.unread_sheets) from error
+    return layout | {"unread_sheets": book.unread_sheets}, blocks
+
+
 def _read_table(
-    read_records: Callable[[], Iterator[list[str]]], file_format: FileFormat
+    read_records: Callable[[], Iterator[list[str]]], file_format: FileFormat, ragged: bool = False
 ) -> tuple[dict, Iterable[tuple]]:
-    """Check a whole file, then return its layout and blocks."""
+    """Check a whole file, then return its layout and blocks.
+
+    In a ``ragged`` table, fields beyond the header are columns without a name.
+    """
     records = read_records()
     header = next(records, None)
     if header is None:
@@ -211,6 +252,8 @@ def _read_table(
     count, blocks = 0, []
     for block in batched(records, BLOCK_RECORDS):
         widths = set(map(len, block))
+        if ragged:
+            header += [""] * (max(widths) - len(header))
         if file_format.record_width and widths != {file_format.record_width}:
             raise UnreadableFile(f"record without exactly {file_format.record_width} fields")
         if not file_format.record_width and max(widths) > len(header):

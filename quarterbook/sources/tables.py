@@ -15,6 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_workbook_tables(spark: SparkSession, data_dir: str) -> tuple[list[DataFrame], DataFrame]:
+    """Where workbooks can be: the two tables of loose files, and the archives."""
+    loose = [read_table(spark, data_dir, name) for name in ("filing_files", "filing_workbooks")]
+    return loose, read_table(spark, data_dir, "filing_archives")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table."""
     return f"{data_dir}/{name}.parquet"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quarterbook.partitioning import shuffles_sized_for, spread
+from quarterbook.partitioning import spread, state_partitions
 from quarterbook.sources.filesystem import Folder
 
 
@@ -32,20 +32,23 @@ class Replay:
 
     def __init__(self, rows: DataFrame, path: str, deliveries: int = 3):
         spark = rows.sparkSession
-        self._rows, self._folder = rows, Folder(spark, path)
+        self._spark, self._folder = spark, Folder(spark, path)
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
         dealt = spread(rows, *rows.columns).withColumn("delivery", delivery)
         dealt.write.parquet(f"{path}/held", partitionBy="delivery")
         Folder(spark, f"{path}/inbox").create()
-        files_per_delivery = math.ceil(len(self._folder.glob("held/*/*.parquet")) / deliveries)
+        files_per_delivery = math.ceil(self._folder.count("held/*/*.parquet") / deliveries)
         self.stream = read_inbox(spark, f"{path}/inbox", rows.schema, max(1, files_per_delivery))
 
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Run the job over all but the last delivery, let it stop, and restart it for the last."""
+    def run(self, start: Callable[[], StreamingQuery], partitions: int | None = None) -> None:
+        """Run the job over all but the last delivery, let it stop, and restart it for the last.
+
+        The job keeps its state in ``partitions``, by default the session's shuffle partitions.
+        """
         held = self._folder.glob("held/delivery=*")
         for landing in (held[:-1], held[-1:]):
             for delivery in landing:
                 self._folder.rename(delivery, delivery.replace("held/delivery=", "inbox/delivery-"))
-            with shuffles_sized_for(self._rows):
+            with state_partitions(self._spark, partitions):
                 running = start()
             running.awaitTermination()

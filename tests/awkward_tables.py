@@ -10,13 +10,10 @@ from decimal import Decimal
 from pathlib import Path
 from zipfile import ZIP_STORED
 
-import pyarrow.parquet as pq
-
-from quarterbook.schemas import INPUT_TABLES
 from tests.building import (
     CLAIMS,
     LEDGER_HEADER,
-    arrow_table,
+    data_folder,
     listing,
     on_day,
     registry_csv,
@@ -97,9 +94,7 @@ PAGES = {
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     """Write all input tables into ``folder`` and return its path."""
-    for name, rows in _tables(random.Random(seed)).items():
-        pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
-    return str(folder)
+    return data_folder(folder, **_tables(random.Random(seed)))
 
 
 def _tables(dice: random.Random) -> dict[str, list]:
@@ -132,6 +127,7 @@ def _tables(dice: random.Random) -> dict[str, list]:
         "file_manifest": draw(150, paths + ["", "x/"], [None, 0, 2020, 2023, 2024, 2024]),
         "listing_pages": list(PAGES.items()),
         "filing_files": list(LEDGER_FILES.items()),
+        "filing_workbooks": [("book_2T2024.xlsx", LEDGER_FILES["book_2T2024.xlsx"])],
         "filing_archives": [(url, on_day(0), content) for url, content in _archives().items()],
         "registry_files": list(_registry_files().items()),
         "operator_registry": registry,

@@ -9,6 +9,7 @@ from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,6 +99,47 @@ def workbook(*rows: list[str]) -> bytes:
     )
 
 
+def saved_workbook(*rows: list, date1904: bool = False) -> bytes:
+    """A workbook as spreadsheet programs save it, with a second tab of notes.
+
+    A cell is a text, None, or its attributes and stored value. Styles 1 and 2 are a built-in and
+    a custom date format, and style 3 a money format.
+    """
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    related = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    texts = list(dict.fromkeys([CLAIMS, *(c for row in rows for c in row if isinstance(c, str))]))
+
+    def sheet(*lines: list) -> str:
+        cells = (
+            "".join(
+                f'<c r="{letter}{number}" {attributes}><v>{value}</v></c>'
+                for letter, cell in zip("ABCDEFGHIJ", line)
+                if cell is not None
+                for attributes, value in [('t="s"', texts.index(cell)) if cell in texts else cell]
+            )
+            for number, line in enumerate(lines, start=1)
+        )
+        content = "".join(f"<row>{line}</row>" for line in cells)
+        return f"<worksheet {main}><sheetData>{content}</sheetData></worksheet>"
+
+    tabs = '<sheets><sheet name="Saldos" r:id="b"/><sheet name="Notas" r:id="a"/></sheets>'
+    settings = f'<workbookPr date1904="{date1904:d}"/>'
+    link = '<Relationship Id="b" Target="/xl/worksheets/second.xml"/>'
+    runs = "".join(f"<si><r><t>{t[:1]}</t></r><r><t>{escape(t[1:])}</t></r></si>" for t in texts)
+    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+    formats += '<numFmt numFmtId="165" formatCode="0.00;[Red]&quot;due&quot; 0.00"/>'
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    styles = f"<numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs>"
+    return zipped(
+        ("xl/workbook.xml", f"<workbook {main} {related}>{settings}{tabs}</workbook>"),
+        ("xl/_rels/workbook.xml.rels", f"<Relationships>{link}</Relationships>"),
+        ("xl/sharedStrings.xml", f"<sst {main}>{runs}</sst>"),
+        ("xl/styles.xml", f"<styleSheet {main}>{styles}</styleSheet>"),
+        ("xl/worksheets/sheet1.xml", sheet([CLAIMS], [CLAIMS])),
+        ("xl/worksheets/second.xml", sheet(*rows)),
+    )
+
+
 def write_text(path: Path, *lines: str) -> str:
     """Write a text file and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -119,3 +161,10 @@ def exported_lines(folder: str) -> tuple[set[str], list[str]]:
 def files_below(folder: str) -> dict[Path, int]:
     """Every data file below a folder with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def data_folder(folder: Path, **tables: list) -> str:
+    """Write the named input tables into ``folder`` and return its path."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
+    return str(folder)

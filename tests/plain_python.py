@@ -7,6 +7,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow.parquet as pq
 
 LEDGER_HEADERS = "DATA REG_ANS CD_CONTA_CONTABIL DESCRICAO VL_SALDO_INICIAL VL_SALDO_FINAL".split()
@@ -75,14 +76,34 @@ def detect(name: str, content: bytes) -> tuple[str, list[str], list[list[str]]]
     return None
 
 
-def read_bare_workbook(name: str, content: bytes) -> tuple[list[str], list[list[str]]] | None:
-    sheet = dict(members_of(content) or []).get("xl/worksheets/sheet1.xml")
-    if not name.endswith(".xlsx") or not sheet:
+def read_workbook(name: str, content: bytes) -> tuple[list[str], list[list[str]]] | None:
+    """The first tab. In the test tables, styles 1 and 2 are the date formats."""
+    parts = {part: data.decode(errors="ignore") for part, data in members_of(content) or []}
+    if not name.lower().endswith((".xls", ".xlsx")) or "xl/workbook.xml" not in parts:
         return None
-    header, *rows = [
-        ["".join(cell.itertext()) for cell in row] for row in ElementTree.XML(sheet).iter("row")
+    book, sheet = parts["xl/workbook.xml"], "sheet1.xml"
+    for first in re.findall(r'r:id="(\w+)"', book)[:1]:
+        links = ElementTree.XML(parts["xl/_rels/workbook.xml.rels"])
+        sheet = links.find(f"*[@Id='{first}']").get("Target").split("/")[-1]
+    strings = ElementTree.XML(parts.get("xl/sharedStrings.xml", "<none/>"))
+
+    def text(cell) -> str:
+        value = cell.findtext("{*}v") or "".join(cell.itertext())
+        if cell.get("t") == "s":
+            return "".join(strings[int(value)].itertext())
+        if cell.get("t") or not value:
+            return "" if cell.get("t") == "e" else value
+        if cell.get("s") in ("1", "2"):
+            return str(date.fromordinal(int(value) + 693_594 + 1462 * ('date1904="1"' in book)))
+        return np.format_float_positional(float(value), trim="-")
+
+    rows = [
+        {ord(cell.get("r", chr(65 + at))[0]) - 65: text(cell) for at, cell in enumerate(row)}
+        for row in ElementTree.XML(parts[f"xl/worksheets/{sheet}"]).iterfind(".//{*}row")
     ]
-    return header, [row + [""] * (len(header) - len(row)) for row in rows]
+    width = 1 + max(at for row in rows for at in row if row[at])
+    header, *rows = [[row.get(at, "") for at in range(width)] for row in rows if any(row.values())]
+    return header, rows
 
 
 def period(path: str) -> tuple[int | None, int | None]:

@@ -1,14 +1,14 @@
 """The queries over raw files and archives, against a plain Python reading of the same bytes."""
 
 import hashlib
+import re
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
-from quarterbook.functions.headers import REGISTRY_ROLES, registry_roles
 from quarterbook.operators.consolidation import consolidate
-from quarterbook.queries import discovery, files, ingest, streams
+from quarterbook.queries import discovery, files, ingest, streams, transform
 from quarterbook.queries.discovery_sql import DISCOVER_LATEST_ARCHIVES, PUBLISHED_ARCHIVES
 from quarterbook.sources.tables import read_table
 from tests import plain_python as plain
@@ -19,6 +19,34 @@ def loose_files(data_dir):
     return plain.stored_files(data_dir, "filing_files")
 
 
+def workbooks(data_dir):
+    """The readable workbooks, wherever they lie, as ``(url, name, header, records)``."""
+    loose = loose_files(data_dir) + plain.stored_files(data_dir, "filing_workbooks")
+    everywhere = plain.archived_files(data_dir) + [(None, *file) for file in loose]
+    readings = ((url, name, plain.read_workbook(name, data)) for url, name, data in everywhere)
+    return [(url, name, *reading) for url, name, reading in readings if reading]
+
+
+def registry_records(data_dir):
+    """``(file, key, tax ID, name, category, state)`` of the registry files that have a key."""
+    found = []
+    for path, content in plain.stored_files(data_dir, "registry_files"):
+        header, records = plain.read_table(content, ";") or ([], [])
+        names = [name.upper() for name in header]
+        for key in [at for at, name in enumerate(names) if "REGISTRO" in name][:1]:
+            columns = [key, None, None, None, None]
+            for at, name in enumerate(names):
+                fits = ["CNPJ" in name and at != key, "RAZAO" in name or "SOCIAL" in name]
+                fits += ["MODALIDADE" in name, name == "UF"]
+                if any(fits):
+                    columns[1 + fits.index(True)] = at
+            found += [
+                (path, *(None if at is None else record[at] or None for at in columns))
+                for record in records
+            ]
+    return found
+
+
 def detected(named_files):
     """The readable ones among ``(..., name, content)``, with separator, header and records."""
     readings = ((key, plain.detect(key[-1], content)) for *key, content in named_files)
@@ -37,13 +65,13 @@ def test_archive_members(spark, data_dir):
     assert_same_rows(files.archive_members(spark, data_dir), expected)
 
 
-def test_member_contents(spark, data_dir):
-    def text(content):
-        decoded = content.decode(errors="ignore")
-        return decoded if decoded.encode() == content else None
-
+def test_distinct_member_contents(spark, data_dir):
+    places = defaultdict(list)
+    for url, name, content in plain.archived_files(data_dir):
+        places[hashlib.sha256(content).hexdigest(), len(content)].append((url, name))
     expected = [
-        (*key, len(content), text(content)) for *key, content in plain.archived_files(data_dir)
+        (*content, *min(found), len(found), len({plain.period(name) for _, name in found}))
+        for content, found in places.items()
     ]
     assert_same_rows(files.zip_members_scan(spark, data_dir), expected)
 
@@ -79,7 +107,7 @@ def test_keyword_file_filter(spark, data_dir):
 def test_keywords_are_also_found_in_archived_workbooks(spark, data_dir):
     expected = []
     for url, name, content in plain.archived_files(data_dir):
-        *_, records = plain.detect(name, content) or plain.read_bare_workbook(name, content) or [[]]
+        *_, records = plain.detect(name, content) or plain.read_workbook(name, content) or [[]]
         if column := plain.claims_column(records):
             expected.append((url, name, len(records), column))
     assert_same_rows(files.content_keyword_filter(spark, data_dir), expected)
@@ -119,13 +147,12 @@ def test_archives_as_ledger_rows(spark, data_dir):
 
 def test_workbook_scan(spark, data_dir):
     expected = []
-    everywhere = plain.archived_files(data_dir) + [(None, *file) for file in loose_files(data_dir)]
-    for url, name, content in everywhere:
-        header, records = plain.read_bare_workbook(name, content) or ([], [])
+    for url, name, header, records in workbooks(data_dir):
         exact = dict(zip(plain.STANDARD_NAMES, plain.LEDGER_HEADERS))
         header = [exact.get(plain.standard_name(field), field) for field in header]
         picked = plain.pick(header, records, plain.LEDGER_HEADERS)
-        expected += [(url, name, "DATA" in header, *record) for record in picked]
+        if {"REG_ANS", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"} <= set(header):
+            expected += [(url, name, "DATA" in header, *record) for record in picked]
     assert expected
     assert_same_rows(files.workbook_scan(spark, data_dir), expected)
 
@@ -140,12 +167,18 @@ def test_header_drift(spark, data_dir):
     assert_same_rows(files.header_drift(spark, data_dir), expected)
 
 
-def test_registry_files_as_text(spark, data_dir):
-    expected = []
-    for path, content in plain.stored_files(data_dir, "registry_files"):
-        if plain.read_table(content, ";"):
-            header, *records = plain.split_records(content, ";")
-            expected += [(path, header, record) for record in records]
+def test_registry_columns_as_text(spark, data_dir):
+    columns = defaultdict(list)
+    for _, content in plain.stored_files(data_dir, "registry_files"):
+        header, records = plain.read_table(content, ";") or ([], [])
+        for name, fields in zip(header, zip(*records)):
+            columns[name] += fields
+    expected = [
+        (name, len(fields), *counts, max(map(len, fields)))
+        for name, fields in columns.items()
+        for shapes in [("", "[0-9]+", "0[0-9]+")]
+        for counts in [[sum(bool(re.fullmatch(s, field)) for field in fields) for s in shapes]]
+    ]
     assert_same_rows(files.csv_scan_text(spark, data_dir), expected)
 
 
@@ -159,14 +192,20 @@ def test_scan_registry_by_position(spark, data_dir):
 
 
 def test_detect_registry_roles(spark, data_dir):
+    assert_same_rows(files.detect_registry_roles(spark, data_dir), registry_records(data_dir))
+
+
+def test_enrich_from_registry_files(spark, data_dir):
+    listed = defaultdict(list)
+    for path, key, *details in sorted(registry_records(data_dir), key=lambda record: record[0]):
+        if (key := (key or "").strip()) and all(path == first for first, *_ in listed[key]):
+            listed[key].append((path, key, *details))
     expected = []
-    for path, content in plain.stored_files(data_dir, "registry_files"):
-        header, records = plain.read_table(content, ";") or ([], [])
-        roles = registry_roles(header)
-        for record in records if "registro" in roles else []:
-            fields = (record[roles[role] - 1] if role in roles else "" for role in REGISTRY_ROLES)
-            expected.append((path, *(field or None for field in fields)))
-    assert_same_rows(files.detect_registry_roles(spark, data_dir), expected)
+    for row in read_table(spark, data_dir, "staged_expenses").collect():
+        cnpj, name, quarter, year, *rest = (field or None for field in row)
+        for path, key, tax_id, listed_name, *more in listed[(cnpj or "").strip()] or [[None] * 6]:
+            expected.append((key, cnpj, tax_id, listed_name or name, *more, year, quarter, *rest, path))
+    assert_same_rows(transform.enrich_from_registry_files(spark, data_dir), expected)
 
 
 def test_consolidate_files(spark, data_dir):
@@ -187,6 +226,16 @@ def test_select_expense_files(spark, data_dir):
     assert_same_rows(ingest.select_expense_files(spark, data_dir), expected)
 
 
+def test_select_expense_workbooks(spark, data_dir):
+    expected = []
+    for url, name, header, records in workbooks(data_dir):
+        period = (None, None) if None in plain.period(name) else plain.period(name)
+        if plain.claims_column(records):
+            expected += [(url, name, *period, *r) for r in plain.standard_records(header, records)]
+    assert expected
+    assert_same_rows(ingest.select_expense_workbooks(spark, data_dir), expected)
+
+
 def test_ingest_latest_quarters(spark, data_dir):
     chosen = run_sql(DISCOVER_LATEST_ARCHIVES, data_dir)["url"].to_pylist()
     expected = [

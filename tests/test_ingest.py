@@ -19,6 +19,7 @@ from tests.building import (
     ledger_row,
     listing,
     on_day,
+    saved_workbook,
     write_text,
     zipped,
 )
@@ -152,3 +153,33 @@ def test_a_key_listed_twice_doubles_its_rows_and_blank_keys_never_match(spark):
     registry = frame(spark, "registro string, uf string", listed)
     expected = [("1", "SP"), ("1", "SP"), (" ", None), (None, None)]
     assert_same_rows(enrich(expenses, registry).select("cnpj", "uf"), expected)
+
+
+def test_claims_workbooks_are_exported_and_the_rest_reported(spark, out):
+    header, claim = ["Conta", None, None, "Desc"], [("", 41), "x", "y", CLAIMS]
+    long = saved_workbook(header, *[["4"]] * BLOCK_RECORDS, claim)
+    loose = [
+        ("1T2024.xlsx", long),
+        ("notes_only_2T2024.xlsx", saved_workbook(header, ["4"])),
+        ("collide_3T2024.xlsx", saved_workbook(["Conta", "conta"], [CLAIMS])),
+    ]
+    namesake = frame(spark, "filing_files", [("1T2024.xlsx", saved_workbook(header, *[["5"]] * 2001))])
+    archives = [("a.zip", zipped(("2024.xls", saved_workbook(header, claim)))), ("b.zip", b"")]
+    tables = [frame(spark, "filing_files", loose), namesake]
+    kept = ingest.select_claims_workbooks(tables, frame(spark, "url string, content binary", archives), out)
+
+    assert_same_rows(
+        kept.groupBy("url", "file_path", "ano", "trimestre", "codigo_conta").count(),
+        [
+            (None, "1T2024.xlsx", 2024, 1, "4", BLOCK_RECORDS),
+            (None, "1T2024.xlsx", 2024, 1, "41", 1),
+            ("a.zip", "2024.xls", None, None, "41", 1),
+        ],
+    )
+    assert len(exported_lines(f"{out}/claims/ano=2024/trimestre=1")[1]) == BLOCK_RECORDS + 1
+    assert exported_lines(f"{out}/claims_undated")[1] == [f"a.zip,2024.xls,,,41,{CLAIMS},,"]
+    reasons = spark.read.parquet(f"{out}/reports/unselected_files").groupBy("reason").count()
+    expected = {"not about claims expenses": 2, "header collision": 1, "unreadable archive": 1}
+    assert dict(reasons.collect()) == expected
+    unread = spark.read.parquet(f"{out}/reports/unread_sheets")
+    assert rows_of(unread.select("sheet")) == [("Notas",)] * 5

@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from quarterbook.operators import consolidation
-from quarterbook.queries import accounts, history, ingest, quality, reports, transform
+from quarterbook.queries import accounts, history, ingest, quality, reports, transform, warehouse
 
 
 @pytest.fixture
@@ -17,6 +16,25 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark, data_root):
+    """The plans of all actions that a job runs, as the session records them."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def recorded() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList().takeRight(60)
+        runs = (latest.apply(at) for at in range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    def run(query) -> list[str]:
+        earlier = recorded()
+        query(spark, f"{data_root}/sf0.001").collect()
+        return [plan for number, plan in recorded().items() if number not in earlier]
+
+    return run
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -40,11 +58,22 @@ def test_consolidation_shuffles_nothing_and_skips_the_descriptions(plan_of):
     assert "Exchange" not in plan and "descricao" not in plan
 
 
-def test_a_large_ledger_shuffles_only_its_distinct_file_names(plan_of, monkeypatch):
-    monkeypatch.setattr(consolidation, "MIN_LOOKUP_BYTES", 0)
-    plan = plan_of(ingest.consolidate)
-    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: \[(\w+)", plan)
-    assert "BroadcastHashJoin" in plan and set(shuffled) == {("1", "source_file")}
+@pytest.mark.parametrize("query", [accounts.leaf_expense_totals, accounts.balance_continuity])
+def test_no_balance_text_is_shuffled_to_find_current_filings(plans_run_by, without_broadcast, query):
+    shuffled = re.findall(r"\) Exchange\nInput .*", "\n".join(plans_run_by(query)))
+    assert shuffled and not [columns for columns in shuffled if "vl_saldo" in columns]
+
+
+@pytest.mark.parametrize(
+    ("query", "step", "times"),
+    [
+        (transform.transform_expenses, "Scan csv", 2),
+        (warehouse.rebuild_warehouse, "Scan csv", 3),
+        (ingest.ingest_latest_quarters, "MapInArrow", 1),
+    ],
+)
+def test_each_input_is_decoded_once(plans_run_by, query, step, times):
+    assert sum(step in plan for plan in plans_run_by(query)) == times
 
 
 def test_the_outlier_bound_and_the_projection_reach_the_scan(plan_of):

@@ -18,7 +18,7 @@ from quarterbook.sources.decoders import UnreadableFile, delimited_records
 from quarterbook.sources.folders import read_folder, unpack_to_folder
 from quarterbook.sources.scans import LOOSE_FILE
 from tests import plain_python as plain
-from tests.building import LEDGER_HEADER, exported_lines, frame, write_text, zipped
+from tests.building import LEDGER_HEADER, exported_lines, frame, saved_workbook, write_text, zipped
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -62,34 +62,23 @@ def test_an_archive_cut_off_anywhere_is_unreadable(spark):
     assert rows_of(checked.where("readable")) == [(f"{len(whole)}.zip", True)]
 
 
-def test_a_workbook_as_spreadsheet_programs_write_it(spark):
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    related = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    words = "".join(f"<si><t>{name}</t></si>" for name in LEDGER_HEADER.split(";"))
-    header = "".join(f'<c r="{letter}1" t="s"><v>{n}</v></c>' for n, letter in enumerate("ABCDEF"))
-    record = '<c r="A3" s="1"><v>45383</v></c><c r="B3" t="s"><v>6</v></c><c r="E3"><v>1.5</v></c>'
-    record += '<c r="F3"><f>E3*2</f><v>3</v></c><c r="AB3" s="2"/>'
-    words += "<si><r><t>012</t></r><r><t>345</t></r></si>"
-    sheet = f"<sheetData><row>{header}</row><row/><row>{record}</row></sheetData>"
-    sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
-    link = '<Relationship Id="b" Target="worksheets/second.xml"/>'
-    book = zipped(
-        ("xl/workbook.xml", f"<workbook {main} {related}>{sheets}</workbook>"),
-        ("xl/_rels/workbook.xml.rels", f"<Relationships>{link}</Relationships>"),
-        ("xl/sharedStrings.xml", f"<sst {main}>{words}</sst>"),
-        ("xl/worksheets/second.xml", f"<worksheet {main}>{sheet}</worksheet>"),
-    )
+@pytest.mark.parametrize(("style", "day", "date1904"), [(1, 45383, False), (2, 43921.5, True)])
+def test_a_workbook_as_spreadsheet_programs_write_it(spark, style, day, date1904):
+    record = [(f's="{style}"', day), "012345", ("", 41121), ('t="e"', "#N/A"), None]
+    record += [('s="3"', "1234.5599999999999"), None, "a remark"]
+    book = saved_workbook([], LEDGER_HEADER.split(";"), [('s="3"', "")], record, date1904=date1904)
     stored = frame(spark, "filing_files", [("a.XLSX", book), ("b.xlsx", book[:-40])])
     bound = files.bind_workbook_columns(scans.scan_files(stored, scans.WORKBOOK), LOOSE_FILE)
 
-    expected = ("a.XLSX", True, "2024-04-01", "012345", None, None, "1.5", "3")
+    expected = ("a.XLSX", True, "2024-04-01", "012345", "41121", None, None, "1234.56")
     assert rows_of(files.records_of(bound)) == [expected]
     skipped = files.skipped_files(bound, LOOSE_FILE)
     assert rows_of(skipped) == [("b.xlsx", "not a readable .xlsx workbook")]
 
 
-def test_a_folder_is_read_with_nested_and_empty_files(spark, tmp_path):
+def test_a_folder_is_read_with_nested_empty_and_hidden_files(spark, tmp_path):
     contents = {"a.csv": "a", "ano=2024/revisão 1+1%.csv": "b", "sub dir/vazio é+%20.csv": ""}
+    contents |= {"_2T2024.csv": "c", "_late/.3T2024.csv": "d"}
     for name, content in contents.items():
         write_text(tmp_path / "my files" / name, content)
     found = read_folder(spark, f"{tmp_path}/my files/")
@@ -110,9 +99,13 @@ def test_any_text_survives_an_export(spark, tmp_path, compress):
     alphabet = '0;"\\#\r\n\t é\0'
     values = ["".join(text) for size in range(4) for text in product(alphabet, repeat=size)]
     rows = list(zip(values, reversed(values)))
-    csv_files.write_csv(frame(spark, "a string, b string", rows), path, compress=compress)
+    table = frame(spark, "a string, b string", rows)
+    csv_files.write_csv(table, path, compress=compress)
     expected = [(a or None, b or None) for a, b in rows]
-    assert_same_rows(csv_files.read_by_header(spark, path), expected)
+    assert_same_rows(csv_files.read_export(spark, path, table.schema), expected)
+    # In a delivery from outside, a CR that ends a record belongs to its line end.
+    delivered = [(a or None, b.removesuffix("\r") or None) for a, b in rows]
+    assert_same_rows(csv_files.read_by_header(spark, path), delivered)
 
 
 def test_an_export_replaces_the_earlier_one(spark, out):
@@ -131,15 +124,24 @@ def test_an_export_never_replaces_other_files(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize(("name", "splits"), [('A;""B""', True), ("A\nB", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, configure, name, splits
+@pytest.mark.parametrize("split_bytes", ["1000", "1000000"])
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
+@pytest.mark.parametrize(("name", "one_line"), [("A;B", True), ("A;B", False), ("A\r\n\nB", False)])
+def test_line_ends_and_blank_lines_are_read_alike_at_any_size(
+    spark, tmp_path, configure, split_bytes, line_ends, name, one_line
 ):
-    configure("spark.sql.files.maxPartitionBytes", "1000")
-    path = write_text(tmp_path / "a.csv", "x;y", *(f'{number};"{name}"' for number in range(500)))
-    rows = csv_files.read_by_header(spark, path)
-    assert_same_rows(rows, [(str(number), name.replace('""', '"')) for number in range(500)])
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == splits
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = ["x;y;z", *(f'{number};"{name}";True' for number in range(200))]
+    lines[50:50], lines[170:170] = ["", "  "], ["", " \t"]
+    path = tmp_path / "a.csv"
+    path.write_bytes("".join(line + line_ends[at > 100] for at, line in enumerate(lines)).encode())
+
+    rows = csv_files.read_by_header(spark, str(path), one_line)
+    assert_same_rows(rows, [(str(number), name, "True") for number in range(200)])
+    assert_same_rows(csv_files.read_by_position(spark, str(path), "abc", one_line), rows)
+    tasks = rows.select(F.spark_partition_id(), "x").toArrow()[0].unique()
+    assert (len(tasks) > 1) == (one_line and split_bytes == "1000")
+    assert rows.count() == 200
 
 
 def test_headers_are_recognized_in_any_case_and_order(spark, tmp_path):
@@ -155,13 +157,12 @@ def test_files_that_disagree_on_their_header_are_not_mixed_up(spark, tmp_path):
         csv_files.read_by_name(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("split_bytes", ["4", "1000"])
+@pytest.mark.parametrize("one_line", [False, True])
 @pytest.mark.parametrize("record", ["1;2;3", "1"])
-def test_another_width_fails_a_read_by_position(spark, tmp_path, configure, record, split_bytes):
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+def test_another_width_fails_a_read_by_position(spark, tmp_path, record, one_line):
     path = write_text(tmp_path / "a.csv", "x;y", record)
-    rows = csv_files.read_by_position(spark, path, ["a", "b"])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    rows = csv_files.read_by_position(spark, path, ["a", "b"], one_line)
+    with pytest.raises(Exception, match="Malformed record"):
         rows.select("a").collect()
 
 

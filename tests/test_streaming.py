@@ -127,12 +127,12 @@ def test_a_replay_comes_in_several_batches_with_a_restart(spark, out):
     assert sum(map(sum, runs)) == 300
 
 
-def test_a_small_replay_keeps_little_state_and_leaves_the_session_as_it_was(spark, out, configure):
+def test_state_partitions_are_chosen_without_changing_the_session(spark, out, configure):
     configure("spark.sql.shuffle.partitions", "999")
     replay = Replay(save(expense_table(spark, [("a", 2024, 1, 1)]), f"{out}/a"), f"{out}/source")
-    replay.run(rollups.growth_tracker(replay.stream, out).start)
+    replay.run(rollups.growth_tracker(replay.stream, out).start, partitions=3)
     state_partitions = list(Path(out).glob("_progress/state/0/[0-9]*"))
-    assert len(state_partitions) == spark.sparkContext.defaultParallelism
+    assert len(state_partitions) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "999"
 
 

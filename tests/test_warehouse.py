@@ -78,7 +78,7 @@ def test_a_load_replaces_the_table_unless_it_fails(warehouse, tmp_path):
     load("second.csv", "NEW;SP;1;1;")
     with pytest.raises(ConstraintViolation, match="measure_format: 1"):
         load("third.csv", "JUNK;SP;n/d;1;", strict=True)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Malformed record"):
         load("fourth.csv", "SHORT;SP")
     assert rows_of(warehouse.table(SUMMARIES).read().select("razao_social")) == [("NEW",)]
 
@@ -168,3 +168,24 @@ def test_replacing_the_summary_leaves_no_old_row(spark, out):
 
     replace("OLD")
     assert rows_of(replace("NEW").read()) == [(1, "NEW", None, 5, 5, None)]
+
+
+def test_a_failed_refresh_is_finished_by_running_it_again(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.table(EXPENSES).replace(expense_table(spark, [("a", 2024, 1, 10)]))
+    warehouse.load(OPERATORS, release(tmp_path / "old.csv", a="SP"))
+    records = ["a;;1;2024;99;", "a;;2;2024;15;", "a;;2;2024;15;", "b;;9;2024;1;"]
+    delivery = write_text(tmp_path / "a.csv", "a;b;c;d;e;f", *records)
+    inputs = delivery, release(tmp_path / "new.csv", a="RJ", b="BA")
+    old_files = files_below(f"{warehouse.path}/{EXPENSES.name}")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "replace_summary", lambda self: 1 / 0)
+        warehouse.refresh(*inputs)
+    tables = [rows_of(warehouse.table(rules).read()) for rules in (EXPENSES, OPERATORS)]
+    assert warehouse.refresh(*inputs).where("appended").isEmpty()
+
+    assert [rows_of(warehouse.table(rules).read()) for rules in (EXPENSES, OPERATORS)] == tables
+    assert old_files.items() <= files_below(f"{warehouse.path}/{EXPENSES.name}").items()
+    assert_same_rows(warehouse.ranked_summary(), [(1, None, "RJ", 40, 20, 200**0.5)])
+    assert warehouse.report("top_growth").first().crescimento_percentual == 50
+    assert rows_of(warehouse.rejected(EXPENSES).select("reason")) == [("trimestre_range",)]
