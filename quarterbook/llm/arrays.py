@@ -74,10 +74,14 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def list_offsets(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The offsets of an Arrow list column; a null list is empty."""
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of an Arrow list column; a null list is empty."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.list_flatten(lists).to_numpy(), offsets_of(lengths)
+    """The values and offsets of an Arrow list column."""
+    return pc.list_flatten(lists).to_numpy(), list_offsets(lists)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

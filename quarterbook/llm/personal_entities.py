@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # Common given names, in groups of one script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Ana Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily "
-    "Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lisa Lucía Maria María "
+    ("latin", "female"): "Alice Ana Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth "
+    "Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lisa Lucía Maria María "
     "Marie Mary Monika Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula",
     ("latin", "male"): "Ahmed Andreas Antonio Carlos Charles Daniel David Diego François George "
     "Hans James Javier Jean John José Joseph João Juan Jürgen Klaus Luis Michael Miguel Mohammed "
@@ -96,6 +96,11 @@ def look_alike(text: Column, seed: Column) -> Column:
     return F.array_join(F.transform(_chars(text), replace), "")
 
 
+def interleave(gaps: Column, fillings: Column) -> Column:
+    """One text from two arrays of texts, taken in turn."""
+    return F.array_join(F.zip_with(gaps, fillings, lambda a, b: F.concat_ws("", a, b)), "")
+
+
 def _draw(seed: Column, place: Column, choices: Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
@@ -167,8 +172,7 @@ def _in_layout(value_of: Callable[[Column], Column]) -> Callable[[Column, Column
     def write(mention: Column, surrogate: Column) -> Column:
         kept = F.length(_symbols(mention)) - F.length(value_of(mention))
         symbols = _chars(F.concat(F.left(_symbols(mention), kept), surrogate))
-        pairs = F.zip_with(F.split(mention, "[0-9A-Z]"), symbols, lambda a, b: F.concat_ws("", a, b))
-        return F.array_join(pairs, "")
+        return interleave(F.split(mention, "[0-9A-Z]"), symbols)
 
     return write
 

@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quarterbook.llm.arrays import as_lists, offsets_of, owners_of, ranges, text_portions
+from quarterbook.llm.arrays import as_lists, offsets_of, owners_of, text_portions
 from quarterbook.llm.piece_merges import MergeRules
 
 # What a unigram model takes off its lowest score for a character that it does not know.

@@ -32,6 +32,7 @@ from quarterbook.llm.personal_entities import (
     START,
     Kind,
     given_name_swaps,
+    interleave,
     kind_of,
 )
 from quarterbook.operators.joins import lookup_join
@@ -58,8 +59,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
     replacements = _replacements(lookup_join(mentions, surrogates, ["kind", "value"], "inner"))
 
-    gaps = F.split("doc.text", F.col("pattern"))
-    text = F.array_join(F.zip_with(gaps, "new.text", lambda a, b: F.concat_ws("", a, b)), "")
+    text = interleave(F.split("doc.text", F.col("pattern")), F.col("new.text"))
     doc = F.col("doc").withField("text", text).withField("entities", F.col("new.entity"))
     rewritten = flagged.join(replacements, "row").select(doc.alias("doc")).select("doc.*")
     untouched = docs.where(~personal).withColumn("entities", F.array().cast(ENTITIES))
@@ -105,7 +105,8 @@ def _document_pattern() -> Column:
     names = F.regexp_extract_all("text", F.lit(START + PERSON), 1)
     words = F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
     named = F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), F.array_join(words, "|"), F.lit(f"){END}"))
-    return F.concat_ws("", F.lit(f"{START}(?:{SHAPED}"), F.when(F.size(words) > 0, named), F.lit(")"))
+    shaped = F.lit(f"{START}(?:{SHAPED}")
+    return F.concat_ws("", shaped, F.when(F.size(words) > 0, named), F.lit(")"))
 
 
 def _mentions(flagged: DataFrame) -> DataFrame:
