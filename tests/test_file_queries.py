@@ -204,7 +204,8 @@ def test_enrich_from_registry_files(spark, data_dir):
     for row in read_table(spark, data_dir, "staged_expenses").collect():
         cnpj, name, quarter, year, *rest = (field or None for field in row)
         for path, key, tax_id, listed_name, *more in listed[(cnpj or "").strip()] or [[None] * 6]:
-            expected.append((key, cnpj, tax_id, listed_name or name, *more, year, quarter, *rest, path))
+            details = (key, cnpj, tax_id, listed_name or name, *more)
+            expected.append((*details, year, quarter, *rest, path))
     assert_same_rows(transform.enrich_from_registry_files(spark, data_dir), expected)
 
 

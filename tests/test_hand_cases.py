@@ -56,7 +56,8 @@ def test_registry_columns_are_renamed_and_put_before_unknown_ones(spark, tmp_pat
 def test_a_restatement_compares_the_first_delivery_with_the_latest(spark, tmp_path):
     rows = [ledger_row(amount=amount, day=day) for amount, day in [(4, 0), (6, 0), (99, 3), (7, 9)]]
     tables = data_folder(tmp_path, ledger_rows=[*rows, ledger_row(operator="222222")])
-    assert_same_rows(quality.restated_filings(spark, tables), [("111111", 2024, 1, 3, 9, 10, 7, -3)])
+    restated = quality.restated_filings(spark, tables)
+    assert_same_rows(restated, [("111111", 2024, 1, 3, 9, 10, 7, -3)])
 
 
 def test_a_registry_release_is_the_first_csv_of_its_listing(spark, tmp_path):

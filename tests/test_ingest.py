@@ -163,10 +163,11 @@ def test_claims_workbooks_are_exported_and_the_rest_reported(spark, out):
         ("notes_only_2T2024.xlsx", saved_workbook(header, ["4"])),
         ("collide_3T2024.xlsx", saved_workbook(["Conta", "conta"], [CLAIMS])),
     ]
-    namesake = frame(spark, "filing_files", [("1T2024.xlsx", saved_workbook(header, *[["5"]] * 2001))])
+    namesake = [("1T2024.xlsx", saved_workbook(header, *[["5"]] * (BLOCK_RECORDS + 1)))]
     archives = [("a.zip", zipped(("2024.xls", saved_workbook(header, claim)))), ("b.zip", b"")]
-    tables = [frame(spark, "filing_files", loose), namesake]
-    kept = ingest.select_claims_workbooks(tables, frame(spark, "url string, content binary", archives), out)
+    tables = [frame(spark, "filing_files", rows) for rows in (loose, namesake)]
+    archives = frame(spark, "url string, content binary", archives)
+    kept = ingest.select_claims_workbooks(tables, archives, out)
 
     assert_same_rows(
         kept.groupBy("url", "file_path", "ano", "trimestre", "codigo_conta").count(),

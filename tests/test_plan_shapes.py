@@ -59,7 +59,7 @@ def test_consolidation_shuffles_nothing_and_skips_the_descriptions(plan_of):
 
 
 @pytest.mark.parametrize("query", [accounts.leaf_expense_totals, accounts.balance_continuity])
-def test_no_balance_text_is_shuffled_to_find_current_filings(plans_run_by, without_broadcast, query):
+def test_no_balance_text_is_shuffled(plans_run_by, without_broadcast, query):
     shuffled = re.findall(r"\) Exchange\nInput .*", "\n".join(plans_run_by(query)))
     assert shuffled and not [columns for columns in shuffled if "vl_saldo" in columns]
 
