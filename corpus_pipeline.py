@@ -7,7 +7,7 @@ Every stage takes all that the one before it kept. All but the last return the c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import jaccard_join, queries, sentence_pieces, surrogates, toxicity
+from quarterbook.llm import jaccard_join, queries, surrogates, toxicity
 from quarterbook.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from quarterbook.sources.workspace import fresh_folder, save
 
