@@ -3,6 +3,7 @@
 import json
 import re
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ class Folder:
         """The path with its scheme, as Spark reports the files below it."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def arrow_uri(self) -> str:
+        """The address under which tasks reach the folder through Arrow's file systems."""
+        return quote(re.sub("^s3[an]:", "s3:", self.qualified_path()), safe="/:@")
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._child(name))

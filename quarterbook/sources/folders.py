@@ -38,7 +38,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     One file may hold up to 2 GiB.
     """
-    uri, listed = _arrow_uri(Folder(spark, folder)), list_folder(spark, folder)
+    uri, listed = Folder(spark, folder).arrow_uri(), list_folder(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -61,7 +61,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, size)`` of all files below ``folder``. Each level's folders are dealt out."""
-    uri = _arrow_uri(Folder(spark, folder))
+    uri = Folder(spark, folder).arrow_uri()
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -96,7 +96,7 @@ def unpack_to_folder(files: DataFrame, folder: str) -> DataFrame:
     spark, shards = files.sparkSession, shuffle_partitions(files)
     for part in ("drafts", "shards"):
         Folder(spark, f"{folder}/{part}").create()
-    uri = _arrow_uri(Folder(spark, folder))
+    uri = Folder(spark, folder).arrow_uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -123,7 +123,3 @@ def _write_file(
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     file_system.move(draft, destination)
-
-
-def _arrow_uri(folder: Folder) -> str:
-    return quote(re.sub("^s3[an]:", "s3:", folder.qualified_path()), safe="/:@")

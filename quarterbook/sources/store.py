@@ -28,13 +28,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its layout, its folders and the last stream batch it includes."""
+    """One version of a table: its layout, its folders and the last stream batch it includes.
+
+    ``tiers`` tells, for loads that are merges of others, how often their rows have been merged.
+    """
 
     version: int = 0
     schema: dict = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     folders: list[str] = field(default_factory=list)
     batch_id: int = -1
+    tiers: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -81,11 +85,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not affect the result."""
-        paths = [f"{self._folder.path}/{folder}" for folder in self.manifest().folders]
-        if not paths:
-            return self.spark.range(0).select().to(self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        return self._read(self.manifest().folders)
 
     def partitions(self) -> DataFrame:
         """One row per partition that the table holds, from the manifest alone."""
@@ -117,26 +117,53 @@ class StoredTable:
         """Rewrite the table as one load, after many small appends."""
         self.replace(self.read())
 
+    def merge_latest_loads(self, fan_in: int = 16) -> None:
+        """While the last ``fan_in`` loads are of one tier, rewrite them as one of the next tier.
+
+        After n appends the table then has a number of loads, and each row has been rewritten a
+        number of times, that grows only with log n.
+        """
+        while True:
+            base = self.manifest()
+            loads = list(dict.fromkeys(map(_load_of, base.folders)))[-fan_in:]
+            tiers = {base.tiers.get(load, 0) for load in loads}
+            if len(loads) < fan_in or len(tiers) > 1:
+                return
+            older = sum(_load_of(folder) not in loads for folder in base.folders)
+            rows = self._read(base.folders[older:])
+            self._commit(rows, lambda stored, written: stored[:older], None, tiers.pop() + 1)
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes, which a retention job may remove."""
         current = set(self.manifest().folders)
         unused = [folder for folder in self._data_folders("load=*") if folder not in current]
         return [f"{self._folder.path}/{folder}" for folder in unused]
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().to(self.schema)
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
+
     def _commit(
         self,
         rows: DataFrame,
         keep: Callable[[list[str], list[str]], list[str]],
         batch_id: int | None,
+        tier: int = 0,
     ) -> None:
         base = self.manifest()
         written = self._write_load(rows, base.version + 1)
+        folders = keep(base.folders, written) + written
+        tiers = base.tiers | dict.fromkeys(map(_load_of, written), tier)
         manifest = Manifest(
             version=base.version + 1,
             schema=self.schema.jsonValue(),
             partition_by=self.partition_by,
-            folders=keep(base.folders, written) + written,
+            folders=folders,
             batch_id=base.batch_id if batch_id is None else batch_id,
+            tiers={load: tiers[load] for load in map(_load_of, folders) if tiers.get(load)},
         )
         self._folder.publish_json(f"_manifests/{manifest.version:08d}.json", asdict(manifest))
         log.info("Published version %d of %s", manifest.version, self._folder.path)

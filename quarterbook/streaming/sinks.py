@@ -38,9 +38,10 @@ def start_batches(
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless the table includes it already."""
+    """Append a batch unless the table includes it already, and keep the loads few."""
     if not table.includes(batch_id):
         table.append(rows, batch_id)
+    table.merge_latest_loads()
 
 
 class KeyedTable:

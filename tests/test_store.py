@@ -91,3 +91,14 @@ def test_rows_written_but_never_published_do_not_count(spark, table, out, monkey
 
     table.append(frame(spark, SCHEMA, [(2025, "again")]))
     assert_same_rows(table.read().where("ano = 2025"), [(2025, "again")])
+
+
+def test_many_appends_are_merged_in_tiers(spark, out):
+    table, loads = StoredTable(spark, out, SCHEMA, ["ano"]), []
+    rows = [(2020 + batch_id % 2, str(batch_id)) for batch_id in range(7)]
+    for batch_id, row in enumerate(rows):
+        table.append(frame(spark, SCHEMA, [row]), batch_id)
+        table.merge_latest_loads(fan_in=2)
+        loads.append(len({folder.split("/")[0] for folder in table.manifest().folders}))
+    assert loads == [1, 1, 2, 1, 2, 2, 3] and table.includes(6)
+    assert_same_rows(table.read(), rows)
