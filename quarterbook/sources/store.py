@@ -197,5 +197,9 @@ def _latest_manifest(folder: Folder) -> Manifest:
     return Manifest(**folder.read_json(*published)) if published else Manifest()
 
 
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
