@@ -1,8 +1,11 @@
 """The corpus tables, and the rules about their rows that several operators share."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.text import verbatim
 from quarterbook.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,4 +38,6 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    ordered = [verbatim(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    greatest = F.max_by(F.struct("*"), F.struct(ordered))
+    return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")

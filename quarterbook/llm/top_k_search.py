@@ -81,14 +81,14 @@ def exact_top_k(
 
 
 def _vectors(rows: DataFrame, number: str) -> DataFrame:
-    rows = rows.where(is_usable(F.col("embedding")))
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     return one_row_per_id(typed, "vec_id")
 
 
 def _deal(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
-    """Group the rows so that each lies in one part of its side and meets all of the other."""
-    return rows.select(
+    """Group the usable rows: each lies in one part of its side and meets all of the other."""
+    usable = rows.where(is_usable(F.col("embedding")))
+    return usable.select(
         "vec_id",
         "embedding",
         F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int").alias(own),

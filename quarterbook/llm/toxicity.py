@@ -1,6 +1,6 @@
 """Toxicity scores from a recurrent network that is fitted on a bounded sample of labelled texts.
 
-Only the sample reaches the Spark driver, and only the fixed-size network is sent to the tasks.
+Only the sample is collected, and only the fixed-size network is sent to the tasks.
 Scoring reads every window of every text and needs no shuffle. The text is the only input.
 
 Odd input: a null text, or one without letters or digits, scores 0. Labels other than 0 and 1 are
