@@ -16,12 +16,13 @@ sequences as it needs. Rows without an id take no part, and rows that repeat an
 empty table gives an empty manifest. Other columns are ignored.
 """
 
+import os
 import uuid
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -40,8 +41,9 @@ from quarterbook.partitioning import shuffle_partitions
 from quarterbook.sources.filesystem import Folder
 
 MANIFEST = "manifest"
-# The tokenizer's results take far more memory than their ids, so it gets this many texts at a time.
-TEXTS_PER_CALL = 4096
+# A call of the tokenizer costs as much as a word, so words share calls, with a divider between.
+WORDS_PER_CALL = 64
+_DIVIDER = "~"
 
 
 @dataclass(frozen=True)
@@ -66,16 +68,19 @@ def write_token_files(
     if target.glob("*"):
         raise FileExistsError(f"{folder} is not empty")
     target.create()
-    location, definition = target.qualified_path(), Path(tokenizer_file).read_text("utf-8")
+    location, tokenizer = target.arrow_uri(), Tokenizer.from_file(tokenizer_file)
+    largest = max(tokenizer.get_vocab_size() - 1, layout.end_id, layout.pad_id)
+    # A Python worker keeps a broadcast value from task to task, and so the words that it has met.
+    tools = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches)
         if (first := next(slices, None)) is None:
             return
-        tokenizer = Tokenizer.from_str(definition)
-        largest = max(tokenizer.get_vocab_size() - 1, layout.end_id, layout.pad_id)
+        if "encode" not in tools.value:
+            tools.value["encode"] = _text_encoder(tools.value["tokenizer"], by_word)
         packer = _Packer(layout, np.uint16 if largest < 1 << 16 else np.uint32)
-        packed = packer.pack(chain([first], slices), _text_encoder(tokenizer, by_word))
+        packed = packer.pack(chain([first], slices), tools.value["encode"])
         yield _write_shard(location, TaskContext.get().partitionId(), packed)
 
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
@@ -100,7 +105,7 @@ def read_token_documents(spark: SparkSession, folder: str, with_ids: bool = True
     ``start`` counts the ids of all earlier documents, without padding. The checksum is that of
     the ids, end id included, as little-endian 32-bit integers.
     """
-    location = Folder(spark, folder).qualified_path()
+    location = Folder(spark, folder).arrow_uri()
     columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,21 +193,34 @@ class _Packer:
 
 def _text_encoder(tokenizer: Tokenizer, by_word: bool) -> Callable:
     """A function from an array of texts to their ids and offsets."""
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts.slice(start, TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
+    def encode(texts: Sequence[str]) -> list[list[int]]:
+        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if not by_word:
-        return lambda texts: from_lists(encode(texts))
-    encode_words = WordEncoder(encode)
-    return lambda texts: encode_words(split_words(texts))
+        return lambda texts: from_lists(pa.array(encode(texts.to_pylist()), pa.list_(pa.int32())))
+    (divider,) = encode([_DIVIDER])
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        """Many words go as one text, and one by one only if the divider's id is not telling."""
+        ids, ends = [], []
+        for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
+            found = np.array(encode([f" {_DIVIDER} ".join([*some, ""])])[0], np.int32)
+            is_end = found == divider[0] if len(divider) == 1 else np.zeros(0, bool)
+            if is_end.sum() != len(some):
+                found = np.array([one for each in encode(some) for one in (*each, -1)], np.int32)
+                is_end = found < 0
+            ids.append(found)
+            ends.append(is_end)
+        ids, is_end = np.concatenate(ids), np.concatenate(ends)
+        return as_lists(ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words))))
+
+    remembering = WordEncoder(encode_words)
+    return lambda texts: remembering(split_words(texts))
 
 
 def _write_shard(location: str, shard: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
@@ -264,7 +282,6 @@ def _open_shard(location: str, name: str) -> pa.NativeFile:
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a local path or for an address as Spark writes it, unescaped."""
-    if "://" in location and not location.startswith("file:"):
-        return fs.FileSystem.from_uri(location)
-    return fs.LocalFileSystem(), str(Path(location.removeprefix("file:")).absolute())
+    """Arrow's file system and path for a URI or a local path."""
+    is_uri = ":" in location.split("/")[0]
+    return fs.FileSystem.from_uri(location if is_uri else Path(location).absolute().as_uri())
