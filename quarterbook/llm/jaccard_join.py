@@ -266,18 +266,14 @@ def _candidate_rows(
 
 def _multiply_blocks(rows: DataFrame, bound: Fraction, tile_rows: int) -> DataFrame:
     """``(doc_id, root, links)`` from every tile: two parts, ``low`` and ``high``, of one block."""
-    members = rows.withColumn("block", F.explode("blocks"))
-    parts = F.greatest(F.count("*") / tile_rows, 2 * F.sum(F.size("weights")) / CELLS_PER_GROUP)
-    blocks = (
-        members.groupBy("block")
-        .agg(F.count("*").alias("members"), F.ceil(parts).alias("parts"))
-        .where("members > 1")
-    )
     return (
-        lookup_join(members, blocks, ["block"], "inner")
+        rows.drop("blocks")
+        .join(_placements(rows, bound, tile_rows), "doc_id")
+        .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
+        .drop("places", "parts", "facing")
         .groupBy("block", "low", "high")
         .applyInArrow(
             lambda tile: tile_links(tile, bound), "doc_id bigint, root bigint, links bigint"
@@ -285,6 +281,38 @@ def _multiply_blocks(rows: DataFrame, bound: Fraction, tile_rows: int) -> DataFr
     )
 
 
+def _placements(rows: DataFrame, bound: Fraction, tile_rows: int) -> DataFrame:
+    """Per row, its ``places``: the blocks that it shares with others, and their numbers of parts.
+
+    A row stays in a block only if another there is of a size that allows a link. Since near copies
+    meet in many blocks, rows that meet then move together to the least block that any of them
+    has. That loses no pair, and leaves most rows in one place.
+    """
+    # Bands are so wide that linked sets lie in the same one or in neighbors.
+    band = F.floor(F.log(1.01 / bound, "size"))
+    members = rows.withColumn("band", F.explode(F.array(band, band + 1))).select(
+        "doc_id",
+        F.size("weights").alias("cells"),
+        F.array_min("blocks").alias("least"),
+        F.explode("blocks").alias("old"),
+        "band",
+    )
+    meetings = (
+        members.groupBy("old", "band")
+        .agg(F.min("least").alias("block"), F.count("*").alias("members"))
+        .where("members > 1")
+    )
+    members = lookup_join(members, meetings, ["old", "band"], "inner")
+    members = materialize(members.select("doc_id", "cells", "block").distinct(), "block-members")
+    parts = F.greatest(F.count("*") / tile_rows, 2 * F.sum("cells") / CELLS_PER_GROUP)
+    blocks = members.groupBy("block").agg(F.least(F.ceil(parts), F.count("*")).alias("parts"))
+    return (
+        lookup_join(members, blocks, ["block"], "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("block", "parts")).alias("places"))
+    )
+
+
 def _row_group(ids, groups: int):
     """A hash of ids that is the same for a Spark column and a numpy array."""
     prime = 2**31 - 1
