@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Common given names, in groups of one script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): "Alice Ana Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth "
-    "Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lisa Lucía Maria María "
-    "Marie Mary Monika Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula",
+    "Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lisa Lucía Maria "
+    "María Marie Mary Monika Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula",
     ("latin", "male"): "Ahmed Andreas Antonio Carlos Charles Daniel David Diego François George "
     "Hans James Javier Jean John José Joseph João Juan Jürgen Klaus Luis Michael Miguel Mohammed "
     "Paul Pedro Peter Pierre Richard Robert Stefan Thomas William Wolfgang",
@@ -29,27 +29,34 @@ GIVEN_NAMES = {
 TITLES = "Dr Dra Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra Srta"
 # Words that are capitalised in headings but belong to no name.
 NOT_NAMES = "and at by for from has in is of on said the to was with"
+# Words that stand between the parts of a name.
+PARTICLES = "da de del della di do dos du van von"
 # Endings that show a name's gender, and that an invented name therefore keeps.
 GENDER_ENDINGS = "a o ska ski ова ов ева ев ина ин ская ский а я α η ου ας ης ος"
 # The vowels and consonants that invented words are made of, by script.
 ALPHABETS = {
+    "Arabic": ("اوي", "بتجحدرسشعفقكلمنه"),
     "Cyrillic": ("аеиоу", "бвгдзклмнпрст"),
     "Greek": ("αεηιο", "βγδζκλμνπρτφ"),
+    "Han": ("", "山川林海天文明安平华"),
+    "Hebrew": ("אוי", "בגדזחלמנסרשת"),
     "Latin": ("aeiou", "bcdfghklmnprstvz"),
 }
 
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = "[0-9a-fA-F]{1,4}+"
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
 _TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
-_CAPITALISED = (
+NAME_WORD = (
     rf"(?!{_TITLE}|(?i:{'|'.join(NOT_NAMES.split())}){END})"
     rf"(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{L}}\p{{M}}]{{1,40}}+{END}"
 )
+_BETWEEN_NAMES = rf"(?: \p{{Lu}}\.| (?:{'|'.join(PARTICLES.split())}))?[ -]"
 # A title or a known given name starts a person's name, which is group 1.
 PERSON = (
     rf"(?=\p{{Lu}})(?:{_TITLE}|(?=(?:{'|'.join([*_GIVEN, *map(str.upper, _GIVEN)])}){END}))"
-    rf"({_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,3}})"
+    rf"({NAME_WORD}(?:{_BETWEEN_NAMES}{NAME_WORD}){{0,3}})"
 )
 
 
@@ -90,8 +97,7 @@ def look_alike(text: Column, seed: Column) -> Column:
         for script, (vowels, consonants) in ALPHABETS.items():
             choices = choices.when(F.lit(vowels).contains(char), vowels)
             choices = choices.when(char.rlike(rf"\p{{Is{script}}}"), consonants)
-        choices = choices.otherwise(ALPHABETS["Latin"][1])
-        return F.substr(choices, 1 + _draw(seed, place, F.length(choices)), F.lit(1))
+        return _pick(choices.otherwise(ALPHABETS["Latin"][1]), seed, place)
 
     return F.array_join(F.transform(_chars(text), replace), "")
 
@@ -105,6 +111,10 @@ def _draw(seed: Column, place: Column, choices: Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
 
+def _pick(choices: Column, seed: Column, place: Column) -> Column:
+    return F.substr(choices, 1 + _draw(seed, place, F.length(choices)), F.lit(1))
+
+
 def _chars(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("."), 0)
 
@@ -133,6 +143,14 @@ def _invent_address(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
 
 
+def _invent_hexadecimal(value: Column, seed: Column) -> Column:
+    def replace(char: Column, place: Column) -> Column:
+        choices = F.when(char.rlike(r"\d"), "0123456789").when(char != ":", "abcdef")
+        return _pick(choices.otherwise(char), seed, place)
+
+    return F.array_join(F.transform(_chars(value), replace), "")
+
+
 def _invent_card(value: Column, seed: Column) -> Column:
     """The same network digit, and a last digit that passes the Luhn test if the original does."""
 
@@ -205,6 +223,13 @@ KINDS = {
         _invent_address,
         lambda mention, surrogate: surrogate,
     ),
+    "ipv6_address": Kind(
+        rf"(?:{_HEXTET}:){{2}}"
+        rf"(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}}){END}",
+        F.lower,
+        _invent_hexadecimal,
+        _in_case,
+    ),
     "card": Kind(
         r"(?=\d)(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
         _symbols,

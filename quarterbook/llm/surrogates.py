@@ -1,6 +1,6 @@
 """Replacing personal data by keyed surrogates, with DataFrame functions only.
 
-Names, e-mail and IPv4 addresses, and phone, card, account and social security numbers each get a
+Names, e-mail and IP addresses, and phone, card, account and social security numbers each get a
 stand-in of the same kind, format, script and gender. Across the whole corpus, mentions of one
 entity get the same stand-in and different entities different ones. Once a document names a person,
 every other use of those name words in it is replaced as well.
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarterbook.llm.personal_entities import (
     END,
     KINDS,
+    NAME_WORD,
     PERSON,
     SHAPED,
     START,
@@ -103,7 +104,7 @@ def keyed_digest(message: Column, key: bytes) -> Column:
 def _document_pattern() -> Column:
     """The pattern of a document's mentions: the shaped kinds, and the words of its own names."""
     names = F.regexp_extract_all("text", F.lit(START + PERSON), 1)
-    words = F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(names, ","), F.lit(NAME_WORD), 0))
     named = F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), F.array_join(words, "|"), F.lit(f"){END}"))
     shaped = F.lit(f"{START}(?:{SHAPED}")
     return F.concat_ws("", shaped, F.when(F.size(words) > 0, named), F.lit(")"))

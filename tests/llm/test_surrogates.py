@@ -21,6 +21,7 @@ MARKED = [
     "Pay [DE89 3704 0044 0532 0130 00] for [jo.doe7@mail.example.com].",
     "[Maria] [Quimby] met Mr. [Okonkwo]. Later [QUIMBY] and [John] [O'Brien]-[Lee] left.",
     "[Анна] [Петрова], [Иван] [Петров] и [Ελένη] [Παππά]",
+    "[Ana] da [Quillon], [Paul] F. [Zorn] at 12:30:45 from [2001:db8::8a2e:370]",
     "filler " * 50_000 + "[10.0.200.31]",
 ]
 CLEAN = [*ODD_TEXTS, "Version 2.0.1.5.7 of 2024-01-15, pi 3.14159265358979323, 999.1.1.1, Quimby"]
