@@ -16,7 +16,7 @@ from quarterbook.llm import (
     top_k_search,
     toxicity,
 )
-from quarterbook.llm.corpus import held_out, read_corpus_table, text_or_empty
+from quarterbook.llm.corpus import held_out, read_corpus_table
 from quarterbook.llm.toxicity_network import ToxicityNetwork
 from quarterbook.sources.workspace import fresh_folder
 
@@ -46,10 +46,8 @@ def surrogate_key(spark: SparkSession) -> bytes:
 def encode_and_verify(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, the ids in 32,000 sentence pieces, and whether they decode exactly."""
     model = sentence_pieces.PieceModel(tokenizer_file("piece_bpe_32k.model"))
-    docs = docs.select(*keep, "text", F.xxhash64(text_or_empty()).alias("digest"))
-    restored = F.xxhash64(sentence_pieces.decoded_text(model)) == F.col("digest")
-    return sentence_pieces.encode_documents(docs, model, keep=(*keep, "digest")).select(
-        *keep, F.size("ids").cast("long").alias("n_tokens"), "ids", restored.alias("round_trip")
+    return sentence_pieces.encode_documents(docs, model, keep).select(
+        *keep, F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip"
     )
 
 

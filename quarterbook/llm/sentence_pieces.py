@@ -19,9 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from quarterbook.llm.arrays import as_lists, from_lists, offsets_of, portions, text_slices
+from quarterbook.llm.arrays import as_lists, list_offsets, offsets_of, portions, text_slices
 from quarterbook.llm.corpus import text_or_empty
 from quarterbook.llm.piece_lattice import Segmenter, best_states
 from quarterbook.llm.words import WordEncoder, Words, index_words
@@ -78,7 +79,7 @@ class PieceModel:
         """The texts of lists of ids."""
         values = pc.list_flatten(ids).fill_null(self._unknown).to_numpy()
         values = np.where((values >= 0) & (values < len(self._surfaces)), values, self._unknown)
-        joined = pc.binary_join(as_lists(self._surfaces.take(values), from_lists(ids)[1]), b"")
+        joined = pc.binary_join(as_lists(self._surfaces.take(values), list_offsets(ids)), b"")
         texts = (text.removeprefix(self._prefix) for text in joined.to_pylist())
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
@@ -103,14 +104,18 @@ class PieceModel:
 def encode_documents(
     docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), chunk_chars: int = 32_768
 ) -> DataFrame:
-    """The ``keep`` columns of every row, and the ``ids`` of its whole ``text``."""
+    """The ``keep`` columns of every row, and the ``ids`` of its whole ``text``.
+
+    ``round_trip`` tells whether decoding the ids gives exactly that text. It does not where the
+    model's normalisation loses something, as with a literal "▁".
+    """
     if chunk_chars < model.segmenter.longest:
         raise ValueError(f"A chunk must hold the longest piece: {model.segmenter.longest}")
     rows = docs.select(F.struct(*keep).alias("kept"), text_or_empty().alias("text"))
     giant = F.length("text") > chunk_chars
-    single = _trace(rows.where(~giant), model, normalize=True)
+    single = _encode_in_place(rows.where(~giant), model)
     scanned = _scan(rows.where(giant), model, chunk_chars)
-    return single.unionByName(scanned).select("kept.*", "ids")
+    return single.unionByName(scanned).select("kept.*", "ids", "round_trip")
 
 
 def decoded_text(model: PieceModel, ids: str = "ids") -> Column:
@@ -122,15 +127,29 @@ def decoded_text(model: PieceModel, ids: str = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _DECODED_IDS)
+        parts = portions(np.diff(list_offsets(lists)), _DECODED_IDS)
         return pa.concat_arrays([model.decode(lists[part]) for part in parts])
 
     return decode(ids)
 
 
+def _encode_in_place(rows: DataFrame, model: PieceModel) -> DataFrame:
+    """Encode documents of one chunk, and decode them again in the same Python worker."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normalize, trace = model.normalizer(), model.tracer()
+        for batch in text_slices(batches):
+            ids = trace(normalize(batch["text"]))
+            restored = pc.equal(model.decode(ids), batch["text"])
+            yield pa.record_batch({"kept": batch["kept"], "ids": ids, "round_trip": restored})
+
+    return rows.mapInArrow(encode, _schema(rows, ["kept"], "ids array<int>, round_trip boolean"))
+
+
 def _scan(rows: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     """Encode giant documents chunk by chunk. Only their matrices and final ids come together."""
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    carried = F.struct("kept", F.xxhash64("text").alias("digest"))
+    numbered = rows.withColumns({"kept": carried, "row": F.monotonically_increasing_id()})
     chunks = materialize(_chunks(numbered, model, chunk_chars), "text-chunks")
     chunks = chunks.repartition(shuffle_partitions(rows), "row", "chunk")
     boundaries = (
@@ -143,11 +162,12 @@ def _scan(rows: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
         "kept", "row", "chunk", F.substr("text", start + 1, stop - start).alias("text")
     )
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
+    restored = F.xxhash64(decoded_text(model)) == F.col("kept.digest")
     return (
-        _trace(stretches, model, normalize=False)
+        _trace(stretches, model)
         .groupBy("row")
         .agg(F.first("kept").alias("kept"), F.flatten(in_order["ids"]).alias("ids"))
-        .drop("row")
+        .select("kept.kept", "ids", restored.alias("round_trip"))
     )
 
 
@@ -173,10 +193,8 @@ def _chunks(rows: DataFrame, model: PieceModel, size: int) -> DataFrame:
                     }
                 )
 
-    schema = rows.select("kept", "row").schema
-    for name in ("chunk", "begin", "end"):
-        schema = schema.add(name, "long")
-    return rows.mapInArrow(cut, schema.add("text", "string"))
+    added = "chunk bigint, begin bigint, end bigint, text string"
+    return rows.mapInArrow(cut, _schema(rows, ["kept", "row"], added))
 
 
 def _transfer_matrices(chunks: DataFrame, model: PieceModel) -> DataFrame:
@@ -208,17 +226,20 @@ def _settle_boundaries(chunks: pa.Table) -> pa.Table:
     )
 
 
-def _trace(rows: DataFrame, model: PieceModel, normalize: bool) -> DataFrame:
-    """The rows with the ``ids`` of the best path in place of their ``text``."""
+def _trace(stretches: DataFrame, model: PieceModel) -> DataFrame:
+    """The rows with the ``ids`` of the best path in place of their normalised ``text``."""
+    carried = ["kept", "row", "chunk"]
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normal_form, ids_of = model.normalizer() if normalize else None, model.tracer()
+        ids_of = model.tracer()
         for batch in text_slices(batches):
-            texts = normal_form(batch["text"]) if normalize else batch["text"]
-            yield batch.drop_columns("text").append_column("ids", ids_of(texts))
+            yield batch.select(carried).append_column("ids", ids_of(batch["text"]))
+
+    return stretches.mapInArrow(trace, _schema(stretches, carried, "ids array<int>"))
+
 
-    ids = F.lit(None).cast("array<int>")
-    return rows.mapInArrow(trace, rows.drop("text").withColumn("ids", ids).schema)
+def _schema(rows: DataFrame, carried: Sequence[str], added: str) -> StructType:
+    return StructType([*rows.select(*carried).schema, *StructType.fromDDL(added)])
 
 
 def _merges(library: SentencePieceProcessor) -> bool:
