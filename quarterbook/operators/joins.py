@@ -87,8 +87,8 @@ def _sliced_join(
 
     # Maps cannot be hashed, and a floating-point sum may differ when it is computed again.
     stable = [name for name, kind in facts.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
-    salt = F.hash(F.spark_partition_id(), *map(verbatim, stable))
-    own_slice = F.when(slices > 1, F.pmod(salt, slices)).otherwise(0)
+    salt = F.hash(F.lit(0), *map(verbatim, stable)).cast("long") + F.spark_partition_id()
+    own_slice = F.when(slices > 1, F.pmod(salt, slices).cast("int")).otherwise(0)
     salted = with_slices(facts).withColumn("_slice", own_slice)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     copied = with_slices(dimension).withColumn("_slice", every_slice)
