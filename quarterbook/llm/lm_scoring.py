@@ -32,6 +32,7 @@ from quarterbook.llm.arrays import as_lists, list_sums, offsets_of, ranges, text
 from quarterbook.llm.corpus import text_or_empty
 from quarterbook.llm.log_bilinear import Learner, LogBilinear, ModelSettings
 from quarterbook.llm.words import Words, split_words
+from quarterbook.operators.joins import lookup_join
 from quarterbook.sources.workspace import materialize
 
 # Added to every count, so that unknown words keep a probability.
@@ -144,9 +145,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     partial = materialize(_score_in_tasks(docs, model), "partial-scores")
     # Tasks took the words beyond their lookup for unknown; these are the corrections.
+    rare = partial.select("row", F.explode("rare").alias("word"))
     corrections = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.tail, "word")
+        lookup_join(rare, model.tail, ["word"], "inner")
         .groupBy("row")
         .agg(
             F.count("*").alias("found"),
