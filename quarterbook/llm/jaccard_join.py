@@ -12,7 +12,7 @@ computed only where bounds that follow from the set sizes leave room for a link:
 4. Each block is cut into tiles of bounded size, which are multiplied independently. A tile hands
    on link counts and one edge per document, never its pairs.
 
-Shingles are compared by 64-bit hashes. Matrix cells travel in arrays, not one per Spark row.
+Shingles are compared by 64-bit hashes. Matrix cells travel in packs, not one per Spark row.
 
 Odd input: a null or wordless text has an empty set and links to nothing. A text of fewer than
 ``n`` words has one shingle. Long texts count whole. Rows without an id take no part, and rows that
@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import (
     as_lists,
-    from_lists,
     list_sums,
     offsets_of,
     owners_of,
@@ -42,6 +41,7 @@ from quarterbook.llm.arrays import (
     scramble,
     text_slices,
 )
+from quarterbook.llm.cell_packs import pack, unpack
 from quarterbook.llm.corpus import one_row_per_id
 from quarterbook.llm.sparse_product import tile_links
 from quarterbook.llm.words import shingle_sets, split_words
@@ -50,13 +50,22 @@ from quarterbook.operators.joins import lookup_join
 from quarterbook.partitioning import shuffle_partitions
 from quarterbook.sources.workspace import materialize
 
-# About how many matrix cells a task holds at a time.
-CELLS_PER_GROUP = 1 << 20
+# About how many matrix cells a task holds at a time: when regrouping, and on one side of a tile.
+CELLS_PER_GROUP = 1 << 21
+CELLS_PER_PART = 1 << 19
+# Tiles with fewer rows a side cost more to ship than to multiply.
+MIN_TILE_ROWS = 64
 # A shingle is hot if it shows this often in the documents that are looked at for that purpose.
 HOT_SIGHTINGS = 16
 # The most hot shingles that are sent to the tasks. Any others are gathered like the rest.
 MAX_HOT_SHINGLES = 1 << 20
 
+_PRIME = 2**31 - 1
+_CELL = np.dtype([("shingle", "<i8"), ("id", "<i8")])
+_SHARED_CELL = np.dtype(
+    [("id", "<i8"), ("column", "<i4"), ("weight", "<i4"), ("block", "<i4"), ("frequency", "i1")]
+)
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -171,11 +180,12 @@ def _shared_columns(texts: DataFrame, n: int, hot: pa.Table, groups: int) -> Dat
             group = shingles % groups
             is_hot = hot_numbers(shingles) >= 0
             group[is_hot] = -1 - _row_group(ids[is_hot], groups)
-            yield _pack(group, shingles=shingles, ids=ids)
+            yield pack(group, _CELL, shingle=shingles, id=ids)
 
     def reduce_columns(packs: pa.Table) -> pa.Table:
         origin = packs["group"][0].as_py()
-        shingles, ids = from_lists(packs["shingles"])[0], from_lists(packs["ids"])[0]
+        cells, _ = unpack(packs["cells"], _CELL)
+        shingles, ids = cells["shingle"], cells["id"]
         if origin < 0:
             columns, holders, firsts = hot_numbers(shingles), hot_holders, hot_firsts
             weights = np.ones(len(holders))
@@ -184,24 +194,22 @@ def _shared_columns(texts: DataFrame, n: int, hot: pa.Table, groups: int) -> Dat
         # Sorted ids compress far better in the shuffle.
         order = np.argsort(ids)
         ids, columns = ids[order], columns[order]
-        packed = _pack(
+        packed = pack(
             _row_group(ids, groups),
-            ids=ids,
-            columns=columns.astype(np.int32),
-            weights=weights[columns].astype(np.int32),
-            frequencies=np.log2(holders[columns]).astype(np.int8),
-            blocks=scramble(firsts[columns]).astype(np.int32),
+            _SHARED_CELL,
+            id=ids,
+            column=columns,
+            weight=weights[columns],
+            block=firsts[columns] % _PRIME,
+            frequency=np.log2(holders[columns]),
         )
         return pa.table(packed).append_column("origin", [np.full(len(packed), max(origin, -1))])
 
     return (
-        texts.mapInArrow(scatter, "group bigint, shingles array<bigint>, ids array<bigint>")
+        texts.mapInArrow(scatter, "group int, cells binary")
+        .repartitionById(shuffle_partitions(texts), "group")
         .groupBy("group")
-        .applyInArrow(
-            reduce_columns,
-            "group bigint, ids array<bigint>, columns array<int>, weights array<int>, "
-            "frequencies array<tinyint>, blocks array<int>, origin bigint",
-        )
+        .applyInArrow(reduce_columns, "group int, cells binary, origin bigint")
     )
 
 
@@ -229,30 +237,28 @@ def _candidate_rows(
 
     def assemble(packs: pa.Table, sets: pa.Table) -> pa.Table:
         sets = sets.select(["doc_id", "size", "copies"])
-        rows = pc.index_in(pc.list_flatten(packs["ids"]), sets["doc_id"]).fill_null(-1).to_numpy()
-        columns, offsets = from_lists(packs["columns"])
-        columns = np.repeat(packs["origin"].to_numpy() << 32, np.diff(offsets)) + columns
-        weights, frequencies, blocks = (
-            from_lists(packs[name])[0] for name in ("weights", "frequencies", "blocks")
-        )
+        cells, counts = unpack(packs["cells"], _SHARED_CELL)
+        rows = pc.index_in(cells["id"].copy(), sets["doc_id"]).fill_null(-1).to_numpy()
         sizes = sets["size"].to_numpy()
         needed = -(-sizes * bound.numerator // bound.denominator)
         # How many of its shared shingles a row may lack in a partner. Copies have no row.
-        spare = np.bincount(rows + 1, weights, len(sizes) + 1)[1:].astype(np.int64) - needed
-        cells = np.flatnonzero(np.append(spare, -1)[rows] >= 0)
-        cells = cells[np.lexsort((blocks[cells], frequencies[cells], rows[cells]))]
-        rows, weights = rows[cells], weights[cells]
-        offsets, passed = run_offsets(rows), offsets_of(weights)
+        spare = np.bincount(rows + 1, cells["weight"], len(sizes) + 1)[1:] - needed
+        kept = np.flatnonzero(np.append(spare, -1)[rows] >= 0)
+        kept = kept[np.lexsort((cells["block"][kept], cells["frequency"][kept], rows[kept]))]
+        rows, cells = rows[kept], cells[kept]
+        columns = np.repeat(packs["origin"].to_numpy() << 32, counts)[kept] + cells["column"]
+        offsets, passed = run_offsets(rows), offsets_of(cells["weight"])
         in_prefix = passed[:-1] - passed[offsets][owners_of(offsets)] <= spare[rows]
-        members, blocks = np.unique([rows[in_prefix], blocks[cells][in_prefix]], axis=1)
+        members, blocks = np.unique([rows[in_prefix], cells["block"][in_prefix]], axis=1)
         return (
             sets.take(rows[offsets[:-1]])
             .append_column("blocks", as_lists(blocks, run_offsets(members)))
-            .append_column("columns", as_lists(columns[cells], offsets))
-            .append_column("weights", as_lists(weights, offsets))
+            .append_column("columns", as_lists(columns, offsets))
+            .append_column("weights", as_lists(cells["weight"].copy(), offsets))
         )
 
-    sets = originals.drop("digest").withColumn("group", _row_group(F.col("doc_id"), groups))
+    group = _row_group(F.col("doc_id"), groups).cast("int")
+    sets = originals.drop("digest").withColumn("group", group)
     return (
         shared.groupBy("group")
         .cogroup(sets.groupBy("group"))
@@ -304,8 +310,7 @@ def _placements(rows: DataFrame, bound: Fraction, tile_rows: int) -> DataFrame:
     )
     members = lookup_join(members, meetings, ["old", "band"], "inner")
     members = materialize(members.select("doc_id", "cells", "block").distinct(), "block-members")
-    parts = F.greatest(F.count("*") / tile_rows, 2 * F.sum("cells") / CELLS_PER_GROUP)
-    blocks = members.groupBy("block").agg(F.least(F.ceil(parts), F.count("*")).alias("parts"))
+    blocks = _cut_blocks(members, tile_rows)
     return (
         lookup_join(members, blocks, ["block"], "inner")
         .groupBy("doc_id")
@@ -313,17 +318,16 @@ def _placements(rows: DataFrame, bound: Fraction, tile_rows: int) -> DataFrame:
     )
 
 
+def _cut_blocks(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Each block's ``parts``: enough to bound its tiles, and to give it its share of the tasks."""
+    rows = F.col("rows")
+    blocks = members.groupBy("block").agg(F.count("*").alias("rows"), F.sum("cells").alias("cells"))
+    share = F.pow(rows, 2) / blocks.agg(F.sum(F.pow(rows, 2))).scalar()
+    for_balance = F.least(F.sqrt(4 * shuffle_partitions(members) * share), rows / MIN_TILE_ROWS)
+    parts = F.ceil(F.greatest(rows / tile_rows, F.col("cells") / CELLS_PER_PART, for_balance))
+    return blocks.select("block", F.least(parts, rows).alias("parts"))
+
+
 def _row_group(ids, groups: int):
     """A hash of ids that is the same for a Spark column and a numpy array."""
-    prime = 2**31 - 1
-    return (ids % prime + prime) * 1_103_515_245 % prime % groups
-
-
-def _pack(group: np.ndarray, **cells: np.ndarray) -> pa.RecordBatch:
-    """One row per group, with its cells as arrays."""
-    # Numpy sorts narrow integers by radix, which is several times faster.
-    narrow = np.min_scalar_type(-1 - np.abs(group).max(initial=0))
-    order = np.argsort(group.astype(narrow), kind="stable")
-    offsets = run_offsets(group[order])
-    packed = {name: as_lists(values[order], offsets) for name, values in cells.items()}
-    return pa.record_batch({"group": group[order[offsets[:-1]]], **packed})
+    return (ids % _PRIME + _PRIME) * 1_103_515_245 % _PRIME % groups
