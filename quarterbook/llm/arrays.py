@@ -67,6 +67,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in text_portions(batch["text"]):
             yield batch[portion]
+    # The worker may now lie idle beside others, and Arrow would hold on to all that it has used.
+    pa.default_memory_pool().release_unused()
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -40,12 +40,16 @@ def train_toxicity(
     labels = materialize(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "toxic-labels")
     toxic, total = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     sample = _sample(docs, labels, sample_rows // 2, sample_bytes // 2)
-    return ToxicityNetwork.train(
+    network = ToxicityNetwork.train(
         sample["text"].combine_chunks(),
         sample["toxic"].to_numpy(),
         settings,
         base_odds=(toxic + 0.5) / (total - toxic + 1),
     )
+    # Arrow would hold on to the memory of the training for the rest of the application.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return network
 
 
 def toxicity_score(network: ToxicityNetwork, text: str = "text") -> Column:

@@ -12,10 +12,11 @@ from quarterbook.llm.arrays import (
     from_lists,
     offsets_of,
     owners_of,
+    portions,
     ranges,
     text_portions,
 )
-from quarterbook.llm.words import Words, index_words, split_words
+from quarterbook.llm.words import Words, concat_words, index_words, split_words
 
 # In UTF-8 bytes, of a word with a space at each end. At most eight fit one integer.
 GRAM_SIZES = (3, 6)
@@ -25,6 +26,7 @@ MARKER_ODDS = 50.0
 MARKER_PRIOR = 1e-3
 
 _SPELLING_BYTES = 256 * 1024
+_COUNTED_WORDS = 100_000
 
 
 class Inputs(NamedTuple):
@@ -56,12 +58,7 @@ class Vocabulary:
     @classmethod
     def choose(cls, examples: Words, labels: np.ndarray, size: int) -> "Vocabulary":
         """Of both kinds, the ``size`` features that are likely markers or else most frequent."""
-        width = max(1, len(examples.distinct))
-        texts, words = np.divmod(
-            pc.unique(owners_of(examples.offsets) * width + examples.codes).to_numpy(), width
-        )
-        total = np.bincount(words, minlength=len(examples.distinct))
-        toxic = np.bincount(words[labels[texts] == 1], minlength=len(examples.distinct))
+        total, toxic = _texts_per_word(examples, labels)
         tally = pa.table({"gram": np.empty(0, np.uint64), "total": total[:0], "toxic": toxic[:0]})
         for portion in text_portions(examples.distinct, _SPELLING_BYTES):
             grams, offsets = _spell(examples.distinct[portion])
@@ -90,15 +87,33 @@ class Vocabulary:
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
+    parts = [_plain_words(texts[portion]) for portion in text_portions(texts)]
+    return parts[0] if len(parts) == 1 else concat_words(parts or [_plain_words(texts)])
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _plain_words(texts: pa.Array) -> Words:
     spaced = split_words(texts)
     parts = index_words(pc.split_pattern_regex(pc.utf8_lower(spaced.distinct), r"[^\pL\pM\pN]+"))
     codes, offsets = from_lists(as_lists(parts.codes, parts.offsets).take(spaced.codes))
     return Words(parts.distinct, codes, offsets[spaced.offsets])
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+def _texts_per_word(examples: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts each word occurs, and in how many toxic ones."""
+    width, lengths = len(examples.distinct), np.diff(examples.offsets)
+    total, toxic = np.zeros(width, np.int64), np.zeros(width, np.int64)
+    for some in portions(lengths, _COUNTED_WORDS):
+        codes = examples.codes[examples.offsets[some.start] : examples.offsets[some.stop]]
+        cells = owners_of(offsets_of(lengths[some])) * width + codes
+        texts, words = np.divmod(pc.unique(cells).to_numpy(), width)
+        total += np.bincount(words, minlength=width)
+        toxic += np.bincount(words[labels[some][texts] == 1], minlength=width)
+    return total, toxic
 
 
 def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Splitting batches of texts into words, so that work is done once per distinct word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +40,15 @@ def index_words(parts: pa.ListArray) -> Words:
     )
 
 
+def concat_words(parts: Sequence[Words]) -> Words:
+    """The texts of all parts, under one numbering of their words."""
+    merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+    numbers, firsts = merged.indices.to_numpy(), offsets_of([len(part.distinct) for part in parts])
+    codes = [numbers[first:][part.codes] for first, part in zip(firsts, parts)]
+    lengths = [np.diff(part.offsets) for part in parts]
+    return Words(merged.dictionary, np.concatenate(codes), offsets_of(np.concatenate(lengths)))
+
+
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``n`` words as sorted 64-bit hashes, with their offsets.
 
