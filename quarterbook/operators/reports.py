@@ -54,6 +54,24 @@ def operator_endpoints(expenses: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_amounts(expenses: DataFrame, grain: Grain = "row") -> DataFrame:
+    """Each operator's ``first_amount`` and ``last_amount``, of its first and its last quarter.
+
+    Single rows are the lowest of the one and the highest of the other. As their ids are not asked
+    for, the rows are reduced to quarters in a hash table and never sorted.
+    """
+    low, high = (F.sum, F.sum) if _is_by_quarter(grain) else (F.min, F.max)
+    return (
+        expenses.groupBy("cnpj", *PERIOD)
+        .agg(low("valor_despesas").alias("low"), high("valor_despesas").alias("high"))
+        .groupBy("cnpj")
+        .agg(
+            F.min_by("low", F.struct(*PERIOD)).try_cast(AMOUNT).alias("first_amount"),
+            F.max_by("high", F.struct(*PERIOD)).try_cast(AMOUNT).alias("last_amount"),
+        )
+    )
+
+
 def top_growth(
     expenses: DataFrame,
     operators: DataFrame,
@@ -66,16 +84,10 @@ def top_growth(
     Single rows are the lowest of the first quarter and the highest of the last. An operator
     whose first amount is not positive, or whose first or last is an outlier, is left out.
     """
-    low, high = (F.sum, F.sum) if _is_by_quarter(grain) else (F.min, F.max)
     first, last = F.col("primeira_despesa"), F.col("ultima_despesa")
     endpoints = (
-        expenses.groupBy("cnpj", *PERIOD)
-        .agg(low("valor_despesas").alias("low"), high("valor_despesas").alias("high"))
-        .groupBy("cnpj")
-        .agg(
-            F.min_by("low", F.struct(*PERIOD)).try_cast(AMOUNT).alias("primeira_despesa"),
-            F.max_by("high", F.struct(*PERIOD)).try_cast(AMOUNT).alias("ultima_despesa"),
-        )
+        endpoint_amounts(expenses, grain)
+        .withColumnsRenamed({"first_amount": "primeira_despesa", "last_amount": "ultima_despesa"})
         .where((first > 0) & in_range(first, bound) & in_range(last, bound))
     )
     growth = divide_to_cents((last - first) * 100, first).cast(AMOUNT)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.money import divide_to_cents
+from quarterbook.functions.money import divide_to_cents, growth_pct
 from quarterbook.operators import enrichment, history, reports, summary
 from quarterbook.schemas import PERIOD
 from quarterbook.sources.tables import read_table
@@ -101,8 +101,8 @@ def last_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two amounts that the growth report compares, and their growth, for every operator."""
-    endpoints = reports.operator_endpoints(_expenses(spark, data_dir))
-    return endpoints.select("cnpj", "first_amount", "last_amount", "growth_pct")
+    endpoints = reports.endpoint_amounts(_expenses(spark, data_dir))
+    return endpoints.withColumn("growth_pct", growth_pct("first_amount", "last_amount"))
 
 
 def first_and_last_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

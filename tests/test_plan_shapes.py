@@ -82,6 +82,12 @@ def test_the_outlier_bound_and_the_projection_reach_the_scan(plan_of):
     assert "ReadSchema: struct<cnpj:string,valor_despesas:decimal(20,2)>" in plan
 
 
+@pytest.mark.parametrize("query", [reports.endpoint_growth, reports.top_growth])
+def test_growth_reduces_the_rows_to_quarters_before_any_sort(plan_of, query):
+    steps = re.findall(r"^\(\d+\) (HashAggregate|Sort)", plan_of(query), re.MULTILINE)
+    assert steps[0] == "HashAggregate"
+
+
 def test_a_small_registry_is_broadcast(plan_of):
     assert "hashpartitioning" not in plan_of(transform.enrich)
 
