@@ -78,6 +78,17 @@ def given_name_swaps(key: bytes) -> dict[str, str]:
     return swaps
 
 
+def has_mention(text: Column) -> Column:
+    """Whether a text holds any personal data. A null text holds none.
+
+    Trying every kind at every word is slow. Only e-mail and IPv6 addresses can start like an
+    ordinary word, so such words are tried only in texts with the punctuation that those two need.
+    """
+    conspicuous = text.rlike(rf"(?=[\p{{Lu}}\d+(]){START}(?:{SHAPED}|{PERSON})")
+    punctuated = text.contains("@") | (text.contains(":") & text.rlike(f":{_HEXTET}:"))
+    return F.coalesce(conspicuous | (punctuated & text.rlike(f"{START}(?:{SHAPED})")), F.lit(False))
+
+
 def kind_of(mention: Column) -> Column:
     """The name of a mention's kind."""
     shaped = (

@@ -33,6 +33,7 @@ from quarterbook.llm.personal_entities import (
     START,
     Kind,
     given_name_swaps,
+    has_mention,
     interleave,
     kind_of,
 )
@@ -49,7 +50,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     Places count code points of the new text from 0.
     """
-    personal = F.coalesce(F.col("text").rlike(f"{START}(?:{SHAPED}|{PERSON})"), F.lit(False))
+    personal = has_mention(F.col("text"))
     flagged = docs.where(personal).select(
         F.monotonically_increasing_id().alias("row"),
         _document_pattern().alias("pattern"),

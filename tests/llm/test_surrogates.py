@@ -7,7 +7,7 @@ import re
 import pytest
 
 from quarterbook.llm import surrogates
-from quarterbook.llm.personal_entities import GIVEN_NAMES
+from quarterbook.llm.personal_entities import GIVEN_NAMES, PERSON, SHAPED, START, has_mention
 from tests.building import evaluate, frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_odd_rows
@@ -101,6 +101,14 @@ def test_clean_texts_and_other_columns_are_untouched(docs, replaced):
     assert_same_rows(replaced.where(clean).drop("entities"), docs.where(clean))
 
 
+def test_the_quick_search_agrees_with_trying_every_kind_at_every_word(spark):
+    lines = [re.sub(r"[][]", "", text) for text in MARKED[:-1]] + ["at fe:ab::cd, 山川@邮件.中国"]
+    texts = [line[at : at + n] for line in lines for at in range(len(line)) for n in (9, 16, 30)]
+    expected = evaluate(spark, lambda text: text.rlike(f"{START}(?:{SHAPED}|{PERSON})"), texts)
+    assert set(expected) == {True, False}
+    assert evaluate(spark, has_mention, [*texts, "", None]) == [*expected, False, False]
+
+
 def test_the_plan_runs_no_python(replaced, capsys):
     replaced.explain()
     assert not re.search("Python|Pandas|MapInArrow", capsys.readouterr().out)
