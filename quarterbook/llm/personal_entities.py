@@ -7,6 +7,7 @@ is written out in the format of each mention.
 
 import hmac
 from collections.abc import Callable
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -47,6 +48,11 @@ START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9a-fA-F]{1,4}+"
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
+# Grouped by initial, so that only a few names are tried at any one place.
+_ANY_GIVEN = "|".join(
+    f"{initial}(?:{'|'.join(name[1:] for name in names)})"
+    for initial, names in groupby(sorted([*_GIVEN, *map(str.upper, _GIVEN)]), lambda name: name[0])
+)
 _TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
 NAME_WORD = (
     rf"(?!{_TITLE}|(?i:{'|'.join(NOT_NAMES.split())}){END})"
@@ -55,7 +61,7 @@ NAME_WORD = (
 _BETWEEN_NAMES = rf"(?: \p{{Lu}}\.| (?:{'|'.join(PARTICLES.split())}))?[ -]"
 # A title or a known given name starts a person's name, which is group 1.
 PERSON = (
-    rf"(?=\p{{Lu}})(?:{_TITLE}|(?=(?:{'|'.join([*_GIVEN, *map(str.upper, _GIVEN)])}){END}))"
+    rf"(?=\p{{Lu}})(?:{_TITLE}|(?=(?:{_ANY_GIVEN}){END}))"
     rf"({NAME_WORD}(?:{_BETWEEN_NAMES}{NAME_WORD}){{0,3}})"
 )
 
@@ -81,12 +87,15 @@ def given_name_swaps(key: bytes) -> dict[str, str]:
 def has_mention(text: Column) -> Column:
     """Whether a text holds any personal data. A null text holds none.
 
-    Trying every kind at every word is slow. Only e-mail and IPv6 addresses can start like an
-    ordinary word, so such words are tried only in texts with the punctuation that those two need.
+    Trying every kind at every word is slow. So names are tried only at capital letters, numbers
+    only in texts with a digit, and e-mail and IPv6 addresses only in texts with their punctuation.
     """
-    conspicuous = text.rlike(rf"(?=[\p{{Lu}}\d+(]){START}(?:{SHAPED}|{PERSON})")
+    shaped = f"{START}(?:{SHAPED})"
     punctuated = text.contains("@") | (text.contains(":") & text.rlike(f":{_HEXTET}:"))
-    return F.coalesce(conspicuous | (punctuated & text.rlike(f"{START}(?:{SHAPED})")), F.lit(False))
+    address = punctuated & text.rlike(shaped)
+    number = text.rlike(r"\d") & text.rlike(rf"(?=[A-Z\d+(]){shaped}")
+    name = text.rlike(rf"\p{{Lu}}(?<=(?={START}{PERSON}).)")
+    return F.coalesce(address | number | name, F.lit(False))
 
 
 def kind_of(mention: Column) -> Column:

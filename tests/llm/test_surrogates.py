@@ -109,6 +109,13 @@ def test_the_quick_search_agrees_with_trying_every_kind_at_every_word(spark):
     assert evaluate(spark, has_mention, [*texts, "", None]) == [*expected, False, False]
 
 
+def test_every_known_given_name_is_found_but_only_as_a_whole_word(spark):
+    names = " ".join(GIVEN_NAMES.values()).split()
+    assert all(evaluate(spark, has_mention, [*names, *map(str.upper, names)]))
+    parts = [text for name in names for text in (f"{name}x", f"x{name}", name.lower())]
+    assert not any(evaluate(spark, has_mention, parts))
+
+
 def test_the_plan_runs_no_python(replaced, capsys):
     replaced.explain()
     assert not re.search("Python|Pandas|MapInArrow", capsys.readouterr().out)
