@@ -34,6 +34,12 @@ NOT_NAMES = "and at by for from has in is of on said the to was with"
 PARTICLES = "da de del della di do dos du van von"
 # Endings that show a name's gender, and that an invented name therefore keeps.
 GENDER_ENDINGS = "a o ska ski ова ов ева ев ина ин ская ский а я α η ου ας ης ος"
+# Words for a street, by their place: after its name, before it, or joined to its end.
+STREET_AFTER = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street"
+STREET_BEFORE = "Avenida Avenue Boulevard Calle Piazza Rua Rue Travessa"
+STREET_JOINED = "allee gasse platz strasse straße weg"
+# Endings of the names of settings that hold a credential.
+CREDENTIAL_NAMES = "key passwd password secret token"
 # The vowels and consonants that invented words are made of, by script.
 ALPHABETS = {
     "Arabic": ("اوي", "بتجحدرسشعفقكلمنه"),
@@ -65,14 +71,27 @@ PERSON = (
     rf"({NAME_WORD}(?:{_BETWEEN_NAMES}{NAME_WORD}){{0,3}})"
 )
 
+_AFTER, _BEFORE, _JOINED, _PARTICLE, _SETTING = (
+    f"(?iu:{'|'.join(words.split())})"
+    for words in (STREET_AFTER, STREET_BEFORE, STREET_JOINED, PARTICLES, CREDENTIAL_NAMES)
+)
+_HOUSE, _PROPER = r"[1-9]\d{0,4}+[A-Za-z]?", r"\p{Lu}[\p{L}\p{M}]{1,40}"
+_NAMED_STREET = rf"{_BEFORE}(?:(?: {_PARTICLE})? {_PROPER}+){{1,3}}"
+_STREET_WORD = rf"(?:{START}(?:{_AFTER}|{_BEFORE}|{_PARTICLE})|{_JOINED}){END}"
+_ASSIGNED, _KEY_CHAR = r"""[=:] {0,3}["']?""", r"[\w+/-]"
+
 
 class Kind(NamedTuple):
-    """``value`` reads a mention, ``invent`` takes (value, seed), ``write`` (mention, surrogate)."""
+    """``value`` reads a mention, ``invent`` takes (value, seed), ``write`` (mention, surrogate).
+
+    ``context`` must hold where a mention starts, for kinds that their shape does not give away.
+    """
 
     pattern: str | None
     value: Callable[[Column], Column]
     invent: Callable[[Column, Column], Column]
     write: Callable[[Column, Column], Column]
+    context: str = ""
 
 
 def given_name_swaps(key: bytes) -> dict[str, str]:
@@ -88,21 +107,22 @@ def has_mention(text: Column) -> Column:
     """Whether a text holds any personal data. A null text holds none.
 
     Trying every kind at every word is slow. So names are tried only at capital letters, numbers
-    only in texts with a digit, and e-mail and IPv6 addresses only in texts with their punctuation.
+    and streets only in texts with a digit, and the other kinds in texts with their punctuation.
     """
     shaped = f"{START}(?:{SHAPED})"
-    punctuated = text.contains("@") | (text.contains(":") & text.rlike(f":{_HEXTET}:"))
+    telling = text.rlike(f":{_HEXTET}:|{_ASSIGNED}{_KEY_CHAR}{{16}}")
+    punctuated = text.contains("@") | ((text.contains(":") | text.contains("=")) & telling)
     address = punctuated & text.rlike(shaped)
-    number = text.rlike(r"\d") & text.rlike(rf"(?=[A-Z\d+(]){shaped}")
+    number = text.rlike(r"\d") & text.rlike(rf"(?=[\p{{Lu}}\d+(]){shaped}")
     name = text.rlike(rf"\p{{Lu}}(?<=(?={START}{PERSON}).)")
     return F.coalesce(address | number | name, F.lit(False))
 
 
 def kind_of(mention: Column) -> Column:
-    """The name of a mention's kind."""
+    """The name of a mention's kind. Kinds that their shape alone gives away come first."""
     shaped = (
         F.when(mention.rlike(rf"^(?:{kind.pattern})\z"), name)
-        for name, kind in KINDS.items()
+        for name, kind in sorted(KINDS.items(), key=lambda item: bool(item[1].context))
         if kind.pattern
     )
     given = F.when(F.lower(mention).isin([name.lower() for name in _GIVEN]), "given_name")
@@ -165,12 +185,32 @@ def _invent_address(value: Column, seed: Column) -> Column:
 
 def _invent_hexadecimal(value: Column, seed: Column) -> Column:
     def replace(char: Column, place: Column) -> Column:
-        choices = F.when(char.rlike(r"\d"), "0123456789").when(char != ":", "abcdef")
+        choices = F.when(char.rlike(r"\d"), "0123456789").when(char.rlike("[a-f]"), "abcdef")
         return _pick(choices.otherwise(char), seed, place)
 
     return F.array_join(F.transform(_chars(value), replace), "")
 
 
+def _invent_credential(value: Column, seed: Column) -> Column:
+    hexadecimal = ~value.rlike("[g-z]")
+    return F.when(hexadecimal, _invent_hexadecimal(value, seed)).otherwise(look_alike(value, seed))
+
+
+def _house_and_street(mention: Column) -> Column:
+    """The address with a bar for each word such as "Street", however that is abbreviated."""
+    return F.regexp_replace(F.lower(mention), _STREET_WORD, "|")
+
+
+def _invent_street(value: Column, seed: Column) -> Column:
+    """Another name, and a house number that does not start with 0."""
+    return F.regexp_replace(look_alike(value, seed), r"(?<!\d)0", "1")
+
+
+def _write_street(mention: Column, surrogate: Column) -> Column:
+    kept = F.regexp_extract_all(F.lower(mention), F.lit(_STREET_WORD), 0)
+    return _in_case(mention, interleave(F.split(surrogate, r"\|"), kept))
+
+
 def _invent_card(value: Column, seed: Column) -> Column:
     """The same network digit, and a last digit that passes the Luhn test if the original does."""
 
@@ -231,6 +271,13 @@ KINDS = {
         _invent_email,
         _in_case,
     ),
+    "credential": Kind(
+        rf"(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z]){_KEY_CHAR}{{16,}}+{END}",
+        F.lower,
+        _invent_credential,
+        _in_case,
+        context=rf"""(?={_KEY_CHAR}{{16}})(?<={_SETTING}["']? {{0,3}}{_ASSIGNED})""",
+    ),
     "iban": Kind(
         rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2}}(?: ?\d{{4}}){{1,5}}(?: ?\d{{1,3}})?{END}",
         _symbols,
@@ -264,7 +311,15 @@ KINDS = {
         look_alike,
         _in_layout(_subscriber_digits),
     ),
+    "street_address": Kind(
+        rf"(?:(?=\d)(?<!\d[.,:-]){_HOUSE}(?:(?: {_PROPER}+){{1,3}} (?=\p{{Lu}}){_AFTER}"
+        rf"|,? {_NAMED_STREET})|(?=\p{{Lu}})(?:{_NAMED_STREET},?|{_PROPER}{_JOINED}) {_HOUSE}"
+        rf"(?![ .-]\d)){END}",
+        _house_and_street,
+        _invent_street,
+        _write_street,
+    ),
     "given_name": Kind(None, F.lower, _invent_name, _in_case),
     "name": Kind(None, F.lower, _invent_name, _in_case),
 }
-SHAPED = "|".join(kind.pattern for kind in KINDS.values() if kind.pattern)
+SHAPED = "|".join(kind.context + kind.pattern for kind in KINDS.values() if kind.pattern)

@@ -1,9 +1,9 @@
 """Replacing personal data by keyed surrogates, with DataFrame functions only.
 
-Names, e-mail and IP addresses, and phone, card, account and social security numbers each get a
-stand-in of the same kind, format, script and gender. Across the whole corpus, mentions of one
-entity get the same stand-in and different entities different ones. Once a document names a person,
-every other use of those name words in it is replaced as well.
+Names, street, e-mail and IP addresses, credentials, and phone, card, account and social security
+numbers each get a stand-in of the same kind, format, script and gender. Across the whole corpus,
+mentions of one entity get the same stand-in and different entities different ones. Once a document
+names a person, every other use of those name words in it is replaced as well.
 
 Surrogates come from an HMAC of the value, so they cannot be traced back without the key. A
 proposal that equals a real value or another entity's surrogate is drawn again. Known given names

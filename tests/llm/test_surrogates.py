@@ -1,4 +1,4 @@
-"""Surrogates for personal data. Every name, address and number here is made up for the test."""
+"""Surrogates for personal data. Every name, address, number and key is made up for the test."""
 
 import hmac
 import ipaddress
@@ -22,9 +22,18 @@ MARKED = [
     "[Maria] [Quimby] met Mr. [Okonkwo]. Later [QUIMBY] and [John] [O'Brien]-[Lee] left.",
     "[Анна] [Петрова], [Иван] [Петров] и [Ελένη] [Παππά]",
     "[Ana] da [Quillon], [Paul] F. [Zorn] at 12:30:45 from [2001:db8::8a2e:370]",
+    "At [221B Quill Street], or [221B QUILL ST]. Then [Lindenstraße 12] and [7, rue Zorn Vela].",
+    "Na [Rua dos Lírios, 1500] ou na [Avenida do Norte 8]; Ulmenweg [415-555-0134]",
+    'token = "[1234567890123abcdef0]", API_KEY=[zq_Test4xw9Lm2Pq7Rv]',
+    '{"secret": "[ab00-11cd-22ef-33ab]"}',
     "filler " * 50_000 + "[10.0.200.31]",
 ]
-CLEAN = [*ODD_TEXTS, "Version 2.0.1.5.7 of 2024-01-15, pi 3.14159265358979323, 999.1.1.1, Quimby"]
+CLEAN = [
+    *ODD_TEXTS,
+    "Version 2.0.1.5.7 of 2024-01-15, pi 3.14159265358979323, 999.1.1.1, Quimby",
+    "commit = 9f3c1e7a5b2d4c6e8a0b, key = a_setting_without_digits, token: 12",
+    "Wall Street fell 3 points on a 2 Hour drive, and 1.5 Main Street shops closed",
+]
 
 
 def shape(text):
@@ -73,6 +82,7 @@ def test_mentions_of_one_entity_stay_one_entity(new):
 
     assert new["Jo.Doe7@mail.example.com"].lower() == new["jo.doe7@mail.example.com"]
     assert new["QUIMBY"] == new["Quimby"].upper()
+    assert new["221B QUILL ST"] + "REET" == new["221B Quill Street"].upper()
     assert digits("+1 (415) 555-0134") == "1" + digits("415-555-0134")
     assert digits("+33 6 12 34 56 78") == "33" + digits("06 12 34 56 78")[1:]
     assert digits("4111 1111 1111 1111") == new["4111111111111111"]
@@ -87,6 +97,18 @@ def test_names_keep_gender_and_script(new):
     assert re.fullmatch(r"[а-я]+@[а-я]+\.рф", new["иван@почта.рф"])
 
 
+def test_streets_keep_only_the_words_that_make_them_streets(new):
+    assert re.fullmatch(r"[1-9]\d\d[A-Z] (?!Quill)\w{5} Street", new["221B Quill Street"])
+    assert re.fullmatch(r"(?!Linden)\w{6}straße [1-9]\d", new["Lindenstraße 12"])
+    assert re.fullmatch(r"[1-9], rue (?!Zorn)\w{4} \w{4}", new["7, rue Zorn Vela"])
+    assert re.fullmatch(r"Rua dos (?!Lírios)\w{6}, [1-9]\d{3}", new["Rua dos Lírios, 1500"])
+
+
+def test_hexadecimal_credentials_stay_hexadecimal(new):
+    for credential in ("1234567890123abcdef0", "ab00-11cd-22ef-33ab"):
+        assert re.fullmatch("[0-9a-f-]+", new[credential])
+
+
 def test_numbers_stay_valid(new):
     ipaddress.IPv4Address(new["10.0.200.31"])
     card = [int(digit) for digit in reversed(new["4111111111111111"])]
