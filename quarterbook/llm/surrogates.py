@@ -38,6 +38,7 @@ from quarterbook.llm.personal_entities import (
     kind_of,
 )
 from quarterbook.operators.joins import lookup_join
+from quarterbook.partitioning import fits_broadcast
 from quarterbook.sources.workspace import materialize
 
 ENTITIES = "array<struct<kind: string, start: bigint, length: bigint>>"
@@ -72,6 +73,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Add to distinct ``(kind, value)`` rows a ``surrogate`` that is no other row's, nor a value.
 
     Entities that propose the same surrogate compete: the least wins and the others draw again.
+    Once those are few enough to broadcast, the taken values are only scanned and not shuffled.
     """
     waiting = materialize(entities, "personal-entities")
     real = waiting.where("kind != 'given_name'").select(F.col("value").alias("surrogate"))
@@ -79,6 +81,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     for draw in count():
         proposals = materialize(_proposals(waiting, key, draw), "surrogate-proposals")
         taken = real.union(settled.select("surrogate"))
+        if fits_broadcast(proposals):
+            taken = taken.join(F.broadcast(proposals), "surrogate", "left_semi")
         # Those already taken have no kind, which sorts first.
         winners = (
             proposals.unionByName(taken, allowMissingColumns=True)

@@ -143,11 +143,13 @@ def test_the_plan_runs_no_python(replaced, capsys):
     assert not re.search("Python|Pandas|MapInArrow", capsys.readouterr().out)
 
 
-def test_surrogates_stay_distinct_when_their_space_is_crowded(spark):
+def test_surrogates_stay_distinct_when_their_space_is_crowded(spark, request):
     values = [f"{number:02d}" for number in range(60)]
     entities = frame(spark, "kind string, value string", [("phone", value) for value in values])
-    assigned = [row.surrogate for row in surrogates.assign_surrogates(entities, KEY).collect()]
-    assert len(assigned) == len(set(assigned) - set(values)) == 60
+    assigned = surrogates.assign_surrogates(entities, KEY).collect()
+    assert len(assigned) == len({row.surrogate for row in assigned} - set(values)) == 60
+    request.getfixturevalue("without_broadcast")
+    assert_same_rows(surrogates.assign_surrogates(entities, KEY), assigned)
 
 
 @pytest.mark.parametrize("key", [KEY, KEY * 3])
