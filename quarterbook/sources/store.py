@@ -68,6 +68,11 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {path}")
         return cls(spark, path, StructType.fromJson(manifest.schema), manifest.partition_by)
 
+    @staticmethod
+    def is_published(spark: SparkSession, path: str) -> bool:
+        """Whether any write to a table at ``path`` has been completed."""
+        return _latest_manifest(Folder(spark, path)).version > 0
+
     def manifest(self) -> Manifest:
         """The current version. A table that was never written is version 0 and empty."""
         return _latest_manifest(self._folder)

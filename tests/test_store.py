@@ -31,6 +31,8 @@ def test_a_published_table_can_be_opened_by_its_path_alone(spark, table, out):
     assert (opened.schema, opened.partition_by) == (table.schema, ("ano",))
     with pytest.raises(FileNotFoundError):
         StoredTable.open(spark, f"{out}/elsewhere")
+    assert StoredTable.is_published(spark, out)
+    assert not StoredTable.is_published(spark, f"{out}/elsewhere")
 
 
 def test_a_stream_that_lost_its_progress_is_refused(table):
