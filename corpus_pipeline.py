@@ -4,12 +4,20 @@ Every stage takes all that the one before it kept. All but the last return the c
 ``documents`` and drop any others. Odd rows fare as each operator's module says.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm import jaccard_join, queries, surrogates, toxicity
 from quarterbook.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
-from quarterbook.sources.workspace import fresh_folder, save
+from quarterbook.session import build_session
+from quarterbook.sources.filesystem import Folder
+from quarterbook.sources.store import StoredTable
+from quarterbook.sources.workspace import discard_scratch, fresh_folder
+
+INPUT_RECORD = "_input.json"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +57,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, saving each result in the shared folder for the next."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each result below ``folder`` for the next.
+
+    Without a folder, a new one is made in the shared folder. Given that of an interrupted run, the
+    stages that it finished are not run again, so the input must not have changed in between.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    folder = folder or fresh_folder(spark, "corpus")
+    _reserve(Folder(spark, folder), Folder(spark, sf_dir).qualified_path())
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not StoredTable.is_published(spark, path):
+            rows = stage(spark, docs, sf_dir)
+            StoredTable(spark, path, rows.schema).replace(rows)
+        docs = StoredTable.open(spark, path).read()
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, or finish an interrupted run."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with the tables documents and labels")
+    parser.add_argument("out", help="the folder for the result of every stage")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    try:
+        encoded = run(spark, options.tables, options.out)
+    finally:
+        discard_scratch(spark)
+    totals = F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
+    encoded.groupBy("source").agg(*totals).orderBy(F.desc("tokens")).show()
+
+
+def _reserve(folder: Folder, tables: str) -> None:
+    """Tie the folder to one input, so that a run never continues from the stages of another."""
+    if not folder.holds(INPUT_RECORD):
+        folder.publish_json(INPUT_RECORD, tables)
+    if (earlier := folder.read_json(INPUT_RECORD)) != tables:
+        raise FileExistsError(f"{folder.path} holds a run over {earlier}, not over {tables}")
+
+
+if __name__ == "__main__":
+    main()
