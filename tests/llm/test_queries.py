@@ -71,6 +71,27 @@ def test_every_stage_takes_effect(spark, data_root):
     )
 
 
+def test_an_interrupted_run_continues_after_its_last_stage(spark, data_root, out, monkeypatch):
+    data_dir, started = f"{data_root}/sf0.001", []
+
+    def keep_ids(spark, docs, data_dir):
+        started.append("first")
+        return docs.select("doc_id")
+
+    def fail_once(spark, docs, data_dir):
+        started.append("second")
+        return docs.where(f"assert_true(doc_id < 100 OR {len(started) > 2}) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_ids), ("second", fail_once)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, data_dir, out)
+    finished = corpus_pipeline.run(spark, data_dir, out)
+    assert started == ["first", "second", "second"]
+    assert_same_rows(finished, read_corpus_table(spark, data_dir, "documents").select("doc_id"))
+    with pytest.raises(FileExistsError, match="holds a run over"):
+        corpus_pipeline.run(spark, f"{data_root}/sf0.01", out)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", "doc_id bigint, toxic int")):
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
