@@ -14,7 +14,7 @@ from quarterbook.functions.periods import has_calendar_period, utc_day
 from quarterbook.functions.text import operator_key
 from quarterbook.operators.consolidation import assess, with_amount, with_period
 from quarterbook.operators.joins import lookup_join
-from quarterbook.partitioning import computed_once
+from quarterbook.partitioning import computed_once, in_portions
 from quarterbook.schemas import FILING
 from quarterbook.sources.workspace import materialize, measured
 
@@ -32,17 +32,29 @@ def filed_rows(ledger: DataFrame) -> DataFrame:
     return with_amount(keyed).select(*FILED_ROW_COLUMNS)
 
 
-def current_sums(ledger: DataFrame, keys: Sequence[Column], *sums: Column) -> DataFrame:
+def current_sums(
+    ledger: DataFrame, keys: Sequence[Column], *sums: Column, fine_keys: bool = False
+) -> DataFrame:
     """Aggregates per filing and ``keys`` over the rows that no later delivery has replaced.
 
-    Both may use the columns that ``assess`` adds. Every delivery is summed first, so only sums are
-    shuffled. To leave rows out, give them a null key: they still tell when a filing was replaced.
+    Both may use the columns that ``assess`` adds. Every delivery is summed first, so only the sums
+    of an operator's year meet in one task, where they can be grouped further without a shuffle.
+    To leave rows out, give them a null key: they still tell when a filing was replaced.
+
+    ``fine_keys`` says that most rows have keys of their own, and are best summed in portions.
     """
     rows = assess(with_period(ledger)).withColumn("operator_id", operator_key("reg_ans"))
+    if fine_keys:
+        named = dict(zip(rows.select(*keys).columns, keys))
+        rows, keys = in_portions(rows.withColumns(named), *FILING, *named), list(named)
     summed = rows.groupBy(*FILING, "received_at", *keys).agg(*sums)
-    summed = materialize(summed, "delivery-sums").where(belongs_to_filing())
-    latest = summed.groupBy(*FILING).agg(F.max("received_at").alias("received_at"))
-    return lookup_join(summed, measured(latest, "latest-deliveries"), latest.columns, "left_semi")
+    summed = computed_once(summed) if fine_keys else materialize(summed, "delivery-sums")
+    return (
+        in_portions(summed.where(belongs_to_filing()), "operator_id", "ano")
+        .withColumn("is_current", _is_latest())
+        .where("is_current")
+        .drop("is_current")
+    )
 
 
 def merge_deliveries(stored: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -97,6 +109,11 @@ def restatements(totals: DataFrame) -> DataFrame:
     )
 
 
+def _is_latest() -> Column:
+    """Whether a sum or a delivery has the greatest ``received_at`` of its filing."""
+    return F.col("received_at") == F.max("received_at").over(Window.partitionBy(*FILING))
+
+
 def _latest(deliveries: DataFrame) -> DataFrame:
     """Each filing's deliveries with the greatest ``received_at``; cut before the shuffle too."""
     recency = F.rank().over(Window.partitionBy(*FILING).orderBy(F.desc("received_at")))
