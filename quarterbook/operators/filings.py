@@ -67,9 +67,13 @@ def merge_deliveries(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         arriving.withColumn("arriving", F.lit(True))
     )
     origin = [*FILING, "source_file", "received_at"]
-    deliveries = rows.groupBy(origin).agg(F.bool_or("arriving").alias("arriving"))
-    current = measured(_latest(deliveries), "current-deliveries")
-    return lookup_join(rows, current, [*origin, "arriving"], "left_semi").select(stored.columns)
+    deliveries = rows.select(*origin, "arriving").distinct()
+    is_taken_side = F.col("arriving") == F.max("arriving").over(Window.partitionBy(origin))
+    judged = deliveries.withColumn("is_current", _is_latest() & is_taken_side)
+    # Usually far fewer deliveries are replaced than kept, so the rows can stay where they are.
+    replaced = measured(judged.where(~F.col("is_current")).drop("is_current"), "replaced")
+    kept = lookup_join(rows.dropna(subset=origin), replaced, replaced.columns, "left_anti")
+    return kept.select(stored.columns)
 
 
 def delivery_totals(ledger: DataFrame) -> DataFrame:
@@ -112,9 +116,3 @@ def restatements(totals: DataFrame) -> DataFrame:
 def _is_latest() -> Column:
     """Whether a sum or a delivery has the greatest ``received_at`` of its filing."""
     return F.col("received_at") == F.max("received_at").over(Window.partitionBy(*FILING))
-
-
-def _latest(deliveries: DataFrame) -> DataFrame:
-    """Each filing's deliveries with the greatest ``received_at``; cut before the shuffle too."""
-    recency = F.rank().over(Window.partitionBy(*FILING).orderBy(F.desc("received_at")))
-    return deliveries.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")

@@ -2,6 +2,7 @@
 
 import math
 import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,8 +19,13 @@ SMALL_WRITE_BYTES = 4 * 1024 * 1024
 BYTES_PER_PORTION = 4 * 1024 * 1024
 # Beyond this number portions grow instead, unless the session asks for more shuffle partitions.
 MAX_PORTIONS = 20_000
+# How many partitions a task writes side by side, and how much Parquet it buffers for each.
+MAX_OPEN_FILES = 48
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 _SETTINGS_LOCK = threading.Lock()
+_WRITES_LOCK = threading.Lock()
+_writes_by_session = Counter()
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -79,6 +85,38 @@ def gather_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
     return rows
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes within the block keep a file open for each partition.
+
+    Otherwise a task holds and sorts all its rows first; now it does so only with the rows that are
+    left once it has ``MAX_OPEN_FILES``. The session's setting is restored when its last such block
+    ends, and a number that the session has chosen itself is respected.
+    """
+    setting, session = "spark.sql.maxConcurrentOutputFileWriters", spark._jsparkSession
+    with _WRITES_LOCK:
+        is_ours = session in _writes_by_session or spark.conf.get(setting, None) is None
+        if is_ours:
+            spark.conf.set(setting, MAX_OPEN_FILES)
+            _writes_by_session[session] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _WRITES_LOCK:
+                _writes_by_session[session] -= 1
+                if not _writes_by_session[session]:
+                    del _writes_by_session[session]
+                    spark.conf.unset(setting)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write a new Parquet folder, in memory that does not depend on how many rows a task has."""
+    options = {"parquet.block.size": ROW_GROUP_BYTES} if partition_by else {}
+    with unsorted_writes(rows.sparkSession):
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Give the streams that first start within the block ``count`` state partitions for good.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.partitioning import gather_for_writing
+from quarterbook.partitioning import gather_for_writing, write_parquet
 from quarterbook.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -180,7 +180,7 @@ class StoredTable:
         if "id" in self.schema.names and "id" not in rows.columns:
             rows = rows.withColumn("id", next_ids(self.read()))
         rows = rows.to(self.schema)
-        rows.write.parquet(f"{self._folder.path}/load={number}", partitionBy=self.partition_by)
+        write_parquet(rows, f"{self._folder.path}/load={number}", self.partition_by)
         return self._data_folders(f"load={number}")
 
     def _data_folders(self, load: str) -> list[str]:

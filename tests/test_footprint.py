@@ -5,7 +5,8 @@ from decimal import Decimal
 import pytest
 
 from quarterbook import partitioning
-from quarterbook.operators import accounts
+from quarterbook.operators import accounts, filings
+from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workspace import save
 from tests.building import frame, ledger_row
 from tests.comparing import assert_same_rows
@@ -42,6 +43,19 @@ def deep_ledger(spark):
     return frame(spark, "ledger_rows", rows)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Make every write take the path that it takes for many rows."""
+    monkeypatch.setattr(partitioning, "SMALL_WRITE_BYTES", 0)
+
+
+def memory_of_writes(stages) -> int:
+    """The bytes of sort buffers and hash tables in the stages that write straight from a scan."""
+    writes = [stage for stage in stages if stage.outputRecords() and not stage.shuffleReadRecords()]
+    assert writes
+    return sum(stage.peakExecutionMemory() for stage in writes)
+
+
 def shuffled_rows(stages) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
@@ -74,3 +88,38 @@ def test_a_parent_is_found_past_skipped_levels_and_other_branches(spark):
     assert_same_rows(found["account", "own_total", "children_total", "child_count"], expected)
     assert accounts.rollup_differences(ledger.where("cd_conta_contabil = '4'")).isEmpty()
     assert accounts.rollup_differences(ledger.limit(0)).isEmpty()
+
+
+def test_a_merge_shuffles_no_rows_when_few_filings_are_replaced(spark, out, stages_of, configure):
+    rows = [ledger_row(f"{n}/1T2024.csv", str(n), day=n / 7) for n in range(2000)] * 10
+    stored = save(filings.filed_rows(frame(spark, "ledger_rows", rows)).coalesce(1), f"{out}/old")
+    later = frame(spark, "ledger_rows", [ledger_row(operator="7", day=999)])
+    arriving = save(filings.filed_rows(later), f"{out}/new")
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    stages = stages_of(lambda: save(filings.merge_deliveries(stored, arriving), f"{out}/merged"))
+    assert spark.read.parquet(f"{out}/merged").count() == len(rows) - 10 + 1
+    assert shuffled_rows(stages) < len(rows) / 2
+
+
+def test_a_table_is_written_by_period_without_sorting(spark, out, stages_of, as_if_large):
+    table = StoredTable(spark, out, "id bigint, ano bigint", ["ano"])
+    rows = spark.range(100).selectExpr("id", "id % 5 AS ano")
+    assert memory_of_writes(stages_of(lambda: table.append(rows))) == 0
+    assert_same_rows(table.read(), rows)
+
+
+def test_more_partitions_than_open_files_lose_nothing(spark, out, as_if_large, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_OPEN_FILES", 2)
+    table = StoredTable(spark, out, "id bigint, ano bigint", ["ano"])
+    rows = spark.range(0, 100, numPartitions=1).selectExpr("id", "nullif(id % 5, 0) AS ano")
+    table.append(rows)
+    assert_same_rows(table.read(), rows)
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with partitioning.unsorted_writes(spark):
+        with partitioning.unsorted_writes(spark):
+            pass
+        assert spark.conf.get(setting) == str(partitioning.MAX_OPEN_FILES)
+    assert spark.conf.get(setting, None) is None
