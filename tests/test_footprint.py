@@ -56,6 +56,14 @@ def memory_of_writes(stages) -> int:
     return sum(stage.peakExecutionMemory() for stage in writes)
 
 
+def memory_before_shuffles(stages) -> int:
+    """The same in the stages that shuffle straight from a scan, whose tasks get whole splits."""
+    shuffling = (stage for stage in stages if stage.shuffleWriteRecords())
+    first = [stage for stage in shuffling if not stage.shuffleReadRecords()]
+    assert first
+    return sum(stage.peakExecutionMemory() for stage in first)
+
+
 def shuffled_rows(stages) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
@@ -123,3 +131,9 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
             pass
         assert spark.conf.get(setting) == str(partitioning.MAX_OPEN_FILES)
     assert spark.conf.get(setting, None) is None
+
+
+def test_balances_are_summed_only_in_portions(deep_ledger, stages_of, without_broadcast):
+    stages = stages_of(lambda: accounts.balance_breaks(deep_ledger).collect())
+    assert memory_before_shuffles(stages) == 0
+    assert shuffled_rows(stages) <= 2 * deep_ledger.count()
