@@ -77,11 +77,15 @@ REGISTRY_BY_POSITION = FileFormat(record_width=len(REGISTRY_COLUMNS))
 
 
 def scan_files(files: DataFrame, file_format: FileFormat, entries_only: bool = False) -> DataFrame:
-    """Scan ``(file_path, content)`` rows."""
+    """Scan ``(file_path, content)`` rows. Files with other endings reach Python by name only."""
 
     def scan(path: str, content: bytes) -> Iterator[dict]:
         return _scan_file(path, partial(io.BytesIO, content), [file_format], entries_only)
 
+    if file_format.extensions:
+        endings = F.lit(list(file_format.extensions))
+        is_taken = F.exists(endings, lambda ending: F.lower("file_path").endswith(ending))
+        files = files.withColumn("content", F.when(is_taken, F.col("content")))
     return expand_files(files.select("file_path", "content"), scan, SCAN_SCHEMA)
 
 

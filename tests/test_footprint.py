@@ -6,9 +6,10 @@ import pytest
 
 from quarterbook import partitioning
 from quarterbook.operators import accounts, filings
+from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workspace import save
-from tests.building import frame, ledger_row
+from tests.building import frame, ledger_row, workbook
 from tests.comparing import assert_same_rows
 
 
@@ -137,3 +138,18 @@ def test_balances_are_summed_only_in_portions(deep_ledger, stages_of, without_br
     stages = stages_of(lambda: accounts.balance_breaks(deep_ledger).collect())
     assert memory_before_shuffles(stages) == 0
     assert shuffled_rows(stages) <= 2 * deep_ledger.count()
+
+
+def test_only_workbooks_are_sent_to_python_for_a_workbook_scan(spark, monkeypatch):
+    book, sent, expand_files = workbook(["a"], ["1"]), [], scans.expand_files
+
+    def recording(files, *rest):
+        sent.extend(files.collect())
+        return expand_files(files, *rest)
+
+    monkeypatch.setattr(scans, "expand_files", recording)
+    files = frame(spark, "filing_files", [("a.XLSX", book), ("b.csv", b"a;b")])
+    entries = scans.scan_files(files, scans.WORKBOOK).where("is_entry")
+    expected = [("a.XLSX", 1, None), ("b.csv", None, "name does not end in .xls or .xlsx")]
+    assert_same_rows(entries.select("file_path", "record_count", "skip_reason"), expected)
+    assert_same_rows(sent, [("a.XLSX", book), ("b.csv", None)])
