@@ -28,7 +28,8 @@ def expand_files(
     name_column = carried.names[0]
 
     def expand_batch(batch: pa.RecordBatch) -> Iterator[dict]:
-        for file in batch.to_pylist():
+        for index in range(batch.num_rows):
+            (file,) = batch.slice(index, 1).to_pylist()
             content = file.pop("content")
             yield from (file | row for row in expand(file[name_column], content))
 

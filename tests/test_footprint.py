@@ -1,5 +1,6 @@
 """What jobs shuffle, hold and write, on inputs small enough to tell what that should be."""
 
+import tracemalloc
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,7 @@ from quarterbook import partitioning
 from quarterbook.operators import accounts, filings
 from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
+from quarterbook.sources.workbooks import Workbook
 from quarterbook.sources.workspace import save
 from tests.building import frame, ledger_row, workbook
 from tests.comparing import assert_same_rows
@@ -153,3 +155,16 @@ def test_only_workbooks_are_sent_to_python_for_a_workbook_scan(spark, monkeypatc
     expected = [("a.XLSX", 1, None), ("b.csv", None, "name does not end in .xls or .xlsx")]
     assert_same_rows(entries.select("file_path", "record_count", "skip_reason"), expected)
     assert_same_rows(sent, [("a.XLSX", book), ("b.csv", None)])
+
+
+def test_a_long_sheet_is_read_in_the_memory_of_a_short_one():
+    def peak_for(length: int) -> int:
+        book = Workbook(workbook(*[["a"]] * length))
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in book.records()) == length
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_for(40_000) < 1.5 * peak_for(4_000)
