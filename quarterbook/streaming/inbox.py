@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quarterbook.partitioning import spread, state_partitions
+from quarterbook.partitioning import spread, state_partitions, write_parquet
 from quarterbook.sources.filesystem import Folder
 
 
@@ -35,7 +35,7 @@ class Replay:
         self._spark, self._folder = spark, Folder(spark, path)
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
         dealt = spread(rows, *rows.columns).withColumn("delivery", delivery)
-        dealt.write.parquet(f"{path}/held", partitionBy="delivery")
+        write_parquet(dealt, f"{path}/held", ["delivery"])
         Folder(spark, f"{path}/inbox").create()
         files_per_delivery = math.ceil(self._folder.count("held/*/*.parquet") / deliveries)
         self.stream = read_inbox(spark, f"{path}/inbox", rows.schema, max(1, files_per_delivery))

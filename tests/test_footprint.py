@@ -7,11 +7,12 @@ import pytest
 
 from quarterbook import partitioning
 from quarterbook.operators import accounts, filings
+from quarterbook.queries import streams
 from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workbooks import Workbook
 from quarterbook.sources.workspace import save
-from tests.building import frame, ledger_row, workbook
+from tests.building import data_folder, frame, ledger_row, workbook
 from tests.comparing import assert_same_rows
 
 
@@ -46,6 +47,13 @@ def deep_ledger(spark):
     return frame(spark, "ledger_rows", rows)
 
 
+@pytest.fixture
+def ledger_dir(tmp_path):
+    """A data folder with ledger rows of four quarters."""
+    rows = [ledger_row(f"{1 + number % 4}T2024.csv", amount=number) for number in range(40)]
+    return data_folder(tmp_path, ledger_rows=rows)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Make every write take the path that it takes for many rows."""
@@ -168,3 +176,8 @@ def test_a_long_sheet_is_read_in_the_memory_of_a_short_one():
             tracemalloc.stop()
 
     assert peak_for(40_000) < 1.5 * peak_for(4_000)
+
+
+def test_arrivals_are_replayed_without_sorting_the_ledger(spark, ledger_dir, stages_of):
+    stages = stages_of(lambda: streams.stream_arrival_monitor(spark, ledger_dir))
+    assert memory_of_writes(stages) == 0
