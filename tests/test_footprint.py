@@ -181,3 +181,9 @@ def test_a_long_sheet_is_read_in_the_memory_of_a_short_one():
 def test_arrivals_are_replayed_without_sorting_the_ledger(spark, ledger_dir, stages_of):
     stages = stages_of(lambda: streams.stream_arrival_monitor(spark, ledger_dir))
     assert memory_of_writes(stages) == 0
+
+
+def test_streamed_expenses_are_stored_without_sorting(spark, ledger_dir, stages_of, as_if_large):
+    stages = stages_of(lambda: streams.stream_consolidate(spark, ledger_dir))
+    assert sum(stage.outputRecords() for stage in stages) == 2 * 40
+    assert memory_of_writes(stages) == shuffled_rows(stages) == 0
