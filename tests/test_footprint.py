@@ -192,3 +192,8 @@ def test_streamed_expenses_are_stored_without_sorting(spark, ledger_dir, stages_
 def test_the_summary_is_backfilled_without_sorting_the_ledger(spark, ledger_dir, stages_of):
     stages = stages_of(lambda: streams.stream_expense_summary(spark, ledger_dir))
     assert memory_of_writes(stages) == 0
+
+
+def test_filings_are_backfilled_without_sorting_the_ledger(spark, ledger_dir, stages_of):
+    stages = stages_of(lambda: streams.stream_latest_filings(spark, ledger_dir))
+    assert memory_of_writes(stages) == 0
