@@ -10,6 +10,7 @@ from quarterbook.operators import loading
 from quarterbook.operators.consolidation import assess, with_amount, with_period
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.validation import validate
+from quarterbook.partitioning import in_portions
 from quarterbook.schemas import LEDGER_COLUMNS, PERIOD
 
 
@@ -109,14 +110,18 @@ def repeated_rows(ledger: DataFrame) -> DataFrame:
     """
     group = ["reg_ans", *PERIOD]
     whole_row = ["source_file", "received_at", *LEDGER_COLUMNS]
-    distinct_rows = with_period(ledger).groupBy(*whole_row, *PERIOD).count()
+    by_account = in_portions(with_period(ledger), *group, "cd_conta_contabil")
+    distinct_rows = by_account.groupBy(*whole_row, *PERIOD).count()
     # Each step counts the groups of the one before, so no distinct set is ever held per operator.
-    return (
+    entries = (
         with_amount(distinct_rows)
         # Text is a much cheaper grouping key than a wide decimal.
         .withColumn("valor_despesas", F.col("valor_despesas").cast("string"))
         .groupBy(*group, "valor_despesas", "cd_conta_contabil")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
+    )
+    return (
+        in_portions(entries, *group, "valor_despesas")
         .groupBy(*group, "valor_despesas")
         .agg(
             F.sum("rows").alias("rows"),

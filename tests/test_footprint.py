@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from quarterbook import partitioning
-from quarterbook.operators import accounts, filings
+from quarterbook.operators import accounts, filings, quality
 from quarterbook.queries import streams
 from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
@@ -197,3 +197,9 @@ def test_the_summary_is_backfilled_without_sorting_the_ledger(spark, ledger_dir,
 def test_filings_are_backfilled_without_sorting_the_ledger(spark, ledger_dir, stages_of):
     stages = stages_of(lambda: streams.stream_latest_filings(spark, ledger_dir))
     assert memory_of_writes(stages) == 0
+
+
+def test_repeats_are_counted_only_in_portions(deep_ledger, stages_of):
+    stages = stages_of(lambda: quality.repeated_rows(deep_ledger).collect())
+    assert memory_before_shuffles(stages) == 0
+    assert shuffled_rows(stages) <= 3 * deep_ledger.count()
