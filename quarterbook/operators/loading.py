@@ -23,7 +23,7 @@ from quarterbook.functions.text import (
     state_code,
 )
 from quarterbook.operators.joins import lookup_join
-from quarterbook.partitioning import computed_once
+from quarterbook.partitioning import computed_once, in_portions
 from quarterbook.schemas import (
     EXPENSE_COLUMNS,
     PERIOD,
@@ -257,7 +257,7 @@ def merge_by_key(stored: DataFrame, release: DataFrame, key: str) -> DataFrame:
 
 def account_for_append(expenses: DataFrame, outcome: DataFrame) -> DataFrame:
     """Per period of the expense table: what it holds, and what an append added or skipped."""
-    held = expenses.groupBy(*PERIOD).agg(
+    held = in_portions(expenses, "id").groupBy(*PERIOD).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("distinct_ids"),
         total_of("valor_despesas").alias("total_despesas"),

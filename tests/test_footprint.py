@@ -6,13 +6,13 @@ from decimal import Decimal
 import pytest
 
 from quarterbook import partitioning
-from quarterbook.operators import accounts, filings, quality
+from quarterbook.operators import accounts, filings, loading, quality
 from quarterbook.queries import streams
 from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workbooks import Workbook
 from quarterbook.sources.workspace import save
-from tests.building import data_folder, frame, ledger_row, workbook
+from tests.building import data_folder, expense_table, frame, ledger_row, workbook
 from tests.comparing import assert_same_rows
 
 
@@ -203,3 +203,12 @@ def test_repeats_are_counted_only_in_portions(deep_ledger, stages_of):
     stages = stages_of(lambda: quality.repeated_rows(deep_ledger).collect())
     assert memory_before_shuffles(stages) == 0
     assert shuffled_rows(stages) <= 3 * deep_ledger.count()
+
+
+def test_distinct_ids_are_counted_only_in_portions(spark, stages_of):
+    expenses = expense_table(spark, [("a", 2024, 1, 2)] * 30)
+    schema = "ano smallint, trimestre smallint, appended boolean, delivered_rows bigint"
+    outcome = frame(spark, schema, [(2024, 1, False, 4)])
+    report = loading.account_for_append(expenses.union(expenses), outcome)
+    assert memory_before_shuffles(stages_of(report.collect)) == 0
+    assert_same_rows(report, [(2024, 1, False, 60, 30, Decimal(120), 4)])
