@@ -212,3 +212,10 @@ def test_distinct_ids_are_counted_only_in_portions(spark, stages_of):
     report = loading.account_for_append(expenses.union(expenses), outcome)
     assert memory_before_shuffles(stages_of(report.collect)) == 0
     assert_same_rows(report, [(2024, 1, False, 60, 30, Decimal(120), 4)])
+
+
+def test_leaves_are_found_without_shuffling_prefixes(deep_ledger, stages_of, without_broadcast):
+    stages = stages_of(lambda: accounts.leaf_totals(deep_ledger).collect())
+    assert 0 < shuffled_rows(stages) <= 2 * deep_ledger.count()
+    totals = accounts.leaf_totals(deep_ledger)["leaf_accounts", "leaf_total", "all_levels_total"]
+    assert_same_rows(totals, [(1, Decimal(10), Decimal(55))] * 20)
