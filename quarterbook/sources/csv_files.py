@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quarterbook.concurrency import run_together
 from quarterbook.functions.text import empty_to_null, verbatim
-from quarterbook.partitioning import gather_for_writing
+from quarterbook.partitioning import gather_for_writing, unsorted_writes
 from quarterbook.schemas import FILE_HEADERS, text_schema
 from quarterbook.sources.filesystem import Folder
 
@@ -42,17 +42,19 @@ def write_csv(
     """Export ``rows`` in place of an earlier export. Nulls become empty fields."""
     Folder(rows.sparkSession, path).require_replaceable()
     rows = gather_for_writing(rows, partition_by)
-    rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(
-        path,
-        mode="overwrite",
-        sep=separator,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        compression="gzip" if compress else "none",
-    )
+    writer = rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    with unsorted_writes(rows.sparkSession):
+        writer.csv(
+            path,
+            mode="overwrite",
+            sep=separator,
+            header=True,
+            escape='"',
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            compression="gzip" if compress else "none",
+        )
     log.info("Exported %s", path)
 
 

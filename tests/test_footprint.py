@@ -7,7 +7,7 @@ import pytest
 
 from quarterbook import partitioning
 from quarterbook.operators import accounts, filings, loading, quality
-from quarterbook.queries import streams
+from quarterbook.queries import exports, streams
 from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workbooks import Workbook
@@ -219,3 +219,9 @@ def test_leaves_are_found_without_shuffling_prefixes(deep_ledger, stages_of, wit
     assert 0 < shuffled_rows(stages) <= 2 * deep_ledger.count()
     totals = accounts.leaf_totals(deep_ledger)["leaf_accounts", "leaf_total", "all_levels_total"]
     assert_same_rows(totals, [(1, Decimal(10), Decimal(55))] * 20)
+
+
+def test_an_export_by_period_has_nothing_to_spill(spark, ledger_dir, stages_of, as_if_large):
+    stages = stages_of(lambda: exports.period_partitioned_sink(spark, ledger_dir))
+    assert sum(stage.outputRecords() for stage in stages) == 40
+    assert memory_of_writes(stages) == shuffled_rows(stages) == 0
