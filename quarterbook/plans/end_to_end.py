@@ -18,7 +18,8 @@ def ledger_to_reports(ledger: DataFrame, registry_path: str, out: str) -> Wareho
     """Consolidate, transform, load and report, each stage reading the files of the one before.
 
     Finished stages are noted in ``out``. Called again with the same folder, the run continues at
-    the first unfinished stage; new input therefore needs a new folder.
+    the first unfinished stage; new input therefore needs a new folder. The validated and enriched
+    files, which are by far the largest and which no later stage reads, are written with gzip.
     """
     spark = ledger.sparkSession
     consolidated_path = f"{out}/ingest/{ingest.CONSOLIDATED_FILE}"
@@ -28,7 +29,7 @@ def ledger_to_reports(ledger: DataFrame, registry_path: str, out: str) -> Wareho
     stages = {
         "ingest": lambda: ingest.consolidate_ledger(ledger, f"{out}/ingest"),
         "transform": lambda: transform.transform(
-            spark, consolidated_path, registry_path, f"{out}/transform"
+            spark, consolidated_path, registry_path, f"{out}/transform", compress_rows=True
         ),
         "load": lambda: run_together(
             spark,

@@ -6,6 +6,7 @@ that replace those of an earlier run. A delivery is parsed once, into scratch sp
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,19 +64,22 @@ def transform(
     out: str,
     period: Sequence[str] = summary.QUARTER_ONLY,
     one_line_records: bool = False,
+    compress_rows: bool = False,
 ) -> DataFrame:
     """Deliver the validated rows, the enriched rows and the summary, and return the summary.
 
     All three derive from the inputs rather than from each other's files, so none can be built on
     what an earlier run left. The summary is delivered only once the other two have succeeded.
+    Those two repeat every expense row, and are written with gzip if ``compress_rows`` is set.
     """
     expenses, registry = _parse_both(spark, expenses_path, registry_path, one_line_records)
     summarized = summary.summarize_delivery(expenses, registry, period=period)
+    deliver_rows = partial(csv_files.deliver_csv, compress=compress_rows)
     totals, _, _ = run_together(
         spark,
         lambda: materialize(summarized, "summary"),
-        lambda: csv_files.deliver_csv(validate(expenses), f"{out}/{VALIDATED_FILE}"),
-        lambda: csv_files.deliver_csv(enrich(expenses, registry), f"{out}/{ENRICHED_FILE}"),
+        lambda: deliver_rows(validate(expenses), f"{out}/{VALIDATED_FILE}"),
+        lambda: deliver_rows(enrich(expenses, registry), f"{out}/{ENRICHED_FILE}"),
     )
     ordered = summary.in_cents(totals).orderBy(summary.by_descending_total())
     csv_files.deliver_with_compressed_copy(ordered, f"{out}/{SUMMARY_FILE}")

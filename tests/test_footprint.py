@@ -7,12 +7,23 @@ import pytest
 
 from quarterbook import partitioning
 from quarterbook.operators import accounts, filings, loading, quality
+from quarterbook.plans import end_to_end
 from quarterbook.queries import exports, streams
 from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
 from quarterbook.sources.workbooks import Workbook
 from quarterbook.sources.workspace import save
-from tests.building import data_folder, expense_table, frame, ledger_row, workbook
+from tests.building import (
+    data_folder,
+    expense_table,
+    exported_lines,
+    files_below,
+    frame,
+    ledger_row,
+    registry_csv,
+    workbook,
+    write_text,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -225,3 +236,14 @@ def test_an_export_by_period_has_nothing_to_spill(spark, ledger_dir, stages_of,
     stages = stages_of(lambda: exports.period_partitioned_sink(spark, ledger_dir))
     assert sum(stage.outputRecords() for stage in stages) == 40
     assert memory_of_writes(stages) == shuffled_rows(stages) == 0
+
+
+def test_a_run_of_all_stages_keeps_its_row_files_whole_but_small(spark, tmp_path, out):
+    ledger = frame(spark, "ledger_rows", [ledger_row(amount=number) for number in range(2000)])
+    operator = {"registro_operadora": "111111", "razao_social": "Alfa Saude Ltda", "uf": "SP"}
+    registry = write_text(tmp_path / "registry.csv", registry_csv(operator))
+    end_to_end.ledger_to_reports(ledger.coalesce(1), registry, out)
+    for name in ("validated", "enriched"):
+        _, lines = exported_lines(f"{out}/transform/{name}")
+        stored = sum(path.stat().st_size for path in files_below(f"{out}/transform/{name}"))
+        assert len(lines) == 2000 and stored < sum(map(len, lines)) / 3
