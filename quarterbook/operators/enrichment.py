@@ -56,16 +56,26 @@ def first_file_details(records: DataFrame) -> DataFrame:
 
 
 def overlay(
-    facts: DataFrame, fact_key: Column, dimension: DataFrame, key: str, summed: bool = False
+    facts: DataFrame,
+    fact_key: Column,
+    dimension: DataFrame,
+    key: str,
+    summed: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``dimension`` on its column ``key``, which stays null where nothing matches.
 
     A column that both sides have is returned once: the dimension's value, else the fact's. Facts
-    that are already ``summed`` per key have no hot keys, and are spared the search for them.
+    that are already ``summed`` per key have no hot keys, and are spared the search for them. For
+    others it can use ``counts``: their ``row_count`` by the columns that ``fact_key`` is made of.
     """
     values = dimension.select(F.col(key).alias("_key"), F.struct("*").alias("_match"))
     keyed = facts.withColumn("_key", fact_key)
-    joined = keyed.join(values, "_key", "left") if summed else lookup_join(keyed, values, ["_key"])
+    if summed:
+        joined = keyed.join(values, "_key", "left")
+    else:
+        counts = None if counts is None else counts.withColumn("_key", fact_key)
+        joined = lookup_join(keyed, values, ["_key"], counts=counts)
     merged = {
         name: F.coalesce(f"_match.{name}", name) if name in facts.columns else F.col("_match")[name]
         for name in dimension.columns
@@ -80,20 +90,28 @@ def tidy(enriched: DataFrame) -> DataFrame:
     return enriched.select([verbatim(name) for name in known + others])
 
 
-def enrich(expenses: DataFrame, registry: DataFrame, tax_id_column: str = "cnpj_real") -> DataFrame:
+def enrich(
+    expenses: DataFrame,
+    registry: DataFrame,
+    tax_id_column: str = "cnpj_real",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Add tax ID, name, category and state from a registry release of any layout.
 
     A key that the release lists twice doubles its expense rows, so that the conflict shows. With
     ``tax_id_column="cnpj"`` the tax ID replaces the regulator ID wherever it is known.
+    ``counts``, a ``row_count`` of the expenses by ``cnpj``, can save a pass over them.
     """
-    return with_details(expenses, registry_details(registry, tax_id_column))
+    return with_details(expenses, registry_details(registry, tax_id_column), counts)
 
 
-def with_details(expenses: DataFrame, details: DataFrame) -> DataFrame:
+def with_details(
+    expenses: DataFrame, details: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Overlay ``registry_details`` on expense rows, in which empty text counts as null."""
     text_columns = [name for name, data_type in expenses.dtypes if data_type == "string"]
     expenses = expenses.withColumns({name: empty_to_null(verbatim(name)) for name in text_columns})
-    return tidy(overlay(expenses, operator_key("cnpj"), details, "registro_ans"))
+    return tidy(overlay(expenses, operator_key("cnpj"), details, "registro_ans", counts=counts))
 
 
 def enrich_from_table(expenses: DataFrame, operators: DataFrame) -> DataFrame:

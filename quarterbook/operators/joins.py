@@ -19,12 +19,16 @@ _UNSTABLE_TYPES = r"\b(?:map|variant|float|double)\b"
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows per key to few: by broadcast if the dimension is small, else with salt."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, counts=counts)
 
 
 def salted_join(
@@ -33,15 +37,24 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     rows_per_slice: int = ROWS_PER_SLICE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which each hot key of ``facts``, null included, is cut into slices.
 
     Only the dimension rows of hot keys are copied, once per slice. A fact's slice follows from
     its values and its input partition, so a retried task sends the same rows to the same place.
+
+    Finding the hot keys takes a pass over the facts, unless ``counts`` has a ``row_count`` of them
+    by ``keys``, or by those and further columns.
     """
     if how not in FACT_PRESERVING_JOINS:
         raise ValueError(f"A salted join must be one of {FACT_PRESERVING_JOINS}, not {how!r}")
-    hot_keys = _hot_keys(_rows_per_key(facts, keys), F.col("count") / rows_per_slice)
+    if counts is None:
+        per_key = _rows_per_key(facts, keys)
+    else:
+        by_key = counts.groupBy(F.xxhash64(*keys).alias("_hash"))
+        per_key = by_key.agg(F.sum("row_count").alias("count"))
+    hot_keys = _hot_keys(per_key, F.col("count") / rows_per_slice)
     return _sliced_join(facts, dimension, keys, how, hot_keys)
 
 

@@ -176,14 +176,15 @@ def with_key(cleaned: DataFrame, rules: TableRules) -> DataFrame:
 def judge(delivery: DataFrame, rules: TableRules) -> DataFrame:
     """The cleaned rows with the checks that each breaks as its ``reason``, which is else empty.
 
-    The ``delivered`` text is kept only for rows that may yet be rejected.
+    Rows without a reason have ``passed``. The ``delivered`` text is kept only for rows that may yet
+    be rejected.
     """
     reason = F.concat_ws(",", *(F.when(test, name) for name, test in rules.violations().items()))
     if rules.key:
         reason = F.when(F.isnull(rules.key), f"{rules.key}_missing").otherwise(reason)
     text = F.when((F.col("reason") != "") | rules.key_is_unique, F.col("delivered"))
     judged = clean(delivery, rules).withColumn("reason", reason).withColumn("delivered", text)
-    return computed_once(judged)
+    return computed_once(judged).withColumn("passed", F.col("reason") == "")
 
 
 def screen(judged: DataFrame, rules: TableRules) -> Screened:
@@ -192,8 +193,8 @@ def screen(judged: DataFrame, rules: TableRules) -> Screened:
     Under a unique key, rows that agree after cleaning count once. Rows that disagree are all
     rejected, since nothing says which is right.
     """
-    columns = judged.drop("delivered", "reason").columns
-    passed = F.col("reason") == ""
+    columns = judged.drop("delivered", "reason", "passed").columns
+    passed = F.col("passed")
     accepted = judged.where(passed).select(columns)
     rejected = judged.where(~passed).select("delivered.*", "reason")
     if not rules.key_is_unique:

@@ -5,6 +5,9 @@ large table is never joined and a dominant operator is summed up within every ta
 
 An operator has many rows per quarter, one per account. With ``grain="row"`` a report compares
 those single rows; with ``grain="quarter"`` it compares quarter totals, which says more.
+
+Several reports can share one pass over the expenses: store their ``quarter_figures``, made with the
+reports' grain and bound, and give them to each as ``figures``.
 """
 
 from decimal import Decimal
@@ -54,21 +57,37 @@ def operator_endpoints(expenses: DataFrame) -> DataFrame:
     )
 
 
-def endpoint_amounts(expenses: DataFrame, grain: Grain = "row") -> DataFrame:
+def quarter_figures(
+    expenses: DataFrame, grain: Grain = "row", bound: int = OUTLIER_BOUND
+) -> DataFrame:
+    """What the reports need to know of each operator's quarter.
+
+    ``low`` and ``high`` are its extreme amounts. ``total_despesas`` and ``row_count`` leave out the
+    outliers. With ``grain="quarter"``, the quarter's total is its only row.
+    """
+    by_quarter = _is_by_quarter(grain)
+    low, high = (F.sum, F.sum) if by_quarter else (F.min, F.max)
+    kept = F.when(in_range("valor_despesas", bound), F.col("valor_despesas"))
+    return expenses.groupBy("cnpj", *PERIOD).agg(
+        low("valor_despesas").alias("low"),
+        high("valor_despesas").alias("high"),
+        total_of(kept).alias("total_despesas"),
+        (F.least(F.count(kept), F.lit(1)) if by_quarter else F.count(kept)).alias("row_count"),
+    )
+
+
+def endpoint_amounts(
+    expenses: DataFrame, grain: Grain = "row", figures: DataFrame | None = None
+) -> DataFrame:
     """Each operator's ``first_amount`` and ``last_amount``, of its first and its last quarter.
 
     Single rows are the lowest of the one and the highest of the other. As their ids are not asked
     for, the rows are reduced to quarters in a hash table and never sorted.
     """
-    low, high = (F.sum, F.sum) if _is_by_quarter(grain) else (F.min, F.max)
-    return (
-        expenses.groupBy("cnpj", *PERIOD)
-        .agg(low("valor_despesas").alias("low"), high("valor_despesas").alias("high"))
-        .groupBy("cnpj")
-        .agg(
-            F.min_by("low", F.struct(*PERIOD)).try_cast(AMOUNT).alias("first_amount"),
-            F.max_by("high", F.struct(*PERIOD)).try_cast(AMOUNT).alias("last_amount"),
-        )
+    figures = quarter_figures(expenses, grain) if figures is None else figures
+    return figures.groupBy("cnpj").agg(
+        F.min_by("low", F.struct(*PERIOD)).try_cast(AMOUNT).alias("first_amount"),
+        F.max_by("high", F.struct(*PERIOD)).try_cast(AMOUNT).alias("last_amount"),
     )
 
 
@@ -78,6 +97,7 @@ def top_growth(
     grain: Grain = "row",
     k: int = 5,
     bound: int = OUTLIER_BOUND,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` operators that grew most, in percent, from their first to their last quarter.
 
@@ -86,7 +106,7 @@ def top_growth(
     """
     first, last = F.col("primeira_despesa"), F.col("ultima_despesa")
     endpoints = (
-        endpoint_amounts(expenses, grain)
+        endpoint_amounts(expenses, grain, figures)
         .withColumnsRenamed({"first_amount": "primeira_despesa", "last_amount": "ultima_despesa"})
         .where((first > 0) & in_range(first, bound) & in_range(last, bound))
     )
@@ -104,9 +124,11 @@ def top_growth(
     )
 
 
-def operator_totals(expenses: DataFrame, bound: int = OUTLIER_BOUND) -> DataFrame:
+def operator_totals(
+    expenses: DataFrame, bound: int = OUTLIER_BOUND, figures: DataFrame | None = None
+) -> DataFrame:
     """Each operator's ``total_despesas`` over all periods, outliers aside."""
-    kept = without_outliers(expenses, bound)
+    kept = without_outliers(expenses, bound) if figures is None else _quarter_sums(figures)
     return kept.groupBy("cnpj").agg(total_of("valor_despesas").alias("total_despesas"))
 
 
@@ -124,22 +146,29 @@ def state_totals(totals: DataFrame, operators: DataFrame) -> DataFrame:
 
 
 def state_distribution(
-    expenses: DataFrame, operators: DataFrame, k: int = 5, bound: int = OUTLIER_BOUND
+    expenses: DataFrame,
+    operators: DataFrame,
+    k: int = 5,
+    bound: int = OUTLIER_BOUND,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` states with the highest total. Operators without a state do not compete."""
-    states = state_totals(operator_totals(expenses, bound), operators)
+    states = state_totals(operator_totals(expenses, bound, figures), operators)
     return top_k(states.where(F.col("uf") != NO_STATE), k, [F.desc("total_despesas"), "uf"])
 
 
-def overall_total(rows: DataFrame) -> DataFrame:
-    """One row: how many amounts there are and their exact sum."""
-    return rows.agg(
-        F.count("valor_despesas").alias("row_count"),
-        total_of("valor_despesas").alias("total_despesas"),
-    )
+def overall_total(rows: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """One row: how many amounts there are and their exact sum.
+
+    ``figures`` can stand in only for rows that are ``without_outliers``.
+    """
+    count = F.count("valor_despesas")
+    if figures is not None:
+        rows, count = _quarter_sums(figures), F.coalesce(F.sum("row_count"), F.lit(0))
+    return rows.agg(count.alias("row_count"), total_of("valor_despesas").alias("total_despesas"))
 
 
-def exceeds_mean(rows: DataFrame) -> Column:
+def exceeds_mean(rows: DataFrame, figures: DataFrame | None = None) -> Column:
     """Whether a row's amount is strictly above the exact mean of ``rows``.
 
     Whole cents exceed the mean exactly if they exceed the mean rounded down to cents. That limit
@@ -148,13 +177,15 @@ def exceeds_mean(rows: DataFrame) -> Column:
     total = F.col("total_despesas").cast("decimal(34,2)")
     count = F.nullif("row_count", F.lit(0))
     limit = ((total - F.pmod(total, count * Decimal("0.01"))) / count).cast("decimal(34,2)")
-    return F.col("valor_despesas") > overall_total(rows).select(limit).scalar()
+    return F.col("valor_despesas") > overall_total(rows, figures).select(limit).scalar()
 
 
-def count_above_mean(rows: DataFrame, at_least: int = 2) -> DataFrame:
+def count_above_mean(
+    rows: DataFrame, at_least: int = 2, figures: DataFrame | None = None
+) -> DataFrame:
     """The operators with ``at_least`` amounts above the overall mean: how many, out of how many."""
     return (
-        rows.withColumn("above", exceeds_mean(rows))
+        rows.withColumn("above", exceeds_mean(rows, figures))
         .groupBy("cnpj")
         .agg(
             F.count_if("above").alias("trimestres_acima_media"),
@@ -171,12 +202,14 @@ def above_average(
     k: int = 20,
     at_least: int = 2,
     bound: int = OUTLIER_BOUND,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` operators that were most often above the overall mean, ``at_least`` times."""
     amounts = without_outliers(expenses, bound)
     if _is_by_quarter(grain):
         amounts = quarter_totals(amounts).withColumnRenamed("total_despesas", "valor_despesas")
-    counted = with_labels(count_above_mean(amounts, at_least), operators, summed=True).select(
+    counts = count_above_mean(amounts, at_least, figures)
+    counted = with_labels(counts, operators, summed=True).select(
         "cnpj", "razao_social", "trimestres_acima_media", "total_trimestres"
     )
     return top_k(counted, k, [F.desc("trimestres_acima_media"), "razao_social", "cnpj"])
@@ -193,6 +226,11 @@ def label_expenses(
     )
 
 
+def _quarter_sums(figures: DataFrame) -> DataFrame:
+    """The ``quarter_figures`` that have amounts in range, with their sum as ``valor_despesas``."""
+    return figures.where("row_count > 0").withColumnRenamed("total_despesas", "valor_despesas")
+
+
 def _is_by_quarter(grain: Grain) -> bool:
     if grain not in ("row", "quarter"):
         raise ValueError(f"The grain must be 'row' or 'quarter', not {grain!r}")

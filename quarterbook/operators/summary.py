@@ -44,18 +44,28 @@ def quarterly_statistics(totals: DataFrame, entity: Sequence[str]) -> DataFrame:
     )
 
 
+def delivered_sums(expenses: DataFrame, period: Sequence[str] = QUARTER_ONLY) -> DataFrame:
+    """``total_despesas`` and ``row_count`` of expense text per ID, name and period as delivered."""
+    parsed = expenses.withColumn("valor_despesas", parse_dot_amount("valor_despesas"))
+    return parsed.groupBy("cnpj", "razao_social", *period).agg(
+        total_of("valor_despesas").alias("total_despesas"), F.count("*").alias("row_count")
+    )
+
+
 def delivered_quarter_totals(
     expenses: DataFrame,
     registry: DataFrame,
     entity: Sequence[str] = NAME_AND_STATE,
     period: Sequence[str] = QUARTER_ONLY,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """``quarter_totals`` of delivered expense text, by columns of its enriched rows.
 
-    The rows are summed per operator before they are enriched, which gives the same totals.
+    The rows are summed per operator before they are enriched, which gives the same totals. A caller
+    who has these ``delivered_sums`` already can pass them as ``sums``.
     """
-    parsed = expenses.withColumn("valor_despesas", parse_dot_amount("valor_despesas"))
-    enriched = enrich(quarter_totals(parsed, ("cnpj", "razao_social"), period), registry)
+    sums = delivered_sums(expenses, period) if sums is None else sums
+    enriched = enrich(sums.drop("row_count"), registry)
     trimmed = enriched.withColumns({column: F.trim(column) for column in period})
     return quarter_totals(trimmed, entity, period, amount="total_despesas")
 
@@ -65,9 +75,10 @@ def summarize_delivery(
     registry: DataFrame,
     entity: Sequence[str] = NAME_AND_STATE,
     period: Sequence[str] = QUARTER_ONLY,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Total, quarterly mean and deviation of a delivery. Suspect and invalid rows count."""
-    totals = delivered_quarter_totals(expenses, registry, entity, period)
+    totals = delivered_quarter_totals(expenses, registry, entity, period, sums)
     return quarterly_statistics(totals, entity).drop("quarters")
 
 

@@ -136,8 +136,10 @@ def read_registry_by_role(registry_files: DataFrame, out: str) -> DataFrame:
 
 def consolidate_ledger(ledger: DataFrame, out: str) -> DataFrame:
     """Deliver the expense rows of a table of ledger records."""
-    consolidated = materialize(consolidate(ledger, carried=["source_file"]), "expenses")
-    _deliver(consolidated, ["source_file"], out)
+    origin = ["source_file"]
+    rows = consolidate(ledger, origin).withColumn("has_amount", F.isnotnull("valor_despesas"))
+    consolidated = materialize(rows, "expenses", partition_by=["has_amount"])
+    _deliver(consolidated, unreadable_balances(consolidated.where("NOT has_amount"), origin), out)
     return consolidated.select(*EXPENSE_COLUMNS)
 
 
@@ -196,15 +198,14 @@ def _consolidate_scan(scan: DataFrame, file_key: Sequence[str], out: str) -> Dat
     consolidated = files.records_of(bound)
     run_together(
         scan.sparkSession,
-        lambda: _deliver(consolidated, file_key, out),
+        lambda: _deliver(consolidated, unreadable_balances(consolidated, file_key), out),
         lambda: _report_skipped(bound, file_key, out),
     )
     return consolidated.select(*file_key, *EXPENSE_COLUMNS)
 
 
-def _deliver(consolidated: DataFrame, origin: Sequence[str], out: str) -> None:
+def _deliver(consolidated: DataFrame, unreadable: DataFrame, out: str) -> None:
     expenses = consolidated.select(*EXPENSE_COLUMNS)
-    unreadable = unreadable_balances(consolidated, origin)
     run_together(
         consolidated.sparkSession,
         lambda: deliver_with_compressed_copy(expenses, f"{out}/{CONSOLIDATED_FILE}"),

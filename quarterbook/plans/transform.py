@@ -73,13 +73,15 @@ def transform(
     Those two repeat every expense row, and are written with gzip if ``compress_rows`` is set.
     """
     expenses, registry = _parse_both(spark, expenses_path, registry_path, one_line_records)
-    summarized = summary.summarize_delivery(expenses, registry, period=period)
+    # One pass gives both the amounts to summarize and the hot keys of the join with the registry.
+    sums = materialize(summary.delivered_sums(expenses, period), "delivered-sums")
+    summarized = summary.summarize_delivery(expenses, registry, period=period, sums=sums)
     deliver_rows = partial(csv_files.deliver_csv, compress=compress_rows)
     totals, _, _ = run_together(
         spark,
         lambda: materialize(summarized, "summary"),
         lambda: deliver_rows(validate(expenses), f"{out}/{VALIDATED_FILE}"),
-        lambda: deliver_rows(enrich(expenses, registry), f"{out}/{ENRICHED_FILE}"),
+        lambda: deliver_rows(enrich(expenses, registry, counts=sums), f"{out}/{ENRICHED_FILE}"),
     )
     ordered = summary.in_cents(totals).orderBy(summary.by_descending_total())
     csv_files.deliver_with_compressed_copy(ordered, f"{out}/{SUMMARY_FILE}")

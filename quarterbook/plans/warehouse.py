@@ -111,9 +111,10 @@ class Warehouse:
     def save_reports(self) -> None:
         """Run the standing reports over the current tables and store them."""
         expenses, operators = self.table(EXPENSES).read(), self.table(OPERATORS).read()
+        figures = materialize(reports.quarter_figures(expenses), "quarter-figures")
 
         def save_report(name: str) -> None:
-            save(REPORTS[name](expenses, operators), f"{self.path}/reports/{name}")
+            save(REPORTS[name](expenses, operators, figures=figures), f"{self.path}/reports/{name}")
 
         run_together(self.spark, *(partial(save_report, name) for name in REPORTS))
 
@@ -126,9 +127,9 @@ class Warehouse:
         return loading.count_rows({rules.name: self.table(rules).read() for rules in TABLES})
 
     def _stage(self, rules: TableRules, delivery_path: str, strict: bool = False) -> DataFrame:
-        """A delivery, bound by position and judged, in scratch space."""
+        """A delivery, bound by position and judged, in scratch space with its rejects apart."""
         text = read_by_position(self.spark, delivery_path, rules.columns, self._one_line_records)
-        judged = materialize(loading.judge(spread_scan(text), rules), "delivery")
+        judged = materialize(loading.judge(spread_scan(text), rules), "delivery", ["passed"])
         if strict:
             require_loadable(judged, rules)
         return judged

@@ -6,10 +6,11 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.partitioning import fits_broadcast
+from quarterbook.partitioning import fits_broadcast, write_parquet
 from quarterbook.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -50,13 +51,17 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into the shared folder.
 
-    The result has no lineage, survives lost executors and has a measured size.
+    The result has no lineage, survives lost executors and has a measured size. A filter on the
+    ``partition_by`` columns, which come last in it, reads only the rows that it keeps.
     """
     path = fresh_folder(rows.sparkSession, f"{_OWN_SCRATCH}/{purpose}")
-    rows.write.parquet(path)
+    if partition_by:
+        write_parquet(rows, path, partition_by)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

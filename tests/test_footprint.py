@@ -4,9 +4,11 @@ import tracemalloc
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterbook import partitioning
-from quarterbook.operators import accounts, filings, loading, quality
+from quarterbook.operators import accounts, filings, loading, quality, reports
+from quarterbook.operators.joins import salted_join
 from quarterbook.plans import end_to_end
 from quarterbook.queries import exports, streams
 from quarterbook.sources import scans
@@ -247,3 +249,62 @@ def test_a_run_of_all_stages_keeps_its_row_files_whole_but_small(spark, tmp_path
         _, lines = exported_lines(f"{out}/transform/{name}")
         stored = sum(path.stat().st_size for path in files_below(f"{out}/transform/{name}"))
         assert len(lines) == 2000 and stored < sum(map(len, lines)) / 3
+
+
+def test_a_run_of_all_stages_shares_its_passes(spark, tmp_path, out, stages_of, without_broadcast):
+    odd = [ledger_row(amount="junk"), ledger_row(operator=None), ledger_row("undated.csv")]
+    rows = [ledger_row(amount=number) for number in range(2000)] + odd
+    ledger = save(frame(spark, "ledger_rows", rows).coalesce(1), f"{tmp_path}/ledger")
+    operator = {"registro_operadora": "111111", "uf": "SP"}
+    registry = write_text(tmp_path / "registry.csv", registry_csv(operator))
+    stages = stages_of(lambda: end_to_end.ledger_to_reports(ledger, registry, out))
+    passes = {"ingest": 3, "transform": 4, "load": 2, "report": 2}
+    assert sum(stage.inputRecords() for stage in stages) // len(rows) <= sum(passes.values())
+
+    warehouse = end_to_end.ledger_to_reports(ledger, registry, out)
+    total = Decimal(sum(range(2000)))
+    assert_same_rows(warehouse.report("state_distribution"), [(1, "SP", total, 1, total)])
+    reasons = warehouse.rejected(loading.EXPENSES).select("reason")
+    assert_same_rows(reasons, [("cnpj_missing",), ("trimestre_range,ano_range",)])
+    assert spark.read.parquet(f"{out}/ingest/reports/unreadable_balances").count() == 1
+
+
+def test_a_run_of_all_stages_takes_an_empty_ledger(spark, tmp_path, out):
+    registry = write_text(tmp_path / "registry.csv", registry_csv())
+    warehouse = end_to_end.ledger_to_reports(frame(spark, "ledger_rows", []), registry, out)
+    assert warehouse.report("state_distribution").isEmpty()
+    assert warehouse.rejected(loading.EXPENSES).isEmpty()
+
+
+@pytest.mark.parametrize("grain", ["row", "quarter"])
+def test_reports_from_shared_figures_equal_those_from_rows(spark, grain):
+    repeated = [("a", 2024, 1, 10), ("a", 2024, 1, -3), (" a", 2024, 2, 7)] * 2
+    large_in_sum = [("b", 2023, 4, 5), *[("b", 2024, 1, 900_000_000)] * 3]
+    outliers = [("c", 2024, 1, 10**9), ("d", 2024, 1, 2), ("d", 2024, 2, -(10**9))]
+    keyless = [(None, 2024, 1, 1), (None, 2024, 2, 800_000_000)]
+    expenses = expense_table(spark, repeated + large_in_sum + outliers + keyless)
+    states = [{"registro_operadora": key, "uf": key * 2} for key in "abcd"]
+    tables = expenses, frame(spark, "operator_master", states)
+    figures = reports.quarter_figures(expenses, grain)
+    for report, options in (
+        (reports.top_growth, {"grain": grain}),
+        (reports.state_distribution, {}),
+        (reports.above_average, {"grain": grain, "at_least": 1}),
+    ):
+        expected = report(*tables, **options).collect()
+        assert expected and report(*tables, **options, figures=figures).collect() == expected
+
+
+def test_known_counts_slice_a_hot_key_as_the_facts_do(spark, configure, without_broadcast):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = spark.range(1000).selectExpr("id", "if(id < 900, 'hot', null) AS key")
+    counts = facts.groupBy("key", F.col("id") % 30).agg(F.count("*").alias("row_count"))
+    dimension = frame(spark, "key string, name string", [("hot", "x"), ("hot", "y"), (None, "z")])
+    searched, known = (
+        salted_join(facts, dimension, ["key"], rows_per_slice=50, counts=each).withColumn(
+            "task", F.spark_partition_id()
+        )
+        for each in (None, counts)
+    )
+    assert_same_rows(known, searched)
+    assert len({row.task for row in known.collect() if row.key == "hot"}) > 4
