@@ -173,16 +173,16 @@ def with_key(cleaned: DataFrame, rules: TableRules) -> DataFrame:
     return cleaned.where(F.col(rules.key).isNotNull()) if rules.key else cleaned
 
 
-def judge(delivery: DataFrame, rules: TableRules) -> DataFrame:
+def judge(delivery: DataFrame, rules: TableRules, keep_text: bool = False) -> DataFrame:
     """The cleaned rows with the checks that each breaks as its ``reason``, which is else empty.
 
     Rows without a reason have ``passed``. The ``delivered`` text is kept only for rows that may yet
-    be rejected.
+    be rejected, unless ``keep_text`` asks for that of all.
     """
     reason = F.concat_ws(",", *(F.when(test, name) for name, test in rules.violations().items()))
     if rules.key:
         reason = F.when(F.isnull(rules.key), f"{rules.key}_missing").otherwise(reason)
-    text = F.when((F.col("reason") != "") | rules.key_is_unique, F.col("delivered"))
+    text = F.when((F.col("reason") != "") | (keep_text or rules.key_is_unique), F.col("delivered"))
     judged = clean(delivery, rules).withColumn("reason", reason).withColumn("delivered", text)
     return computed_once(judged).withColumn("passed", F.col("reason") == "")
 

ledger_to_reports: parse the consolidated file once

Symptom: A run of all stages read the expense rows eleven times and parsed the consolidated CSV twice.
Evidence: On 5.6 million ledger rows, transform and load each scanned the same 169 MB of CSV into a scratch table of their own; 61,981,982 rows read, 37 scans, 59 stages.
Fix: Whichever of the two stages runs first parses and judges the file into one scratch table. Transform reads its text and load its typed columns; a restarted run parses the file anew.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1678 -> 1631 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 4.09 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 109 -> 106 MB; at 6 GB of input CPU 8386 -> 7825 s, shuffle 4.46 -> 4.46 GB, spill 0.37 -> 0.62 GB, read 38.05 -> 24.57 GB, longest task 61 -> 43 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1766 -> 1756 s, shuffle 0.16 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 4.87 GB, longest task 32 -> 44 s, peak JVM execution memory of a task 109 -> 106 MB.

@@ -2,13 +2,15 @@
 
 import logging
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from quarterbook.concurrency import run_together
 from quarterbook.operators.loading import EXPENSES, OPERATORS, SUMMARIES
 from quarterbook.plans import ingest, transform
-from quarterbook.plans.warehouse import Warehouse
+from quarterbook.plans.warehouse import Warehouse, stage_text
+from quarterbook.sources.csv_files import read_by_name
 from quarterbook.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
@@ -26,14 +28,24 @@ def ledger_to_reports(ledger: DataFrame, registry_path: str, out: str) -> Wareho
     summary_path = f"{out}/transform/{transform.SUMMARY_FILE}"
     warehouse = Warehouse(spark, f"{out}/warehouse")
 
+    @cache
+    def staged_expenses() -> DataFrame:
+        """The consolidated file, parsed once by the first stage that needs it."""
+        return stage_text(read_by_name(spark, consolidated_path), EXPENSES, keep_text=True)
+
     stages = {
         "ingest": lambda: ingest.consolidate_ledger(ledger, f"{out}/ingest"),
         "transform": lambda: transform.transform(
-            spark, consolidated_path, registry_path, f"{out}/transform", compress_rows=True
+            spark,
+            consolidated_path,
+            registry_path,
+            f"{out}/transform",
+            compress_rows=True,
+            parsed=staged_expenses().select("delivered.*"),
         ),
         "load": lambda: run_together(
             spark,
-            lambda: warehouse.load(EXPENSES, consolidated_path),
+            lambda: warehouse.load(EXPENSES, consolidated_path, staged=staged_expenses()),
             lambda: warehouse.load(SUMMARIES, summary_path),
             lambda: warehouse.load(OPERATORS, registry_path),
         ),

@@ -65,14 +65,17 @@ def transform(
     period: Sequence[str] = summary.QUARTER_ONLY,
     one_line_records: bool = False,
     compress_rows: bool = False,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Deliver the validated rows, the enriched rows and the summary, and return the summary.
 
     All three derive from the inputs rather than from each other's files, so none can be built on
     what an earlier run left. The summary is delivered only once the other two have succeeded.
     Those two repeat every expense row, and are written with gzip if ``compress_rows`` is set.
+
+    A caller who has the expense file's text in scratch space already can pass it as ``parsed``.
     """
-    expenses, registry = _parse_both(spark, expenses_path, registry_path, one_line_records)
+    expenses, registry = _parse_both(spark, expenses_path, registry_path, one_line_records, parsed)
     # One pass gives both the amounts to summarize and the hot keys of the join with the registry.
     sums = materialize(summary.delivered_sums(expenses, period), "delivered-sums")
     summarized = summary.summarize_delivery(expenses, registry, period=period, sums=sums)
@@ -89,11 +92,20 @@ def transform(
 
 
 def _parse_both(
-    spark: SparkSession, expenses_path: str, registry_path: str, one_line_records: bool
+    spark: SparkSession,
+    expenses_path: str,
+    registry_path: str,
+    one_line_records: bool,
+    parsed: DataFrame | None = None,
 ) -> list[DataFrame]:
+    def expenses() -> DataFrame:
+        if parsed is not None:
+            return spread_scan(parsed)
+        return _parse(csv_files.read_by_name, spark, expenses_path, one_line_records)
+
     return run_together(
         spark,
-        lambda: _parse(csv_files.read_by_name, spark, expenses_path, one_line_records),
+        expenses,
         lambda: _parse(csv_files.read_by_header, spark, registry_path, one_line_records),
     )
 

@@ -54,12 +54,23 @@ class Warehouse:
         """The rows that the table's latest load dropped or rejected, as delivered."""
         return self.spark.read.parquet(self._rejected_path(rules))
 
-    def load(self, rules: TableRules, delivery_path: str, strict: bool = False) -> DataFrame:
+    def load(
+        self,
+        rules: TableRules,
+        delivery_path: str,
+        strict: bool = False,
+        staged: DataFrame | None = None,
+    ) -> DataFrame:
         """Replace a table with a delivery's acceptable rows and return its new content.
 
-        A ``strict`` load raises ``ConstraintViolation`` instead of setting rows aside.
+        A ``strict`` load raises ``ConstraintViolation`` instead of setting rows aside. A caller who
+        has the delivery from ``stage_text`` already can pass it as ``staged``.
         """
-        self._replace(rules, self._stage(rules, delivery_path, strict))
+        if staged is None:
+            staged = self._stage(rules, delivery_path)
+        if strict:
+            require_loadable(staged, rules)
+        self._replace(rules, staged)
         return self.table(rules).read()
 
     def rebuild(self, delivery_paths: Mapping[str, str], strict: bool = False) -> DataFrame:
@@ -129,7 +140,7 @@ class Warehouse:
     def _stage(self, rules: TableRules, delivery_path: str, strict: bool = False) -> DataFrame:
         """A delivery, bound by position and judged, in scratch space with its rejects apart."""
         text = read_by_position(self.spark, delivery_path, rules.columns, self._one_line_records)
-        judged = materialize(loading.judge(spread_scan(text), rules), "delivery", ["passed"])
+        judged = stage_text(text, rules)
         if strict:
             require_loadable(judged, rules)
         return judged
@@ -165,6 +176,14 @@ class Warehouse:
         return f"{self.path}/rejected/{rules.name}"
 
 
+def stage_text(text: DataFrame, rules: TableRules, keep_text: bool = False) -> DataFrame:
+    """Judge the text of a delivery into scratch space, with its rejects apart.
+
+    With ``keep_text`` every row has its ``delivered`` text, which spares other jobs the parse.
+    """
+    return materialize(loading.judge(spread_scan(text), rules, keep_text), "delivery", ["passed"])
+
+
 def require_loadable(cleaned: DataFrame, rules: TableRules) -> None:
     """Raise ``ConstraintViolation`` unless the cleaned rows satisfy the table's constraints."""
     broken = loading.audit(cleaned, rules).where("violations > 0").collect()

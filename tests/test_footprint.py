@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quarterbook import partitioning
 from quarterbook.operators import accounts, filings, loading, quality, reports
 from quarterbook.operators.joins import salted_join
-from quarterbook.plans import end_to_end
+from quarterbook.plans import end_to_end, transform
+from quarterbook.plans.warehouse import Warehouse
 from quarterbook.queries import exports, streams
 from quarterbook.sources import scans
 from quarterbook.sources.store import StoredTable
@@ -258,7 +259,7 @@ def test_a_run_of_all_stages_shares_its_passes(spark, tmp_path, out, stages_of,
     operator = {"registro_operadora": "111111", "uf": "SP"}
     registry = write_text(tmp_path / "registry.csv", registry_csv(operator))
     stages = stages_of(lambda: end_to_end.ledger_to_reports(ledger, registry, out))
-    passes = {"ingest": 3, "transform": 4, "load": 2, "report": 2}
+    passes = {"ingest": 3, "transform": 4, "load": 1, "report": 2}
     assert sum(stage.inputRecords() for stage in stages) // len(rows) <= sum(passes.values())
 
     warehouse = end_to_end.ledger_to_reports(ledger, registry, out)
@@ -269,6 +270,33 @@ def test_a_run_of_all_stages_shares_its_passes(spark, tmp_path, out, stages_of,
     assert spark.read.parquet(f"{out}/ingest/reports/unreadable_balances").count() == 1
 
 
+def test_a_shared_parse_gives_what_separate_stages_do(spark, tmp_path, out, monkeypatch):
+    # The damaged IDs are made up for this test.
+    keys = ["111111", "111111", " 111111 ", None, "", " ", 'a;"b', "a\r\nb", "9" * 21]
+    rows = [ledger_row(operator=key) for key in keys]
+    ledger = frame(spark, "ledger_rows", [*rows, ledger_row(amount="x"), ledger_row("undated.csv")])
+    operator = {"registro_operadora": "111111", "uf": "SP"}
+    registry = write_text(tmp_path / "registry.csv", registry_csv(operator))
+
+    def stop(*args, **options):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "load", stop)
+        end_to_end.ledger_to_reports(ledger, registry, out)
+    resumed = end_to_end.ledger_to_reports(ledger, registry, out)
+
+    consolidated, apart = f"{out}/ingest/consolidated", Warehouse(spark, f"{tmp_path}/apart")
+    transform.transform(spark, consolidated, registry, apart.path)
+    for name in ("validated", "enriched", "summary"):
+        header, lines = exported_lines(f"{out}/transform/{name}")
+        expected_header, expected = exported_lines(f"{apart.path}/{name}")
+        assert (header, sorted(lines)) == (expected_header, sorted(expected))
+    loaded = apart.load(loading.EXPENSES, consolidated)
+    assert_same_rows(resumed.table(loading.EXPENSES).read().drop("id"), loaded.drop("id"))
+    assert_same_rows(resumed.rejected(loading.EXPENSES), apart.rejected(loading.EXPENSES))
+
+
 def test_a_run_of_all_stages_takes_an_empty_ledger(spark, tmp_path, out):
     registry = write_text(tmp_path / "registry.csv", registry_csv())
     warehouse = end_to_end.ledger_to_reports(frame(spark, "ledger_rows", []), registry, out)
