account_rollup_check: shuffle each filing once

Symptom: The rollup check shuffled 249 MB for a ledger of 46 MB.
Evidence: On 5.6 million rows, a shuffle by account (131 MB) reduced them only to 4.9 million sums, which were shuffled again by operator and year (118 MB). The largest task held 352 MB.
Fix: Filings are shuffled once, whole, into portions of half the size, and are summed, sorted and checked there. The pass that finds the code lengths also counts the filings; operators with one of over 100,000 rows are still summed per account first, in a scan of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 926 -> 975 s, shuffle 3.18 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.89 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 403 -> 604 MB; at 6 GB of input CPU 4824 -> 4527 s, shuffle 21.32 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 5.37 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 887 -> 1197 s, shuffle 3.05 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.98 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 545 -> 470 MB.

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import total_of
-from quarterbook.functions.periods import has_calendar_period, utc_day
+from quarterbook.functions.periods import has_calendar_period, period_from_name, utc_day
 from quarterbook.functions.text import operator_key
 from quarterbook.operators.consolidation import assess, with_amount, with_period
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.joins import MAX_HOT_KEYS, ROWS_PER_SLICE, lookup_join
 from quarterbook.partitioning import computed_once, in_portions
 from quarterbook.schemas import FILING
 from quarterbook.sources.workspace import materialize, measured
@@ -32,8 +32,28 @@ def filed_rows(ledger: DataFrame) -> DataFrame:
     return with_amount(keyed).select(*FILED_ROW_COLUMNS)
 
 
+def large_filers(counts: DataFrame) -> list[str]:
+    """The operators with the filings that are too large to go to one task whole.
+
+    ``counts`` has the ``count`` of ledger rows per ``reg_ans`` and ``source_file``.
+    """
+    largest = (
+        counts.withColumns(period_from_name("source_file"))
+        .withColumn("operator_id", operator_key("reg_ans"))
+        .groupBy(*FILING)
+        .agg(F.sum(F.when(belongs_to_filing(), F.col("count"))).alias("count"))
+        .where(F.col("count") > ROWS_PER_SLICE)
+        .orderBy(F.desc("count"), *FILING)
+    )
+    return sorted({filing.operator_id for filing in largest.take(MAX_HOT_KEYS)})
+
+
 def current_sums(
-    ledger: DataFrame, keys: Sequence[Column], *sums: Column, fine_keys: bool = False
+    ledger: DataFrame,
+    keys: Sequence[Column],
+    *sums: Column,
+    fine_keys: bool = False,
+    small_filings: bool = False,
 ) -> DataFrame:
     """Aggregates per filing and ``keys`` over the rows that no later delivery has replaced.
 
@@ -42,19 +62,25 @@ def current_sums(
     To leave rows out, give them a null key: they still tell when a filing was replaced.
 
     ``fine_keys`` says that most rows have keys of their own, and are best summed in portions.
+    ``small_filings`` adds that none belongs to one of the ``large_filers``. Each filing then goes
+    to one task whole, in a single shuffle, and ``sums`` may use only ``valor_despesas``.
     """
     rows = assess(with_period(ledger)).withColumn("operator_id", operator_key("reg_ans"))
     if fine_keys:
         named = dict(zip(rows.select(*keys).columns, keys))
-        rows, keys = in_portions(rows.withColumns(named), *FILING, *named), list(named)
-    summed = rows.groupBy(*FILING, "received_at", *keys).agg(*sums)
-    summed = computed_once(summed) if fine_keys else materialize(summed, "delivery-sums")
-    return (
-        in_portions(summed.where(belongs_to_filing()), "operator_id", "ano")
-        .withColumn("is_current", _is_latest())
-        .where("is_current")
-        .drop("is_current")
-    )
+        rows, keys = rows.withColumns(named), list(named)
+    group = [*FILING, "received_at", *keys]
+    if fine_keys and small_filings:
+        filed = computed_once(rows.select(*group, "valor_despesas")).where(belongs_to_filing())
+        summed = in_portions(filed, *FILING, steps=2).groupBy(group).agg(*sums)
+        # One sort serves the window below and later ones in the order of the keys.
+        summed = summed.sortWithinPartitions(*FILING, *keys)
+    else:
+        rows = in_portions(rows, *FILING, *keys) if fine_keys else rows
+        summed = rows.groupBy(group).agg(*sums)
+        summed = computed_once(summed) if fine_keys else materialize(summed, "delivery-sums")
+        summed = in_portions(summed.where(belongs_to_filing()), "operator_id", "ano")
+    return summed.withColumn("is_current", _is_latest()).where("is_current").drop("is_current")
 
 
 def merge_deliveries(stored: DataFrame, arriving: DataFrame) -> DataFrame:

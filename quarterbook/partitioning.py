@@ -61,16 +61,17 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return _spread(scan, scan.rdd.getNumPartitions(), scan.columns)
 
 
-def in_portions(rows: DataFrame, *keys: str) -> DataFrame:
+def in_portions(rows: DataFrame, *keys: str, steps: int = 1) -> DataFrame:
     """Shuffle by ``keys`` into partitions whose number, not whose size, grows with the input.
 
     This is for groups of only a few rows each, where combining before the shuffle saves nothing
     and makes a task hold its whole split. Later groupings and windows that include ``keys`` need
-    no further shuffle.
+    no further shuffle. A task that does the work of several such ``steps`` holds all their tables
+    at once, and gets a portion that is smaller by as much.
     """
     size, configured = input_bytes(rows), shuffle_partitions(rows)
     is_known = size < _sql_settings(rows).defaultSizeInBytes()
-    needed = math.ceil(size / BYTES_PER_PORTION) if is_known else configured
+    needed = math.ceil(steps * size / BYTES_PER_PORTION) if is_known else configured
     portions = max(_cores(rows), min(needed, max(MAX_PORTIONS, configured)))
     return rows.repartition(portions, *map(verbatim, keys))
 

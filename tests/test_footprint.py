@@ -112,6 +112,33 @@ def test_the_rollup_check_shuffles_no_prefixes(deep_ledger, stages_of, without_b
     assert 0 < shuffled_rows(stages) <= 2 * deep_ledger.count() + sets_of_lengths
 
 
+def test_the_rollup_check_shuffles_small_filings_once(deep_ledger, stages_of):
+    stages = stages_of(lambda: accounts.rollup_differences(deep_ledger.coalesce(2)).collect())
+    assert 0 < shuffled_rows(stages) < 1.5 * deep_ledger.count()
+
+
+@pytest.mark.parametrize(("limit", "large"), [(0, ["a", "b"]), (5, ["a"]), (100, [])])
+def test_large_and_small_filings_roll_up_alike(spark, monkeypatch, limit, large):
+    monkeypatch.setattr(filings, "ROWS_PER_SLICE", limit)
+    monkeypatch.setattr(partitioning, "BYTES_PER_PARSING_TASK", 1)
+    amounts = [("4", 10), ("41", 3), ("41", 3), (" 42 ", "junk"), (None, 1)]
+    rows = [
+        ledger_row(file, operator, account, amount, day=1)
+        for file in ("1T2024.csv", "2T2024.csv", "5T2024.csv", "undated.csv")
+        for operator in ("a", " a\t", "b", "", None)
+        for account, amount in amounts
+    ]
+    replaced, emptied = ledger_row(operator="a"), ledger_row("2T2024.csv", "a ", "", day=2)
+    ledger = frame(spark, "ledger_rows", [*rows, replaced, emptied])
+    assert filings.large_filers(ledger.groupBy("reg_ans", "source_file").count()) == large
+    expected = [
+        ("a", 2024, 1, "4", Decimal(20), Decimal(12), 2, Decimal(8)),
+        ("b", 2024, 1, "4", Decimal(10), Decimal(6), 2, Decimal(4)),
+        ("b", 2024, 2, "4", Decimal(10), Decimal(6), 2, Decimal(4)),
+    ]
+    assert_same_rows(accounts.rollup_differences(ledger), expected)
+
+
 def test_a_parent_is_found_past_skipped_levels_and_other_branches(spark):
     amounts = {"4": 100, "41": 7, "411": 7, "4119": 5, "42é1": 20, "43": 1, "511": 9}
     rows = [ledger_row(account=code, amount=amount, day=1) for code, amount in amounts.items()]
