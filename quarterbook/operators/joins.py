repeated_ledger_rows: shuffle the rows once

Symptom: Counting repeats shuffled 468 MB for a ledger of 46 MB.
Evidence: On 5.6 million rows, whole rows were scattered by account (349 MB), shuffled again by amount (105 MB) and once more as subtotals (15 MB). The largest task held 487 MB.
Fix: Rows are shuffled once, by ID and period and with the description last, into portions of half the size, where all counts are made. A pass over the ID column finds the large operators, whose rows are also sliced by amount.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 988 -> 933 s, shuffle 5.76 -> 2.64 GB, spill 0.00 -> 2.47 GB, read 0.46 -> 0.47 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 570 -> 906 MB; at 6 GB of input CPU 4753 -> 3702 s, shuffle 38.40 -> 15.98 GB, spill 27.00 -> 15.42 GB, read 2.75 -> 2.84 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 1141 -> 1174 MB; with hot keys, at 1 GB of input CPU 994 -> 976 s, shuffle 5.66 -> 3.17 GB, spill 0.00 -> 3.14 GB, read 0.49 -> 0.52 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 570 -> 906 MB.

@@ -75,6 +75,17 @@ def matching_rows(
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)
 
 
+def has_hot_key(rows: DataFrame, key: str, max_rows: int) -> Column:
+    """Whether a row's ``key``, null included, is estimated to have more than ``max_rows``.
+
+    This takes a pass over that one column, in bounded memory. Being an estimate, it may decide
+    where rows are processed, but never what comes of them.
+    """
+    hashed, tracked = F.xxhash64(key), F.lit(MAX_HOT_KEYS)
+    heaviest = rows.agg(F.call_function("approx_top_k", hashed, tracked, tracked)).first()[0]
+    return hashed.isin([value for value, count in heaviest if count > max_rows])
+
+
 def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
 

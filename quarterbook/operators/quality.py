@@ -8,11 +8,14 @@ from quarterbook.functions.periods import utc_day
 from quarterbook.functions.text import is_operator_id, operator_key, strip
 from quarterbook.operators import loading
 from quarterbook.operators.consolidation import assess, with_amount, with_period
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.joins import has_hot_key, lookup_join
 from quarterbook.operators.validation import validate
 from quarterbook.partitioning import in_portions
 from quarterbook.schemas import LEDGER_COLUMNS, PERIOD
 
+# So many rows are a small part of a portion, and can go to one task together.
+MAX_UNSLICED_ROWS = 20_000
+
 
 def registered_keys(registry: DataFrame) -> DataFrame:
     """Each usable ``operator_id`` of a registry release with the number of its ``listings``."""
@@ -107,22 +110,29 @@ def repeated_rows(ledger: DataFrame) -> DataFrame:
 
     Only ``exact_repeats`` are true duplicates. ``same_account_repeats`` come from resubmissions,
     and ``same_amount_levels`` are different accounts that happen to hold the same money.
+
+    The rows are shuffled once, by ID and period, which keeps similar rows together and compresses
+    well. Those of a large operator are also sliced by amount, which repeats of every kind share.
     """
     group = ["reg_ans", *PERIOD]
-    whole_row = ["source_file", "received_at", *LEDGER_COLUMNS]
-    by_account = in_portions(with_period(ledger), *group, "cd_conta_contabil")
-    distinct_rows = by_account.groupBy(*whole_row, *PERIOD).count()
+    sliced = [*group, "slice"]
+    # Shuffled rows compress better with the text whose length varies most at their end.
+    short = [name for name in LEDGER_COLUMNS if name not in ("reg_ans", "descricao")]
+    fields = ["received_at", "source_file", *short, "descricao"]
+    by_amount = F.when(has_hot_key(ledger, "reg_ans", MAX_UNSLICED_ROWS), F.col("valor_despesas"))
+    own_slice = F.hash(*group, by_amount).alias("slice")
+    rows = with_amount(with_period(ledger)).select(*group, own_slice, *fields)
+    distinct_rows = in_portions(rows, "slice", steps=2).groupBy(rows.columns).count()
     # Each step counts the groups of the one before, so no distinct set is ever held per operator.
     entries = (
         with_amount(distinct_rows)
         # Text is a much cheaper grouping key than a wide decimal.
         .withColumn("valor_despesas", F.col("valor_despesas").cast("string"))
-        .groupBy(*group, "valor_despesas", "cd_conta_contabil")
+        .groupBy(*sliced, "valor_despesas", "cd_conta_contabil")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
     )
     return (
-        in_portions(entries, *group, "valor_despesas")
-        .groupBy(*group, "valor_despesas")
+        entries.groupBy(*sliced, "valor_despesas")
         .agg(
             F.sum("rows").alias("rows"),
             F.sum("distinct_rows").alias("distinct_rows"),

@@ -246,6 +246,45 @@ def test_repeats_are_counted_only_in_portions(deep_ledger, stages_of):
     assert shuffled_rows(stages) <= 3 * deep_ledger.count()
 
 
+def test_repeats_are_counted_after_one_shuffle_of_the_rows(deep_ledger, stages_of):
+    stages = stages_of(lambda: quality.repeated_rows(deep_ledger.coalesce(2)).collect())
+    assert 0 < shuffled_rows(stages) < 1.5 * deep_ledger.count()
+
+
+@pytest.mark.parametrize("operator", ["111111", None])
+def test_the_repeats_of_a_large_operator_are_counted_by_many_tasks(
+    spark, stages_of, monkeypatch, operator
+):
+    monkeypatch.setattr(quality, "MAX_UNSLICED_ROWS", 50)
+    monkeypatch.setattr(partitioning, "BYTES_PER_PORTION", 4000)
+    rows = [ledger_row(operator=operator, amount=number) for number in range(200)]
+    ledger = frame(spark, "ledger_rows", rows)
+    *_, last = stages_of(lambda: quality.repeated_rows(ledger).collect())
+    # Every task that held some of the rows hands on one subtotal.
+    assert last.shuffleReadRecords() > 4
+
+
+@pytest.mark.parametrize("limit", [0, 5, 100])
+def test_sliced_and_whole_operators_have_the_same_repeats(spark, monkeypatch, limit):
+    monkeypatch.setattr(quality, "MAX_UNSLICED_ROWS", limit)
+    variants = [
+        *[{}] * 2,
+        {"amount": "1.0"},
+        {"amount": "3", "vl_saldo_inicial": "2"},
+        {"descricao": ""},
+        {"day": 1},
+        {"account": None},
+        *[{"amount": "junk"}] * 2,
+        {"account": "5", "vl_saldo_final": None},
+    ]
+    groups = [("1T2024.csv", "a"), ("undated.csv", None)]
+    rows = [ledger_row(*group, **variant) for group in groups for variant in variants]
+    ledger = frame(spark, "ledger_rows", [*rows, ledger_row(operator=" a")])
+    expected = [("a", 2024, 1, 10, 2, 4, 2), (None, None, None, 10, 2, 4, 2)]
+    assert_same_rows(quality.repeated_rows(ledger), [*expected, (" a", 2024, 1, 1, 0, 0, 0)])
+    assert quality.repeated_rows(ledger.limit(0)).isEmpty()
+
+
 def test_distinct_ids_are_counted_only_in_portions(spark, stages_of):
     expenses = expense_table(spark, [("a", 2024, 1, 2)] * 30)
     schema = "ano smallint, trimestre smallint, appended boolean, delivered_rows bigint"
